@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelscope.functions.aggregates import wide_integer
@@ -117,6 +117,16 @@ def view_summary(videos: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def view_lift(videos: DataFrame, words: Column, name: str) -> DataFrame:
+    """``view_summary`` per word, with its ``lift`` over the mean views of videos without it."""
+    rows = materialize(videos.select("views", "avg_sentiment", F.array_distinct(words).alias(name)))
+    all_videos, all_views = rows.agg(F.count("*"), F.sum(wide_integer("views"))).first()
+    summary = view_summary(rows.withColumn(name, F.explode(name)), [name])
+    other_views = (F.lit(all_views) - F.col("total_views")).cast("double")
+    other_mean = F.try_divide(other_views, all_videos - F.col("video_count"))
+    return summary.withColumn("lift", F.try_divide("mean_views", other_mean)).drop("total_views")
+
+
 def view_cube(videos: DataFrame, dimensions: Sequence[str]) -> DataFrame:
     """``view_summary`` for every combination of the dimensions, with ``all`` for subtotals."""
     for name in dimensions:

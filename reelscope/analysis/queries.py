@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelscope.analysis import channels, correlation, distributions, sketches, tags
 from reelscope.analysis.bootstrap import correlation_intervals
 from reelscope.cleaning.videos import read_clean_videos
 from reelscope.features.derived import CORE_VARIABLES, RATES, read_derived_videos, read_stop_words
 from reelscope.features.model_table import read_model_table
+from reelscope.functions.text import terms, title_tags
+from reelscope.functions.times import utc_date
 from reelscope.models.dataset import LABEL, PREDICTORS, read_dataset
 from reelscope.operators.skew import spread
 from reelscope.session import run_folder
@@ -47,6 +50,14 @@ def views_by_period_and_segment(spark: SparkSession, data_dir: str) -> DataFrame
     return distributions.view_cube(videos, ["time_period", "duration_segment"])
 
 
+def views_by_weekday_and_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Views by the UTC weekday (Monday is 0) and hour of publishing, to choose when to publish."""
+    dated = read_derived_videos(spark, data_dir).dropna(subset="published_at")
+    slots = dated.withColumn("publish_weekday", F.weekday(utc_date("published_at")))
+    summary = distributions.view_summary(slots, ["publish_weekday", "publish_hour"])
+    return summary.drop("total_views")
+
+
 def correlate_with_views(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -83,7 +94,13 @@ def bootstrap_view_correlations(spark: SparkSession, data_dir: str) -> DataFrame
 
 def tag_view_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every hashtag, the views of the videos that have it against those that do not."""
-    return tags.view_lift(read_derived_videos(spark, data_dir))
+    return distributions.view_lift(read_clean_videos(spark, data_dir), title_tags("title"), "tag")
+
+
+def term_view_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every title term, the views of the videos that have it against those that do not."""
+    lift = distributions.view_lift(read_clean_videos(spark, data_dir), terms("title"), "term")
+    return read_stop_words(spark, data_dir).join(lift, "term", "left_anti")
 
 
 def tag_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from reelscope.functions.text import terms
 from reelscope.functions.times import utc_date
+from reelscope.operators.lineage import materialize
 from reelscope.operators.skew import WordTable
 
 # 2^14 registers: about 16 KB a sketch, for a standard error of 0.8%.
 HLL_PRECISION = 14
-# How many groups the tasks' sketches are merged in before the last merge.
+# The tasks' sketches are merged in this many groups, so that no task has to merge them all.
 MERGE_GROUPS = 256
 
 
@@ -46,24 +47,24 @@ def distinct_by_period(sketches: DataFrame) -> DataFrame:
 def frequent_terms(comments: DataFrame, stop_words: WordTable, one_in: int = 1000) -> DataFrame:
     """Every term that makes up at least one in ``one_in`` of all terms, with an ``estimate``.
 
-    A frequent-items sketch never undercounts, and with ten counters per possible result it
-    overcounts by less than half the threshold. So no term is missed, and none with less than half
-    the required share is reported. Only sketches are shuffled, never the vocabulary.
+    Tasks fill frequent-items sketches, so the vocabulary is never shuffled. With twenty counters
+    per possible result, an estimate is off by under a quarter of the required count. Cutting at
+    three quarters of it therefore misses no term, and reports none with less than half.
     """
-    tracked = F.lit(10 * one_in)
+    counters = 20 * one_in
     words = comments.select(F.explode(terms("comment")).alias("term"))
-    groups = (
+    groups = materialize(
         stop_words.join(words, "term", "left_anti")
-        .groupBy(F.pmod(F.spark_partition_id(), F.lit(MERGE_GROUPS)))
+        .groupBy(F.pmod(F.spark_partition_id(), F.lit(MERGE_GROUPS)).alias("group"))
         .agg(
-            F.call_function("approx_top_k_accumulate", F.col("term"), tracked).alias("sketch"),
-            F.count("*").alias("total_terms"),
+            F.expr(f"approx_top_k(term, {counters}, {counters})").alias("leaders"),
+            F.count("*").alias("terms"),
         )
     )
-    merged = groups.agg(
-        F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"),
-        F.sum("total_terms").alias("total_terms"),
+    total = groups.agg(F.sum("terms")).first()[0] or 0
+    return (
+        groups.select(F.inline("leaders").alias("term", "estimate"))
+        .groupBy("term")
+        .agg(F.sum("estimate").alias("estimate"), F.lit(total).cast("bigint").alias("total_terms"))
+        .where(F.col("estimate") >= 0.75 * total / one_in)
     )
-    leaders = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(2 * one_in))
-    counted = merged.select(F.inline(leaders).alias("term", "estimate"), "total_terms")
-    return counted.where(F.col("estimate") * one_in >= F.col("total_terms"))

@@ -1,14 +1,12 @@
-"""Hashtags: how their videos perform, how they combine, and how they change over time."""
+"""Hashtags: how they combine, and how they change over time."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelscope.analysis.distributions import view_summary
 from reelscope.features.vocabulary import TOP_TAGS, by_frequency, top_tags
-from reelscope.functions.aggregates import wide_integer
-from reelscope.functions.text import hashtags, title_tags
+from reelscope.functions.text import hashtags, text_array, title_tags
 from reelscope.functions.times import utc_date
 from reelscope.operators.components import connected_components
 from reelscope.operators.keyed import first_rows
@@ -19,18 +17,6 @@ from reelscope.operators.skew import HotKeys, lookup_join
 _LOCAL_PARTNERS = 64
 
 
-def view_lift(videos: DataFrame) -> DataFrame:
-    """Per tag: its videos' views, and their ``lift`` over the mean of the videos without it."""
-    tagged = materialize(
-        videos.select("views", "avg_sentiment", F.array_distinct("tags").alias("tags"))
-    )
-    all_videos, all_views = tagged.agg(F.count("*"), F.sum(wide_integer("views"))).first()
-    tags = view_summary(tagged.withColumn("tag", F.explode("tags")), ["tag"])
-    other_views = (F.lit(all_views) - F.col("total_views")).cast("double")
-    other_mean = F.try_divide(other_views, all_videos - F.col("video_count"))
-    return tags.withColumn("lift", F.try_divide("mean_views", other_mean)).drop("total_views")
-
-
 def co_occurrence(videos: DataFrame) -> DataFrame:
     """Per two hashtags that share a title: their videos, mean views and Jaccard similarity.
 
@@ -89,7 +75,7 @@ def families(videos: DataFrame, skip_top: int = TOP_TAGS) -> DataFrame:
     linking all of them, with linearly many edges.
     """
     titles = materialize(videos.select("title"))
-    common = F.lit(top_tags(titles, skip_top)).cast("array<string>")
+    common = text_array(top_tags(titles, skip_top))
     rare = titles.select(F.sort_array(F.array_except(title_tags("title"), common)).alias("tags"))
     links = materialize(
         rare.select(F.explode("tags").alias("a"), F.get("tags", 0).alias("b")).distinct()

@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelscope.functions.text import text_array
 from reelscope.operators.lineage import materialize
 from reelscope.operators.ordered import number_rows
 from reelscope.operators.skew import lookup_join
@@ -24,7 +25,7 @@ def encode_labels(frame: DataFrame, labels: Mapping[str, Sequence[str]]) -> Data
     """Add ``<column>_enc``: the label's place among the fitted ones from 0, or null if unseen."""
 
     def code(name: str) -> Column:
-        place = F.array_position(F.lit(list(labels[name])).cast("array<string>"), F.col(name))
+        place = F.array_position(text_array(labels[name]), F.col(name))
         return (F.nullif(place, F.lit(0)) - 1).cast("int")
 
     return frame.withColumns({f"{name}_enc": code(name) for name in labels})

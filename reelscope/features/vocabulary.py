@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelscope.functions.text import terms, title_tags
+from reelscope.functions.text import terms, text_array, title_tags
 from reelscope.operators.skew import WordTable
 from reelscope.operators.words import count_words
 
@@ -67,19 +67,33 @@ def keyword_column_names(keywords: Sequence[str]) -> list[str]:
     return [f"keyword_{keyword}" for keyword in keywords]
 
 
+def _per_word(
+    words: Column, vocabulary: Sequence[str], measure: Callable[[Column, Column], Column]
+) -> Column:
+    """``measure(words, entry)`` for each entry of a vocabulary, as an array of integers.
+
+    A loop keeps the generated code small enough to be compiled, which an expression per entry
+    does not. The outer one-element loop makes sure that ``words`` is computed only once.
+    """
+    entries = text_array(vocabulary)
+    measured = F.transform(
+        F.array(words), lambda found: F.transform(entries, lambda entry: measure(found, entry))
+    )
+    return measured[0].cast("array<int>")
+
+
 def with_tag_flags(videos: DataFrame, tags: Sequence[str]) -> DataFrame:
     """Add ``tag_flags``: for each of ``tags``, 1 if the title has it and 0 if not."""
-    flags = F.array(*[F.array_contains("_tags", tag) for tag in tags]).cast("array<int>")
-    tagged = videos.withColumn("_tags", title_tags("title"))
-    return tagged.withColumn("tag_flags", flags).drop("_tags")
+    return videos.withColumn("tag_flags", _per_word(title_tags("title"), tags, F.array_contains))
 
 
 def with_term_counts(videos: DataFrame, keywords: Sequence[str]) -> DataFrame:
     """Add ``term_counts``: how often the title has each of ``keywords``."""
-    total = F.array_size("_terms")
-    counts = [total - F.array_size(F.array_remove("_terms", keyword)) for keyword in keywords]
-    split = videos.withColumn("_terms", terms("title"))
-    return split.withColumn("term_counts", F.array(*counts).cast("array<int>")).drop("_terms")
+
+    def occurrences(words: Column, keyword: Column) -> Column:
+        return F.array_size(words) - F.array_size(F.array_remove(words, keyword))
+
+    return videos.withColumn("term_counts", _per_word(terms("title"), keywords, occurrences))
 
 
 def widen(frame: DataFrame, **blocks: Sequence[str]) -> DataFrame:
@@ -101,14 +115,10 @@ def gather(names: Sequence[str]) -> Column:
 def nonzero_entries(wide: DataFrame, words: Sequence[str], names: Sequence[str]) -> DataFrame:
     """A wide block in long form: ``video_id``, ``word``, ``number``, ``column_name``, ``value``."""
     entries = wide.select("video_id", F.posexplode(gather(names)).alias("at", "value"))
-
-    def pick(texts: Sequence[str]) -> Column:
-        return F.get(F.lit(list(texts)).cast("array<string>"), "at")
-
     return entries.where(F.col("value") > 0).select(
         "video_id",
-        pick(words).alias("word"),
+        F.get(text_array(words), "at").alias("word"),
         (F.col("at") + 1).alias("number"),
-        pick(names).alias("column_name"),
+        F.get(text_array(names), "at").alias("column_name"),
         "value",
     )

@@ -6,6 +6,8 @@ the classes are spelled out.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,6 +25,11 @@ _COMMENT_TOKEN = r"""(?x)
 """
 
 
+def text_array(texts: Iterable[str]) -> Column:
+    """A constant array of strings, which keeps its type when it is empty."""
+    return F.lit(list(texts)).cast("array<string>")
+
+
 def hashtags(title: Column | str) -> Column:
     """The runs of word characters directly after ``#``, with order, case and repeats kept."""
     return F.regexp_extract_all(title, F.lit(_HASHTAG), 1)

@@ -79,7 +79,8 @@ def engagement_segments(
     centres = [(0.0, 0.0)]
     if not points.isEmpty():
         vectors = VectorAssembler(inputCols=_LEVELS, outputCol="features").transform(points)
-        model = KMeans(k=count, tol=tolerance, maxIter=MAX_STEPS, seed=seed).fit(vectors)
-        found = [tuple(centre.tolist()) for centre in model.clusterCenters()]
+        # The default block solver fails where there are fewer points than clusters.
+        k_means = KMeans(k=count, tol=tolerance, maxIter=MAX_STEPS, seed=seed, solver="row")
+        found = [tuple(centre.tolist()) for centre in k_means.fit(vectors).clusterCenters()]
         centres = _settle(points, found, count, tolerance)
     return _assign(points, centres).drop("distance")

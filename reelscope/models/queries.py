@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -140,3 +142,21 @@ def forest_partial_dependence(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the forest's predicted views change along each predictor, over all clean videos."""
     dataset = read_dataset(spark, data_dir)
     return forest.partial_dependence(forest.fit(dataset), dataset.rows)
+
+
+def compare_view_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The errors of the linear, the robust and the forest model side by side, per split."""
+    dataset = read_dataset(spark, data_dir)
+    squares, absolute, trees = run_together(
+        spark,
+        lambda: linear.fit(dataset),
+        lambda: least_absolute_error(dataset.train),
+        lambda: forest.fit(dataset),
+    )
+    predictions = {
+        "least_squares": linear.predict(squares, dataset.rows),
+        "least_absolute_error": linear.predict(absolute and absolute.model, dataset.rows),
+        "random_forest": forest.predict(trees, dataset.rows),
+    }
+    named = [rows.withColumn("model", F.lit(name)) for name, rows in predictions.items()]
+    return regression_metrics(reduce(DataFrame.unionByName, named), ["model", "split"])

@@ -11,8 +11,8 @@ from __future__ import annotations
 import json
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
 from itertools import combinations_with_replacement
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -29,8 +29,14 @@ _STEP_LENGTHS = (2.0, 1.0, 0.5, 0.2, 0.05)
 _SHRINK = 0.1
 
 
-@dataclass(frozen=True)
-class _Trial:
+class RobustFit(NamedTuple):
+    """A model and its mean absolute error on the training rows."""
+
+    model: LinearModel
+    train_mae: float
+
+
+class _Trial(NamedTuple):
     """The mean absolute error and the Newton step of the smoothed error at some weights."""
 
     weights: np.ndarray
@@ -100,7 +106,7 @@ def _minimise(
 
 def least_absolute_error(
     train: DataFrame, predictors: Sequence[str] = PREDICTORS, tolerance: float = 0.005
-) -> tuple[LinearModel, float] | None:
+) -> RobustFit | None:
     """The model and its mean absolute error, within about ``tolerance`` of the least possible."""
     rows = moments(train, [LABEL, *predictors])
     if rows is None:
@@ -120,4 +126,5 @@ def least_absolute_error(
     slopes[kept] = best.weights[1:] / unit
     intercept = float(best.weights[0] - slopes @ rows.mean)
     unscaled = [None] * len(predictors)
-    return LinearModel(list(predictors), intercept, slopes[1:].tolist(), unscaled, rows.n), best.mae
+    model = LinearModel(list(predictors), intercept, slopes[1:].tolist(), unscaled, rows.n)
+    return RobustFit(model, best.mae)

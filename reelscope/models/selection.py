@@ -6,6 +6,9 @@ import operator
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
+import numpy as np
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.stat import Correlation
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,7 +16,7 @@ from reelscope.features.derived import RATES, with_rates
 from reelscope.models.dataset import BUCKETS, LABEL, PREDICTORS, bucket
 from reelscope.models.linear import least_squares
 from reelscope.models.metrics import regression_metrics
-from reelscope.operators.moments import moments, moments_by
+from reelscope.operators.moments import moments_by
 from reelscope.operators.small import small_frame
 
 FEATURE_SETS = {
@@ -25,6 +28,8 @@ FEATURE_SETS = {
 
 MIN_R2_GAIN = 1e-6
 R2_TIE = 1e-10
+# With less than this share of its variance left, a column repeats the chosen ones.
+_COLLINEAR = 1e-11
 
 
 def cross_validate(rows: DataFrame, folds: int = 5) -> DataFrame:
@@ -62,18 +67,30 @@ def compare_sets(
     return small_frame(rows.sparkSession, table, schema)
 
 
+def _correlations(table: DataFrame, names: Sequence[str]) -> np.ndarray:
+    """The correlation matrix of a wide, mostly sparse table; 0 wherever it is undefined."""
+    if len(table.select(names[0]).take(2)) < 2:
+        return np.zeros((len(names), len(names)))
+    vectors = VectorAssembler(inputCols=list(names), outputCol="vector").transform(table)
+    return np.nan_to_num(Correlation.corr(vectors, "vector").first()[0].toArray())
+
+
 def forward_selection(table: DataFrame, candidates: Sequence[str]) -> DataFrame:
-    """Add the candidate that raises R² most, until none raises it by more than a millionth."""
-    rows = moments(table, [LABEL, *candidates])
-    remaining = sorted(candidates) if rows and rows.spread[0] > 0 else []
-    chosen: dict[str, float] = {}
-    while remaining:
-        trials = {name: least_squares(rows, [*chosen, name]).r2(rows) for name in remaining}
-        best = max(trials.values())
-        if best - max(chosen.values(), default=0.0) <= MIN_R2_GAIN:
+    """Add the candidate that raises R² most, until none raises it by more than a millionth.
+
+    What the chosen columns explain is taken out of the correlation matrix step by step, so each
+    candidate's gain can be read off what is left.
+    """
+    names = [LABEL, *sorted(candidates)]
+    left = _correlations(table, names)
+    steps = []
+    while True:
+        usable = [at for at in range(1, len(names)) if left[at, at] > _COLLINEAR]
+        gains = {at: left[0, at] ** 2 / left[at, at] for at in usable}
+        best = max(gains.values(), default=0.0)
+        if best <= MIN_R2_GAIN:
             break
-        winner = next(name for name in remaining if trials[name] >= best - R2_TIE)
-        chosen[winner] = trials[winner]
-        remaining.remove(winner)
-    steps = [(number, *step) for number, step in enumerate(chosen.items(), start=1)]
+        winner = min(at for at, gain in gains.items() if gain >= best - R2_TIE)
+        left = left - np.outer(left[winner], left[winner]) / left[winner, winner]
+        steps.append((len(steps) + 1, names[winner], float(1 - max(left[0, 0], 0.0))))
     return small_frame(table.sparkSession, steps, "step_no int, column_name string, r2 double")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from reelscope.functions.text import terms, title_tags
 from reelscope.models.dataset import LABEL
 from reelscope.models.linear import INTERCEPT
-from reelscope.operators.lineage import materialize
+from reelscope.operators.lineage import materialize, write_step
 from reelscope.operators.skew import HotKeys, WordTable
 from reelscope.operators.small import small_frame
 
@@ -45,7 +45,7 @@ def _with_product(state: DataFrame, entries: DataFrame, common: HotKeys) -> Data
         .groupBy(*_FEATURE)
         .agg(F.sum("product").alias("product"))
     )
-    return materialize(state.join(products, _FEATURE))
+    return write_step(state.join(products, _FEATURE))
 
 
 def fit_title_weights(

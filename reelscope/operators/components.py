@@ -7,11 +7,14 @@ constant factor even along chains, so the number of steps is logarithmic.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelscope.operators.lineage import materialize
-from reelscope.operators.skew import HotKeys, lookup_join
+from reelscope.operators.lineage import materialize, write_step
+from reelscope.operators.skew import HotKeys
+from reelscope.session import run_together
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
@@ -24,19 +27,13 @@ def _simple(edges: DataFrame) -> DataFrame:
     return links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def _contract(edges: DataFrame, step: int) -> tuple[DataFrame, DataFrame]:
-    """Pick each node's ``root`` for this step; return the picks and the edges between roots."""
-    neighbours = _both_ways(edges)
-
-    def drawn(name: str):
-        return F.struct(F.xxhash64(F.lit(step), name).alias("lot"), F.col(name).alias("root"))
-
-    winner = F.min(F.least(drawn("node"), drawn("other")))
-    roots = materialize(neighbours.groupBy("node").agg(winner["root"].alias("root")))
-    hubs = HotKeys(neighbours, ["node"])
-    for end, opposite in ("ab", "ba"):
-        edges = hubs.join(edges, roots.toDF(end, f"root_{end}"), [end], [opposite], "inner")
-    return roots, materialize(_simple(edges.select("root_a", "root_b").toDF("a", "b")))
+def _pick_roots(neighbours: DataFrame, step: int) -> DataFrame:
+    """Each node's ``root`` for this step: itself or a neighbour, whichever hashes lowest."""
+    lots = [
+        F.struct(F.xxhash64(F.lit(step), name).alias("lot"), F.col(name).alias("root"))
+        for name in ("node", "other")
+    ]
+    return neighbours.groupBy("node").agg(F.min(F.least(*lots))["root"].alias("root"))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -44,15 +41,22 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Nodes without an edge to another node get no row.
     """
-    edges = materialize(_simple(edges))
-    steps = []
+    edges = write_step(_simple(edges))
+    steps: list[tuple[DataFrame, HotKeys]] = []
     while not edges.isEmpty():
-        roots, edges = _contract(edges, len(steps))
-        steps.append(roots)
-    if not steps:
-        return edges.toDF("node", "root")
-    labels = steps.pop()
-    for roots in reversed(steps):
-        merged = lookup_join(roots, labels.toDF("root", "_final"), ["root"], ["node"])
-        labels = merged.select("node", F.coalesce("_final", "root").alias("root"))
+        neighbours = _both_ways(edges)
+        roots, hubs = run_together(
+            edges.sparkSession,
+            partial(materialize, _pick_roots(neighbours, len(steps))),
+            partial(HotKeys, neighbours, ["node"]),
+        )
+        steps.append((roots, hubs))
+        for end, opposite in ("ab", "ba"):
+            edges = hubs.join(edges, roots.toDF(end, f"root_{end}"), [end], [opposite], "inner")
+        edges = write_step(_simple(edges.select("root_a", "root_b").toDF("a", "b")))
+    # A root that many nodes picked was a hub of its step, so the same keys need splitting.
+    labels = edges.toDF("node", "root")
+    for roots, hubs in reversed(steps):
+        merged = hubs.join(roots, labels.toDF("root", "final"), ["root"], ["node"])
+        labels = merged.select("node", F.coalesce("final", "root").alias("root"))
     return labels

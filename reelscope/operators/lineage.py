@@ -7,7 +7,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 
-from reelscope.session import shared_folder
+from reelscope.session import run_folder, shared_folder
 
 
 def materialize(frame: DataFrame) -> DataFrame:
@@ -16,6 +16,18 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def write_step(frame: DataFrame) -> DataFrame:
+    """As ``materialize``, for the state of a loop of joins, through a table in the shared folder.
+
+    A checkpoint inherits its plan's estimated size, and a join multiplies such estimates. In a
+    loop they soon have millions of digits and planning stalls. A table has its true size.
+    """
+    spark = frame.sparkSession
+    folder = run_folder(spark)
+    frame.write.parquet(folder)
+    return spark.read.schema(frame.schema).parquet(folder)
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep ``frame`` on the executors for the passes of one block. Lost parts are recomputed."""

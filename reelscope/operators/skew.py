@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelscope.operators.small import small_frame
+
 # A key is cut into pieces of at most this fraction of an average shuffle partition...
 PIECES_PER_PARTITION = 4
 # ...but pieces smaller than this are not worth making.
@@ -39,15 +42,13 @@ class HotKeys:
     def __init__(self, rows: DataFrame, keys: Sequence[str]):
         spark = rows.sparkSession
         slots = PIECES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
-        counts = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
-        total = counts.agg(F.sum("_rows")).scalar()
-        pieces = F.ceil(F.col("_rows") / F.greatest(total / slots, F.lit(MIN_PIECE_ROWS)))
-        hot = counts.where(pieces > 1).select(
-            F.xxhash64(*keys).alias(_HOT_KEY), pieces.alias(_PIECES)
-        )
         # Keys are known by their hash. Should two collide, both are split, which is harmless.
-        found = hot.toArrow().group_by(_HOT_KEY).aggregate([(_PIECES, "max")])
-        self._pieces = spark.createDataFrame(found).toDF(_HOT_KEY, _PIECES) if len(found) else None
+        counts = rows.select(F.xxhash64(*keys).alias(_HOT_KEY)).rollup(_HOT_KEY).count()
+        large = counts.where(F.col("count") > MIN_PIECE_ROWS).orderBy(F.desc("count"))
+        sizes = dict(large.take(slots + 1))
+        piece_rows = max(sizes.pop(None, 0) / slots, MIN_PIECE_ROWS)
+        hot = [(key, math.ceil(n / piece_rows)) for key, n in sizes.items() if n > piece_rows]
+        self._pieces = small_frame(spark, hot, f"{_HOT_KEY} long, {_PIECES} long") if hot else None
 
     def join(
         self,
@@ -69,6 +70,13 @@ class HotKeys:
         )
         return salted.drop(_PIECES).join(copies.drop(_PIECES), [*keys, _SALT], how).drop(_SALT)
 
+    def split(self, rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
+        """The rows of ordinary keys, and those of hot keys if there are any."""
+        if self._pieces is None:
+            return rows, None
+        marked, is_hot = self._with_pieces(rows, keys), F.col(_PIECES).isNotNull()
+        return marked.where(~is_hot).drop(_PIECES), marked.where(is_hot).drop(_PIECES)
+
     def _with_pieces(self, frame: DataFrame, keys: Sequence[str]) -> DataFrame:
         hashed = frame.withColumn(_HOT_KEY, F.xxhash64(*keys))
         return hashed.join(F.broadcast(self._pieces), _HOT_KEY, "left").drop(_HOT_KEY)
@@ -103,8 +111,10 @@ class WordTable:
 
     def join(self, rows: DataFrame, word: str, how: str, entry: str | None = None) -> DataFrame:
         """Look up the column ``word`` of ``rows``; ``entry`` names a struct of what is found."""
-        found = [F.struct(*self.entries.drop(self.key).columns).alias(entry)] if entry else []
-        lookup = self.entries.select(F.col(self.key).alias(word), *found)
+        fields = self.entries.drop(self.key).columns if entry else []
+        lookup = self.entries.select(F.col(self.key).alias(word), *fields)
         if self.bytes <= BROADCAST_BYTES:
-            return rows.join(F.broadcast(lookup), word, how)
-        return lookup_join(rows, lookup, [word], rows.columns, how)
+            joined = rows.join(F.broadcast(lookup), word, how)
+        else:
+            joined = lookup_join(rows, lookup, [word], rows.columns, how)
+        return joined.withColumn(entry, F.struct(*fields)).drop(*fields) if entry else joined

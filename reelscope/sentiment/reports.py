@@ -12,8 +12,7 @@ from reelscope.operators import histogram
 from reelscope.operators.lineage import materialize
 from reelscope.operators.skew import WordTable
 from reelscope.operators.words import count_words
-from reelscope.sentiment.rollup import UNITS_PER_POINT, mean_score, score_units
-from reelscope.sentiment.scoring import comment_scores
+from reelscope.sentiment.scoring import UNITS_PER_POINT, comment_scores, mean_score, score_units
 
 BANDS_PER_POINT = 4
 

@@ -2,26 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelscope.collection.comments import COMMENTS_PER_VIDEO, first_comments
 from reelscope.operators.ordered import number_within
-from reelscope.operators.skew import lookup_join
-from reelscope.sentiment.scoring import SCORE_DECIMALS
+from reelscope.operators.skew import HotKeys, lookup_join
+from reelscope.sentiment.scoring import mean_score, score_units
 
 SEPARATOR = " | "
-UNITS_PER_POINT = 10**SCORE_DECIMALS
-
-
-def score_units() -> Column:
-    """A score in whole ten-thousandths, whose sums are exact in any order of addition."""
-    return F.rint(F.col("sentiment_score") * UNITS_PER_POINT).cast("bigint")
-
-
-def mean_score(units: Column, count: Column) -> Column:
-    """The mean of ``count`` scores whose ``score_units`` add up to ``units``."""
-    return units / (count * float(UNITS_PER_POINT))
 
 
 def _joined_texts() -> Column:
@@ -59,10 +48,22 @@ def attach_rollup(videos: DataFrame, rollup: DataFrame) -> DataFrame:
 
 
 def text_blocks(comments: DataFrame, size: int = COMMENTS_PER_VIDEO) -> DataFrame:
-    """All of each video's texts, joined in consecutive blocks so that no string is unbounded."""
-    numbered = number_within(_texts(comments), ["video_id"], ["comment_seq"], "comment_no")
-    return numbered.groupBy("video_id", F.ceil(F.col("comment_no") / size).alias("block_no")).agg(
-        F.count("*").cast("int").alias("comment_count"),
-        F.min("comment_seq").alias("first_seq"),
-        _joined_texts().alias("comments"),
-    )
+    """All of each video's texts, joined in consecutive blocks so that no string is unbounded.
+
+    An ordinary video is numbered and joined after a single shuffle. Only the texts of videos too
+    busy for one task take the longer way through sorted slices.
+    """
+
+    def blocks(numbered: DataFrame) -> DataFrame:
+        return numbered.groupBy("video_id", F.ceil(F.col("number") / size).alias("block_no")).agg(
+            F.count("*").cast("int").alias("comment_count"),
+            F.min("comment_seq").alias("first_seq"),
+            _joined_texts().alias("comments"),
+        )
+
+    ordinary, busy = HotKeys(comments, ["video_id"]).split(_texts(comments), ["video_id"])
+    arrival = Window.partitionBy("video_id").orderBy("comment_seq")
+    joined = blocks(ordinary.withColumn("number", F.row_number().over(arrival)))
+    if busy is None:
+        return joined
+    return joined.unionByName(blocks(number_within(busy, ["video_id"], ["comment_seq"], "number")))

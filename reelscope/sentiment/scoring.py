@@ -28,10 +28,22 @@ EXCLAMATION_GAIN, MAX_EXCLAMATIONS = 0.292, 4
 QUESTION_GAIN, MANY_QUESTIONS_GAIN = 0.18, 0.96
 NORMALIZER = 15
 
-SCORE_DECIMALS = 4
+# Scores have four decimal places.
+UNITS_PER_POINT = 10_000
 _ZERO_SUM = 1e-9
 
 
+def score_units(score: Column | None = None) -> Column:
+    """A score in whole ten-thousandths, whose sums are exact in any order of addition."""
+    score = F.col("sentiment_score") if score is None else score
+    return F.rint(score * UNITS_PER_POINT).cast("bigint")
+
+
+def mean_score(units: Column, count: Column) -> Column:
+    """The mean of ``count`` scores whose ``score_units`` add up to ``units``."""
+    return units / (count * float(UNITS_PER_POINT))
+
+
 def _token(offset: int) -> Column:
     return F.get("tokens", F.col("at") + offset)
 
@@ -62,13 +74,15 @@ def _strengthen(value: Column, gain: Column | float) -> Column:
 
 def _explode_tokens(comments: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per token, and one for a comment without any, with what the whole comment tells."""
+    comment = F.col("comment")
     first_but = F.array_position(F.transform("tokens", lambda token: F.lower(token)), "but") - 1
     described = comments.withColumn("tokens", comment_tokens("comment")).select(
         *keys,
         "tokens",
         _punctuation_gain("comment").alias("gain"),
-        (~F.forall("tokens", is_capitals)).alias("mixed_case"),
-        F.when(F.lower("comment").contains("but"), first_but).otherwise(-1).alias("but_at"),
+        # Two cheap searches settle most comments without a look at every token.
+        (comment.rlike("[a-z]{2}") | ~F.forall("tokens", is_capitals)).alias("mixed_case"),
+        F.when(comment.rlike("[Bb][Uu][Tt]"), first_but).otherwise(-1).alias("but_at"),
     )
     return described.select("*", F.posexplode_outer("tokens").alias("at", "token"))
 
@@ -95,7 +109,7 @@ def _apply_hedges(words: DataFrame) -> DataFrame:
     """``kind of`` dampens and is no praise itself; ``least`` negates, except in ``at least``."""
     value = F.col("value")
     one, two, three = (F.col(f"back_{distance}") for distance in BOOST_BY_DISTANCE)
-    is_hedge = (F.col("word") == "kind") & (_word(1) == "of")
+    is_hedge = (F.col("word") == "kind") & (F.col("ahead_1") == "of")
     hedged = ((two == "kind") & (one == "of")) | ((three == "kind") & (two == "of"))
     damped = F.when(is_hedge, 0.0).when(hedged, _strengthen(value, KIND_OF_BOOST)).otherwise(value)
     least = (one == "least") & (two.isNull() | ~two.isin("at", "very"))
@@ -104,12 +118,14 @@ def _apply_hedges(words: DataFrame) -> DataFrame:
 
 def _apply_idioms(words: DataFrame, dictionary: WordTable) -> DataFrame:
     """An idiom counts once, at its first word and with its own valence, in place of its words."""
+    context = ["back_2", "back_1", "word", "ahead_1", "ahead_2"]
     starting, continuing = [], []
     for length in (3, 2):
         for back in range(length):
             name = f"idiom_{length}_{back}"
-            span = F.array(*[_word(offset) for offset in range(-back, length - back)])
-            phrase = F.when(F.col("entry.in_idiom"), F.array_join(span, " ", ""))
+            first, *rest = context[2 - back :][:length]
+            spaced = [part for word in rest for part in (F.lit(" "), word)]
+            phrase = F.when(F.col("entry.in_idiom"), F.concat(first, *spaced))
             words = dictionary.join(words.withColumn("phrase", phrase), "phrase", "left", name)
             (continuing if back else starting).append(F.col(f"{name}.idiom_valence"))
     inside = F.coalesce(*continuing).isNotNull()
@@ -137,6 +153,7 @@ def comment_scores(
     )
     words = _apply_modifiers(words, dictionary, full_rules)
     if full_rules:
+        words = words.withColumns({"ahead_1": _word(1), "ahead_2": _word(2)})
         words = _apply_idioms(_apply_hedges(words), dictionary)
 
     contrast = F.when((but_at < 0) | (at == but_at), 1.0).when(at < but_at, BEFORE_BUT)
@@ -145,9 +162,9 @@ def comment_scores(
         F.max("gain").alias("gain"),
     )
     total = _strengthen(F.col("sum"), F.col("gain"))
-    score = F.round(total / F.sqrt(total * total + NORMALIZER), SCORE_DECIMALS)
-    felt = F.abs("sum") > _ZERO_SUM
-    return sums.select(*keys, F.when(felt, score).otherwise(0.0).alias("sentiment_score"))
+    score = total / F.sqrt(total * total + NORMALIZER)
+    units = F.when(F.abs("sum") > _ZERO_SUM, score_units(score)).otherwise(0)
+    return sums.select(*keys, (units / UNITS_PER_POINT).alias("sentiment_score"))
 
 
 def with_scores(comments: DataFrame, dictionary: WordTable, full_rules: bool = False) -> DataFrame:

@@ -18,8 +18,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from reelscope.collection.pages import distinct_pages
 from reelscope.operators.lineage import materialize
-from reelscope.sources.landing import stream_landed
+from reelscope.sources.landing import land, stream_landed
 from reelscope.sources.store import StoredTable
+from reelscope.sources.tables import read_table
 
 BATCH_FILES = 10_000
 
@@ -79,3 +80,19 @@ class SeenPages:
             fresh = pages.join(seen, "fetch_no", "left_anti")
         yield fresh
         self._numbers.append(fresh.select("fetch_no"), label)
+
+
+def replay(job: StreamJob, data_dir: str, deliveries: int = 3) -> DataFrame:
+    """Fill a new job's tables from the archived tables of a data folder; return its result.
+
+    The rows reach the job's ``landing`` folder in a few deliveries that ignore their order, and
+    the job stops after each, so the result has been through late data and restarts.
+    """
+    landing_dir = f"{job.store_dir}/landing"
+    for delivery in range(deliveries):
+        for name in job.inputs:
+            table = read_table(job.spark, data_dir, name)
+            due = F.pmod(F.xxhash64(table.columns[0]), F.lit(deliveries)) == delivery
+            land(table.where(due), landing_dir, name)
+        job.catch_up(landing_dir)
+    return job.result()

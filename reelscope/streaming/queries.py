@@ -1,18 +1,11 @@
-"""The streaming jobs replayed over the archived tables of a data folder.
-
-A replay fills a new job's tables from history, after which the job can follow live files. It
-lands the rows in a few deliveries that ignore their order, and stops the job after each, so the
-result has been through late data and restarts.
-"""
+"""The streaming jobs replayed over the archived tables of a data folder."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from reelscope.sentiment.lexicon import read_dictionary
 from reelscope.session import run_folder
-from reelscope.sources.landing import land
 from reelscope.sources.tables import read_table
 from reelscope.streaming.comments import CollectComments, FetchSessions
 from reelscope.streaming.crawl import (
@@ -21,22 +14,10 @@ from reelscope.streaming.crawl import (
     LatestCounters,
     TrendingTags,
 )
-from reelscope.streaming.job import StreamJob
+from reelscope.streaming.job import replay
 from reelscope.streaming.sentiment import HourlySentiment, VideoSentiment
 
 
-def replay(job: StreamJob, data_dir: str, deliveries: int = 3) -> DataFrame:
-    """Feed the job all rows of its inputs through its ``landing`` folder; return its result."""
-    landing_dir = f"{job.store_dir}/landing"
-    for delivery in range(deliveries):
-        for name in job.inputs:
-            table = read_table(job.spark, data_dir, name)
-            due = F.pmod(F.xxhash64(table.columns[0]), F.lit(deliveries)) == delivery
-            land(table.where(due), landing_dir, name)
-        job.catch_up(landing_dir)
-    return job.result()
-
-
 def stream_collect_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each video's first 100 comments, kept current while pages land in any order."""
     return replay(CollectComments(spark, run_folder(spark)), data_dir)

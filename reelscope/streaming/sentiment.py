@@ -13,8 +13,7 @@ from reelscope.cleaning.videos import first_copies
 from reelscope.functions.times import utc_hour_start
 from reelscope.operators.lineage import materialize
 from reelscope.operators.skew import WordTable, spread
-from reelscope.sentiment.rollup import mean_score, score_units
-from reelscope.sentiment.scoring import comment_scores, with_scores
+from reelscope.sentiment.scoring import comment_scores, mean_score, score_units, with_scores
 from reelscope.session import run_together
 from reelscope.sources import schemas
 from reelscope.sources.store import KeyedTable, StoredTable
