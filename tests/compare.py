@@ -43,9 +43,8 @@ def _close(a, b) -> bool:
     return a == b
 
 
-def assert_same_table(actual: DataFrame, expected: pa.Table) -> None:
+def assert_same_table(found: pa.Table, expected: pa.Table) -> None:
     """Same columns, types and rows, in any order and up to floating-point noise."""
-    found = actual.toArrow()
     assert [(field.name, _type_name(field.type)) for field in found.schema] == [
         (field.name, _type_name(field.type)) for field in expected.schema
     ], f"{found.schema} != {expected.schema}"
