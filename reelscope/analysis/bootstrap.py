@@ -60,7 +60,8 @@ def correlation_intervals(
     ``rows`` must have no nulls. It is read three times, so pass a materialized frame.
     """
     columns = [*features, target]
-    n, *medians = rows.agg(F.count("*"), *[F.percentile_approx(c, 0.5, 100) for c in columns]).first()
+    rough_medians = [F.percentile_approx(name, 0.5, 100) for name in columns]
+    n, *medians = rows.agg(F.count("*"), *rough_medians).first()
     # Centred on medians, the sums stay accurate in resamples that miss the few viral videos.
     centred = rows.select(
         F.xxhash64(row_id).alias("_lot"),

@@ -48,10 +48,13 @@ def pairwise(frame: DataFrame, variables: Sequence[str]) -> DataFrame:
     )
     numbered = [(at, *pair) for at, pair in enumerate(pairs)]
     schema = "pair int, variable_a string, variable_b string"
-    return small_frame(frame.sparkSession, numbered, schema).join(found, "pair", "left").drop("pair")
+    names = small_frame(frame.sparkSession, numbered, schema)
+    return names.join(found, "pair", "left").drop("pair")
 
 
-def rank_correlate(frame: DataFrame, row_id: str, features: Sequence[str], target: str) -> DataFrame:
+def rank_correlate(
+    frame: DataFrame, row_id: str, features: Sequence[str], target: str
+) -> DataFrame:
     """Each feature's exact ``spearman_r`` with the target; ties share their mean rank.
 
     Only the target's ranks are joined back to the rows. Rows with the same feature value have the

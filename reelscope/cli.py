@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import inspect
 import logging
 from collections.abc import Callable, Sequence
 
@@ -16,7 +17,7 @@ from reelscope.sentiment.lexicon import read_dictionary
 from reelscope.session import build_session
 from reelscope.sources import schemas
 from reelscope.sources.formats import publish, read_csv, read_parquet
-from reelscope.sources.landing import read_landed
+from reelscope.sources.landing import land_tables, read_landed
 from reelscope.sources.store import VideoStore
 from reelscope.sources.tables import read_table
 from reelscope.sources.versions import VersionedFolder, current_folders
@@ -65,6 +66,16 @@ def _load(spark: SparkSession, args: Arguments) -> None:
     VideoStore(spark, args.store).load(args.data)
 
 
+def _load_lines(spark: SparkSession, args: Arguments) -> None:
+    """Load a data folder's landed_lines as typed page tables, and quarantine the bad lines."""
+    collect.load_lines(read_table(spark, args.data, "landed_lines"), args.output)
+
+
+def _land(spark: SparkSession, args: Arguments) -> None:
+    """Add a data folder's three page tables to a landing folder."""
+    land_tables(spark, args.data, schemas.PAGE_TABLES, args.landing)
+
+
 def _load_export(spark: SparkSession, args: Arguments) -> None:
     """Load a document store's JSON export of videos as a typed table."""
     collect.load_export(spark, args.input, args.output)
@@ -74,8 +85,8 @@ def _append(spark: SparkSession, args: Arguments) -> None:
     """Append a landed crawl to the stored videos."""
     pages = read_landed(spark, args.landing, "search_pages")
     responses = read_landed(spark, args.landing, "stats_responses")
-    videos = VideoStore(spark, args.store).videos
-    refresh.append_crawl(videos, pages, responses, _crawl_settings(args))
+    settings = collect.CrawlSettings(args.search_term, args.video_limit)
+    refresh.append_crawl(VideoStore(spark, args.store).videos, pages, responses, settings)
 
 
 def _merge(spark: SparkSession, args: Arguments) -> None:
@@ -155,9 +166,11 @@ def _stream(spark: SparkSession, args: Arguments) -> None:
 
 def _query(spark: SparkSession, args: Arguments) -> None:
     """Run a ready-made query on a data folder, and show or store its result."""
-    result = all_queries()[args.name](spark, args.data)
+    query = all_queries()[args.name]
+    writes = "output_dir" in inspect.signature(query).parameters
+    result = query(spark, args.data, args.output) if writes else query(spark, args.data)
     if args.output:
-        publish(result, args.output)
+        publish(result, f"{args.output}/result")
     else:
         result.show(50)
 
@@ -174,7 +187,7 @@ def _folders(spark: SparkSession, args: Arguments) -> None:
 
 def build_parser() -> argparse.ArgumentParser:
     """The parser of all subcommands. Each sets ``run`` to the function that carries it out."""
-    parser = argparse.ArgumentParser(prog="reelscope", description="Short-video analytics on Spark.")
+    parser = argparse.ArgumentParser(prog="reelscope", description="Short-video analytics.")
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(run: Callable, *folders: str) -> argparse.ArgumentParser:
@@ -186,16 +199,20 @@ def build_parser() -> argparse.ArgumentParser:
         return added
 
     everything = command(_run, "landing", "words", "output")
-    crawling = [command(_collect, "landing", "store", "output"), command(_append, "landing", "store")]
+    collecting = command(_collect, "landing", "store", "output")
+    appending = command(_append, "landing", "store")
     defaults = collect.CrawlSettings()
-    for added in (everything, *crawling):
+    for added in (everything, collecting, appending):
         added.add_argument("--search-term", default=defaults.search_term)
         added.add_argument("--video-limit", type=int, help="keep only the first hits")
+    for added in (everything, collecting):
         added.add_argument("--comment-limit", type=int, default=defaults.comment_limit)
     scoring = [command(_enrich, "store", "words", "output"), command(_score_day, "store", "words")]
     for added in (everything, *scoring):
         added.add_argument("--full-rules", action="store_true", help="also score idioms and hedges")
     command(_load, "data", "store")
+    command(_load_lines, "data", "output")
+    command(_land, "data", "landing")
     command(_load_export, "input", "output")
     command(_merge, "landing", "store", "output")
     command(_resume, "data", "output")
@@ -212,7 +229,7 @@ def build_parser() -> argparse.ArgumentParser:
     stream.add_argument("--every", help="keep running, with a batch as often as '1 minute'")
     query = command(_query, "data")
     query.add_argument("name", choices=all_queries(), metavar="name", help="one of: %(choices)s")
-    query.add_argument("--output", help="store the result here as a Parquet table")
+    query.add_argument("--output", help="folder for the result and whatever else it writes")
     command(_folders, "input").add_argument("--obsolete", action="store_true")
     return parser
 

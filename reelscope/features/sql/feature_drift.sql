@@ -9,7 +9,8 @@ WITH videos AS (
     ON COLUMNS(* EXCLUDE (is_old)) INTO NAME feature VALUE x
 ), shares AS (
     SELECT *, count(*) FILTER (is_old) OVER upto / count(*) FILTER (is_old) OVER whole
-            - count(*) FILTER (NOT is_old) OVER upto / count(*) FILTER (NOT is_old) OVER whole AS gap,
+            - count(*) FILTER (NOT is_old) OVER upto / count(*) FILTER (NOT is_old) OVER whole
+               AS gap,
            x NOT BETWEEN min(x) FILTER (is_old) OVER whole AND max(x) FILTER (is_old) OVER whole
                AS outside
     FROM cells WINDOW whole AS (PARTITION BY feature), upto AS (PARTITION BY feature ORDER BY x)

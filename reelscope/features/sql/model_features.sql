@@ -21,7 +21,8 @@ SELECT video_id, title, channel,
        list_transform(top_tags, lambda tag: list_contains(tags, tag)::INT) AS tag_flags,
        list_transform(keywords, lambda k: len(list_filter(words, lambda w: w = k))::INT)
            AS term_counts,
-       (like_rate - lo_like_rate) / coalesce(nullif(hi_like_rate - lo_like_rate, 0), 1) AS like_rate,
+       (like_rate - lo_like_rate)
+           / coalesce(nullif(hi_like_rate - lo_like_rate, 0), 1) AS like_rate,
        (comment_rate - lo_comment_rate)
            / coalesce(nullif(hi_comment_rate - lo_comment_rate, 0), 1) AS comment_rate,
        list_position(segments, duration_segment) - 1 AS duration_segment_enc

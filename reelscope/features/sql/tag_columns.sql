@@ -5,8 +5,9 @@ WITH RECURSIVE top AS MATERIALIZED (
     UNION ALL
     SELECT top.tag, top.tag_rank,
            list_filter(
-               list_transform(range(22), lambda n: 'tag_' || top.tag || repeat('__' || top.tag_rank, n)),
-               lambda name: NOT list_contains(list_append(taken, lower(column_name)), lower(name)))[1],
+               list_transform(range(22),
+                              lambda n: 'tag_' || top.tag || repeat('__' || top.tag_rank, n)),
+               lambda name: lower(name) NOT IN list_append(taken, lower(column_name)))[1],
            list_append(taken, lower(column_name))
     FROM named JOIN top ON top.tag_rank = named.tag_rank + 1
 )

@@ -7,6 +7,8 @@ product is a join with the sparse title entries.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,6 +21,8 @@ from reelscope.operators.small import small_frame
 
 MAX_STEPS = 200
 
+# An objective this small is floating-point noise, as when all views are equal.
+_NOISE = 1e-24
 _FEATURE = ["kind", "word"]
 _SCHEMA = "kind string, word string, video_count bigint, weight double"
 
@@ -34,18 +38,50 @@ def title_entries(videos: DataFrame, stop_words: WordTable) -> DataFrame:
     return uses.groupBy("video_id", "y", *_FEATURE).agg(F.count("*").cast("double").alias("x"))
 
 
-def _with_product(state: DataFrame, entries: DataFrame, common: HotKeys) -> DataFrame:
-    """Add ``product``: the design matrix's Gram matrix times the search ``direction``."""
-    directions = state.select(*_FEATURE, "direction")
-    cells = common.join(entries, directions, _FEATURE, ["video_id"], "inner")
-    # A video has one row per distinct word of its title, so this window is small.
-    per_video = F.sum(F.col("x") * F.col("direction")).over(Window.partitionBy("video_id"))
-    products = (
-        cells.withColumn("product", F.col("x") * per_video)
-        .groupBy(*_FEATURE)
-        .agg(F.sum("product").alias("product"))
-    )
-    return write_step(state.join(products, _FEATURE))
+class _NormalEquations:
+    """The ridge equations of centred features, whose means keep the entries themselves sparse.
+
+    The solver's state is a table with one row per feature.
+    """
+
+    def __init__(self, entries: DataFrame, n: int, penalty: float):
+        self._entries, self._n, self._penalty = entries, n, penalty
+        self._common = HotKeys(entries, _FEATURE)
+
+    def start(self, y_mean: float) -> DataFrame:
+        """The state with all weights 0."""
+        x, n, zero = F.col("x"), self._n, F.lit(0.0)
+        features = self._entries.groupBy(*_FEATURE).agg(
+            F.count("*").alias("video_count"),
+            (F.sum(x) / n).alias("mean"),
+            (F.sum(x * x) / n - F.pow(F.sum(x) / n, 2) + self._penalty).alias("diagonal"),
+            (F.sum(x * (F.col("y") - y_mean)) / n).alias("target"),
+        )
+        unsolved = {"weight": zero, "direction": zero, "residual": F.col("target")}
+        return materialize(features).withColumns(unsolved)
+
+    def advance(self, state: DataFrame, momentum: float, residual_size: float) -> DataFrame:
+        """Pick the next search direction, and move the weights to the best point along it."""
+        direction, residual, mean = F.col("direction"), F.col("residual"), F.col("mean")
+        turned = state.withColumn("direction", residual / F.col("diagonal") + direction * momentum)
+        state = write_step(turned.join(self._products(turned), _FEATURE))
+        uncentred = F.col("product") / self._n + direction * self._penalty
+        shift, bend = state.agg(F.sum(direction * mean), F.sum(direction * uncentred)).first()
+        length = residual_size / (bend - shift**2)
+        moved = {
+            "weight": F.col("weight") + direction * length,
+            "residual": residual - (uncentred - mean * shift) * length,
+        }
+        return state.withColumns(moved).drop("product")
+
+    def _products(self, state: DataFrame) -> DataFrame:
+        """Per feature: its row of the Gram matrix times the search direction."""
+        directions = state.select(*_FEATURE, "direction")
+        cells = self._common.join(self._entries, directions, _FEATURE, ["video_id"], "inner")
+        # A video has one row per distinct word of its title, so this window is small.
+        per_video = F.sum(F.col("x") * F.col("direction")).over(Window.partitionBy("video_id"))
+        products = cells.withColumn("product", F.col("x") * per_video)
+        return products.groupBy(*_FEATURE).agg(F.sum("product").alias("product"))
 
 
 def fit_title_weights(
@@ -63,41 +99,18 @@ def fit_title_weights(
     n, y_mean, y_variance = videos.agg(F.count("*"), F.avg(y), F.var_pop(y)).first()
     if n == 0:
         return small_frame(spark, [], _SCHEMA)
-    entries = materialize(title_entries(videos, stop_words))
-    common = HotKeys(entries, _FEATURE)
-
-    x, mean, target, weight = map(F.col, ["x", "mean", "target", "weight"])
-    residual, direction = F.col("residual"), F.col("direction")
-    # Features are centred through their means, which keeps the entries sparse.
-    features = entries.groupBy(*_FEATURE).agg(
-        F.count("*").alias("video_count"),
-        (F.sum(x) / n).alias("mean"),
-        (F.sum(x * x) / n - F.pow(F.sum(x) / n, 2) + penalty).alias("diagonal"),
-        (F.sum(x * (F.col("y") - y_mean)) / n).alias("target"),
-    )
-    zero = F.lit(0.0)
-    state = materialize(features).withColumns({"weight": zero, "direction": zero, "residual": target})
-    scaled = residual / F.col("diagonal")
-    last_size = None
+    equations = _NormalEquations(materialize(title_entries(videos, stop_words)), n, penalty)
+    weight, residual = F.col("weight"), F.col("residual")
+    state, last_size = equations.start(y_mean), math.inf
     for _ in range(MAX_STEPS):
         size, excess, explained, offset = state.agg(
-            F.sum(residual * scaled),
+            F.sum(residual * residual / F.col("diagonal")),
             F.sum(residual * residual) / penalty,
-            F.sum(weight * (target + residual)),
-            F.sum(weight * mean),
+            F.sum(weight * (F.col("target") + residual)),
+            F.sum(weight * F.col("mean")),
         ).first()
-        if excess <= max(tolerance * (y_variance - explained - excess), 1e-24):
+        if excess <= max(tolerance * (y_variance - explained - excess), _NOISE):
             intercept = small_frame(spark, [(INTERCEPT, "", n, y_mean - offset)], _SCHEMA)
             return state.select(*intercept.columns).unionByName(intercept)
-        momentum = size / last_size if last_size else 0.0
-        state = state.withColumn("direction", scaled + direction * momentum)
-        state = _with_product(state, entries, common)
-        uncentred = F.col("product") / n + direction * penalty
-        shift, bend = state.agg(F.sum(direction * mean), F.sum(direction * uncentred)).first()
-        length = size / (bend - shift**2)
-        moved = {
-            "weight": weight + direction * length,
-            "residual": residual - (uncentred - mean * shift) * length,
-        }
-        state, last_size = state.withColumns(moved).drop("product"), size
+        state, last_size = equations.advance(state, size / last_size, size), size
     raise ArithmeticError(f"the fit did not converge in {MAX_STEPS} steps")

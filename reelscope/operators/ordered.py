@@ -52,6 +52,9 @@ def _with_carry(
         )
         .where(F.col("_slices") > 1)
     )
+    if sliced.rdd.getNumPartitions() == 1:
+        # A single slice has no boundary, which spares small inputs the pass for the summaries.
+        carries = carries.limit(0)
     joined = sliced.join(F.broadcast(carries), part == F.col("_part"), "left")
     return joined.drop("_part", "_slices")
 

@@ -85,7 +85,7 @@ def collect(
     ``dropped_hits`` and ``collect_counts``.
     """
     pages, responses, comment_pages = (
-        read_landed(spark, landing_dir, name) for name in schemas.ENDPOINT_TABLES.values()
+        read_landed(spark, landing_dir, name) for name in schemas.PAGE_TABLES
     )
     store = VideoStore(spark, store_dir)
     hits = materialize(looked_up_hits(pages, responses, settings))

@@ -36,7 +36,7 @@ class ModelTable:
 
 def score(comments: StoredTable, dictionary: WordTable, full_rules: bool = False) -> DataFrame:
     """Write every stored comment's score back by ``comment_seq``; return the updated table."""
-    comments.replace(with_scores(spread(comments.read(), "comment_seq"), dictionary, full_rules))
+    comments.rewrite(with_scores(spread(comments.read(), "comment_seq"), dictionary, full_rules))
     return comments.read()
 
 
@@ -46,7 +46,7 @@ def write_rollup(videos: StoredTable, rollup: DataFrame) -> None:
     An earlier roll-up is dropped first, so none lingers on a video whose comments are gone.
     """
     bare = videos.read().select(*schemas.VIDEO.names)
-    videos.replace(update_first_match(bare, rollup, "video_id", "video_seq"))
+    videos.rewrite(update_first_match(bare, rollup, "video_id", "video_seq"))
 
 
 def enrich(

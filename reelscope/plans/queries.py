@@ -36,8 +36,6 @@ from reelscope.sources.landing import land_tables
 from reelscope.sources.store import VideoStore
 from reelscope.sources.tables import read_table, table_path
 
-_PAGE_TABLES = tuple(schemas.ENDPOINT_TABLES.values())
-
 
 def read_landed_lines(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
@@ -50,7 +48,7 @@ def read_landed_lines(
 def collect_crawl(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Land the crawl's pages, build its video and comment tables, and return its raw snapshot."""
     output_dir = run_folder(spark, output_dir)
-    landing_dir = land_tables(spark, data_dir, _PAGE_TABLES)
+    landing_dir = land_tables(spark, data_dir, schemas.PAGE_TABLES)
     return collect.collect(spark, landing_dir, f"{output_dir}/store", output_dir).snapshot
 
 
@@ -59,7 +57,7 @@ def collect_comments(
 ) -> DataFrame:
     """Store and return up to 100 comments per collected video, up to its first failed page."""
     output_dir = run_folder(spark, output_dir)
-    search, responses, pages = (read_table(spark, data_dir, name) for name in _PAGE_TABLES)
+    search, responses, pages = (read_table(spark, data_dir, name) for name in schemas.PAGE_TABLES)
     hit = video_hits(search, DEFAULT_SEARCH_TERM, deduplicate=False).select("video_id").distinct()
     videos = hit.join(usable_counters(responses).select("video_id").distinct(), "video_id")
     store = VideoStore(spark, f"{output_dir}/store")
@@ -96,8 +94,9 @@ def update_first_video_copy(
         lambda: videos.replace(read_table(spark, data_dir, "videos_raw")),
     )
     comments = read_table(spark, data_dir, "comments_raw")
-    means = mean_sentiment(comment_scores(spread(comments, "comment_seq"), dictionary, ["video_id"]))
-    prepare.write_rollup(videos, means.join(joined_comments(comments), "video_id", "left"))
+    scores = comment_scores(spread(comments, "comment_seq"), dictionary, ["video_id"])
+    rollup = mean_sentiment(scores).join(joined_comments(comments), "video_id", "left")
+    prepare.write_rollup(videos, rollup)
     return videos.read().select("video_seq", "video_id", "avg_sentiment", "comments")
 
 
@@ -115,9 +114,11 @@ def score_latest_day(
     return store.read().select("comment_seq", "video_id", "fetch_day", "sentiment_score")
 
 
-def append_crawl_to_store(spark: SparkSession, data_dir: str) -> DataFrame:
+def append_crawl_to_store(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The stored video table after a new crawl is appended, with the new rows marked."""
-    videos = VideoStore(spark, f"{run_folder(spark)}/store").videos
+    videos = VideoStore(spark, f"{run_folder(spark, output_dir)}/store").videos
     videos.replace(read_table(spark, data_dir, "videos_raw"))
     pages = read_table(spark, data_dir, "search_pages")
     highest = refresh.append_crawl(videos, pages, read_table(spark, data_dir, "stats_responses"))
@@ -201,7 +202,7 @@ def predict_new_videos(
 
 def run_all_stages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Land the crawl's pages, run every stage on them, and return what each stage kept."""
-    landing_dir = land_tables(spark, data_dir, _PAGE_TABLES)
+    landing_dir = land_tables(spark, data_dir, schemas.PAGE_TABLES)
     return run_everything(spark, landing_dir, data_dir, run_folder(spark, output_dir))
 
 

@@ -22,8 +22,8 @@ from reelscope.sources.store import PartitionedTable, StoredTable
 
 def _crawl_label(pages: DataFrame, search_term: str) -> str:
     """Name a crawl after its requests, so that a retry is recognised however its pages landed."""
-    requests = pages.where(F.col("query") == search_term).select("fetch_no", "fetched_at").distinct()
-    count, digest = requests.agg(F.count("*"), F.hex(F.bit_xor(F.xxhash64("*")))).first()
+    requests = pages.where(F.col("query") == search_term).select("fetch_no", "fetched_at")
+    count, digest = requests.distinct().agg(F.count("*"), F.hex(F.bit_xor(F.xxhash64("*")))).first()
     return f"crawl-{count}-{digest or 0}"
 
 
@@ -65,9 +65,9 @@ class CurrentVideos(StoredTable):
         target = self.read().withColumn("action", F.lit("kept"))
         fresh = counters_per_video(responses, latest=True)
         known = update_by_key(target, fresh.withColumn("action", F.lit("updated")), "video_id")
-        unknown = fresh.join(target, "video_id", "left_anti").withColumn("action", F.lit("inserted"))
+        unknown = fresh.join(target, "video_id", "left_anti")
         new = first_per_key(video_hits(pages), ["video_id"], PLACE).join(unknown, "video_id")
-        self.replace(known.unionByName(new.select(*known.columns)))
+        self.replace(known.union(new.withColumn("action", F.lit("inserted")).select(known.columns)))
         report(self.read().groupBy("action").count(), f"{output_dir}/merge_counts")
 
 

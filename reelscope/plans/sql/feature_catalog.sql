@@ -10,7 +10,8 @@ listed(column_name, place, feature_group, source_word) AS (
     UNION ALL SELECT 'keyword_' || term, 200 + keyword_no, 'keyword', term
     FROM ${term_frequencies} WHERE keyword_no IS NOT NULL
 )
-SELECT column_name, row_number() OVER (ORDER BY place)::INT AS column_no, feature_group, source_word,
+SELECT column_name, row_number() OVER (ORDER BY place)::INT AS column_no,
+       feature_group, source_word,
        CASE column_name
            WHEN 'time_period_enc' THEN (SELECT list_sort(list(DISTINCT time_period)) FROM clean)
            WHEN 'duration_segment_enc'

@@ -20,6 +20,9 @@ SESSION_DEFAULTS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every column operation makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # An application has one session, so its generated code can be compiled once and shared.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 

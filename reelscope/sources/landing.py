@@ -20,9 +20,11 @@ def land(frame: DataFrame, landing_dir: str, name: str) -> None:
     frame.write.mode("append").options(**JSON_WRITE_OPTIONS).json(f"{landing_dir}/{name}")
 
 
-def land_tables(spark: SparkSession, data_dir: str, names: Sequence[str]) -> str:
-    """Land archived page tables in a new landing folder, as several files each; return it."""
-    landing_dir = run_folder(spark)
+def land_tables(
+    spark: SparkSession, data_dir: str, names: Sequence[str], landing_dir: str | None = None
+) -> str:
+    """Land archived page tables as several files each, by default in a new folder; return it."""
+    landing_dir = run_folder(spark, landing_dir)
     pages = {name: spread(read_table(spark, data_dir, name), "fetch_no") for name in names}
     run_together(spark, *[partial(land, frame, landing_dir, name) for name, frame in pages.items()])
     return landing_dir

@@ -79,6 +79,7 @@ ENDPOINT_TABLES = {
     "statistics": "stats_responses",
     "comments": "comment_pages",
 }
+PAGE_TABLES = tuple(ENDPOINT_TABLES.values())
 
 
 class SchemaMismatch(ValueError):

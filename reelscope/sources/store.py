@@ -13,54 +13,68 @@ from reelscope.operators.small import small_frame
 from reelscope.session import run_together
 from reelscope.sources import schemas
 from reelscope.sources.tables import read_table
-from reelscope.sources.versions import DELTA, FULL, VERSION_COLUMN, VersionedFolder, list_folder
+from reelscope.sources.versions import (
+    DELTA,
+    FULL,
+    REWRITE,
+    VERSION_COLUMN,
+    VersionedFolder,
+    list_folder,
+)
 
 _DELETED = "_deleted"
 
 
-class StoredTable:
+class Table:
     """A table with a declared schema. Columns that older files lack are read as null."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
         self.spark = spark
-        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.path = path
+        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.versions = VersionedFolder(spark, path)
 
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return bool(self.versions.history())
-
-    def has(self, label: str) -> bool:
-        """Whether a write with this label has finished, even if it was superseded since."""
-        return any(version.label == label for version in self.versions.history())
+        return self.versions.newest() is not None
 
     def read(self) -> DataFrame:
         """The table as of now; later writes do not affect the returned frame."""
-        if not self.exists():
+        folders = self._live_folders()
+        if not folders:
             raise FileNotFoundError(f"{self.path} has no finished write")
-        return self._scan(self._live_folders(), self.schema).select(*self.schema.names)
+        return self._scan(folders, self.schema).select(*self.schema.names)
+
+    def _live_folders(self) -> list[str]:
+        return [version.folder for version in self.versions.live()]
+
+    def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
+        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
+
 
-    def replace(self, frame: DataFrame, label: str = "") -> None:
-        """Make ``frame``, which may be derived from this table, its whole content."""
-        with self.versions.new_version(FULL, label) as folder:
-            self._write(frame, folder)
+class StoredTable(Table):
+    """A table that is replaced, rewritten or appended to."""
+
+    def has(self, label: str) -> bool:
+        """Whether the table holds the rows of an append with this label."""
+        return self.versions.holds(label)
+
+    def replace(self, frame: DataFrame) -> None:
+        """Start over with ``frame`` as the whole content."""
+        self._write(frame, FULL)
+
+    def rewrite(self, frame: DataFrame) -> None:
+        """Store an update of the table's own rows. Earlier appends still count as done."""
+        self._write(frame, REWRITE)
 
     def append(self, frame: DataFrame, label: str) -> None:
         """Add rows without touching stored ones. A retry under the same label adds nothing."""
         if not self.has(label):
-            with self.versions.new_version(DELTA, label) as folder:
-                self._write(frame, folder)
-
-    def _write(self, frame: DataFrame, folder: str) -> None:
-        frame.write.parquet(folder)
-
-    def _live_folders(self) -> list[str]:
-        return [version.folder for version in self.versions.live()]
+            self._write(frame, DELTA, label)
 
-    def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*folders)
+    def _write(self, frame: DataFrame, kind: str, label: str = "") -> None:
+        with self.versions.new_version(kind, label) as folder:
+            frame.write.parquet(folder)
 
 
 class KeyedTable(StoredTable):
@@ -122,10 +136,10 @@ class KeyedTable(StoredTable):
     def _change(self, rows: DataFrame, label: str) -> None:
         self.append(rows, label)
         if len(self.versions.live()) > self._compact_after:
-            self.replace(self.read())
+            self.rewrite(self.read())
 
 
-class PartitionedTable(StoredTable):
+class PartitionedTable(Table):
     """A table stored in one folder per value of a column, each replaceable on its own."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str, column: str):
@@ -146,17 +160,10 @@ class PartitionedTable(StoredTable):
         """One partition, without listing the files of the others."""
         return self._scan([self.partitions()[value]], self.schema).select(*self.schema.names)
 
-    def append(self, frame: DataFrame, label: str) -> None:
-        """Not offered: a partition lies in one version, so it can only be replaced whole."""
-        raise TypeError("use replace_partitions to change a partitioned table")
-
     def replace_partitions(self, frame: DataFrame) -> None:
         """Replace the partitions that ``frame`` has rows for, and leave all others untouched."""
         with self.versions.new_version(DELTA) as folder:
-            self._write(frame, folder)
-
-    def _write(self, frame: DataFrame, folder: str) -> None:
-        frame.write.partitionBy(self.column).parquet(folder)
+            frame.write.partitionBy(self.column).parquet(folder)
 
     def _live_folders(self) -> list[str]:
         return list(self.partitions().values()) or super()._live_folders()

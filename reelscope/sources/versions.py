@@ -17,7 +17,10 @@ from typing import NamedTuple
 from pyspark.sql import SparkSession
 
 VERSION_COLUMN = "table_version"
+
+# The kinds of version: new content, the same rows updated or compacted, and a partial change.
 FULL = "full"
+REWRITE = "rewrite"
 DELTA = "delta"
 
 
@@ -46,12 +49,17 @@ def list_folder(spark: SparkSession, path: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in files.listStatus(location))
 
 
+def _checked(label: str) -> str:
+    if not re.fullmatch(r"[A-Za-z0-9_.-]*", label):
+        raise ValueError(f"a label may hold only letters, digits, '_', '.' and '-': {label!r}")
+    return label
+
+
 class Version(NamedTuple):
-    """One committed write: the whole table (``FULL``) or a change to it (``DELTA``)."""
+    """One committed write."""
 
     number: int
     kind: str
-    label: str
     folder: str
 
 
@@ -67,19 +75,24 @@ class VersionedFolder:
         """Whether a write was ever started here, finished or not."""
         return exists(self.spark, self._commits)
 
-    def history(self) -> list[Version]:
-        """Every committed version, oldest first."""
-        versions = []
-        for name in list_folder(self.spark, self._commits):
-            number, kind, *label, _attempt = name.split("-")
-            versions.append(Version(int(number), kind, "-".join(label), self._folder(name)))
-        return versions
+    def newest(self) -> Version | None:
+        """The last committed version, if there is one."""
+        return next(self._newest_first(), None)
 
     def live(self) -> list[Version]:
-        """The versions that make up the table now: the last full one and all after it."""
-        history = self.history()
-        start = max((at for at, version in enumerate(history) if version.kind == FULL), default=0)
-        return history[start:]
+        """The versions that make up the table now: the last whole one and the changes since."""
+        versions = []
+        for version in self._newest_first():
+            versions.append(version)
+            if version.kind != DELTA:
+                break
+        return versions[::-1]
+
+    def holds(self, label: str) -> bool:
+        """Whether the table holds the change with this label, even if it was rewritten since."""
+        change = next(self._newest_first(f"????????-{DELTA}-????????-{_checked(label)}"), None)
+        fresh_start = next(self._newest_first(f"????????-{FULL}-*"), None)
+        return change is not None and (fresh_start is None or fresh_start < change)
 
     def obsolete_folders(self) -> list[str]:
         """Superseded and abandoned writes, which a retention policy may remove."""
@@ -94,18 +107,25 @@ class VersionedFolder:
     @contextmanager
     def new_version(self, kind: str = FULL, label: str = "") -> Iterator[str]:
         """Yield a new folder to write to, and commit it if the block ends without an error."""
-        if not re.fullmatch(r"[A-Za-z0-9_.-]*", label):
-            raise ValueError(f"a label may hold only letters, digits, '_', '.' and '-': {label!r}")
         make_folder(self.spark, self._commits)
-        before = self.history()
-        number = before[-1].number + 1 if before else 1
-        name = "-".join(filter(None, [f"{number:08d}", kind, label, uuid.uuid4().hex[:8]]))
+        before = self.newest()
+        number = before.number + 1 if before else 1
+        attempt = uuid.uuid4().hex[:8]
+        name = "-".join(filter(None, [f"{number:08d}", kind, attempt, _checked(label)]))
         yield self._folder(name)
-        if self.history() != before:
+        if self.newest() != before:
             raise RuntimeError(f"{self.path} was changed by another writer; nothing was committed")
         files, marker = _locate(self.spark, f"{self._commits}/{name}")
         files.create(marker, False).close()
 
+    def _newest_first(self, pattern: str = "*") -> Iterator[Version]:
+        """Markers come sorted and are read lazily, so a long history costs little."""
+        files, markers = _locate(self.spark, f"{self._commits}/{pattern}")
+        for marker in reversed(files.globStatus(markers) or []):
+            name = marker.getPath().getName()
+            number, kind, *_ = name.split("-")
+            yield Version(int(number), kind, self._folder(name))
+
     def _folder(self, name: str) -> str:
         return f"{self.path}/{VERSION_COLUMN}={name}"
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelscope.collection.counters import parse_counters, usable_counters
@@ -61,7 +61,7 @@ class LatestCounters(StreamJob):
     def __init__(self, spark: SparkSession, store_dir: str):
         super().__init__(spark, store_dir)
         schema = f"video_id string, fetch_no bigint, fetched_at timestamp, {_COUNTER_COLUMNS}"
-        self.counters = KeyedTable(spark, f"{store_dir}/counters", schema, ["video_id"], self._merge)
+        self.latest = KeyedTable(spark, f"{store_dir}/counters", schema, ["video_id"], self._merge)
         rejected = f"{schemas.STATS_RESPONSE.toDDL()}, status string"
         self.quarantine = KeyedTable(spark, f"{store_dir}/quarantine", rejected, ["fetch_no"])
 
@@ -75,12 +75,12 @@ class LatestCounters(StreamJob):
         accepted = F.col("status") == "ok"
         run_together(
             self.spark,
-            lambda: self.counters.upsert(responses.where(accepted), label),
+            lambda: self.latest.upsert(responses.where(accepted), label),
             lambda: self.quarantine.upsert(responses.where(~accepted).distinct(), label),
         )
 
     def result(self) -> DataFrame:
-        return self.counters.read()
+        return self.latest.read()
 
 
 class HitsWithCounters(StreamJob):
@@ -115,29 +115,36 @@ class HitsWithCounters(StreamJob):
 
     def absorb(self, batch: DataFrame, label: str) -> None:
         events = materialize(batch.distinct())
-        is_hit = F.col("item_pos").isNotNull()
-        cell = period_number("fetched_at", self._patience)
-        first, last = events.agg(F.min(cell), F.max(cell)).first()
-        if first is None:
-            return
-        ends = (F.timestamp_seconds(F.lit(end * self._patience)) for end in (first - 1, last + 2))
-        in_reach = F.col("fetched_at").between(*ends)
-
-        self._lookups.upsert(events.where(~is_hit), label)
-        answered = events.where(~is_hit).select(
-            "video_id", F.explode(F.array(cell - 1, cell)).alias("cell")
+        in_reach = self._in_reach_of(events)
+        new_hits = events.where(F.col("item_pos").isNotNull()).select(*self.hits.key)
+        new_lookups = events.where(F.col("item_pos").isNull())
+        reopened = self._reopened(self.hits.read().where(in_reach), new_lookups)
+        hits, _ = run_together(
+            self.spark,
+            lambda: materialize(new_hits.union(reopened).distinct()),
+            lambda: self._lookups.upsert(new_lookups, label),
         )
-        stored = self.hits.read().where(in_reach).select(*self.hits.key, cell.alias("cell"))
-        reopened = lookup_join(stored, answered.distinct(), ["video_id", "cell"], PLACE, "left_semi")
-        hits = events.where(is_hit).select(*self.hits.key).unionByName(reopened.drop("cell"))
         lookups = self._lookups.read().where(in_reach)
-        matched = least_within(
-            materialize(hits.distinct()), lookups, "video_id", "fetched_at", self._patience, PLACE
-        )
+        matched = least_within(hits, lookups, "video_id", "fetched_at", self._patience, PLACE)
         found = {"stats_fetch_no": F.col("match.fetch_no")}
         found |= {name: F.col("match")[name] for name in COUNTERS}
         self.hits.upsert(matched.withColumns(found), label)
 
+    def _in_reach_of(self, events: DataFrame) -> Column:
+        """The span of the hits that the events can affect, and of all those hits' lookups."""
+        cell = period_number("fetched_at", self._patience)
+        ends = events.agg(F.min(cell) - 1, F.max(cell) + 2).first()
+        start, end = (F.timestamp_seconds(F.lit((at or 0) * self._patience)) for at in ends)
+        return F.col("fetched_at").between(start, end)
+
+    def _reopened(self, stored: DataFrame, new_lookups: DataFrame) -> DataFrame:
+        """The stored hits that have a new lookup in their own cell of time or in the next."""
+        cell = period_number("fetched_at", self._patience)
+        cells = new_lookups.select("video_id", F.explode(F.array(cell - 1, cell)).alias("cell"))
+        hits = stored.select(*self.hits.key, cell.alias("cell"))
+        near = lookup_join(hits, cells.distinct(), ["video_id", "cell"], PLACE, "left_semi")
+        return near.select(*self.hits.key)
+
     def result(self) -> DataFrame:
         return self.hits.read().select(*PLACE, "video_id", "stats_fetch_no", *COUNTERS)
 

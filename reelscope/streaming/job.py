@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from reelscope.collection.pages import distinct_pages
 from reelscope.operators.lineage import materialize
 from reelscope.sources.landing import land, stream_landed
-from reelscope.sources.store import StoredTable
+from reelscope.sources.store import KeyedTable
 from reelscope.sources.tables import read_table
 
 BATCH_FILES = 10_000
@@ -49,7 +49,9 @@ class StreamJob(ABC):
 
     def start(self, landing_dir: str, batch_files: int = BATCH_FILES, **trigger) -> StreamingQuery:
         """Start or resume the job; ``trigger`` is passed to Spark, as in ``availableNow=True``."""
-        streams = [stream_landed(self.spark, landing_dir, name, batch_files) for name in self.inputs]
+        streams = [
+            stream_landed(self.spark, landing_dir, name, batch_files) for name in self.inputs
+        ]
         writer = (
             self.prepare(*streams)
             .writeStream.outputMode("update")
@@ -67,7 +69,7 @@ class SeenPages:
     """The request numbers absorbed so far, for jobs whose counts a second copy would double."""
 
     def __init__(self, spark: SparkSession, store_dir: str):
-        self._numbers = StoredTable(spark, f"{store_dir}/seen_pages", "fetch_no bigint")
+        self._numbers = KeyedTable(spark, f"{store_dir}/seen_pages", "fetch_no long", ["fetch_no"])
 
     @contextmanager
     def unseen(self, batch: DataFrame, label: str) -> Iterator[DataFrame]:
@@ -79,7 +81,7 @@ class SeenPages:
             seen = self._numbers.read().where(F.col("fetch_no").between(first, last))
             fresh = pages.join(seen, "fetch_no", "left_anti")
         yield fresh
-        self._numbers.append(fresh.select("fetch_no"), label)
+        self._numbers.upsert(fresh, label)
 
 
 def replay(job: StreamJob, data_dir: str, deliveries: int = 3) -> DataFrame:

@@ -79,7 +79,9 @@ class HourlySentiment(StreamJob):
     _KEY = ("hour_start", "channel")
     _SUMS = ("comment_count", "negative_count", "score_units")
 
-    def __init__(self, spark: SparkSession, store_dir: str, dictionary: WordTable, videos: DataFrame):
+    def __init__(
+        self, spark: SparkSession, store_dir: str, dictionary: WordTable, videos: DataFrame
+    ):
         super().__init__(spark, store_dir)
         self._dictionary = dictionary
         self._channels = materialize(first_copies(videos).select("video_id", "channel"))
@@ -95,8 +97,9 @@ class HourlySentiment(StreamJob):
     def absorb(self, batch: DataFrame, label: str) -> None:
         comments = spread(batch, "comment_seq")
         scored = comment_scores(comments, self._dictionary, ["video_id", "fetched_at"])
+        hour = utc_hour_start("fetched_at").alias("hour_start")
         # Summed before the join, the busiest video has only one row per hour to look up.
-        per_video = scored.groupBy("video_id", utc_hour_start("fetched_at").alias("hour_start")).agg(
+        per_video = scored.groupBy("video_id", hour).agg(
             F.count("*").alias("comment_count"),
             F.count_if(score_units() < 0).alias("negative_count"),
             F.sum(score_units()).alias("score_units"),

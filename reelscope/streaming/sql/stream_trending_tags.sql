@@ -7,8 +7,8 @@ WITH uses AS (
     FROM uses
 )
 SELECT window_start, tag,
-       row_number() OVER (PARTITION BY window_start ORDER BY count(DISTINCT video_id) DESC, tag)::INT
-           AS tag_rank,
+       row_number() OVER (PARTITION BY window_start
+                          ORDER BY count(DISTINCT video_id) DESC, tag)::INT AS tag_rank,
        count(DISTINCT video_id) AS video_count
 FROM windowed GROUP BY window_start, tag
 QUALIFY tag_rank <= 20

@@ -56,10 +56,10 @@ _COMMENT_WORDS = (
     "butter :) :)! a I ! ?? ??? !!!!! 😂 😂😂 ÉTÉ été... 10/10 <br> | \"nice\" the x. .x 'n't'"
 ).split()
 _TITLE_WORDS = (
-    "cat Cat dog the and Don't NA null 0042 x crème crème 美食 \"quoted\" a,b back\\slash "
-    "It&#39;s C# 😂 #num #NUM #flags #Shorts #shorts #SHORTS #shorts__2 #no_tag #a#b #go️ #café"
+    "cat Cat dog the and Don't NA null 0042 x crème cre\u0300me 美食 \"quoted\" a,b back\\slash "
+    "It&#39;s C# 😂 #num #NUM #flags #Shorts #shorts #SHORTS #shorts__2 #no_tag #a#b #go\ufe0f #café"
 ).split()
-_SPACES = [" ", " ", " ", "  ", "\t", "\n", "\r\n", "\r", " ", "　"]
+_SPACES = [" ", " ", " ", "  ", "\t", "\n", "\r\n", "\r", "\u00a0", "\u3000"]
 _TIMES = [
     "2024-01-31T23:30:00-08:00",
     "2024-02-01T02:30:00+05:30",

@@ -37,7 +37,8 @@ def test_distinct_counts_are_within_five_percent(spark, data_dir):
               FROM comments_raw)
         GROUP BY grain, start ORDER BY ALL"""
     exact = [tuple(row.values()) for row in run_sql(data_dir, statement).to_pylist()]
-    for row, wanted in zip(rows(queries.approx_distinct_videos(spark, data_dir)), exact, strict=True):
+    found = rows(queries.approx_distinct_videos(spark, data_dir))
+    for row, wanted in zip(found, exact, strict=True):
         assert row[:3] == wanted[:3]
         assert row[3:] == pytest.approx(wanted[3:], rel=0.05, abs=2)
 

@@ -27,9 +27,9 @@ def test_titles_split_into_tags_text_and_terms(evaluate):
         "Don't #a_1 stop": (["a_1"], "dont  stop", ["dont", "stop"]),
         "Crème #café#美食": (["café", "美食"], "crème", ["crème"]),
         "It&#39;s ok": (["39"], "its ok", ["its", "ok"]),
-        "\t C# rocks 　\n": (["no_tag"], "c rocks", ["rocks"]),
-        "#go️": (["go"], "", []),
-        "#cafés ##x": (["cafe", "x"], "s", []),
+        "\t C# rocks \u3000\n": (["no_tag"], "c rocks", ["rocks"]),
+        "#go\ufe0f": (["go"], "", []),
+        "#cafe\u0301s ##x": (["cafe", "x"], "s", []),
         "": (["no_tag"], "", []),
         None: (None, None, None),
     }
@@ -40,7 +40,7 @@ def test_titles_split_into_tags_text_and_terms(evaluate):
 
 def test_comment_tokens_agree_with_splitting_and_stripping(evaluate):
     draw = random.Random(1)
-    comments = ["".join(draw.choices("aB1é😂!:)'-   \n", k=12)) for _ in range(5000)]
+    comments = ["".join(draw.choices("aB1é😂!:)'-  \u00a0\n", k=12)) for _ in range(5000)]
 
     def tokens(comment):
         pieces = [(piece, piece.strip(string.punctuation)) for piece in comment.split()]

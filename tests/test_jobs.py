@@ -23,7 +23,7 @@ from tests.compare import rows
 
 @pytest.fixture(scope="module")
 def landing_dir(spark, tiny_dir):
-    return land_tables(spark, tiny_dir, schemas.ENDPOINT_TABLES.values())
+    return land_tables(spark, tiny_dir, schemas.PAGE_TABLES)
 
 
 @pytest.fixture
@@ -70,9 +70,9 @@ def test_enriching_again_changes_nothing(spark, tiny_dir, tmp_path, store):
         return rows(enriched), rows(store.videos.read()), rows(store.comments.read())
 
     assert enrich() == enrich()
-    videos, comments = (read_table(spark, tiny_dir, name) for name in ("videos_raw", "comments_raw"))
+    videos = read_table(spark, tiny_dir, "videos_raw")
     assert rows(store.videos.read(), *videos.columns) == rows(videos)
-    unscored = comments.drop("sentiment_score")
+    unscored = read_table(spark, tiny_dir, "comments_raw").drop("sentiment_score")
     assert rows(store.comments.read(), *unscored.columns) == rows(unscored)
 
 
@@ -140,7 +140,8 @@ def test_every_page_is_either_kept_or_dropped(spark, awkward_dir, tmp_path, writ
     failed_comment_pages(spark, awkward_dir, str(tmp_path))
     pages = read_table(spark, awkward_dir, "comment_pages").select("fetch_no").distinct()
     assert rows(written("comment_pages"), "fetch_no") == rows(pages)
-    assert {path.name for path in tmp_path.rglob("outcome=*")} == {"outcome=kept", "outcome=dropped"}
+    folders = {path.name for path in tmp_path.rglob("outcome=*")}
+    assert folders == {"outcome=kept", "outcome=dropped"}
 
 
 def test_rejected_rows_are_kept_whole_and_counted(spark, awkward_dir, tmp_path, written):

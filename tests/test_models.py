@@ -145,7 +145,8 @@ def test_new_videos_are_predicted_by_the_archive_model(spark, data_dir, table):
         SELECT * EXCLUDE (published_at) FROM ({plain_sql.statement("row_features")})
         ORDER BY video_id"""
     new = run_sql(data_dir, statement).to_pandas()
-    new["time_period_enc"] = new.time_period.map(dict(zip(table.time_period, table.time_period_enc)))
+    codes = dict(zip(table.time_period, table.time_period_enc))
+    new["time_period_enc"] = new.time_period.map(codes)
     ids, _, predictions = zip(*rows(predict_new_videos(spark, data_dir)))
     assert list(ids) == list(new.video_id)
     assert predictions == pytest.approx(design(new) @ solve(table[table.split == "train"]))
@@ -225,7 +226,7 @@ def test_clusters_are_settled(spark, data_dir):
 @pytest.mark.parametrize("likes", [[5], [5, 5, 9], [5] * 5000 + [6, 7]])
 def test_few_different_points_give_one_cluster_each(spark, likes):
     schema = "video_id string, views bigint, likes bigint, comments_count bigint"
-    videos = small_frame(spark, [(str(at), 100, count, 1) for at, count in enumerate(likes)], schema)
+    videos = small_frame(spark, [(str(at), 100, n, 1) for at, n in enumerate(likes)], schema)
     assert_settled_clusters(engagement_segments(videos), len(set(likes)))
 
 

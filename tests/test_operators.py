@@ -23,7 +23,8 @@ def skewed_key(draw):
 @pytest.fixture
 def data():
     draw = random.Random(2)
-    return [(at, skewed_key(draw), draw.choice([None, 0, 0, draw.randrange(99)])) for at in range(3000)]
+    values = [draw.choice([None, 0, 0, draw.randrange(99)]) for _ in range(3000)]
+    return [(at, skewed_key(draw), value) for at, value in enumerate(values)]
 
 
 @pytest.fixture
@@ -102,7 +103,8 @@ def test_update_by_key_sets_nulls_and_inserts_nothing(spark):
 
 
 def test_update_first_match_leaves_later_copies(spark):
-    target = small_frame(spark, [(2, "a", 0), (1, "a", 0), (3, "b", 0)], "id int, key string, n int")
+    copies = [(2, "a", 0), (1, "a", 0), (3, "b", 0)]
+    target = small_frame(spark, copies, "id int, key string, n int")
     updates = small_frame(spark, [("a", 7), ("c", 8)], "key string, n int")
     updated = keyed.update_first_match(target, updates, "key", "id")
     assert rows(updated) == [(1, "a", 7), (2, "a", 0), (3, "b", 0)]

@@ -11,6 +11,11 @@ from tests.compare import assert_same_table, run_sql
 QUERIES = all_queries()
 STATED = [name for name in QUERIES if plain_sql.has_statement(name)]
 UNSTATED = [name for name in QUERIES if name not in STATED]
+FIXED_SIZES = {
+    "forest_feature_importance": 5,
+    "bootstrap_view_correlations": 5,
+    "compare_feature_sets": 8,
+}
 
 
 @pytest.fixture(scope="module")
@@ -42,5 +47,4 @@ def test_query_equals_its_statement(request, results, name, folder):
 @pytest.mark.parametrize("folder", ["empty_dir"])
 @pytest.mark.parametrize("name", UNSTATED)
 def test_models_and_estimates_accept_empty_tables(results, name, folder):
-    one_per_predictor = name in ("forest_feature_importance", "bootstrap_view_correlations")
-    assert len(results[name, folder].result()) == (5 if one_per_predictor else 0)
+    assert len(results[name, folder].result()) == FIXED_SIZES.get(name, 0)

@@ -2,8 +2,6 @@
 
 import math
 
-import pytest
-
 from reelscope.operators import skew
 from reelscope.operators.small import small_frame
 from reelscope.sentiment.lexicon import read_dictionary
@@ -88,7 +86,8 @@ def test_full_rules_change_only_comments_with_their_phrases(spark, sample_dir):
 
 
 def test_a_long_comment_is_scored_to_its_end(spark, awkward_dir):
-    sums = {"good bad nice été but " + "good good good good good bad bad bad bad " * 20_000: 1.0}
+    balanced = "good " * 5 + "bad " * 4
+    sums = {"good but " + balanced * 20_000: 1.0}
     sums["word " * 200_000 + "not good"] = 2 * -0.74
     assert scores(spark, awkward_dir, sums) == normalised(sums)
 

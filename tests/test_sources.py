@@ -22,8 +22,8 @@ SCHEMA = "id bigint, text string, number double, last string"
 def tricky(spark):
     """Made-up texts of the characters that formats tend to mangle."""
     draw = random.Random(4)
-    texts = [None, "", " ", '""', "NA", "null", "0042", "id", "﻿", "#", "\\", "x" * 100_000]
-    texts += ["".join(draw.choices('a,"\\\r\n\t \0é😂 ', k=size % 9)) for size in range(3000)]
+    texts = [None, "", " ", '""', "NA", "null", "0042", "id", "\ufeff", "#", "\\", "x" * 100_000]
+    texts += ["".join(draw.choices('a,"\\\r\n\t \0é😂\u2028', k=size % 9)) for size in range(3000)]
     numbers = [None, 0.1 + 0.2, 5e-324, -1.7976931348623157e308]
     table = [
         (2**63 - 1 - at, text, numbers[at % 4], draw.choice(texts)) for at, text in enumerate(texts)
@@ -83,19 +83,28 @@ def test_appends_count_once_and_nothing_is_deleted(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path), "id bigint")
     table.replace(spark.range(1))
     table.append(spark.range(1, 2), "crawl-1")
-    before = table.read()
-    table.replace(before.withColumn("id", F.col("id") + 10))
+    before, versions = table.read(), table.versions.live()
+    table.rewrite(before.withColumn("id", F.col("id") + 10))
     table.append(spark.range(1, 2), "crawl-1")
     assert rows(table.read()) == [(10,), (11,)]
     assert rows(before) == [(0,), (1,)]
-    assert table.versions.obsolete_folders() == [v.folder for v in table.versions.history()[:2]]
+    assert table.versions.obsolete_folders() == [version.folder for version in versions]
+
+
+def test_a_replaced_table_accepts_an_earlier_append_again(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path), "id bigint")
+    for _ in range(2):
+        table.replace(spark.range(1))
+        table.append(spark.range(1, 2), "crawl-1")
+        assert rows(table.read()) == [(0,), (1,)]
 
 
 def test_the_slower_of_two_writers_commits_nothing(spark, tmp_path):
     folder = VersionedFolder(spark, str(tmp_path))
     with pytest.raises(RuntimeError, match="another writer"), folder.new_version():
         formats.publish(spark.range(1), str(tmp_path))
-    assert len(folder.history()) == 1
+    assert rows(formats.read_parquet(spark, str(tmp_path), "id bigint")) == [(0,)]
+    assert len(list(tmp_path.glob("_commits/[0-9]*"))) == 1
 
 
 @pytest.mark.parametrize("compact_after", [1, 32])

@@ -121,8 +121,9 @@ def test_each_comment_is_stored_and_counted_once(spark, tmp_path, awkward_dir, d
 
 
 def test_a_late_comment_corrects_its_hour(spark, tmp_path, awkward_dir, deliver):
-    videos = small_frame(spark, [(1, "v", "Big")], "video_seq long, video_id string, channel string")
-    job = sentiment.HourlySentiment(spark, str(tmp_path), read_dictionary(spark, awkward_dir), videos)
+    videos = small_frame(spark, [(1, "v", "Big")], "video_seq int, video_id string, channel string")
+    dictionary = read_dictionary(spark, awkward_dir)
+    job = sentiment.HourlySentiment(spark, str(tmp_path), dictionary, videos)
     deliver(job, comments_raw=[(1, "unknown", "bad", 0.0, at(0)), (2, "v", "", 0.0, at(5000))])
     result = deliver(job, crashing=True, comments_raw=[(3, "other", "good", 0.0, at(29))])
     counts = rows(result, "channel", "comment_count", "negative_count")
