@@ -28,8 +28,10 @@ def _vectors(rows: DataFrame) -> DataFrame:
 
 
 def _estimator(trees: int, depth: int, seed: int) -> RandomForestRegressor:
-    """Views are heavy-tailed. With coarse bins, tiny leaves or few features to choose from, the
-    trees would isolate the viral videos by whichever irrelevant predictor happens to do it.
+    """A forest set up for heavy-tailed views.
+
+    With coarse bins, tiny leaves or few features to choose from, the trees would isolate the viral
+    videos by whichever irrelevant predictor happens to do it.
     """
     return RandomForestRegressor(
         labelCol=LABEL,
@@ -90,7 +92,7 @@ def predict(forest: Forest | None, rows: DataFrame) -> DataFrame:
 
 
 def importances(spark: SparkSession, forest: Forest | None) -> DataFrame:
-    """The predictors ranked by their share of the squared error that the splits remove."""
+    """The predictors ranked by their mean share of the squared error that a tree removes."""
     shares = forest.trees.featureImportances.toArray() if forest else [0.0] * len(PREDICTORS)
     ranked = sorted(zip(PREDICTORS, map(float, shares)), key=lambda pair: (-pair[1], pair[0]))
     train_rows = forest.train_rows if forest else 0

@@ -59,9 +59,9 @@ def store_comments(
 ) -> DataFrame:
     """Replace the stored comments by those of ``videos``, and report the ``failed_pages``.
 
-    Returns the stored comments with the place on its page that each came from.
+    ``pages`` must be distinct and materialized. Returns the stored comments with the place on
+    its page that each came from.
     """
-    pages = materialize(distinct_pages(pages))
     places = pages.select("fetch_no", F.array_size("items").alias("item_pos"))
     comments = with_arrival_number(collected_comments(pages, videos, limit), "comment_seq", places)
     stored, _ = run_together(
@@ -84,11 +84,15 @@ def collect(
     Writes ``raw_csv``, the snapshot before scoring, and the reports ``failed_pages``,
     ``dropped_hits`` and ``collect_counts``.
     """
-    pages, responses, comment_pages = (
+    pages, responses, landed_comments = (
         read_landed(spark, landing_dir, name) for name in schemas.PAGE_TABLES
     )
     store = VideoStore(spark, store_dir)
-    hits = materialize(looked_up_hits(pages, responses, settings))
+    hits, comment_pages = run_together(
+        spark,
+        lambda: materialize(looked_up_hits(pages, responses, settings)),
+        lambda: materialize(distinct_pages(landed_comments)),
+    )
     found = hits.where("looked_up").drop("looked_up")
     videos = with_arrival_number(found, "video_seq", hits)
     run_together(
