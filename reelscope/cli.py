@@ -46,6 +46,12 @@ _PAGE_STREAMS = {
 _SCORING_STREAMS = ("video-sentiment", "hourly-sentiment")
 
 
+def _limit(text: str) -> int:
+    if not text.isdecimal() or int(text) < 1:
+        raise argparse.ArgumentTypeError("must be a whole number of at least 1")
+    return int(text)
+
+
 def _crawl_settings(args: Arguments) -> collect.CrawlSettings:
     return collect.CrawlSettings(args.search_term, args.video_limit, args.comment_limit)
 
@@ -204,9 +210,9 @@ def build_parser() -> argparse.ArgumentParser:
     defaults = collect.CrawlSettings()
     for added in (everything, collecting, appending):
         added.add_argument("--search-term", default=defaults.search_term)
-        added.add_argument("--video-limit", type=int, help="keep only the first hits")
+        added.add_argument("--video-limit", type=_limit, help="keep only the first hits")
     for added in (everything, collecting):
-        added.add_argument("--comment-limit", type=int, default=defaults.comment_limit)
+        added.add_argument("--comment-limit", type=_limit, default=defaults.comment_limit)
     scoring = [command(_enrich, "store", "words", "output"), command(_score_day, "store", "words")]
     for added in (everything, *scoring):
         added.add_argument("--full-rules", action="store_true", help="also score idioms and hedges")
@@ -239,4 +245,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(message)s")
     logging.getLogger("reelscope").setLevel(logging.INFO)
-    args.run(SparkSession.getActiveSession() or build_session(), args)
+    try:
+        args.run(SparkSession.getActiveSession() or build_session(), args)
+    except (FileNotFoundError, schemas.SchemaMismatch) as problem:
+        raise SystemExit(f"reelscope: {problem}") from problem

@@ -43,7 +43,7 @@ _STATE_SCHEMA = (
 )
 _CATALOG_SCHEMA = (
     "column_name string, column_no int, feature_group string, source_word string, "
-    "labels array<string>, min_value double, max_value double"
+    "labels array<string>, min_value double, max_value double, non_null_count bigint"
 )
 
 
@@ -122,23 +122,13 @@ class FittedFeatures:
         for name, keyword in zip(self.keyword_columns, self.keywords):
             sources[name] = ("keyword", keyword)
         labels = {f"{name}_enc": fitted or None for name, fitted in self.labels.items()}
-        described = [
-            (
-                name,
-                number,
-                *(sources.get(name) or (MODEL_COLUMNS[name], None)),
-                labels.get(name),
-                *self.ranges.get(name, (None, None)),
-            )
-            for number, name in enumerate(wide.columns, start=1)
-        ]
-        counts = (
-            wide.agg(F.array(*map(F.count, wide.columns)).alias("counts"))
-            .select(F.posexplode("counts").alias("at", "non_null_count"))
-            .withColumn("column_no", F.col("at") + 1)
-        )
-        columns = small_frame(wide.sparkSession, described, _CATALOG_SCHEMA)
-        return columns.join(counts, "column_no").select(*columns.columns, "non_null_count")
+        filled = wide.agg(*map(F.count, wide.columns)).first()
+        described = []
+        for number, (name, count) in enumerate(zip(wide.columns, filled), start=1):
+            group, word = sources.get(name) or (MODEL_COLUMNS[name], None)
+            low, high = self.ranges.get(name, (None, None))
+            described.append((name, number, group, word, labels.get(name), low, high, count))
+        return small_frame(wide.sparkSession, described, _CATALOG_SCHEMA)
 
 
 def fit_transform(videos: DataFrame, stop_words: WordTable) -> tuple[FittedFeatures, DataFrame]:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -20,6 +21,8 @@ from reelscope.sources.versions import VersionedFolder, current_folders
 TREES = 20
 DEPTH = 8
 
+# The least and the most training rows that are worth a task.
+_ROWS_PER_TASK = (2_500, 2_000_000)
 _FACTS_SCHEMA = "train_rows bigint, low double, high double, periods array<string>"
 
 
@@ -27,6 +30,18 @@ def _vectors(rows: DataFrame) -> DataFrame:
     return VectorAssembler(inputCols=list(PREDICTORS), outputCol="features").transform(rows)
 
 
+def _training_vectors(train: DataFrame, count: int) -> DataFrame:
+    """Lay the rows out by their ids alone.
+
+    MLlib draws each tree's sample by partition and position. With a fixed layout the same training
+    rows give the same forest, however they were stored and whatever was stored beside them.
+    """
+    cores = train.sparkSession.sparkContext.defaultParallelism
+    most, fewest = (math.ceil(count / rows) for rows in _ROWS_PER_TASK)
+    tasks = max(fewest, min(cores, most))
+    return _vectors(train.repartition(tasks, "video_id").sortWithinPartitions("video_id"))
+
+
 def _estimator(trees: int, depth: int, seed: int) -> RandomForestRegressor:
     """A forest set up for heavy-tailed views.
 
@@ -79,7 +94,7 @@ def fit(dataset: Dataset, trees: int = TREES, depth: int = DEPTH, seed: int = 42
     count, low, high = _label_facts(dataset.train)
     if count == 0:
         return None
-    model = _estimator(trees, depth, seed).fit(_vectors(dataset.train))
+    model = _estimator(trees, depth, seed).fit(_training_vectors(dataset.train, count))
     return Forest(model, count, low, high, dataset.periods)
 
 
@@ -117,6 +132,7 @@ def tune(
     train = dataset.train.withColumn("fold", (bucket() % folds).cast("int"))
     if train.select("fold").distinct().count() < folds:
         return None, small_frame(spark, [], schema)
+    count, low, high = _label_facts(train)
     estimator = _estimator(TREES, DEPTH, seed)
     grid = (
         ParamGridBuilder()
@@ -131,14 +147,14 @@ def tune(
         numFolds=folds,
         foldCol="fold",
         parallelism=len(grid),
-    ).fit(_vectors(train))
+    ).fit(_training_vectors(train, count))
     errors = list(map(float, search.avgMetrics))
     best = errors.index(min(errors))
     candidates = [
         (settings[estimator.maxDepth], settings[estimator.numTrees], errors[at], at == best)
         for at, settings in enumerate(grid)
     ]
-    forest = Forest(search.bestModel, *_label_facts(train), dataset.periods)
+    forest = Forest(search.bestModel, count, low, high, dataset.periods)
     return forest, small_frame(spark, candidates, schema)
 
 

@@ -25,8 +25,12 @@ from reelscope.operators.moments import moments
 
 MAX_STEPS = 200
 # Step lengths tried side by side in each pass, so that the line search needs no pass of its own.
-_STEP_LENGTHS = (2.0, 1.0, 0.5, 0.2, 0.05)
+_STEP_LENGTHS = 8
 _SHRINK = 0.1
+# Bounds on the squared Newton decrement: per row to narrow the width, and in total to stop.
+_NEAR_OPTIMUM, _AT_OPTIMUM = 0.1, 0.25
+# Errors below this share of the largest numbers involved are floating-point noise.
+_NOISE = 1e-14
 
 
 class RobustFit(NamedTuple):
@@ -87,19 +91,19 @@ class _SmoothedError:
 def _minimise(
     error: _SmoothedError, start: np.ndarray, n: int, scale: float, tolerance: float
 ) -> _Trial:
-    trial = error.best_of([start], scale)
-    width, candidates = trial.mae, [start]
+    """Follow the smoothed optimum from ``start`` until the width is within the tolerance."""
+    noise = float(scale + np.abs(start).sum()) * _NOISE
+    width, candidates = max(error.best_of([start], scale).mae, noise), [start]
     for _ in range(MAX_STEPS):
-        if trial.mae <= scale * 1e-14:
-            return trial
         trial = error.best_of(candidates, width)
-        if width > tolerance * trial.mae:
-            if trial.decrement < 0.1:
-                width = max(width * _SHRINK, 0.9 * tolerance * trial.mae)
-        elif n * trial.decrement < 0.25:
+        goal = max(tolerance * trial.mae, noise)
+        if width <= goal and n * trial.decrement < _AT_OPTIMUM:
             return trial
+        if width > goal and trial.decrement < _NEAR_OPTIMUM:
+            # Slightly below the goal, which falls a little as the error does.
+            width = max(width * _SHRINK, 0.9 * goal)
         sure_length = 1 / (1 + math.sqrt(n * trial.decrement))
-        lengths = (*_STEP_LENGTHS, sure_length)
+        lengths = np.geomspace(sure_length, 1.0, _STEP_LENGTHS)
         candidates = [trial.weights + length * trial.step for length in lengths]
     raise ArithmeticError(f"the fit did not converge in {MAX_STEPS} steps")
 
@@ -122,7 +126,7 @@ def least_absolute_error(
     start = np.array([rows.mean[0], *(slopes[kept] * unit)])
     with cached(design):
         error = _SmoothedError(design, len(start))
-        best = _minimise(error, start, rows.n, abs(rows.mean[0]) or 1.0, tolerance)
+        best = _minimise(error, start, rows.n, abs(rows.high[0]) or 1.0, tolerance)
     slopes[kept] = best.weights[1:] / unit
     intercept = float(best.weights[0] - slopes @ rows.mean)
     unscaled = [None] * len(predictors)

@@ -19,16 +19,16 @@ BROADCAST_BYTES = 32 * 1024 * 1024
 _HOT_KEY, _PIECES, _SALT = "_hot_key", "_pieces", "_salt"
 
 
-def spread(scan: DataFrame, unique_key: str) -> DataFrame:
+def spread(scan: DataFrame, *unique_key: str) -> DataFrame:
     """Share a scan of a few small files among all cores, ahead of costly work on each row.
 
     A scan that already has more tasks than there are cores is left alone, so a large table is
-    never shuffled for this.
+    never shuffled for this. Later steps that group or join by ``unique_key`` reuse the shuffle.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
     if scan.rdd.getNumPartitions() > cores or 2 * len(scan.inputFiles()) >= cores:
         return scan
-    return scan.repartition(cores, unique_key)
+    return scan.repartition(cores, *unique_key)
 
 
 class HotKeys:

@@ -34,6 +34,10 @@ class CrawlSettings:
     video_limit: int | None = None
     comment_limit: int = COMMENTS_PER_VIDEO
 
+    def __post_init__(self) -> None:
+        if self.comment_limit < 1 or (self.video_limit is not None and self.video_limit < 1):
+            raise ValueError(f"limits must be at least 1: {self}")
+
 
 @dataclass(frozen=True)
 class Crawl:

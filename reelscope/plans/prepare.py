@@ -18,7 +18,7 @@ from reelscope.sentiment.rollup import attach_rollup, comment_rollup
 from reelscope.sentiment.scoring import with_scores
 from reelscope.session import run_together
 from reelscope.sources import schemas
-from reelscope.sources.formats import publish, read_csv, read_parquet, report, write_csv
+from reelscope.sources.formats import publish, read_csv, report, write_csv
 from reelscope.sources.store import StoredTable, VideoStore
 from reelscope.sources.tables import read_checked
 
@@ -70,7 +70,7 @@ def enrich(
 
 def clean_table(spark: SparkSession, videos_path: str, output_dir: str) -> DataFrame:
     """Clean a stored video table. Writes ``cleaned_csv`` and the report ``clean_counts``."""
-    loaded = read_parquet(spark, videos_path, schemas.ENRICHED_VIDEO)
+    loaded = read_checked(spark, videos_path, schemas.ENRICHED_VIDEO)
     cleaned = materialize(clean(loaded))
     sizes = table_sizes({"loaded": loaded, "cleaned": cleaned})
     run_together(

@@ -63,8 +63,8 @@ def publish(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -> Da
 
 
 def report(frame: DataFrame, path: str) -> DataFrame:
-    """``publish`` a summary of a few rows, and show it in the log if anyone is listening."""
-    written = publish(frame, path)
+    """``publish`` a finished summary of a fixed few rows as one file, and show it in the log."""
+    written = publish(frame.coalesce(1), path)
     if _log.isEnabledFor(logging.INFO):
         _log.info("%s\n%s", path, written.limit(_LOGGED_ROWS).toPandas().to_string(index=False))
     return written

@@ -25,7 +25,7 @@ def land_tables(
 ) -> str:
     """Land archived page tables as several files each, by default in a new folder; return it."""
     landing_dir = run_folder(spark, landing_dir)
-    pages = {name: spread(read_table(spark, data_dir, name), "fetch_no") for name in names}
+    pages = {name: spread(read_table(spark, data_dir, name)) for name in names}
     run_together(spark, *[partial(land, frame, landing_dir, name) for name, frame in pages.items()])
     return landing_dir
 

@@ -174,3 +174,35 @@ def test_the_commands_one_by_one_equal_the_single_command(landing_dir, tiny_dir,
     assert written("steps/preview").count() == prepare.PREVIEW_ROWS
     assert written("steps/predictions").count() == written("steps/model_table").count()
     assert set(written("steps/new_features").columns) < set(written("steps/model_table").columns)
+
+
+def test_wrong_input_stops_a_command_before_it_writes(spark, tiny_dir, landing_dir, tmp_path):
+    with pytest.raises(SystemExit, match="title should be string but is missing"):
+        main(f"clean --input {tiny_dir}/comments_raw.parquet --output {tmp_path}".split())
+    with pytest.raises(SystemExit, match="no finished write"):
+        main(f"enrich --store {tmp_path} --words {tiny_dir} --output {tmp_path}".split())
+    folders = f"--landing {landing_dir} --store {tmp_path} --output {tmp_path}"
+    with pytest.raises(SystemExit):
+        main(f"collect {folders} --comment-limit 0".split())
+    assert not list(tmp_path.iterdir())
+
+
+def test_the_commands_that_load_and_refresh(spark, tiny_dir, tmp_path, written):
+    (tmp_path / "export.json").write_text('{"_id": "1", "video_id": "v"}\n')
+    store, landing = f"--store {tmp_path}/store", f"--landing {tmp_path}/landing"
+    for command in [
+        f"load-lines --data {tiny_dir} --output {tmp_path}/typed",
+        f"land --data {tmp_path}/typed {landing}",
+        f"load --data {tiny_dir} {store}",
+        f"append {landing} {store}",
+        f"score-day {store} --words {tiny_dir} --full-rules",
+        f"stream first-seen-videos {landing} --store {tmp_path}/live",
+        f"load-export --input {tmp_path}/export.json --output {tmp_path}",
+        f"query min_max_scale --data {tiny_dir} --output {tmp_path}",
+    ]:
+        main(command.split())
+    assert written("store/videos").count() > read_table(spark, tiny_dir, "videos_raw").count()
+    daily = refresh.DailyComments(spark, f"{tmp_path}/store/daily_comments")
+    assert daily.read().where("sentiment_score <> 0").count() > 0
+    for name in ("live/videos", "exported_videos", "result", "ranges"):
+        assert written(name).count() > 0

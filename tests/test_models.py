@@ -54,8 +54,10 @@ def errors(table, weights, names=PREDICTORS):
 
 def dataset(spark, y, x):
     """A training set of made-up numbers."""
-    schema = "split string, views double, " + ", ".join(f"{name} double" for name in PREDICTORS)
-    table = [("train", *row) for row in np.column_stack([y, x]).astype(float).tolist()]
+    numbers = ", ".join(f"{name} double" for name in ["views", *PREDICTORS])
+    schema = f"video_id string, split string, {numbers}"
+    values = np.column_stack([y, x]).astype(float).tolist()
+    table = [(str(at), "train", *row) for at, row in enumerate(values)]
     return Dataset(small_frame(spark, table, schema).repartition(3), [])
 
 
@@ -167,13 +169,19 @@ def test_least_absolute_error_is_near_the_best_of_all_vertices(spark, seed):
     assert mae <= 1.01 * least
 
 
-@pytest.mark.parametrize("count", [1, 2, 6, 50])
+@pytest.mark.parametrize("count", [1, 2, 4, 6, 5000])
 def test_least_absolute_error_of_a_perfect_fit(spark, count):
     x = np.random.default_rng(count).lognormal(3, 3, (count, 5)).round()
     y = 5 + 20 * x[:, 0]
     assert least_absolute_error(dataset(spark, y, x).train).train_mae < 1e-9 * y.mean()
 
 
+def test_least_absolute_error_stops_at_floating_point_noise(spark):
+    x = [[1.1e8, 9e6, 0.1, 1, 2], [240, 17, -0.3, 0, 1], [31, 2, 0.7, 3, 1], [9, 1, 0, 2, 3]]
+    fit = least_absolute_error(dataset(spark, [3.8e9, 8100, 950, 402], x).train)
+    assert fit.train_mae < 0.01
+
+
 def test_least_absolute_error_matches_long_reweighting(spark, data_dir, table):
     train = table[table.split == "train"]
     x, y, weights = design(train), train.views.to_numpy(float), solve(train)
@@ -258,6 +266,13 @@ def test_forest_finds_a_planted_signal(spark):
     assert curves[curves.feature != "likes"].mean_prediction.to_numpy() == pytest.approx(15, abs=1)
 
 
+def test_forest_depends_on_neither_layout_nor_test_views(spark, tiny_dir):
+    data = read_dataset(spark, tiny_dir)
+    altered = data.train.union(data.test.withColumn("views", data.test.views * 9)).repartition(7)
+    first, second = (forest.fit(one, depth=4) for one in (data, Dataset(altered, data.periods)))
+    assert rows(forest.predict(first, data.rows)) == rows(forest.predict(second, data.rows))
+
+
 def test_forest_of_a_single_video(spark):
     data = dataset(spark, [7], np.ones((1, 5)))
     model = forest.fit(data)
