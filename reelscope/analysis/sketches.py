@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reelscope.functions.text import terms
 from reelscope.functions.times import utc_date
 from reelscope.operators.lineage import materialize
-from reelscope.operators.skew import WordTable
+from reelscope.operators.skew import SideTable
 
 # 2^14 registers: about 16 KB a sketch, for a standard error of 0.8%.
 HLL_PRECISION = 14
@@ -44,7 +44,7 @@ def distinct_by_period(sketches: DataFrame) -> DataFrame:
     )
 
 
-def frequent_terms(comments: DataFrame, stop_words: WordTable, one_in: int = 1000) -> DataFrame:
+def frequent_terms(comments: DataFrame, stop_words: SideTable, one_in: int = 1000) -> DataFrame:
     """Every term that makes up at least one in ``one_in`` of all terms, with an ``estimate``.
 
     Tasks fill frequent-items sketches, so the vocabulary is never shuffled. With twenty counters

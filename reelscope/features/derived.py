@@ -9,7 +9,7 @@ from reelscope.cleaning.videos import read_clean_videos
 from reelscope.functions import text
 from reelscope.functions.engagement import duration_segment, per_view
 from reelscope.functions.times import parse_publish_time, time_period, utc_hour
-from reelscope.operators.skew import WordTable
+from reelscope.operators.skew import SideTable
 from reelscope.operators.words import remove_words
 from reelscope.sources.schemas import COUNTERS
 from reelscope.sources.tables import read_table
@@ -41,7 +41,7 @@ def with_derived(videos: DataFrame) -> DataFrame:
     return with_rates(videos).withColumns(direct).withColumns(dependent)
 
 
-def title_features(videos: DataFrame, row_id: str, stop_words: WordTable) -> DataFrame:
+def title_features(videos: DataFrame, row_id: str, stop_words: SideTable) -> DataFrame:
     """Each row's hashtags, cleaned title and keyword candidates."""
     parts = videos.select(
         row_id,
@@ -58,6 +58,6 @@ def read_derived_videos(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_derived(read_clean_videos(spark, data_dir))
 
 
-def read_stop_words(spark: SparkSession, words_dir: str) -> WordTable:
+def read_stop_words(spark: SparkSession, words_dir: str) -> SideTable:
     """The ``stop_words`` in a folder: words that are never keywords."""
-    return WordTable(read_table(spark, words_dir, "stop_words"), "word")
+    return SideTable(read_table(spark, words_dir, "stop_words"), "word")

@@ -11,7 +11,7 @@ from reelscope.cleaning.videos import read_clean_videos
 from reelscope.features import encoding, vocabulary
 from reelscope.features.derived import SCALED, read_stop_words, with_derived
 from reelscope.operators.lineage import materialize
-from reelscope.operators.skew import WordTable
+from reelscope.operators.skew import SideTable
 from reelscope.operators.small import small_frame
 from reelscope.session import run_together
 from reelscope.sources.formats import publish, read_parquet
@@ -60,7 +60,7 @@ class FittedFeatures:
     def fit(
         cls,
         videos: DataFrame,
-        stop_words: WordTable,
+        stop_words: SideTable,
         tag_limit: int = vocabulary.TOP_TAGS,
         keyword_limit: int = vocabulary.TOP_TERMS,
     ) -> FittedFeatures:
@@ -131,7 +131,7 @@ class FittedFeatures:
         return small_frame(wide.sparkSession, described, _CATALOG_SCHEMA)
 
 
-def fit_transform(videos: DataFrame, stop_words: WordTable) -> tuple[FittedFeatures, DataFrame]:
+def fit_transform(videos: DataFrame, stop_words: SideTable) -> tuple[FittedFeatures, DataFrame]:
     """Fit on clean videos and transform them, computing the videos only once."""
     videos = materialize(videos.drop("comments"))
     fitted = FittedFeatures.fit(videos, stop_words)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelscope.functions.text import terms, text_array, title_tags
-from reelscope.operators.skew import WordTable
+from reelscope.operators.skew import SideTable
 from reelscope.operators.words import count_words
 
 TOP_TAGS = 20
@@ -30,7 +30,7 @@ def tag_counts(videos: DataFrame) -> DataFrame:
     return count_words(videos, title_tags("title"), "tag").withColumnRenamed("rows", "video_count")
 
 
-def term_counts(videos: DataFrame, stop_words: WordTable) -> DataFrame:
+def term_counts(videos: DataFrame, stop_words: SideTable) -> DataFrame:
     """Each title term's ``occurrences`` and ``video_count``, without stop words."""
     counts = count_words(videos, terms("title"), "term").withColumnRenamed("rows", "video_count")
     return stop_words.join(counts, "term", "left_anti")

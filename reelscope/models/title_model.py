@@ -16,7 +16,7 @@ from reelscope.functions.text import terms, title_tags
 from reelscope.models.dataset import LABEL
 from reelscope.models.linear import INTERCEPT
 from reelscope.operators.lineage import materialize, write_step
-from reelscope.operators.skew import HotKeys, WordTable
+from reelscope.operators.skew import HotKeys, SideTable
 from reelscope.operators.small import small_frame
 
 MAX_STEPS = 200
@@ -27,7 +27,7 @@ _FEATURE = ["kind", "word"]
 _SCHEMA = "kind string, word string, video_count bigint, weight double"
 
 
-def title_entries(videos: DataFrame, stop_words: WordTable) -> DataFrame:
+def title_entries(videos: DataFrame, stop_words: SideTable) -> DataFrame:
     """The non-zero cells ``x`` of the design matrix, each with its video's log views ``y``."""
     rows = videos.select("video_id", "title", F.log(LABEL).alias("y"))
     tags = rows.withColumn("word", F.explode(F.array_distinct(title_tags("title"))))
@@ -85,7 +85,7 @@ class _NormalEquations:
 
 
 def fit_title_weights(
-    videos: DataFrame, stop_words: WordTable, penalty: float = 0.01, tolerance: float = 5e-4
+    videos: DataFrame, stop_words: SideTable, penalty: float = 0.01, tolerance: float = 5e-4
 ) -> DataFrame:
     """One row per feature, and one for the unpenalised intercept, with its ``weight``.
 

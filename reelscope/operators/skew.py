@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelscope.operators.lineage import materialize
 from reelscope.operators.small import small_frame
 
 # A key is cut into pieces of at most this fraction of an average shuffle partition...
@@ -100,8 +101,11 @@ def lookup_join(
     return HotKeys(rows, keys).join(rows, lookup, keys, spread_by, how)
 
 
-class WordTable:
-    """A word list with one row per word, broadcast if it measures small and salted if not."""
+class SideTable:
+    """A table with one row per key that is probably small, such as a word list.
+
+    Its size is measured once. Joins broadcast it if it is small, and are salted if it is not.
+    """
 
     def __init__(self, entries: DataFrame, key: str):
         self.entries = entries
@@ -109,12 +113,17 @@ class WordTable:
         size = entries.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
         self.bytes = size or 0
 
-    def join(self, rows: DataFrame, word: str, how: str, entry: str | None = None) -> DataFrame:
-        """Look up the column ``word`` of ``rows``; ``entry`` names a struct of what is found."""
+    @classmethod
+    def of_values(cls, rows: DataFrame, column: str) -> SideTable:
+        """The distinct values of a column."""
+        return cls(materialize(rows.select(column).distinct()), column)
+
+    def join(self, rows: DataFrame, on: str, how: str, entry: str | None = None) -> DataFrame:
+        """Look up the column ``on`` of ``rows``; ``entry`` names a struct of what is found."""
         fields = self.entries.drop(self.key).columns if entry else []
-        lookup = self.entries.select(F.col(self.key).alias(word), *fields)
+        lookup = self.entries.select(F.col(self.key).alias(on), *fields)
         if self.bytes <= BROADCAST_BYTES:
-            joined = rows.join(F.broadcast(lookup), word, how)
+            joined = rows.join(F.broadcast(lookup), on, how)
         else:
-            joined = lookup_join(rows, lookup, [word], rows.columns, how)
+            joined = lookup_join(rows, lookup, [on], rows.columns, how)
         return joined.withColumn(entry, F.struct(*fields)).drop(*fields) if entry else joined

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelscope.operators.keyed import update_by_key
-from reelscope.operators.skew import WordTable
+from reelscope.operators.skew import SideTable
 
 # A list up to this size is written into the plan, which lets a row filter its own words.
 INLINE_BYTES = 64 * 1024
@@ -19,7 +19,7 @@ def count_words(
     words: Column,
     name: str,
     keys: Sequence[str] = (),
-    among: WordTable | None = None,
+    among: SideTable | None = None,
 ) -> DataFrame:
     """Per word and ``keys``: its ``occurrences`` and the number of ``rows`` that have it.
 
@@ -40,7 +40,7 @@ def count_words(
     )
 
 
-def remove_words(frame: DataFrame, row_id: str, column: str, unwanted: WordTable) -> DataFrame:
+def remove_words(frame: DataFrame, row_id: str, column: str, unwanted: SideTable) -> DataFrame:
     """Take a list's words out of an array column, keeping the order and repeats of the rest."""
     if unwanted.bytes <= INLINE_BYTES:
         listed = [word for (word,) in unwanted.entries.select(unwanted.key).collect()]

@@ -12,7 +12,7 @@ from reelscope.features.derived import read_stop_words, with_derived
 from reelscope.features.model_table import FittedFeatures, fit_transform
 from reelscope.operators.keyed import update_first_match
 from reelscope.operators.lineage import materialize
-from reelscope.operators.skew import WordTable, spread
+from reelscope.operators.skew import SideTable, spread
 from reelscope.sentiment.lexicon import read_dictionary
 from reelscope.sentiment.rollup import attach_rollup, comment_rollup
 from reelscope.sentiment.scoring import with_scores
@@ -34,7 +34,7 @@ class ModelTable:
     catalog: DataFrame
 
 
-def score(comments: StoredTable, dictionary: WordTable, full_rules: bool = False) -> DataFrame:
+def score(comments: StoredTable, dictionary: SideTable, full_rules: bool = False) -> DataFrame:
     """Write every stored comment's score back by ``comment_seq``; return the updated table."""
     comments.rewrite(with_scores(spread(comments.read(), "comment_seq"), dictionary, full_rules))
     return comments.read()
@@ -95,7 +95,7 @@ def check_table(spark: SparkSession, videos_path: str, output_dir: str) -> DataF
     return written
 
 
-def publish_model_table(videos: DataFrame, stop_words: WordTable, output_dir: str) -> ModelTable:
+def publish_model_table(videos: DataFrame, stop_words: SideTable, output_dir: str) -> ModelTable:
     """Fit and build the model table of clean videos.
 
     Writes it to ``model_table`` and ``model_csv``, and beside it ``fitted_features``, the

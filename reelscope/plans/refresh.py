@@ -12,7 +12,7 @@ from reelscope.collection.pages import PLACE
 from reelscope.functions.times import utc_date
 from reelscope.operators.keyed import first_per_key, update_by_key
 from reelscope.operators.ordered import number_rows
-from reelscope.operators.skew import WordTable, spread
+from reelscope.operators.skew import SideTable, spread
 from reelscope.plans.collect import CrawlSettings, looked_up_hits
 from reelscope.sentiment.scoring import with_scores
 from reelscope.sources import schemas
@@ -81,7 +81,7 @@ class DailyComments(PartitionedTable):
         """Store whole days of comments, in place of what those days held."""
         self.replace_partitions(comments.withColumn("fetch_day", utc_date("fetched_at")))
 
-    def score_newest_day(self, dictionary: WordTable, full_rules: bool = False) -> None:
+    def score_newest_day(self, dictionary: SideTable, full_rules: bool = False) -> None:
         """Score the newest day's comments. No file of another day is read or written."""
         if days := self.partitions():
             newest = spread(self.read_partition(max(days)), "comment_seq")

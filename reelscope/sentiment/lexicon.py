@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelscope.operators.lineage import materialize
-from reelscope.operators.skew import WordTable
+from reelscope.operators.skew import SideTable
 from reelscope.sources.tables import read_table
 
 
-def build_dictionary(lexicon: DataFrame, modifiers: DataFrame) -> WordTable:
+def build_dictionary(lexicon: DataFrame, modifiers: DataFrame) -> SideTable:
     """Merge both word lists to one entry per token or idiom, so that one lookup answers all.
 
     An entry has the lexicon's ``valence``, a booster's ``boost``, an idiom's ``idiom_valence``,
@@ -32,10 +32,10 @@ def build_dictionary(lexicon: DataFrame, modifiers: DataFrame) -> WordTable:
         .unionByName(idiom_words, allowMissingColumns=True)
     )
     entries = facts.groupBy("token").agg(*[F.max(name).alias(name) for name in facts.columns[1:]])
-    return WordTable(materialize(entries), "token")
+    return SideTable(materialize(entries), "token")
 
 
-def read_dictionary(spark: SparkSession, words_dir: str) -> WordTable:
+def read_dictionary(spark: SparkSession, words_dir: str) -> SideTable:
     """The dictionary of the ``sentiment_lexicon`` and ``sentiment_modifiers`` in a folder."""
     return build_dictionary(
         read_table(spark, words_dir, "sentiment_lexicon"),

@@ -10,7 +10,7 @@ from reelscope.functions.aggregates import wide_integer
 from reelscope.functions.text import comment_tokens
 from reelscope.operators import histogram
 from reelscope.operators.lineage import materialize
-from reelscope.operators.skew import WordTable
+from reelscope.operators.skew import SideTable
 from reelscope.operators.words import count_words
 from reelscope.sentiment.scoring import UNITS_PER_POINT, comment_scores, mean_score, score_units
 
@@ -43,7 +43,7 @@ def sentiment_spread(scored: DataFrame) -> DataFrame:
     )
 
 
-def refetch_bias(comments: DataFrame, dictionary: WordTable) -> DataFrame:
+def refetch_bias(comments: DataFrame, dictionary: SideTable) -> DataFrame:
     """Per video: the mean score over all its texts, and with each different text counted once."""
     texts = (
         comments.where(F.col("comment").isNotNull())
@@ -62,7 +62,7 @@ def refetch_bias(comments: DataFrame, dictionary: WordTable) -> DataFrame:
 def word_usage(comments: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Per lexicon token: its occurrences, and the comments and videos that use it."""
     words = comment_tokens(F.lower("comment"))
-    listed = WordTable(lexicon.select("token"), "token")
+    listed = SideTable(lexicon.select("token"), "token")
     usage = (
         count_words(comments, words, "token", ["video_id"], among=listed)
         .groupBy("token")
@@ -75,7 +75,7 @@ def word_usage(comments: DataFrame, lexicon: DataFrame) -> DataFrame:
     return lexicon.join(usage, "token", "left").fillna(0, usage.columns[1:])
 
 
-def commented_videos(videos: DataFrame, comments: DataFrame, dictionary: WordTable) -> DataFrame:
+def commented_videos(videos: DataFrame, comments: DataFrame, dictionary: SideTable) -> DataFrame:
     """The stored videos that enriching and cleaning would keep, without shuffling any text.
 
     Adds ``avg_sentiment``, and the ``comment_rows`` and ``score_units`` it is the exact mean of.

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from reelscope.functions.text import comment_tokens, count_mark, is_capitals
 from reelscope.operators.keyed import update_by_key
-from reelscope.operators.skew import WordTable
+from reelscope.operators.skew import SideTable
 
 # The method's published constants.
 SHOUT_GAIN = 0.733
@@ -87,7 +87,7 @@ def _explode_tokens(comments: DataFrame, keys: Sequence[str]) -> DataFrame:
     return described.select("*", F.posexplode_outer("tokens").alias("at", "token"))
 
 
-def _apply_modifiers(words: DataFrame, dictionary: WordTable, full_rules: bool) -> DataFrame:
+def _apply_modifiers(words: DataFrame, dictionary: SideTable, full_rules: bool) -> DataFrame:
     """Let the three tokens before a word boost or negate its ``value``, nearest first."""
     value = F.col("value")
     for distance, weight in BOOST_BY_DISTANCE.items():
@@ -116,7 +116,7 @@ def _apply_hedges(words: DataFrame) -> DataFrame:
     return words.withColumn("value", damped * F.when(least, NEGATION_FACTOR).otherwise(1.0))
 
 
-def _apply_idioms(words: DataFrame, dictionary: WordTable) -> DataFrame:
+def _apply_idioms(words: DataFrame, dictionary: SideTable) -> DataFrame:
     """An idiom counts once, at its first word and with its own valence, in place of its words."""
     context = ["back_2", "back_1", "word", "ahead_1", "ahead_2"]
     starting, continuing = [], []
@@ -133,7 +133,7 @@ def _apply_idioms(words: DataFrame, dictionary: WordTable) -> DataFrame:
 
 
 def comment_scores(
-    comments: DataFrame, dictionary: WordTable, keep: Sequence[str] = (), full_rules: bool = False
+    comments: DataFrame, dictionary: SideTable, keep: Sequence[str] = (), full_rules: bool = False
 ) -> DataFrame:
     """One row per ``comment_seq`` with the ``sentiment_score`` of its ``comment``.
 
@@ -167,7 +167,7 @@ def comment_scores(
     return sums.select(*keys, (units / UNITS_PER_POINT).alias("sentiment_score"))
 
 
-def with_scores(comments: DataFrame, dictionary: WordTable, full_rules: bool = False) -> DataFrame:
+def with_scores(comments: DataFrame, dictionary: SideTable, full_rules: bool = False) -> DataFrame:
     """The comment table with ``sentiment_score`` updated by ``comment_seq``, and nothing else."""
     scores = comment_scores(comments, dictionary, full_rules=full_rules)
     return update_by_key(comments, scores, "comment_seq")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
 from reelscope.operators.keyed import first_per_key
+from reelscope.operators.skew import SideTable
 from reelscope.operators.small import small_frame
 from reelscope.session import run_together
 from reelscope.sources import schemas
@@ -19,9 +20,13 @@ from reelscope.sources.versions import (
     REWRITE,
     VERSION_COLUMN,
     VersionedFolder,
+    folder_bytes,
     list_folder,
 )
 
+# A keyed table is compacted once its changes are this large against the version they change.
+COMPACT_SHARE = 0.1
+
 _DELETED = "_deleted"
 
 
@@ -82,8 +87,11 @@ class KeyedTable(StoredTable):
 
     An upsert stores just the changed rows, and reading settles rows of the same key: the latest
     wins, unless ``merge`` is given. ``merge`` reduces any rows of the table to one per key, in a
-    way that does not depend on their order, such as adding up counts. After ``compact_after``
-    upserts the table is rewritten, so reads never have many versions to settle.
+    way that does not depend on their order, such as adding up counts.
+
+    After every ``compact_after`` upserts the table is rewritten with one row per key, provided
+    that the changes have grown to a fair share of it. So a large table is rewritten rarely, and
+    the cost stays in proportion to the changes.
     """
 
     def __init__(
@@ -100,8 +108,8 @@ class KeyedTable(StoredTable):
         self._merge = merge
         self._compact_after = compact_after
 
-    def read(self, among: DataFrame | None = None) -> DataFrame:
-        """All rows, or only those that match ``among`` on its columns, which are key columns.
+    def read(self, among: SideTable | None = None) -> DataFrame:
+        """All rows, or only those whose value in one of the key columns is ``among`` some.
 
         Before the first write the table is empty.
         """
@@ -110,7 +118,7 @@ class KeyedTable(StoredTable):
             return small_frame(self.spark, [], self.schema)
         rows = self._scan(folders, StructType([*self.schema, StructField(_DELETED, BooleanType())]))
         if among is not None:
-            rows = rows.join(among, among.columns, "left_semi")
+            rows = among.join(rows, among.key, "left_semi")
         if len(folders) > 1 and self._merge:
             return self._merge(rows.select(*self.schema.names)).select(*self.schema.names)
         if len(folders) > 1:
@@ -135,8 +143,11 @@ class KeyedTable(StoredTable):
 
     def _change(self, rows: DataFrame, label: str) -> None:
         self.append(rows, label)
-        if len(self.versions.live()) > self._compact_after:
-            self.rewrite(self.read())
+        base, *changes = self._live_folders()
+        if changes and len(changes) % self._compact_after == 0:
+            changed = sum(folder_bytes(self.spark, folder) for folder in changes)
+            if changed >= COMPACT_SHARE * folder_bytes(self.spark, base):
+                self.rewrite(self.read())
 
 
 class PartitionedTable(Table):

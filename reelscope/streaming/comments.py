@@ -15,6 +15,8 @@ from reelscope.collection.comments import (
 from reelscope.collection.pages import PLACE
 from reelscope.functions.times import MICROS_PER_SECOND, MINUTE, micros_between, period_number
 from reelscope.operators.lineage import materialize
+from reelscope.operators.skew import SideTable
+from reelscope.session import run_together
 from reelscope.sources.store import KeyedTable
 from reelscope.streaming.job import SeenPages, StreamJob
 
@@ -46,14 +48,16 @@ class CollectComments(StreamJob):
 
     def absorb(self, batch: DataFrame, label: str) -> None:
         pages = materialize(batch)
-        videos = pages.select("video_id").distinct()
-        self.failures.upsert(failed_pages(pages).distinct(), label)
-        stops = self.failures.read().groupBy("video_id").agg(F.min("fetch_no").alias("fetch_no"))
-        stored = materialize(self.comments.read(among=videos))
+        videos = SideTable.of_values(pages, "video_id")
+        stored, _ = run_together(
+            self.spark,
+            lambda: materialize(self.comments.read(among=videos)),
+            lambda: self.failures.upsert(failed_pages(pages).distinct(), label),
+        )
         entries = (
             comment_entries(pages)
             .unionByName(stored, allowMissingColumns=True)
-            .unionByName(stops.join(videos, "video_id"), allowMissingColumns=True)
+            .unionByName(self.failures.read(among=videos), allowMissingColumns=True)
             .select("video_id", *PLACE, "comment")
             .distinct()
         )
@@ -99,7 +103,7 @@ class FetchSessions(StreamJob):
     def absorb(self, batch: DataFrame, label: str) -> None:
         with self._seen.unseen(batch, label) as pages:
             cells = self._combine(pages.withColumn("part", period_number("first_at", self._gap)))
-            stored = materialize(self.sessions.read(among=pages.select("video_id").distinct()))
+            stored = materialize(self.sessions.read(among=SideTable.of_values(pages, "video_id")))
             self.sessions.swap(stored, self._join_close(cells.unionByName(stored)), label)
 
     def _combine(self, spans: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from reelscope.functions.text import hashtags
 from reelscope.functions.times import MINUTE, period_number
 from reelscope.operators.keyed import first_rows
 from reelscope.operators.lineage import materialize
-from reelscope.operators.skew import lookup_join
+from reelscope.operators.skew import SideTable, lookup_join
 from reelscope.operators.time_joins import least_within
 from reelscope.session import run_together
 from reelscope.sources import schemas
@@ -186,7 +186,7 @@ class TrendingTags(StreamJob):
     def absorb(self, batch: DataFrame, label: str) -> None:
         # Computing the batch is what commits Spark's state, so it must happen exactly once.
         changed = materialize(batch)
-        leaders = self.top.read(among=changed.select("window_start").distinct()).drop("tag_rank")
+        leaders = self.top.read(among=SideTable.of_values(changed, "window_start")).drop("tag_rank")
         counts = (
             changed.unionByName(leaders)
             .groupBy("window_start", "tag")

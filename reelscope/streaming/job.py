@@ -1,9 +1,9 @@
 """What all streaming jobs share.
 
-Pages can land days late and must still count, so there is no watermark. State that would then
-grow on the executors for ever is kept in stored tables instead, where a batch writes only the
-rows it changes. Every write is labelled with its batch, so a batch that is replayed after a crash
-skips the writes it had finished.
+Pages can land days late and must still count, so there is no watermark and no result is ever
+final. Results are therefore kept in stored tables, where a batch writes only the rows it changes.
+Every write is labelled with its batch, so a batch that is replayed after a crash skips the writes
+it had finished.
 """
 
 from __future__ import annotations

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from reelscope.cleaning.videos import first_copies
 from reelscope.functions.times import utc_hour_start
 from reelscope.operators.lineage import materialize
-from reelscope.operators.skew import WordTable, spread
+from reelscope.operators.skew import SideTable, spread
 from reelscope.sentiment.scoring import comment_scores, mean_score, score_units, with_scores
 from reelscope.session import run_together
 from reelscope.sources import schemas
@@ -30,7 +30,7 @@ class VideoSentiment(StreamJob):
 
     inputs = ("comments_raw",)
 
-    def __init__(self, spark: SparkSession, store_dir: str, dictionary: WordTable):
+    def __init__(self, spark: SparkSession, store_dir: str, dictionary: SideTable):
         super().__init__(spark, store_dir)
         self._dictionary = dictionary
         self.comments = StoredTable(spark, f"{store_dir}/comments", schemas.COMMENT)
@@ -80,7 +80,7 @@ class HourlySentiment(StreamJob):
     _SUMS = ("comment_count", "negative_count", "score_units")
 
     def __init__(
-        self, spark: SparkSession, store_dir: str, dictionary: WordTable, videos: DataFrame
+        self, spark: SparkSession, store_dir: str, dictionary: SideTable, videos: DataFrame
     ):
         super().__init__(spark, store_dir)
         self._dictionary = dictionary
@@ -99,12 +99,15 @@ class HourlySentiment(StreamJob):
         scored = comment_scores(comments, self._dictionary, ["video_id", "fetched_at"])
         hour = utc_hour_start("fetched_at").alias("hour_start")
         # Summed before the join, the busiest video has only one row per hour to look up.
-        per_video = scored.groupBy("video_id", hour).agg(
+        sums = scored.groupBy("video_id", hour).agg(
             F.count("*").alias("comment_count"),
             F.count_if(score_units() < 0).alias("negative_count"),
             F.sum(score_units()).alias("score_units"),
         )
-        self.hours.upsert(per_video.join(self._channels, "video_id", "left"), label)
+        sums = materialize(sums)
+        commented = SideTable.of_values(sums, "video_id")
+        channels = commented.join(self._channels, "video_id", "left_semi")
+        self.hours.upsert(sums.join(channels, "video_id", "left"), label)
 
     def result(self) -> DataFrame:
         return _with_mean(self.hours.read())

@@ -156,6 +156,6 @@ def test_remove_words_with_short_and_long_lists(spark, monkeypatch, inline_bytes
     monkeypatch.setattr(words, "INLINE_BYTES", inline_bytes)
     lists = [["b", "the", "a", "b", "the"], ["a"], ["the"], None]
     frame = small_frame(spark, enumerate(lists), "id int, words array<string>")
-    unwanted = skew.WordTable(small_frame(spark, [("the",)], "word string"), "word")
+    unwanted = skew.SideTable(small_frame(spark, [("the",)], "word string"), "word")
     kept = words.remove_words(frame, "id", "words", unwanted)
     assert rows(kept) == [(0, ["b", "a", "b"]), (1, ["a"]), (2, []), (3, None)]

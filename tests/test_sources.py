@@ -7,6 +7,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from reelscope.operators.skew import SideTable
 from reelscope.operators.small import small_frame
 from reelscope.session import shared_folder
 from reelscope.sources import formats, schemas
@@ -113,13 +114,23 @@ def test_keyed_table_upserts_and_removes(spark, tmp_path, compact_after):
     table = KeyedTable(spark, str(tmp_path), schema, ["key"], compact_after=compact_after)
     table.upsert(small_frame(spark, [("a", 1), ("b", 1), ("c", 1)], schema), "1")
     table.upsert(small_frame(spark, [("a", None)], schema), "2")
-    old = table.read(among=small_frame(spark, [("b",), ("c",)], "key string"))
+    old = table.read(among=SideTable(small_frame(spark, [("b",), ("c",)], "key string"), "key"))
     table.swap(old, small_frame(spark, [("c", 1), ("d", 2)], schema), "3")
     table.upsert(small_frame(spark, [("a", 9)], schema), "2")
     assert rows(table.read()) == [("a", None), ("c", 1), ("d", 2)]
     assert len(table.versions.live()) == min(3, compact_after)
 
 
+def test_small_changes_do_not_rewrite_a_large_table(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "id bigint", ["id"], compact_after=1)
+    live = []
+    for label, size in enumerate([100_000, 1, 20_000]):
+        table.upsert(spark.range(size, numPartitions=1), str(label))
+        live.append(len(table.versions.live()))
+    assert live == [1, 2, 1]
+    assert table.read().count() == 100_000
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
