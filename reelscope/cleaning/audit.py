@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelscope.operators.small import small_frame
 from reelscope.sources.formats import nan_to_null
 
 
@@ -16,23 +17,36 @@ def _by_stage(summaries: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, named)
 
 
-def _profile(frame: DataFrame) -> DataFrame:
-    columns = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.lit(kind).alias("data_type"),
-            F.count("*").alias("row_count"),
-            F.count_if(F.isnull(name)).alias("missing_count"),
-            F.count_distinct(name).alias("distinct_count"),
-        )
+def _cells(frame: DataFrame) -> DataFrame:
+    """One row per value, as text that is equal only for equal values. Adding 0 makes -0.0 plain."""
+    texts = [
+        (F.col(name) + 0 if kind == "double" else F.col(name)).cast("string")
         for name, kind in frame.dtypes
     ]
-    return nan_to_null(frame).agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
+    return nan_to_null(frame).select(F.posexplode(F.array(*texts)).alias("at", "value"))
 
 
 def profile_columns(stages: Mapping[str, DataFrame]) -> DataFrame:
     """Per stage and column: its type and its exact row, missing and distinct counts."""
-    return _by_stage({stage: _profile(frame) for stage, frame in stages.items()})
+    cells = _by_stage({stage: _cells(frame) for stage, frame in stages.items()})
+    counts = (
+        cells.groupBy("stage", "at", "value")
+        .count()
+        .groupBy("stage", "at")
+        .agg(
+            F.sum("count").alias("row_count"),
+            F.sum(F.when(F.isnull("value"), F.col("count"))).alias("missing_count"),
+            F.count("value").alias("distinct_count"),
+        )
+    )
+    columns = [
+        (stage, at, *column)
+        for stage, frame in stages.items()
+        for at, column in enumerate(frame.dtypes)
+    ]
+    schema = "stage string, at int, column_name string, data_type string"
+    listed = small_frame(cells.sparkSession, columns, schema)
+    return listed.join(counts, ["stage", "at"], "left").drop("at").fillna(0)
 
 
 def table_sizes(stages: Mapping[str, DataFrame]) -> DataFrame:

@@ -84,7 +84,7 @@ def clean_table(spark: SparkSession, videos_path: str, output_dir: str) -> DataF
 def check_table(spark: SparkSession, videos_path: str, output_dir: str) -> DataFrame:
     """Check a video table's schema, then write its ``profile`` and a ``preview`` of clean rows."""
     loaded = read_checked(spark, videos_path, schemas.ENRICHED_VIDEO)
-    cleaned = materialize(clean(loaded))
+    cleaned = clean(loaded)
     profile = profile_columns({"loaded": loaded.drop("video_seq"), "cleaned": cleaned})
     preview = with_derived(cleaned.drop("comments").orderBy("video_id").limit(PREVIEW_ROWS))
     written, _ = run_together(

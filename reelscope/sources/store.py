@@ -15,8 +15,9 @@ from reelscope.session import run_together
 from reelscope.sources import schemas
 from reelscope.sources.tables import read_table
 from reelscope.sources.versions import (
-    DELTA,
+    APPEND,
     FULL,
+    PATCH,
     REWRITE,
     VERSION_COLUMN,
     VersionedFolder,
@@ -60,9 +61,11 @@ class Table:
 class StoredTable(Table):
     """A table that is replaced, rewritten or appended to."""
 
+    _change_kind = APPEND
+
     def has(self, label: str) -> bool:
         """Whether the table holds the rows of an append with this label."""
-        return self.versions.holds(label)
+        return self.versions.holds(self._change_kind, label)
 
     def replace(self, frame: DataFrame) -> None:
         """Start over with ``frame`` as the whole content."""
@@ -75,7 +78,7 @@ class StoredTable(Table):
     def append(self, frame: DataFrame, label: str) -> None:
         """Add rows without touching stored ones. A retry under the same label adds nothing."""
         if not self.has(label):
-            self._write(frame, DELTA, label)
+            self._write(frame, self._change_kind, label)
 
     def _write(self, frame: DataFrame, kind: str, label: str = "") -> None:
         with self.versions.new_version(kind, label) as folder:
@@ -94,6 +97,8 @@ class KeyedTable(StoredTable):
     the cost stays in proportion to the changes.
     """
 
+    _change_kind = PATCH
+
     def __init__(
         self,
         spark: SparkSession,
@@ -141,13 +146,17 @@ class KeyedTable(StoredTable):
         gone = F.when(F.col("_new").isNull(), True).alias(_DELETED)
         self._change(changed.select(*self.key, "_new.*", gone), label)
 
+    def compact(self) -> None:
+        """Rewrite the files with one row per key, after which any Parquet reader can use them."""
+        self.rewrite(self.read())
+
     def _change(self, rows: DataFrame, label: str) -> None:
         self.append(rows, label)
         base, *changes = self._live_folders()
         if changes and len(changes) % self._compact_after == 0:
             changed = sum(folder_bytes(self.spark, folder) for folder in changes)
             if changed >= COMPACT_SHARE * folder_bytes(self.spark, base):
-                self.rewrite(self.read())
+                self.compact()
 
 
 class PartitionedTable(Table):
@@ -173,7 +182,7 @@ class PartitionedTable(Table):
 
     def replace_partitions(self, frame: DataFrame) -> None:
         """Replace the partitions that ``frame`` has rows for, and leave all others untouched."""
-        with self.versions.new_version(DELTA) as folder:
+        with self.versions.new_version(PATCH) as folder:
             frame.write.partitionBy(self.column).parquet(folder)
 
     def _live_folders(self) -> list[str]:

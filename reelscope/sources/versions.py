@@ -2,8 +2,8 @@
 
 Every write goes to a new ``table_version=...`` subfolder and counts only once an empty marker of
 the same name exists in ``_commits``. So readers never see half-written output, a table can be
-rebuilt from itself, and nothing is ever renamed or deleted, which suits object stores. A folder
-has one writer at a time.
+rebuilt from itself, and no stored file is ever moved or deleted, which suits object stores. A
+folder has one writer at a time.
 """
 
 from __future__ import annotations
@@ -18,10 +18,12 @@ from pyspark.sql import SparkSession
 
 VERSION_COLUMN = "table_version"
 
-# The kinds of version: new content, the same rows updated or compacted, and a partial change.
+# The kinds of version. Two hold the whole table: new content, or its own rows brought up to date.
 FULL = "full"
 REWRITE = "rewrite"
-DELTA = "delta"
+# Two hold a change: further rows, or rows that take the place of earlier ones.
+APPEND = "append"
+PATCH = "patch"
 
 
 def _locate(spark: SparkSession, path: str):
@@ -90,13 +92,13 @@ class VersionedFolder:
         versions = []
         for version in self._newest_first():
             versions.append(version)
-            if version.kind != DELTA:
+            if version.kind in (FULL, REWRITE):
                 break
         return versions[::-1]
 
-    def holds(self, label: str) -> bool:
+    def holds(self, kind: str, label: str) -> bool:
         """Whether the table holds the change with this label, even if it was rewritten since."""
-        change = next(self._newest_first(f"????????-{DELTA}-????????-{_checked(label)}"), None)
+        change = next(self._newest_first(f"????????-{kind}-????????-{_checked(label)}"), None)
         fresh_start = next(self._newest_first(f"????????-{FULL}-*"), None)
         return change is not None and (fresh_start is None or fresh_start < change)
 
@@ -144,4 +146,6 @@ def current_folders(spark: SparkSession, path: str) -> list[str]:
     live = folder.live()
     if not live:
         raise FileNotFoundError(f"{path} has no finished write")
+    if any(version.kind == PATCH for version in live[1:]):
+        raise ValueError(f"{path} holds superseded rows; read it through the job that maintains it")
     return [version.folder for version in live]

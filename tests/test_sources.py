@@ -121,6 +121,16 @@ def test_keyed_table_upserts_and_removes(spark, tmp_path, compact_after):
     assert len(table.versions.live()) == min(3, compact_after)
 
 
+def test_files_with_superseded_rows_are_not_read_as_a_plain_table(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "id bigint", ["id"])
+    table.upsert(spark.range(1), "1")
+    table.upsert(spark.range(1), "2")
+    with pytest.raises(ValueError, match="superseded"):
+        formats.read_parquet(spark, str(tmp_path), "id bigint")
+    table.compact()
+    assert rows(formats.read_parquet(spark, str(tmp_path), "id bigint")) == [(0,)]
+
+
 def test_small_changes_do_not_rewrite_a_large_table(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), "id bigint", ["id"], compact_after=1)
     live = []
