@@ -9,10 +9,17 @@ from reelscope.sources import schemas
 
 LOADABLE = ("ok", "failed")
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "corrupt",
+}
 
 # A string field accepts any JSON value, so this shows what is present, whatever its type.
-_ENVELOPE = "array<struct<query string, video_id string, error string, items string, seal string>>"
+_SEALED = (
+    "list array<struct<query string, video_id string, error string, items string, seal string>>, "
+    "corrupt string"
+)
 _TYPED = "fetch_no bigint, items array<string>"
 
 
@@ -27,15 +34,16 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     # Spark's parser ignores whatever follows a complete value. So the body is parsed inside a
     # list that ends in its own checksum, which is reached only if nothing trails the object.
     seal = F.md5(body)
-    sealed = F.concat(F.lit("["), body, F.lit(',{"seal":"'), seal, F.lit('"}]'))
+    sealed = F.concat(F.lit('{"list":['), body, F.lit(',{"seal":"'), seal, F.lit('"}]}'))
     parsed = lines.withColumns(
         {
-            "_list": F.from_json(sealed, _ENVELOPE, _STRICT_JSON),
+            "_sealed": F.from_json(sealed, _SEALED, _STRICT_JSON),
             "_typed": F.from_json(body, _TYPED, _STRICT_JSON),
         }
     )
-    envelope, typed = F.get("_list", 0), F.col("_typed")
-    complete = envelope.isNotNull() & F.get("_list", 1)["seal"].eqNullSafe(seal)
+    envelope, typed = F.get("_sealed.list", 0), F.col("_typed")
+    reached_seal = F.get("_sealed.list", 1)["seal"].eqNullSafe(seal)
+    complete = envelope.isNotNull() & reached_seal & F.col("_sealed.corrupt").isNull()
     bad_items = envelope["items"].isNotNull() & typed["items"].isNull()
     status = (
         F.when(body.isNull() | body.rlike(r"\A[ \t\r\n]*+\z"), "blank")
