@@ -13,6 +13,7 @@ from reelscope.catalog import all_queries
 from reelscope.plans import analyse, collect, prepare, refresh
 from reelscope.plans.full_run import run_everything
 from reelscope.plans.resumable import score_and_clean
+from reelscope.plans.word_lists import load_word_lists
 from reelscope.sentiment.lexicon import read_dictionary
 from reelscope.session import build_session
 from reelscope.sources import schemas
@@ -72,6 +73,11 @@ def _load(spark: SparkSession, args: Arguments) -> None:
     VideoStore(spark, args.store).load(args.data)
 
 
+def _load_words(spark: SparkSession, args: Arguments) -> None:
+    """Set up the word tables for English from a tab-separated sentiment lexicon."""
+    load_word_lists(spark, args.input, args.words)
+
+
 def _load_lines(spark: SparkSession, args: Arguments) -> None:
     """Load a data folder's landed_lines as typed page tables, and quarantine the bad lines."""
     collect.load_lines(read_table(spark, args.data, "landed_lines"), args.output)
@@ -217,6 +223,7 @@ def build_parser() -> argparse.ArgumentParser:
     for added in (everything, *scoring):
         added.add_argument("--full-rules", action="store_true", help="also score idioms and hedges")
     command(_load, "data", "store")
+    command(_load_words, "input", "words")
     command(_load_lines, "data", "output")
     command(_land, "data", "landing")
     command(_load_export, "input", "output")

@@ -176,4 +176,5 @@ def partial_dependence(forest: Forest | None, rows: DataFrame, points: int = 10)
         predict(forest, varied)
         .groupBy(feature, value)
         .agg(F.count("*").alias("video_count"), F.avg("prediction").alias("mean_prediction"))
+        .orderBy(feature, value)
     )

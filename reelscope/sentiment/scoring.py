@@ -18,11 +18,11 @@ from reelscope.operators.keyed import update_by_key
 from reelscope.operators.skew import SideTable
 
 # The method's published constants.
+BOOST = 0.293
 SHOUT_GAIN = 0.733
 NEGATION_FACTOR = -0.74
 BOOST_BY_DISTANCE = {1: 1.0, 2: 0.95, 3: 0.9}
 NEVER_SO_BY_DISTANCE = {2: 1.5, 3: 1.25}
-KIND_OF_BOOST = -0.293
 BEFORE_BUT, AFTER_BUT = 0.5, 1.5
 EXCLAMATION_GAIN, MAX_EXCLAMATIONS = 0.292, 4
 QUESTION_GAIN, MANY_QUESTIONS_GAIN = 0.18, 0.96
@@ -111,7 +111,7 @@ def _apply_hedges(words: DataFrame) -> DataFrame:
     one, two, three = (F.col(f"back_{distance}") for distance in BOOST_BY_DISTANCE)
     is_hedge = (F.col("word") == "kind") & (F.col("ahead_1") == "of")
     hedged = ((two == "kind") & (one == "of")) | ((three == "kind") & (two == "of"))
-    damped = F.when(is_hedge, 0.0).when(hedged, _strengthen(value, KIND_OF_BOOST)).otherwise(value)
+    damped = F.when(is_hedge, 0.0).when(hedged, _strengthen(value, -BOOST)).otherwise(value)
     least = (one == "least") & (two.isNull() | ~two.isin("at", "very"))
     return words.withColumn("value", damped * F.when(least, NEGATION_FACTOR).otherwise(1.0))
 

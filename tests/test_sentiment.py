@@ -2,6 +2,7 @@
 
 import math
 
+from reelscope.cli import main
 from reelscope.operators import skew
 from reelscope.operators.small import small_frame
 from reelscope.sentiment.lexicon import read_dictionary
@@ -96,3 +97,11 @@ def test_a_dictionary_too_large_to_broadcast_gives_the_same_scores(spark, awkwar
     monkeypatch.setattr(skew, "BROADCAST_BYTES", 0)
     monkeypatch.setattr(skew, "MIN_PIECE_ROWS", 2)
     assert scores(spark, awkward_dir, BASIC_SUMS) == normalised(BASIC_SUMS)
+
+
+def test_word_tables_from_a_lexicon_file(spark, tmp_path):
+    (tmp_path / "lexicon.txt").write_text('fine\t1.0\t0.5\t[1, 1]\n:"(\t-2\n\nfine\t1.5\r\n')
+    main(f"load-words --input {tmp_path}/lexicon.txt --words {tmp_path}".split())
+    sums = {"really fine": 1.793, "seldom fine": 1.5 * -0.74, ':"(': -2, "the bomb": 3}
+    assert scores(spark, str(tmp_path), sums, full_rules=True) == normalised(sums)
+    assert ("the",) in rows(read_table(spark, str(tmp_path), "stop_words"))
