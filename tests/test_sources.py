@@ -121,6 +121,18 @@ def test_keyed_table_upserts_and_removes(spark, tmp_path, compact_after):
     assert len(table.versions.live()) == min(3, compact_after)
 
 
+def test_a_summing_table_counts_each_upsert_once_across_compactions(spark, tmp_path):
+    def add_up(counts):
+        return counts.groupBy("key").agg(F.sum("n").alias("n"))
+
+    schema = "key string, n bigint"
+    table = KeyedTable(spark, str(tmp_path), schema, ["key"], add_up, compact_after=2)
+    for label in ["1", "2", "3", "1", "11", "3"]:
+        table.upsert(small_frame(spark, [(None, 1), (None, 1), ("a", 1)], schema), label)
+    assert rows(table.read()) == [(None, 8), ("a", 4)]
+    assert len(table.versions.live()) == 2
+
+
 def test_files_with_superseded_rows_are_not_read_as_a_plain_table(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), "id bigint", ["id"])
     table.upsert(spark.range(1), "1")

@@ -5,6 +5,7 @@ from datetime import timedelta
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from reelscope.operators import skew
 from reelscope.operators.small import small_frame
 from reelscope.sentiment.lexicon import read_dictionary
 from reelscope.sources import schemas
@@ -62,7 +63,9 @@ def test_late_pages_push_comments_out_and_late_failures_void_them(spark, tmp_pat
     assert rows(job.failures.read(), "fetch_no", "error") == [(3, "403")]
 
 
-def test_a_late_page_joins_two_sessions(spark, tmp_path, deliver):
+@pytest.mark.parametrize("broadcast_bytes", [0, skew.BROADCAST_BYTES])
+def test_a_late_page_joins_two_sessions(spark, tmp_path, deliver, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", broadcast_bytes)
     job = comments.FetchSessions(spark, str(tmp_path))
     ends = [(1, at(0), "v", None, [thread("a")]), (2, at(10), "v", "403", [thread("b")])]
     assert deliver(job, comment_pages=ends).count() == 2
