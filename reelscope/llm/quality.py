@@ -27,6 +27,7 @@ from reelscope.llm.arrays import (
     flat_bytes,
     rows_of,
     runs,
+    sigmoid,
     span_hashes,
 )
 from reelscope.llm.frames import text_of, with_computed
@@ -87,10 +88,6 @@ def _features(classes: np.ndarray, texts: pa.Array) -> np.ndarray:
     return np.sqrt(np.hstack([by_character, by_word / (n_words + EXTRA_WORDS)[:, None]]))
 
 
-def _sigmoid(margins: np.ndarray) -> np.ndarray:
-    return 0.5 + 0.5 * np.tanh(margins / 2)
-
-
 def _minimise(gradient: Callable[[np.ndarray], np.ndarray], size: int) -> np.ndarray:
     """Adam with a falling step and a ridge penalty on all weights but the last, the intercept."""
     weights, momentum, spread = np.zeros((3, size))
@@ -114,7 +111,7 @@ def estimate_prior(positive: np.ndarray, unlabelled: np.ndarray) -> float:
     for fitted, ranked in ((0, 1), (1, 0)):
         p, u = positive[fitted::2], unlabelled[fitted::2]
         weights = _minimise(
-            lambda w, p=p, u=u: _sigmoid(u @ w) @ u / len(u) - _sigmoid(-p @ w) @ p / len(p),
+            lambda w, p=p, u=u: sigmoid(u @ w) @ u / len(u) - sigmoid(-p @ w) @ p / len(p),
             p.shape[1],
         )
         cuts, others = (np.sort(rows[ranked::2] @ weights) for rows in (positive, unlabelled))
@@ -135,8 +132,8 @@ def minimise_risk(positive: np.ndarray, unlabelled: np.ndarray, prior: float) ->
     def gradient(weights: np.ndarray) -> np.ndarray:
         p, u = positive @ weights, unlabelled @ weights
         if np.logaddexp(0, u).mean() < prior * np.logaddexp(0, p).mean():
-            return -prior * _sigmoid(-p) @ positive / len(p)
-        return _sigmoid(u) @ unlabelled / len(u) - prior * centre
+            return -prior * sigmoid(-p) @ positive / len(p)
+        return sigmoid(u) @ unlabelled / len(u) - prior * centre
 
     centre = positive.mean(axis=0)
     return _minimise(gradient, len(centre))
@@ -189,6 +186,6 @@ class QualityModel:
         classes, weights, intercept = _character_classes(), self.weights, self.intercept
 
         def scores(texts: pa.Array) -> list[np.ndarray]:
-            return [_sigmoid((_features(classes, texts) * weights).sum(axis=1) + intercept)]
+            return [sigmoid((_features(classes, texts) * weights).sum(axis=1) + intercept)]
 
         return with_computed(frame, scores, [text_of(text)], f"`{name}` double")

@@ -1,7 +1,8 @@
 """Scores texts for toxicity after their obfuscation is undone.
 
-Toxicity hangs on a few words, however long the text is, so the score is a noisy OR over learned
-markers: words and word beginnings that occur in far more toxic examples than chance allows.
+Toxicity hangs on a few words, so the model first learns markers: words and word beginnings that
+occur in toxic examples far more often than chance allows. A logistic regression then weighs how
+many marked words a text has, and how dense they are.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from functools import partial
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelscope.llm.arrays import (
@@ -22,38 +23,44 @@ from reelscope.llm.arrays import (
     list_rows,
     rows_of,
     runs,
+    sigmoid,
     span_hashes,
 )
 from reelscope.llm.deobfuscation import Deobfuscator
 from reelscope.llm.frames import text_of, with_computed
 from reelscope.llm.superminhash import band_keys, shingle_sets, signatures
 from reelscope.llm.training import sample_texts
-from reelscope.operators.lineage import materialize, write_step
+from reelscope.operators.lineage import write_step
 
 THRESHOLD = 0.7
 MAX_EXAMPLES = 20_000
-MAX_MARKERS = 20_000
+MAX_MARKERS = 50_000
 STEM_LENGTHS = (4, 5, 6, 7)
+# A text votes for a stem once per distinct word that has it, but at most so often.
+MAX_VOTES = 4
 # The odds that a feature is a marker before any label is seen, and a marker's toxic share.
-MARKER_ODDS = 1e-3
-MARKER_PURITY = 0.97
-FIT_STEPS = 200
+MARKER_ODDS, MARKER_PURITY = 1e-3, 0.9
+MIN_LOG_ODDS = -2.0
+# Density is per hundred distinct words, counting so many more, lest a tiny text be extreme.
+EXTRA_WORDS = 20
+PENALTY, NEWTON_STEPS = 0.1, 50
 
 _FAMILY_KEYS, _FAMILY_WORDS = 8, 5
 
 
-def _features(texts: pa.Array, decoder: Deobfuscator) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _words(decoder: Deobfuscator, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hash the restored texts' words and their stems.
 
     Returns a matrix with a row of features per distinct word, the rows that each text uses, and
-    their offsets. A word too short for a stem stands in for it.
+    their offsets. A stem longer than its word is 0.
     """
     points, offsets = code_points(decoder.restore(texts))
     starts, ends = runs(decoder.is_letter(points), offsets)
     codes, words = pd.factorize(span_hashes(points, starts, ends))
     example = np.empty(len(words), np.int64)
     example[codes] = np.arange(len(codes))
-    features = np.tile(words[:, None], len(STEM_LENGTHS) + 1)
+    features = np.zeros((len(words), len(STEM_LENGTHS) + 1), np.uint64)
+    features[:, 0] = words
     for column, length in enumerate(STEM_LENGTHS, 1):
         long = np.flatnonzero(ends[example] - starts[example] >= length)
         first = starts[example[long]]
@@ -61,70 +68,103 @@ def _features(texts: pa.Array, decoder: Deobfuscator) -> tuple[np.ndarray, np.nd
     return features.view(np.int64), *distinct_in_rows(codes, np.searchsorted(starts, offsets))
 
 
-def _describe(decoder: Deobfuscator, texts: pa.Array) -> list[pa.Array]:
-    features, used, offsets = _features(texts, decoder)
-    distinct = distinct_in_rows(features[used].ravel(), offsets * features.shape[1])
-    family = band_keys(signatures(*shingle_sets(texts, _FAMILY_WORDS), _FAMILY_KEYS), _FAMILY_KEYS)
-    return [list_rows(*distinct), list_rows(family.ravel(), np.arange(len(texts) + 1) * _FAMILY_KEYS)]
+def _votes(decoder: Deobfuscator, texts: pa.Array) -> list[pa.Array]:
+    """Each text's features, repeated as often as it votes for them."""
+    features, used, offsets = _words(decoder, texts)
+    codes, distinct = pd.factorize(features.ravel())
+    keys = rows_of(offsets)[:, None] << 32 | codes.reshape(features.shape)[used]
+    keys, counts = np.unique(keys[features[used] != 0], return_counts=True)
+    keys = np.repeat(keys, np.minimum(counts, MAX_VOTES))
+    bounds = np.searchsorted(keys >> 32, np.arange(len(offsets)))
+    return [list_rows(distinct[keys & 0xFFFFFFFF], bounds)]
+
+
+def _family(texts: pa.Array) -> list[pa.Array]:
+    values = signatures(*shingle_sets(texts, _FAMILY_WORDS), _FAMILY_KEYS)
+    keys = band_keys(values, _FAMILY_KEYS).ravel()
+    return [list_rows(keys, np.arange(len(texts) + 1) * _FAMILY_KEYS)]
 
 
 def _independent(examples: DataFrame) -> DataFrame:
-    """One example of each family of near copies, which would all testify to the same words."""
+    """One example of each family of near copies, which would all vote for the same words."""
+    examples = write_step(with_computed(examples, _family, ["text"], "family array<long>"))
     keys = examples.select("doc_id", "label", F.explode("family").alias("key"))
     firsts = keys.groupBy("label", "key").agg(F.min("doc_id").alias("doc_id"))
     first_in_all = firsts.groupBy("doc_id").count().where(F.col("count") == _FAMILY_KEYS)
-    return examples.join(F.broadcast(materialize(first_in_all)), "doc_id", "left_semi")
+    return examples.join(F.broadcast(write_step(first_in_all)), "doc_id", "left_semi")
 
 
-def _markers(examples: DataFrame, toxic_share: float, limit: int) -> pd.DataFrame:
-    """The features with the best ``evidence``, in log odds, of being markers, and their counts."""
-    uses = examples.select("label", F.explode("features").alias("feature"))
-    counts = uses.groupBy("feature").agg(F.sum("label").alias("toxic"), F.count("*").alias("n"))
-    evidence = (
-        math.log(MARKER_ODDS)
-        + F.col("toxic") * math.log(MARKER_PURITY / toxic_share)
-        + (F.col("n") - F.col("toxic")) * math.log((1 - MARKER_PURITY) / (1 - toxic_share))
-    )
-    likely = counts.withColumn("evidence", evidence).where(F.col("evidence") > 0)
-    return likely.orderBy(F.desc("evidence"), "feature").limit(limit).toArrow().to_pandas()
+def _log_odds(
+    toxic: Column | np.ndarray, votes: Column | np.ndarray, toxic_share: float
+) -> Column | np.ndarray:
+    """The log odds that a feature is a marker, if ``toxic_share`` of all votes are toxic."""
+    for_it, against = MARKER_PURITY / toxic_share, (1 - MARKER_PURITY) / (1 - toxic_share)
+    return math.log(MARKER_ODDS) + toxic * math.log(for_it) + (votes - toxic) * math.log(against)
 
 
-def _noisy_or(
-    example: np.ndarray, marker: np.ndarray, uses: np.ndarray, toxic: int, total: int
-) -> tuple[np.ndarray, float]:
-    """Each marker's chance of making a text toxic, and the chance without any, by EM.
+@dataclass(frozen=True, eq=False)
+class Markers:
+    """The ``toxic`` and total ``votes`` of the likely markers, indexed by feature."""
 
-    The arrays pair toxic examples with their markers. A marker that also occurs in clean texts,
-    and in toxic ones only beside others, is explained away.
-    """
-    chances, leak = np.full(len(uses), 0.5), toxic / total
-    for _ in range(FIT_STEPS):
-        spared = np.bincount(example, np.log1p(-chances[marker]), toxic)
-        blame = 1 / (1 - (1 - leak) * np.exp(spared))
-        chances = np.minimum(chances * np.bincount(marker, blame[example], len(uses)) / uses, 0.99)
-        leak = (leak * blame.sum() + 1) / (total + 2)
-    return chances, leak
-
-
-def _scores(
-    decoder: Deobfuscator, strengths: pd.Series, leak: float, texts: pa.Array
-) -> list[np.ndarray]:
-    """A noisy OR over each text's distinct words, where a word counts as its strongest marker."""
-    features, used, offsets = _features(texts, decoder)
-    found = strengths.index.get_indexer(features.ravel()).reshape(features.shape)
-    by_word = np.append(strengths.to_numpy(), 0.0)[found].max(axis=1)
-    # Whole numbers add up alike in any order, so a score does not depend on its batch.
-    spared = np.bincount(rows_of(offsets), np.rint(np.log1p(-by_word) * 1e9)[used], len(texts))
-    return [1 - (1 - leak) * np.exp(spared / 1e9)]
+    decoder: Deobfuscator
+    counts: pd.DataFrame
+    toxic_share: float
+
+    def measure(self, texts: pa.Array, labels: pa.Array | None = None) -> list[np.ndarray]:
+        """The amount and the density of marked words in each text, both on a log scale.
+
+        Given the labels of training texts, each is measured without its own votes, so that it
+        looks as an unseen text would.
+        """
+        features, used, offsets = _words(self.decoder, texts)
+        found = self.counts.index.get_indexer(features.ravel()).reshape(features.shape)
+        marked = np.flatnonzero((found >= 0).any(axis=1)[used])
+        owners, found = rows_of(offsets)[marked], found[used[marked]]
+        word, marker = np.nonzero(found >= 0)[0], found[found >= 0]
+        toxic, votes = self.counts[["toxic", "votes"]].to_numpy(np.int64)[marker].T
+        if labels is not None:
+            ballots = owners[word] << 32 | marker
+            _, ballot, sizes = np.unique(ballots, return_inverse=True, return_counts=True)
+            own = np.minimum(sizes, MAX_VOTES)[ballot]
+            toxic, votes = toxic - own * labels.to_numpy()[owners[word]], votes - own
+        strengths = np.zeros(len(marked))
+        belief = sigmoid(_log_odds(toxic, votes, self.toxic_share))
+        np.maximum.at(strengths, word, belief * toxic / (votes + 0.5))
+        amount = np.bincount(owners, strengths**2, len(texts))
+        return [np.log1p(amount), np.log1p(100 * amount / (np.diff(offsets) + EXTRA_WORDS))]
+
+
+def _count_markers(decoder: Deobfuscator, examples: DataFrame, limit: int) -> Markers:
+    voted = with_computed(examples, partial(_votes, decoder), ["text"], "features array<long>")
+    counts = write_step(
+        voted.select("label", F.explode("features").alias("feature"))
+        .groupBy("feature")
+        .agg(F.sum("label").alias("toxic"), F.count("*").alias("votes"))
+    )
+    toxic, votes = counts.agg(*(F.zeroifnull(F.sum(name)) for name in ("toxic", "votes"))).first()
+    share = (toxic + 1) / (votes + 2)
+    log_odds = _log_odds(F.col("toxic"), F.col("votes"), share)
+    likely = counts.where((log_odds > MIN_LOG_ODDS) & (F.col("toxic") > 0))
+    best = likely.orderBy(log_odds.desc(), "feature").limit(limit)
+    return Markers(decoder, best.toArrow().to_pandas().set_index("feature"), share)
+
+
+def _logistic_regression(inputs: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """Ridge-penalised weights, by damped Newton steps."""
+    weights, ridge = np.zeros(inputs.shape[1]), PENALTY * np.eye(inputs.shape[1])
+    for _ in range(NEWTON_STEPS):
+        chances = sigmoid(inputs @ weights)
+        curvature = inputs.T * (chances * (1 - chances)) @ inputs + ridge
+        weights -= 0.5 * np.linalg.solve(curvature, (chances - labels) @ inputs + ridge @ weights)
+    return weights
 
 
 @dataclass(frozen=True, eq=False)
 class ToxicityModel:
-    """The decoder, each marker's strength, and the score of a text without markers."""
+    """The markers, and the weights of their amount, their density and a constant."""
 
-    decoder: Deobfuscator
-    strengths: pd.Series
-    leak: float
+    markers: Markers
+    weights: np.ndarray
 
     @classmethod
     def fit(
@@ -136,28 +176,16 @@ class ToxicityModel:
     ) -> ToxicityModel:
         """Fit on ``docs`` (``doc_id``, ``text``) and ``labels`` (``doc_id``, 0/1 ``label``).
 
-        The decoder's language model counts all documents. The markers are learned from at most
-        ``max_examples`` labelled ones. Without examples of both kinds every score is 0.
+        The decoder's language model counts all documents. The rest is learned from at most
+        ``max_examples`` labelled ones; without any, every score is 0.5.
         """
-        decoder = Deobfuscator.fit(docs)
-        sample = sample_texts(docs, labels.select("doc_id", "label"), max_examples)
-        schema = "features array<long>, family array<long>"
-        described = with_computed(sample, partial(_describe, decoder), ["text"], schema)
-        examples = _independent(write_step(described.drop("text")))
-        size, label = F.size("features"), F.col("label")
-        totals = examples.agg(F.sum(label), F.count("*"), F.sum(size * label), F.sum(size))
-        toxic, total, toxic_uses, uses = totals.first()
-        if not toxic_uses or toxic_uses == uses:
-            return cls(decoder, pd.Series([], pd.Index([], "int64"), float), 0.0)
-
-        markers = _markers(examples, toxic_uses / uses, max_markers).set_index("feature")
-        known = docs.sparkSession.createDataFrame(pa.table({"feature": markers.index.to_numpy()}))
-        in_toxic = examples.where(label == 1).select("doc_id", F.explode("features").alias("feature"))
-        pairs = in_toxic.join(F.broadcast(known), "feature").toArrow().to_pandas()
-        pairs = pairs.sort_values(["doc_id", "feature"])
-        example, marker = pd.factorize(pairs["doc_id"])[0], markers.index.get_indexer(pairs["feature"])
-        chances, leak = _noisy_or(example, marker, markers["n"].to_numpy(), toxic, total)
-        return cls(decoder, chances / (1 + np.exp(-markers["evidence"])), leak)
+        examples = _independent(sample_texts(docs, labels.select("doc_id", "label"), max_examples))
+        markers = _count_markers(Deobfuscator.fit(docs), examples, max_markers)
+        schema = "amount double, density double"
+        measured = with_computed(examples, markers.measure, ["text", "label"], schema)
+        rows = measured.drop("text", "family").toArrow().sort_by("doc_id")
+        inputs = np.column_stack([rows["amount"], rows["density"], np.ones(len(rows))])
+        return cls(markers, _logistic_regression(inputs, rows["label"].to_numpy()))
 
     def score(self, frame: DataFrame, text: str = "text", name: str = "score") -> DataFrame:
         """Add or replace the column ``name``: the chance, from 0 to 1, that the text is toxic.
@@ -165,5 +193,10 @@ class ToxicityModel:
         Whole texts are read. A null or empty one scores as any text without markers, and equal
         texts score alike. Every row stays, and nothing is shuffled.
         """
-        kernel = partial(_scores, self.decoder, self.strengths, self.leak)
-        return with_computed(frame, kernel, [text_of(text)], f"`{name}` double")
+        markers, (per_amount, per_density, constant) = self.markers, self.weights
+
+        def scores(texts: pa.Array) -> list[np.ndarray]:
+            amount, density = markers.measure(texts)
+            return [sigmoid(per_amount * amount + per_density * density + constant)]
+
+        return with_computed(frame, scores, [text_of(text)], f"`{name}` double")
