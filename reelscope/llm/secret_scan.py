@@ -37,7 +37,9 @@ SPANS_TYPE = "array<struct<kind: string, start: int, end: int>>"
 TOKEN_CHARACTERS = string.ascii_letters + string.digits + "+/_-"
 ORDER = 2
 # Each model is blended with this share of the other, so no single character settles a verdict.
-BLEND = 0.05
+BLEND = 0.002
+# This share of the identifier model knows only case, digits and joints, not the corpus's spelling.
+SHAPE_SHARE = 0.3
 # A longer run is judged by its most random stretch of this length, so a path cannot hide a key.
 STRETCH = 24
 SAMPLE_DOCUMENTS = 1_000
@@ -45,6 +47,8 @@ GENERATED_SAMPLES = 30_000
 
 _ALPHABET = len(TOKEN_CHARACTERS) + 1
 _SYMBOLS = np.array([TOKEN_CHARACTERS.find(chr(point)) + 1 for point in range(128)], np.uint8)
+# The class of each symbol: padding, small letters, capitals, digits, the plus sign, and joints.
+_SHAPES = np.repeat(np.arange(6), [1, 26, 26, 10, 1, 3])
 # Ratios are whole numbers of this fraction of a bit, so sums do not depend on the batch.
 _PER_BIT = 1024
 
@@ -92,6 +96,13 @@ def _labelled_cells(samples: pa.Array, is_random: pa.Array) -> np.ndarray:
     return cells + is_random.to_numpy()[rows_of(offsets)] * _ALPHABET ** (ORDER + 1)
 
 
+def _shape_model(counts: np.ndarray) -> np.ndarray:
+    """The Markov model of character classes, spread evenly over the members of each class."""
+    for _ in range(counts.ndim):
+        counts = np.tensordot(counts, np.eye(_SHAPES.max() + 1)[_SHAPES], (0, 0))
+    return smoothed(counts)[np.ix_(*[_SHAPES] * counts.ndim)] / np.bincount(_SHAPES)[_SHAPES]
+
+
 @dataclass(frozen=True, eq=False)
 class SecretScanner:
     """The rules and the fitted log-likelihood ratios.
@@ -111,6 +122,7 @@ class SecretScanner:
         shape = (2, *[_ALPHABET] * (ORDER + 1))
         counts = count_cells(labelled.where(F.isnotnull("label")), _labelled_cells, shape)
         ordinary, random = map(smoothed, counts)
+        ordinary += SHAPE_SHARE * (_shape_model(counts[0]) - ordinary)
         shift = BLEND * (ordinary - random)
         bits = np.log2((random + shift) / (ordinary - shift))
         return cls(np.rint(bits * _PER_BIT).astype(np.int16).ravel(), **limits)
