@@ -25,6 +25,7 @@ from reelscope.llm.arrays import (
     code_points,
     distinct_in_rows,
     flat_bytes,
+    ranges,
     rows_of,
     runs,
     sigmoid,
@@ -36,11 +37,15 @@ from reelscope.session import run_together
 
 THRESHOLD = 0.5
 MAX_EXAMPLES = 10_000
-FIT_STEPS = 400
-PENALTY = 1e-3
+FIT_STEPS = 150
+PENALTY = 0.03
+# Added to each feature's deviation, so that standardising does not blow up a rare one.
+MIN_SCALE = 0.02
 # Shares are taken of this many more characters or words, so a very short text is not extreme.
 EXTRA_CHARACTERS, EXTRA_WORDS = 40, 8
 LONGEST_WORD = 16
+# Repeats are counted within stretches of so many words, as any long text repeats itself overall.
+STRETCH_WORDS = 256
 
 _BLANK, _NEWLINE, _LOWER, _UPPER, _DIGIT, _OTHER = range(6)
 _CLASSES = _OTHER + 1 + len(string.punctuation)
@@ -74,24 +79,29 @@ def _features(classes: np.ndarray, texts: pa.Array) -> np.ndarray:
         shifted[firsts[firsts < len(values)]] = 0
         return shifted
 
-    pairs = previous(words) * GOLDEN + words
-    triples = previous(pairs) * GOLDEN + words
-    n_words = np.diff(firsts)
-    by_word = np.column_stack(
-        [
-            histogram(np.minimum(ends - starts, LONGEST_WORD) - 1, firsts, LONGEST_WORD),
-            histogram(words == previous(words), firsts, 2)[:, 1],
-            *(n_words - np.diff(distinct_in_rows(grams, firsts)[1]) for grams in (pairs, triples)),
-        ]
-    )
-    by_character = histogram(kinds, offsets, _CLASSES) / (np.diff(offsets) + EXTRA_CHARACTERS)[:, None]
-    return np.sqrt(np.hstack([by_character, by_word / (n_words + EXTRA_WORDS)[:, None]]))
-
-
-def _minimise(gradient: Callable[[np.ndarray], np.ndarray], size: int) -> np.ndarray:
+    def repeats(grams: np.ndarray) -> np.ndarray:
+        distinct = distinct_in_rows(grams + stretch.view(np.uint64), firsts)[1]
+        return n_words - np.diff(distinct)
+
+    n_words, pairs = np.diff(firsts), previous(words) * GOLDEN + words
+    stretch = ranges(np.zeros_like(n_words), n_words) // STRETCH_WORDS
+    by_word = [
+        histogram(np.minimum(ends - starts, LONGEST_WORD) - 1, firsts, LONGEST_WORD),
+        histogram(words == previous(words), firsts, 2)[:, 1],
+        repeats(pairs),
+        repeats(previous(pairs) * GOLDEN + words),
+    ]
+    shares = [
+        histogram(kinds, offsets, _CLASSES) / (np.diff(offsets) + EXTRA_CHARACTERS)[:, None],
+        np.column_stack(by_word) / (n_words + EXTRA_WORDS)[:, None],
+    ]
+    return np.sqrt(np.hstack(shares))
+
+
+def _minimise(gradient: Callable[[np.ndarray], np.ndarray], weights: np.ndarray) -> np.ndarray:
     """Adam with a falling step and a ridge penalty on all weights but the last, the intercept."""
-    weights, momentum, spread = np.zeros((3, size))
-    ridge = np.append(np.full(size - 1, PENALTY), 0)
+    momentum, spread = np.zeros((2, len(weights)))
+    ridge = np.append(np.full(len(weights) - 1, PENALTY), 0)
     for step in range(1, FIT_STEPS + 1):
         slope = gradient(weights) + ridge * weights
         momentum, spread = 0.9 * momentum + 0.1 * slope, 0.99 * spread + 0.01 * slope**2
@@ -100,6 +110,16 @@ def _minimise(gradient: Callable[[np.ndarray], np.ndarray], size: int) -> np.nda
     return weights
 
 
+def _separate(positive: np.ndarray, unlabelled: np.ndarray) -> np.ndarray:
+    """A balanced logistic regression of positive against unlabelled rows."""
+
+    def gradient(weights: np.ndarray) -> np.ndarray:
+        p, u = sigmoid(-(positive @ weights)), sigmoid(unlabelled @ weights)
+        return u @ unlabelled / len(u) - p @ positive / len(p)
+
+    return _minimise(gradient, np.zeros(positive.shape[1]))
+
+
 def estimate_prior(positive: np.ndarray, unlabelled: np.ndarray) -> float:
     """The share of positives among the unlabelled rows.
 
@@ -109,11 +129,7 @@ def estimate_prior(positive: np.ndarray, unlabelled: np.ndarray) -> float:
     """
     estimates = []
     for fitted, ranked in ((0, 1), (1, 0)):
-        p, u = positive[fitted::2], unlabelled[fitted::2]
-        weights = _minimise(
-            lambda w, p=p, u=u: sigmoid(u @ w) @ u / len(u) - sigmoid(-p @ w) @ p / len(p),
-            p.shape[1],
-        )
+        weights = _separate(positive[fitted::2], unlabelled[fitted::2])
         cuts, others = (np.sort(rows[ranked::2] @ weights) for rows in (positive, unlabelled))
         own, other = (1 - np.searchsorted(found, cuts) / len(found) for found in (cuts, others))
         slack = np.sqrt(2 / len(cuts)) + np.sqrt(2 / len(others))
@@ -123,20 +139,21 @@ def estimate_prior(positive: np.ndarray, unlabelled: np.ndarray) -> float:
 
 
 def minimise_risk(positive: np.ndarray, unlabelled: np.ndarray, prior: float) -> np.ndarray:
-    """Linear weights under the logistic loss and the non-negative positive-unlabelled risk.
+    """Linear weights under the sigmoid loss and the non-negative positive-unlabelled risk.
 
-    The loss on negatives is that on the unlabelled rows less the positives' part of it. Once this
-    estimate falls below zero the model is overfitting, and the term stops contributing.
+    The risk on negatives is that on the unlabelled rows less the positives' part of it. Once this
+    estimate falls below zero the model is overfitting, and the step climbs back instead. The loss
+    is bounded, so a prior that is slightly off does not push good texts over the boundary; it is
+    not convex, so the search starts from the direction that separates the two samples.
     """
 
     def gradient(weights: np.ndarray) -> np.ndarray:
-        p, u = positive @ weights, unlabelled @ weights
-        if np.logaddexp(0, u).mean() < prior * np.logaddexp(0, p).mean():
-            return -prior * sigmoid(-p) @ positive / len(p)
-        return sigmoid(u) @ unlabelled / len(u) - prior * centre
+        p, u = sigmoid(positive @ weights), sigmoid(unlabelled @ weights)
+        on_positives = -prior * (p * (1 - p)) @ positive / len(p)
+        on_negatives = (u * (1 - u)) @ unlabelled / len(u) + on_positives
+        return -on_negatives if u.mean() < prior * p.mean() else on_positives + on_negatives
 
-    centre = positive.mean(axis=0)
-    return _minimise(gradient, len(centre))
+    return _minimise(gradient, _separate(positive, unlabelled))
 
 
 @dataclass(frozen=True, eq=False)
@@ -171,7 +188,7 @@ class QualityModel:
         samples = run_together(docs.sparkSession, partial(draw, trusted), partial(draw, docs))
         if min(map(len, samples)) < 4:
             return cls(np.zeros(N_FEATURES), 0.0, 0.5)
-        centre, scale = samples[1].mean(axis=0), samples[1].std(axis=0) + 0.02
+        centre, scale = samples[1].mean(axis=0), samples[1].std(axis=0) + MIN_SCALE
         standard = [np.column_stack([(x - centre) / scale, np.ones(len(x))]) for x in samples]
         prior = estimate_prior(*standard)
         *weights, intercept = minimise_risk(*standard, prior)
