@@ -42,7 +42,7 @@ SEPARATORS = " .-_*"
 
 # Channel costs, as negative natural logarithms of probabilities.
 SUBSTITUTED = 1.5
-LITERAL_LEET = 7.0
+LITERAL_INSIDE, LITERAL_FIRST, LITERAL_LAST = 7.0, 5.0, 2.0
 SPACED_OUT = 0.5
 SPLIT_WORD = 5.0
 STRETCHED = 1.0
@@ -67,17 +67,20 @@ def _symbol_table() -> np.ndarray:
 
 def _arcs(stretch: str) -> Iterator[list[tuple[str, float]]]:
     """For each run of one character, the texts that it may stand for and their channel costs."""
+    padded = f"  {stretch}  "
     for run in re.finditer(r"(.)\1*", stretch, re.DOTALL):
         character, count = run[1], len(run[0])
         if character in SEPARATORS:
-            beyond = stretch[max(run.start() - 2, 0) : run.start() - 1], stretch[run.end() + 1 : run.end() + 2]
-            between_singles = all(neighbour in SEPARATORS for neighbour in beyond)
+            between_singles = all(padded[at] in SEPARATORS for at in (run.start(), run.end() + 3))
             yield [(run[0], 0.0), ("", SPACED_OUT if between_singles else SPLIT_WORD)]
             continue
         repeats = {1: STRETCHED if count > 2 else DOUBLED, min(count, 2): STRETCHED, count: 0.0}
         letters, swap = (LEET[character], SUBSTITUTED) if character in LEET else (character, 0.0)
         readings = [(letter * n, swap + cost) for letter in letters for n, cost in repeats.items()]
-        yield [(run[0], LITERAL_LEET), *readings] if character in LEET else readings
+        if character in LEET:
+            literal = LITERAL_INSIDE if run.start() else LITERAL_FIRST
+            readings.append((run[0], literal if run.end() < len(stretch) else LITERAL_LAST))
+        yield readings
 
 
 class Deobfuscator:
@@ -85,7 +88,10 @@ class Deobfuscator:
 
     def __init__(self, symbols: np.ndarray, probabilities: np.ndarray):
         self._symbols = symbols
-        self._costs = -np.log(probabilities).astype(np.float32).ravel()
+        costs = -np.log(probabilities).astype(np.float32)
+        # A run of non-letters is one word boundary, however long it is.
+        costs[..., 0, 0] = 0
+        self._costs = costs.ravel()
         self._kinds = (symbols > 0).astype(np.uint8)
         self._kinds[list(map(ord, LEET))] = _LEET
         self._kinds[list(map(ord, SEPARATORS))] = _SEPARATOR
