@@ -19,7 +19,7 @@ import zlib
 from collections.abc import Iterator
 from datetime import datetime, timezone
 from functools import partial
-from typing import BinaryIO
+from typing import BinaryIO, NamedTuple
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -46,6 +46,18 @@ CHUNKS = (
 )
 
 
+class Chunk(NamedTuple):
+    """A row of the chunk table."""
+
+    record_id: str | None
+    chunk_no: int
+    is_last: bool
+    data: bytes | None
+    bytes_so_far: int
+    digest_so_far: str
+    headers: dict[str, str] | None
+
+
 def _base32(digest: bytes) -> str:
     return base64.b32encode(digest).decode()
 
@@ -144,7 +156,8 @@ def write_warc(
 def list_archives(spark: SparkSession, folder: str) -> DataFrame:
     """Segments for the ``.warc`` and ``.warc.gz`` files of another tool: each file is one."""
     files = spark.read.format("binaryFile").load(folder, pathGlobFilter="*.{warc,warc.gz}")
-    return files.select("path", F.lit(0).cast("long").alias("start"), "length")
+    whole = files.select("_metadata.file_path", F.lit(0).cast("long"), "length")
+    return whole.toDF("path", "start", "length")
 
 
 def _header_lines(stream: BinaryIO, limit: int) -> list[bytes]:
@@ -169,7 +182,8 @@ def _fields(stream: BinaryIO) -> dict[str, str]:
     return fields
 
 
-def _chunks(stream: BinaryIO, chunk_bytes: int) -> Iterator[tuple]:
+def stream_chunks(stream: BinaryIO, chunk_bytes: int) -> Iterator[Chunk]:
+    """The chunks of an uncompressed stream of records. A payload excludes its HTTP header."""
     while line := stream.readline(MAX_HEADER_BYTES):
         if not line.strip():
             continue
@@ -186,8 +200,8 @@ def _chunks(stream: BinaryIO, chunk_bytes: int) -> Iterator[tuple]:
             done += len(data)
             if done < min(start + chunk_bytes, size):
                 raise ValueError(f"record {record_id} is cut off")
-            last = done == size
-            yield record_id, number, last, data, done, _base32(digest.digest()), last and fields or None
+            last, so_far = done == size, _base32(digest.digest())
+            yield Chunk(record_id, number, last, data, done, so_far, fields if last else None)
 
 
 def _read_segments(
@@ -199,9 +213,9 @@ def _read_segments(
         with system.open_input_file(path) as file:
             raw = file.get_stream(segment["start"], segment["length"])
             plain = pa.CompressedInputStream(raw, "gzip") if path.endswith(".gz") else raw
-            for chunk in _chunks(io.BufferedReader(plain, CHUNK_BYTES), chunk_bytes):
-                rows.append(chunk if with_data else (*chunk[:3], None, *chunk[4:]))
-                held += len(chunk[3]) + 1024
+            for chunk in stream_chunks(io.BufferedReader(plain, CHUNK_BYTES), chunk_bytes):
+                rows.append(chunk if with_data else chunk._replace(data=None))
+                held += len(chunk.data) + 1024
                 if held >= BATCH_BYTES:
                     yield list(zip(*rows))
                     rows, held = [], 0
