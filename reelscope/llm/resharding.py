@@ -9,6 +9,7 @@ receives keeps its files. No text is shuffled, and no file is changed or removed
 from __future__ import annotations
 
 import heapq
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -19,20 +20,26 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reelscope.llm.frames import map_groups, unused_name
+from reelscope.llm.frames import map_groups
 from reelscope.llm.min_cost_flow import cheapest_flow
 from reelscope.operators.lineage import write_step
 from reelscope.operators.ordered import number_within
 from reelscope.operators.skew import SideTable
+from reelscope.operators.small import small_frame
 
 BLOCKS_PER_SHARD = 4096
 # A block that overfills a transfer by more than this share of the largest capacity, and by more
 # than the largest row, is broken up by row.
 TOLERANCE = 0.02
 
+_LAYOUT = (
+    "schema string, count int, folders array<struct<path: string, shards: array<int>>>,"
+    " moved_bytes long"
+)
+
 
 def _write(rows: DataFrame, folder: str) -> None:
-    rows.write.partitionBy("shard").parquet(folder, compression="zstd")
+    rows.write.partitionBy("shard").parquet(f"{folder}/rows", compression="zstd")
 
 
 def _fill_transfers(flow: np.ndarray, blocks: pa.Table) -> list[np.ndarray]:
@@ -60,9 +67,9 @@ def even_capacities(total_bytes: int, count: int) -> list[int]:
 class ShardedTable:
     """Where a table's shards lie: each folder, with the shards whose files there still count.
 
-    A folder has a subfolder ``shard=<n>`` per shard. Beside the documents' own columns, rows have
-    ``size``, ``text_hash`` and ``row_id``, so that planning never reads a text. ``moved_bytes``
-    changed shards in the step that made this layout.
+    A folder has a subfolder ``rows/shard=<n>`` per shard. Beside the documents' own columns, rows
+    have ``size``, ``text_hash`` and ``row_id``, so that planning never reads a text.
+    ``moved_bytes`` changed shards in the step that made this layout.
     """
 
     spark: SparkSession
@@ -88,12 +95,21 @@ class ShardedTable:
             F.pmod(F.xxhash64("text"), F.lit(count)).cast("int").alias("shard"),
         )
         _write(rows, folder)
-        return cls(docs.sparkSession, rows.schema, count, ((folder, frozenset(range(count))),))
+        folders = ((folder, frozenset(range(count))),)
+        return cls(docs.sparkSession, rows.schema, count, folders)._committed()
+
+    @classmethod
+    def open(cls, spark: SparkSession, folder: str) -> ShardedTable:
+        """The layout that a finished ``write`` or ``reshard`` left in its folder."""
+        schema, count, folders, moved = spark.read.parquet(f"{folder}/layout").first()
+        listed = tuple((path, frozenset(shards)) for path, shards in folders)
+        return cls(spark, StructType.fromJson(json.loads(schema)), count, listed, moved)
 
     def read(self) -> DataFrame:
         """All rows, with their ``shard``."""
+        reader = self.spark.read.schema(self.schema)
         scans = (
-            self.spark.read.schema(self.schema).parquet(folder).where(F.col("shard").isin(*shards))
+            reader.parquet(f"{folder}/rows").where(F.col("shard").isin(*shards))
             for folder, shards in self.folders
         )
         return reduce(DataFrame.union, scans)
@@ -122,15 +138,21 @@ class ShardedTable:
         block, moves = self._plan(flow, TOLERANCE * max(capacities))
         given = dict(moves.groupBy("shard").sum("bytes").collect())
 
-        rows = self.read().where(F.col("shard").isin(*given))
-        key, move = unused_name(rows, "_block"), unused_name(rows, "_move")
-        targets = SideTable(moves.select("block", "target"), "block")
-        routed = targets.join(rows.withColumn(key, block), key, "left", move)
-        shard = F.coalesce(F.col(move)["target"].cast("int"), "shard")
-        _write(routed.withColumn("shard", shard).drop(key, move), folder)
+        donors = self.read().where(F.col("shard").isin(*given))
+        rows = donors.select(F.struct("*").alias("row"), block.alias("block"))
+        targets = SideTable(moves.select("block", F.col("target").cast("int")), "block")
+        row = F.col("row").withField("shard", F.coalesce("move.target", "row.shard"))
+        _write(targets.join(rows, "block", "left", "move").select(F.inline(F.array(row))), folder)
         kept = [(path, shards.difference(given)) for path, shards in self.folders]
-        folders = (*kept, (folder, frozenset(range(count))))
-        return ShardedTable(self.spark, self.schema, count, folders, sum(given.values()))
+        folders, moved = (*kept, (folder, frozenset(range(count)))), sum(given.values())
+        return ShardedTable(self.spark, self.schema, count, folders, moved)._committed()
+
+    def _committed(self) -> ShardedTable:
+        """Store the layout beside the newest rows. Until then, ``open`` does not find them."""
+        folders = [(path, sorted(shards)) for path, shards in self.folders]
+        layout = [(self.schema.json(), self.count, folders, self.moved_bytes)]
+        small_frame(self.spark, layout, _LAYOUT).write.parquet(f"{folders[-1][0]}/layout")
+        return self
 
     def _block(self, broken: Sequence[int]) -> Column:
         """A row's block. Rows of a broken block get negative ones, by row instead of by text."""
