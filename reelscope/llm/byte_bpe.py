@@ -14,11 +14,20 @@ from pyspark.sql import functions as F
 
 from reelscope.llm.arrays import binary_rows, flat_bytes, list_rows, offsets_of
 from reelscope.llm.frames import text_of, with_computed
-from reelscope.llm.pair_merging import ID_TYPE, PairMerger, PieceCache
+from reelscope.llm.pair_merging import ENCODE_SLICE_BYTES, ID_TYPE, PairMerger, PieceCache
 from reelscope.llm.pretokenizer import Pretokenizer
 
-# Large slices repeat more of their pieces, so fewer go through the cache.
-ENCODE_SLICE_BYTES = 1 << 22
+_ENCODED = "ids binary, n_tokens long, offsets array<int>"
+
+
+def _decode(tokens: pa.Array, packed_ids: pa.Array) -> pa.Array:
+    """Gather all tokens' bytes at once; the ids' offsets then cut them into rows again."""
+    data, offsets = flat_bytes(packed_ids)
+    found = tokens.take(data.view(ID_TYPE))
+    if found.null_count:
+        raise ValueError("an id is not in the vocabulary")
+    decoded, token_offsets = flat_bytes(found)
+    return binary_rows(decoded, token_offsets[offsets // ID_TYPE.itemsize])
 
 
 class ByteBpe:
@@ -53,25 +62,25 @@ class ByteBpe:
         A null or empty text has no tokens. Every row stays, repeated or not, and so does every
         column, unless it has the name of a result.
         """
-        schema = "ids binary, n_tokens long, offsets array<int>"
-        return with_computed(frame, self._encode, [text_of(text)], schema, ENCODE_SLICE_BYTES)
+        return with_computed(frame, self._encode, [text_of(text)], _ENCODED, ENCODE_SLICE_BYTES)
 
     def decode(self, frame: DataFrame, ids: str = "ids") -> DataFrame:
         """Add or replace ``decoded``, the bytes of the packed ids. Null ids decode to no bytes.
 
         An id that is not in the vocabulary fails the job.
         """
-        tokens = self._tokens
+        tokens, packed = self._tokens, F.coalesce(ids, F.lit(b""))
+        return with_computed(frame, lambda ids: [_decode(tokens, ids)], [packed], "decoded binary")
+
+    def round_trip(self, frame: DataFrame, text: str = "text") -> DataFrame:
+        """``encode`` and then ``decode`` in one pass, to check a vocabulary on a corpus."""
 
-        def look_up(packed: pa.Array) -> list[pa.Array]:
-            data, offsets = flat_bytes(packed)
-            found = tokens.take(data.view(ID_TYPE))
-            if found.null_count:
-                raise ValueError("an id is not in the vocabulary")
-            decoded, token_offsets = flat_bytes(found)
-            return [binary_rows(decoded, token_offsets[offsets // ID_TYPE.itemsize])]
+        def both_ways(texts: pa.Array) -> list:
+            encoded = self._encode(texts)
+            return [*encoded, _decode(self._tokens, encoded[0])]
 
-        return with_computed(frame, look_up, [F.coalesce(ids, F.lit(b""))], "decoded binary")
+        schema = f"{_ENCODED}, decoded binary"
+        return with_computed(frame, both_ways, [text_of(text)], schema, ENCODE_SLICE_BYTES)
 
     def _merge(self, pieces: pa.Array) -> pa.Array:
         """A piece that is a token is taken whole, even if no order of merges would reach it."""

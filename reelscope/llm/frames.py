@@ -62,14 +62,16 @@ def with_computed(
     """Add the columns of ``schema``, which ``kernel`` computes from slices of the ``inputs``.
 
     The kernel returns one column per field, with a value per row. Only the inputs travel to
-    Python. A column of ``frame`` that has the name of a result is replaced.
+    Python. A column of ``frame`` that has the name of a result is replaced. Each call gives every
+    task a Python process of its own, so steps that follow each other belong in one kernel.
     """
     struct = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(struct)
 
-    def compute(*columns: pa.Array) -> pa.Array:
-        parts = [_batch(kernel(*part), arrow_schema) for part in slices(columns, slice_bytes)]
-        return pa.concat_arrays([part.to_struct_array() for part in parts])
+    def compute(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        for columns in batches:
+            for part in slices(columns if isinstance(columns, tuple) else [columns], slice_bytes):
+                yield _batch(kernel(*part), arrow_schema).to_struct_array()
 
     # Otherwise a later filter on a result is pushed down, and the kernel runs twice.
     once = F.arrow_udf(compute, struct).asNondeterministic()

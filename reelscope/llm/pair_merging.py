@@ -16,7 +16,9 @@ from reelscope.llm.arrays import binary_rows, offsets_of, ranges
 ID_TYPE = np.dtype("<u4")
 # Longer pieces are merged one by one with a heap, which is not quadratic in their length.
 SHORT_PIECE = 48
-CACHED_PIECES = 400_000
+CACHED_PIECES = 250_000
+# Large slices of text repeat more of their pieces, so fewer go through the cache.
+ENCODE_SLICE_BYTES = 1 << 21
 
 _NO_RANK = np.iinfo(np.int32).max
 

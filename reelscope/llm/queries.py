@@ -74,8 +74,7 @@ def token_round_trip(
     """Per document: its number of byte-level tokens, and digests of the ids and their decoding."""
     bpe = ByteBpe.from_rank_file(tokenizer_path("byte_bpe_50k.tiktoken", tokenizer_dir))
     digests = (F.sha2(name, 256).alias(f"{name}_sha256") for name in ("ids", "decoded"))
-    decoded = bpe.decode(bpe.encode(_documents(spark, data_dir)))
-    return decoded.select("doc_id", "n_tokens", *digests)
+    return bpe.round_trip(_documents(spark, data_dir)).select("doc_id", "n_tokens", *digests)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +83,9 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return _verdicts(stages.fit_toxicity(spark, docs, data_dir).score(docs), toxicity.THRESHOLD)
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Per piece of a document: its place in the packed sequences and a checksum of its ids."""
     pieces = stages.pack_sequences(spark, _documents(spark, data_dir), data_dir, tokenizer_dir)
     checksum = F.crc32("ids").alias("ids_crc32")

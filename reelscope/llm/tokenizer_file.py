@@ -15,9 +15,7 @@ from tokenizers import Tokenizer
 
 from reelscope.llm.arrays import binary_rows, flat_bytes
 from reelscope.llm.frames import text_of, with_computed
-from reelscope.llm.pair_merging import ID_TYPE, PairMerger, PieceCache
-
-ENCODE_SLICE_BYTES = 1 << 22
+from reelscope.llm.pair_merging import ENCODE_SLICE_BYTES, ID_TYPE, PairMerger, PieceCache
 
 # The settings of a lower-casing byte-level BPE with word ends. Such a tokenizer drops white space
 # and encodes every word on its own, so ids can be cached by word.

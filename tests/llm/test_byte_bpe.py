@@ -21,7 +21,8 @@ from tests.compare import rows
 from tests.llm.corpus import ODD_TEXTS, column, documents, prose, with_clashing
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-FRAGMENTS = [*"''  \n\t \x1c\x85stmdlvreS1½é中!́😂", "'ll", "'ve", "a" * 40, "-" * 40]
+FRAGMENTS = [*"''  \n\t\u00a0\x1c\x85stmdlvreS1½é中!\u0301😂"]
+FRAGMENTS += ["'ll", "'ve", "a" * 40, "-" * 40]
 SINGLE_BYTES = {bytes([value]): value for value in range(256)}
 
 
@@ -58,6 +59,7 @@ def test_ties_merge_leftmost_and_offsets_locate_the_tokens(spark):
     ids = [np.frombuffer(packed, "<u4").tolist() for packed in column(encoded, "ids")]
     assert ids == [[256, *b"a!", 257, *" é".encode()], []]
     assert column(encoded, "offsets") == [[0, 2, 3, 4, 7, 8, 9], []]
+    assert column(bpe.decode(encoded), "decoded") == ["aaa!xyz é".encode(), b""]
     tail = encoded.withColumn("tail", token_bytes("text", "offsets", F.lit(3), F.lit(7)))
     assert column(tail, "tail") == ["xyz é".encode(), b""]
 
