@@ -54,7 +54,8 @@ _PER_BIT = 1024
 
 
 def _one_of(choice: Column, *options: Column) -> Column:
-    return F.coalesce(*(F.when(F.pmod(choice, len(options)) == n, o) for n, o in enumerate(options)))
+    chosen = F.pmod(choice, len(options))
+    return F.coalesce(*(F.when(chosen == at, option) for at, option in enumerate(options)))
 
 
 def labelled_samples(docs: DataFrame, documents: int = SAMPLE_DOCUMENTS) -> DataFrame:
@@ -138,11 +139,11 @@ class SecretScanner:
         return with_computed(frame, lambda texts: [self._spans(texts)], [text_of(text)], schema)
 
     def redact(self, frame: DataFrame, text: str = "text", mask: str = "[SECRET]") -> DataFrame:
-        """Replace each secret by ``mask``, overlapping ones by one. Other texts stay as they are."""
+        """Replace each secret by ``mask``, overlapping ones by one. Null texts stay null."""
 
         def masked(texts: pa.Array) -> list[list[str | None]]:
             found = zip(texts, self._spans(texts))
-            return [[_mask(value.as_py(), spans, mask) if spans else None for value, spans in found]]
+            return [[_mask(row.as_py(), spans, mask) if spans else None for row, spans in found]]
 
         result = unused_name(frame, "_masked")
         changed = with_computed(frame, masked, [text_of(text)], f"{result} string")
@@ -172,7 +173,8 @@ class SecretScanner:
         cells = gram_cells(symbols[ranges(starts, lengths)], bounds, _ALPHABET, ORDER)
         totals = offsets_of(self.ratios[cells].astype(np.int64))
         widths = np.minimum(lengths, STRETCH)
-        at, run = ranges(bounds[:-1], lengths - widths + 1), rows_of(offsets_of(lengths - widths + 1))
+        stretches = lengths - widths + 1
+        at, run = ranges(bounds[:-1], stretches), rows_of(offsets_of(stretches))
         evidence = totals[at + widths[run]] - totals[at]
         random = np.unique(run[evidence >= widths[run] * self.min_bits * _PER_BIT])
         rows = np.searchsorted(offsets, starts[random], "right") - 1

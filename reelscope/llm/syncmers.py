@@ -120,7 +120,8 @@ class Syncmers:
         firsts = np.searchsorted(at, offsets)
         bare = np.flatnonzero((np.diff(firsts) == 0) & (tails > 0))
         whole = span_hashes(points, offsets[bare], offsets[bare + 1])
-        at, hashes = np.insert(at, firsts[bare], offsets[bare]), np.insert(hashes, firsts[bare], whole)
+        at = np.insert(at, firsts[bare], offsets[bare])
+        hashes = np.insert(hashes, firsts[bare], whole)
         firsts = np.searchsorted(at, offsets)
         return at - offsets[rows_of(firsts)], hashes, firsts
 

@@ -63,7 +63,7 @@ def smallest_linked(links: DataFrame, task_links: int = TASK_LINKS) -> DataFrame
 
 
 def with_components(rows: DataFrame, id_column: str, roots: DataFrame) -> DataFrame:
-    """Add ``component_id`` from ``smallest_linked``, and ``kept``: whether it is the row's own id."""
+    """Add ``component_id`` from ``smallest_linked``, and ``kept``: whether it is the row's id."""
     found = rows.join(roots.toDF(id_column, "component_id"), id_column, "left")
     own = F.isnull("component_id")
     return found.withColumns({"component_id": F.coalesce("component_id", id_column), "kept": own})

@@ -1,8 +1,8 @@
 """WARC 1.1 archives (ISO 28500): written by the executors, and read back as a table of chunks.
 
 A record is never held whole while it is read. Its payload is streamed into rows keyed by record id
-and chunk number, each with the digest of the payload so far, so a record may be larger than a task's
-memory or Spark's limit on a row.
+and chunk number, each with the digest of the payload so far, so a record may be larger than a
+task's memory or Spark's limit on a row.
 
 Tasks open the archives through ``pyarrow.fs``, so a folder may be a shared mount or a URI of HDFS,
 S3, GCS or Azure.
@@ -67,7 +67,7 @@ def _record_id(page_id: int | None, payload_key: str) -> str:
 
 
 def _record(page: dict, payload: pa.Buffer, date: str) -> Iterator[bytes | pa.Buffer]:
-    """The parts of one page's record. A revisit keeps the HTTP header and leaves the payload out."""
+    """The parts of one page's record. A revisit has the HTTP header but no payload."""
     http = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
     http += f"Content-Length: {page['size']}\r\n\r\n"
     fields = {

@@ -24,7 +24,7 @@ ODD_TEXTS = [
     "x",
     "the same row twice",
     "the same row twice",
-    "İstanbul'da ÇAY ß  中文 😂‍ crème \x00\x1c ﻿",
+    "İstanbul'da ÇAY ß \u00a0中文 😂\u200d cre\u0300me \x00\x1c \ufeff",
 ]
 
 

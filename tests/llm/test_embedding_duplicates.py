@@ -39,7 +39,8 @@ def test_pairs_at_the_threshold_share_a_bucket(dimensions):
 def test_links_and_components_equal_brute_force(spark):
     """A third of the vectors form one cloud around the threshold, which takes several tiles."""
     draw = np.random.default_rng(1)
-    centres = draw.normal(size=(30, 24))[np.where(np.arange(240) % 3, draw.integers(30, size=240), 0)]
+    clouds = np.where(np.arange(240) % 3, draw.integers(30, size=240), 0)
+    centres = draw.normal(size=(30, 24))[clouds]
     vectors = centres + draw.normal(size=centres.shape) * draw.choice([0, 0.1, 0.3], (240, 1))
     labels = draw.choice([1, 1, 1, 2], 240)
     linked = (unit(vectors) @ unit(vectors).T >= 0.93) & (labels[:, None] == labels)

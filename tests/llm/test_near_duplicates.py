@@ -20,7 +20,8 @@ def full_signature(elements, slots):
     """Every element deals out all its ranks, with no early stop."""
     values = np.full(slots, EMPTY)
     for element in elements:
-        draws, deck = mix(element + np.arange(1, slots + 1, dtype=np.uint64) * GOLDEN), [*range(slots)]
+        draws = mix(element + np.arange(1, slots + 1, dtype=np.uint64) * GOLDEN)
+        deck = list(range(slots))
         for rank, (draw, fraction) in enumerate(zip(draws.tolist(), mix(draws).tolist())):
             pick = rank + ((draw >> 32) * (slots - rank) >> 32)
             deck[rank], deck[pick] = deck[pick], deck[rank]
@@ -59,19 +60,21 @@ def edited(draw, text, edits):
 
 
 def crowded_corpus():
-    """A third are copies of one text, on both sides of the threshold, with chains of later edits."""
+    """A third are copies of one text, on both sides of the threshold, edited in chains."""
     draw = random.Random(5)
     texts = [edited(draw, prose(0, 100), draw.choice([1, 1, 2, 3, 5])) for _ in range(40)]
     for _ in range(30):
         texts.append(edited(draw, draw.choice(texts), draw.choice([0, 1, 2])))
     texts += [edited(draw, prose(1 + n // 2, 60), n % 3) for n in range(130)]
-    texts += [*ODD_TEXTS, "X", "two\x0bWORDS", "two words", "É", "é", "a b", "a b"]
+    texts += [*ODD_TEXTS, "X", "two\x0bWORDS", "two words", "É", "é", "a\u00a0b", "a b"]
     texts += [prose(-1, 100_000), prose(-1, 100_000) + " and more"]
     draw.shuffle(texts)
     return texts
 
 
-@pytest.mark.parametrize(("width", "percent", "block", "salted"), [(3, 85, 4, True), (5, 80, 256, False)])
+@pytest.mark.parametrize(
+    ("width", "percent", "block", "salted"), [(3, 85, 4, True), (5, 80, 256, False)]
+)
 def test_components_equal_those_of_all_pairs(spark, monkeypatch, width, percent, block, salted):
     if salted:
         monkeypatch.setattr(skew, "BROADCAST_BYTES", 0)

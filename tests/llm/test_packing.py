@@ -34,8 +34,10 @@ def tokenised(spark, table):
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_ids_equal_those_of_the_library(spark, name):
     draw = random.Random(8)
-    parts = [*"'  \n\x0b sTÉßİΣ1.,!-́中", "'ll", "<|endoftext|>", "</w>", "Thing", "a" * 60]
-    texts = [*ODD_TEXTS, prose(1, 50_000), *("".join(draw.choices(parts, k=8)) for _ in range(2000))]
+    parts = [*"'  \n\x0b\u00a0sTÉßİΣ1.,!-\u0301中"]
+    parts += ["'ll", "<|endoftext|>", "</w>", "Thing", "a" * 60]
+    texts = ["".join(draw.choices(parts, k=8)) for _ in range(2000)]
+    texts += [*ODD_TEXTS, prose(1, 50_000)]
     library = Tokenizer.from_file(tokenizer_path(name))
     found = column(TokenizerFile(tokenizer_path(name)).encode(documents(spark, texts)), "ids")
     for text, ids in zip(texts, found, strict=True):
@@ -87,7 +89,8 @@ def test_windows_hold_the_target_shares_until_a_source_runs_dry(spark):
 
 def test_every_id_is_packed_once_in_order_whatever_the_layout(spark):
     table = [(at, "hot" if at % 2 else f"s{at % 10}", at % 40) for at in range(100)]
-    table += [(None, "hot", 3), (200, None, 5000), (201, "hot", 8), (201, "hot", 9), (202, "", None)]
+    table += [(None, "hot", 3), (200, None, 5000), (202, "", None)]
+    table += [(201, "hot", 8), (201, "hot", 9)]
     docs = with_clashing(tokenised(spark, table), "row", "size", "queue", "offset")
     pieces = pack_mixture(docs, WINDOW, END, max_queues=3)
     assert rows(pieces) == rows(pack_mixture(docs.repartition(5), WINDOW, END, max_queues=3))
@@ -96,7 +99,7 @@ def test_every_id_is_packed_once_in_order_whatever_the_layout(spark):
     for *owner, start, ids in rows(pieces, "doc_id", "doc_tokens", "start", "ids"):
         assert start == len(rebuilt.setdefault(tuple(owner), []))
         rebuilt[tuple(owner)] += unpacked(ids)
-    originals = [(doc_id, [*unpacked(ids or b""), END]) for doc_id, ids in rows(docs, "doc_id", "ids")]
+    originals = [(at, [*unpacked(ids or b""), END]) for at, ids in rows(docs, "doc_id", "ids")]
     assert rebuilt == {(doc_id, len(ids)): ids for doc_id, ids in originals}
 
     sequences = rows(assemble_sequences(pieces, WINDOW, PAD), "sequence_id", "ids")

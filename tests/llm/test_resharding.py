@@ -52,8 +52,8 @@ def test_only_the_excess_moves_and_other_files_stay(spark, tmp_path):
 def test_copies_that_outgrow_a_shard_are_spread_and_slots_are_gapless(spark, tmp_path):
     table = [(None, prose(0, 20))] * 1000 + [(n, prose(n, 20)) for n in range(1, 2000)]
     table.append((0, prose(-1, 5000)))
-    old = ShardedTable.write(small_frame(spark, table, "doc_id long, text string"), str(tmp_path / "a"), 2)
-    new = old.reshard(f"{tmp_path}/b", 8)
+    docs = small_frame(spark, table, "doc_id long, text string")
+    new = ShardedTable.write(docs, f"{tmp_path}/old", 2).reshard(f"{tmp_path}/new", 8)
     assert np.ptp(new.sizes()) < 0.02 * new.sizes().mean()
     placed = rows(with_slots(new.read(), ["doc_id"]), "shard", "slot")
     counts = Counter(shard for shard, _ in placed)

@@ -24,7 +24,7 @@ def anchors(spark, texts, syncmers=Syncmers()):
 
 
 def test_a_kmer_is_chosen_if_its_smallest_substring_is_at_an_edge(spark):
-    """With s = 1, the text ``xyx`` is chosen exactly if x ranks below y, which reveals the order."""
+    """With s = 1, ``xyx`` is chosen exactly if x ranks below y, which reveals the order."""
     letters = "abcdefgh"
     pairs = [(x, y) for x in letters for y in letters if x != y]
     probes = anchors(spark, [x + y + x * 3 for x, y in pairs], Syncmers(3, 1))

@@ -23,7 +23,8 @@ DISGUISES = {
 
 def rude(seed, insults=INSULTS):
     draw = random.Random(seed)
-    return " river ".join(f"{prose(seed * 9 + n, 25)} river {draw.choice(insults)}" for n in range(3))
+    parts = (f"{prose(seed * 9 + n, 25)} river {draw.choice(insults)}" for n in range(3))
+    return " river ".join(parts)
 
 
 @pytest.fixture(scope="module")

@@ -50,11 +50,11 @@ def test_equal_payloads_revisit_the_smallest_id(spark, tmp_path, monkeypatch, br
 
 def test_chunks_rebuild_the_payloads_and_carry_running_digests(spark, tmp_path):
     htmls = ["tiny", "tiny", "x" * 8192, prose(1, 100_000)]
-    pages = small_frame(spark, [(at, "u", html) for at, html in enumerate(htmls)], PAGES).coalesce(1)
+    pages = small_frame(spark, zip(range(4), "abcd", htmls), PAGES).coalesce(1)
     segments = warc.write_warc(pages, tmp_path.as_uri(), min_revisit_bytes=5, segment_bytes=400)
     assert segments.count() > 1
-    payloads = defaultdict(bytes)
-    for name, number, last, data, size, running in rows(warc.read_chunks(segments, 4096).drop("headers")):
+    payloads, chunks = defaultdict(bytes), warc.read_chunks(segments, 4096).drop("headers")
+    for name, number, last, data, size, running in rows(chunks):
         assert number * 4096 == len(payloads[name]) and (last or len(data) == 4096)
         payloads[name] += data
         assert (size, running) == (len(payloads[name]), digest(payloads[name]))
@@ -68,7 +68,7 @@ def test_archives_of_other_tools_are_read_and_damage_is_reported(spark, tmp_path
     (tmp_path / "c.warc.gz").write_bytes(gzip.compress(record("c", b"HTTP/1.1\r\n\r\nbody")))
     chunks = warc.read_chunks(warc.list_archives(spark, str(tmp_path)))
     expected = [("<a>", b"\r\n\x00"), ("<b>", b""), ("<c>", b"HTTP/1.1\r\n\r\nbody")]
-    assert rows(chunks, "record_id", "data", "headers.note") == [(*r, "two lines") for r in expected]
+    assert rows(chunks.where("headers.note = 'two lines'"), "record_id", "data") == expected
     (tmp_path / "cut.warc").write_bytes(record("d", b"0123456789")[:-8])
     with pytest.raises(Exception, match="<d> is cut off"):
         warc.read_chunks(warc.list_archives(spark, str(tmp_path))).collect()
