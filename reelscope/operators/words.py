@@ -1,17 +1,61 @@
-"""Counting and filtering the words of array columns."""
+"""Counting, filtering and looking up the words of array columns."""
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, MapType, StringType
 
 from reelscope.operators.keyed import update_by_key
 from reelscope.operators.skew import SideTable
 
 # A list up to this size is written into the plan, which lets a row filter its own words.
 INLINE_BYTES = 64 * 1024
+# A table up to this size, or some 100,000 words, becomes one constant of the plan.
+CONSTANT_BYTES = 4 * 1024 * 1024
+_BYTES_PER_BUCKET = 64
+
+
+class WordTable(SideTable):
+    """A table of words in which a row can look up all of its own."""
+
+    @property
+    def fits_in_plan(self) -> bool:
+        """Whether the table is small enough for ``entries_of``."""
+        return self.bytes <= CONSTANT_BYTES
+
+    def entries_of(self, words: Column) -> Column:
+        """A struct of the table's other columns, or null, for each of an array of words."""
+        return F.transform(words, lambda word: self._buckets[self._bucket_of(word)][word])
+
+    def join_entries(self, frame: DataFrame, row_id: str, words: Column, name: str) -> DataFrame:
+        """Add ``entries_of`` as the column ``name`` through joins, for a table of any size."""
+        uses = frame.select(row_id, F.posexplode(words).alias("_at", "_word"))
+        in_order = F.sort_array(F.collect_list(F.struct("_at", "_entry")))["_entry"]
+        per_row = self.join(uses, "_word", "left", "_entry").groupBy(row_id)
+        return update_by_key(frame, per_row.agg(in_order.alias(name)), row_id)
+
+    @property
+    def _bucket_count(self) -> int:
+        return self.bytes // _BYTES_PER_BUCKET + 1
+
+    def _bucket_of(self, word: Column | str) -> Column:
+        return F.pmod(F.hash(word), F.lit(self._bucket_count))
+
+    @cached_property
+    def _buckets(self) -> Column:
+        """The table as a constant array of small maps, since Spark searches a map linearly."""
+        words = self.entries.withColumn("_bucket", self._bucket_of(self.key))
+        buckets: list[dict] = [{} for _ in range(self._bucket_count)]
+        for entry in words.dropna(subset=self.key).toArrow().to_pylist():
+            bucket, word = entry.pop("_bucket"), entry.pop(self.key)
+            buckets[bucket][word] = {name: it for name, it in entry.items() if it is not None}
+        schema = ArrayType(MapType(StringType(), self.entries.drop(self.key).schema))
+        return F.from_json(F.lit(json.dumps(buckets)), schema)
 
 
 def count_words(

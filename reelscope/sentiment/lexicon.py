@@ -6,15 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelscope.operators.lineage import materialize
-from reelscope.operators.skew import SideTable
+from reelscope.operators.words import WordTable
 from reelscope.sources.tables import read_table
 
 
-def build_dictionary(lexicon: DataFrame, modifiers: DataFrame) -> SideTable:
+def build_dictionary(lexicon: DataFrame, modifiers: DataFrame) -> WordTable:
     """Merge both word lists to one entry per token or idiom, so that one lookup answers all.
 
     An entry has the lexicon's ``valence``, a booster's ``boost``, an idiom's ``idiom_valence``,
-    and the flags ``negates`` and ``in_idiom``; each is null where it does not apply.
+    and the flag ``negates``; each is null where it does not apply.
     """
     kind, weight = F.col("kind"), F.col("weight")
     roles = modifiers.select(
@@ -23,19 +23,12 @@ def build_dictionary(lexicon: DataFrame, modifiers: DataFrame) -> SideTable:
         F.when(kind == "idiom", weight).alias("idiom_valence"),
         F.when(kind == "negator", True).alias("negates"),
     )
-    idiom_words = modifiers.where(kind == "idiom").select(
-        F.explode(F.split("token", " ")).alias("token"), F.lit(True).alias("in_idiom")
-    )
-    facts = (
-        lexicon.select("token", "valence")
-        .unionByName(roles, allowMissingColumns=True)
-        .unionByName(idiom_words, allowMissingColumns=True)
-    )
+    facts = lexicon.select("token", "valence").unionByName(roles, allowMissingColumns=True)
     entries = facts.groupBy("token").agg(*[F.max(name).alias(name) for name in facts.columns[1:]])
-    return SideTable(materialize(entries), "token")
+    return WordTable(materialize(entries), "token")
 
 
-def read_dictionary(spark: SparkSession, words_dir: str) -> SideTable:
+def read_dictionary(spark: SparkSession, words_dir: str) -> WordTable:
     """The dictionary of the ``sentiment_lexicon`` and ``sentiment_modifiers`` in a folder."""
     return build_dictionary(
         read_table(spark, words_dir, "sentiment_lexicon"),

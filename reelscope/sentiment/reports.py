@@ -11,6 +11,7 @@ from reelscope.functions.text import comment_tokens
 from reelscope.operators import histogram
 from reelscope.operators.lineage import materialize
 from reelscope.operators.skew import SideTable
+from reelscope.operators.words import WordTable
 from reelscope.operators.words import count_words
 from reelscope.sentiment.scoring import UNITS_PER_POINT, comment_scores, mean_score, score_units
 
@@ -43,7 +44,7 @@ def sentiment_spread(scored: DataFrame) -> DataFrame:
     )
 
 
-def refetch_bias(comments: DataFrame, dictionary: SideTable) -> DataFrame:
+def refetch_bias(comments: DataFrame, dictionary: WordTable) -> DataFrame:
     """Per video: the mean score over all its texts, and with each different text counted once."""
     texts = (
         comments.where(F.col("comment").isNotNull())
@@ -75,7 +76,7 @@ def word_usage(comments: DataFrame, lexicon: DataFrame) -> DataFrame:
     return lexicon.join(usage, "token", "left").fillna(0, usage.columns[1:])
 
 
-def commented_videos(videos: DataFrame, comments: DataFrame, dictionary: SideTable) -> DataFrame:
+def commented_videos(videos: DataFrame, comments: DataFrame, dictionary: WordTable) -> DataFrame:
     """The stored videos that enriching and cleaning would keep, without shuffling any text.
 
     Adds ``avg_sentiment``, and the ``comment_rows`` and ``score_units`` it is the exact mean of.

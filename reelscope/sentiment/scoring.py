@@ -1,21 +1,22 @@
 """Rule-based sentiment scores in [-1, 1].
 
 The rules are those of Hutto and Gilbert, "VADER: A Parsimonious Rule-based Model for Sentiment
-Analysis of Social Media Text" (ICWSM 2014). Comments are exploded into tokens, joined to the
-dictionary and summed again. A token reads its neighbours from its own comment's array, so there
-is no window, and map-side aggregation leaves one narrow row per comment to shuffle.
+Analysis of Social Media Text" (ICWSM 2014). A score is one expression over the arrays of a
+comment's tokens and of their dictionary entries, so scoring reads the comments once and shuffles
+nothing. Only a dictionary too large to travel with the plan is joined instead.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelscope.functions.binding import bind
 from reelscope.functions.text import comment_tokens, count_mark, is_capitals
-from reelscope.operators.keyed import update_by_key
-from reelscope.operators.skew import SideTable
+from reelscope.operators.words import WordTable
 
 # The method's published constants.
 BOOST = 0.293
@@ -44,19 +45,6 @@ def mean_score(units: Column, count: Column) -> Column:
     return units / (count * float(UNITS_PER_POINT))
 
 
-def _token(offset: int) -> Column:
-    return F.get("tokens", F.col("at") + offset)
-
-
-def _word(offset: int) -> Column:
-    return F.lower(_token(offset))
-
-
-def _shout_gain(token: Column) -> Column:
-    """Capitals stand out only in a comment that is not all capitals."""
-    return F.when(F.col("mixed_case") & is_capitals(token), SHOUT_GAIN).otherwise(0.0)
-
-
 def _punctuation_gain(text: str) -> Column:
     exclamations = F.least(count_mark(text, "!"), F.lit(MAX_EXCLAMATIONS))
     questions = count_mark(text, "?")
@@ -72,102 +60,141 @@ def _strengthen(value: Column, gain: Column | float) -> Column:
     return value + F.signum(value) * gain
 
 
-def _explode_tokens(comments: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per token, and one for a comment without any, with what the whole comment tells."""
-    comment = F.col("comment")
-    first_but = F.array_position(F.transform("tokens", lambda token: F.lower(token)), "but") - 1
-    described = comments.withColumn("tokens", comment_tokens("comment")).select(
-        *keys,
-        "tokens",
-        _punctuation_gain("comment").alias("gain"),
-        # Two cheap searches settle most comments without a look at every token.
-        (comment.rlike("[a-z]{2}") | ~F.forall("tokens", is_capitals)).alias("mixed_case"),
-        F.when(comment.rlike("[Bb][Uu][Tt]"), first_but).otherwise(-1).alias("but_at"),
-    )
-    return described.select("*", F.posexplode_outer("tokens").alias("at", "token"))
+def _by_distance(values: dict[int, float], distance: Column) -> Column:
+    return F.map_from_arrays(F.lit(list(values)), F.lit(list(values.values())))[distance]
+
+
+def _phrases(tokens: Column, full_rules: bool) -> Column:
+    """What to look up: the words, then for idioms the two and the three words from each place."""
+
+    def with_runs(words: Column) -> Column:
+        def run_of(length: int) -> Column:
+            def joined(_: Column, at: Column) -> Column:
+                run = F.array_join(F.slice(words, at + 1, length), " ")
+                return F.when(at + length <= F.size(words), run)
 
+            return F.transform(words, joined)
 
-def _apply_modifiers(words: DataFrame, dictionary: SideTable, full_rules: bool) -> DataFrame:
-    """Let the three tokens before a word boost or negate its ``value``, nearest first."""
-    value = F.col("value")
-    for distance, weight in BOOST_BY_DISTANCE.items():
-        name = f"back_{distance}"
-        words = dictionary.join(words.withColumn(name, _word(-distance)), name, "left", "modifier")
-        word, modifier = F.col(name), F.col("modifier")
-        boost = (modifier["boost"] + _shout_gain(_token(-distance))) * weight
+        return F.concat(words, run_of(2), run_of(3))
+
+    words = F.transform(tokens, lambda token: F.lower(token))
+    return bind(words, with_runs) if full_rules else words
+
+
+@dataclass(frozen=True)
+class _Comment:
+    """The rules, as expressions over one comment's tokens, phrases and dictionary entries."""
+
+    tokens: Column
+    phrases: Column
+    entries: Column
+    mixed_case: Column
+    full_rules: bool
+
+    def value(self, at: Column) -> Column:
+        """What the token at a place adds to the sum, before any ``but``; null for most."""
+        entry = F.get(self.entries, at)
+        modified = F.aggregate(
+            F.lit(list(BOOST_BY_DISTANCE)),
+            _strengthen(entry["valence"], self._shout_gain(at)),
+            lambda value, distance: self._modified(value, at - distance, distance),
+            lambda value: self._hedged(value, at) if self.full_rules else value,
+        )
+        value = F.when(entry["valence"].isNotNull() & entry["boost"].isNull(), modified)
+        return self._or_idiom(value, at) if self.full_rules else value
+
+    def _word(self, at: Column) -> Column:
+        return F.when(at < F.size(self.tokens), F.get(self.phrases, at))
+
+    def _shout_gain(self, at: Column) -> Column:
+        """Capitals stand out only in a comment that is not all capitals."""
+        shouted = self.mixed_case & is_capitals(F.get(self.tokens, at))
+        return F.when(shouted, SHOUT_GAIN).otherwise(0.0)
+
+    def _modified(self, value: Column, by: Column, distance: Column) -> Column:
+        """Let an earlier token boost or negate a value, unless it has a valence of its own."""
+        word, modifier = self._word(by), F.get(self.entries, by)
+        weight = _by_distance(BOOST_BY_DISTANCE, distance)
+        boost = F.coalesce((modifier["boost"] + self._shout_gain(by)) * weight, F.lit(0.0))
         factor = F.when(modifier["negates"] | word.contains("n't"), NEGATION_FACTOR).otherwise(1.0)
-        if full_rules and distance in NEVER_SO_BY_DISTANCE:
-            never_so = (word == "never") & F.col(f"back_{distance - 1}").isin("so", "this")
-            factor = F.when(never_so, NEVER_SO_BY_DISTANCE[distance]).otherwise(factor)
-        modified = _strengthen(value, F.coalesce(boost, F.lit(0.0))) * factor
+        if self.full_rules:
+            never_so = (word == "never") & self._word(by + 1).isin("so", "this")
+            stress = F.when(never_so, _by_distance(NEVER_SO_BY_DISTANCE, distance))
+            factor = F.coalesce(stress, factor)
         acts = modifier["valence"].isNull()
-        words = words.withColumn("value", F.when(acts, modified).otherwise(value)).drop("modifier")
-    return words
-
-
-def _apply_hedges(words: DataFrame) -> DataFrame:
-    """``kind of`` dampens and is no praise itself; ``least`` negates, except in ``at least``."""
-    value = F.col("value")
-    one, two, three = (F.col(f"back_{distance}") for distance in BOOST_BY_DISTANCE)
-    is_hedge = (F.col("word") == "kind") & (F.col("ahead_1") == "of")
-    hedged = ((two == "kind") & (one == "of")) | ((three == "kind") & (two == "of"))
-    damped = F.when(is_hedge, 0.0).when(hedged, _strengthen(value, -BOOST)).otherwise(value)
-    least = (one == "least") & (two.isNull() | ~two.isin("at", "very"))
-    return words.withColumn("value", damped * F.when(least, NEGATION_FACTOR).otherwise(1.0))
-
-
-def _apply_idioms(words: DataFrame, dictionary: SideTable) -> DataFrame:
-    """An idiom counts once, at its first word and with its own valence, in place of its words."""
-    context = ["back_2", "back_1", "word", "ahead_1", "ahead_2"]
-    starting, continuing = [], []
-    for length in (3, 2):
-        for back in range(length):
-            name = f"idiom_{length}_{back}"
-            first, *rest = context[2 - back :][:length]
-            spaced = [part for word in rest for part in (F.lit(" "), word)]
-            phrase = F.when(F.col("entry.in_idiom"), F.concat(first, *spaced))
-            words = dictionary.join(words.withColumn("phrase", phrase), "phrase", "left", name)
-            (continuing if back else starting).append(F.col(f"{name}.idiom_valence"))
-    inside = F.coalesce(*continuing).isNotNull()
-    return words.withColumn("value", F.when(inside, 0.0).otherwise(F.coalesce(*starting, "value")))
+        return F.when(acts, _strengthen(value, boost) * factor).otherwise(value)
 
+    def _hedged(self, value: Column, at: Column) -> Column:
+        """``kind of`` dampens and is no praise itself; ``least`` negates, but not ``at least``."""
+        ahead, word, one, two, three = (self._word(at - distance) for distance in range(-1, 4))
+        is_hedge = (word == "kind") & (ahead == "of")
+        hedged = ((two == "kind") & (one == "of")) | ((three == "kind") & (two == "of"))
+        damped = F.when(is_hedge, 0.0).when(hedged, _strengthen(value, -BOOST)).otherwise(value)
+        least = (one == "least") & (two.isNull() | ~two.isin("at", "very"))
+        return damped * F.when(least, NEGATION_FACTOR).otherwise(1.0)
 
-def comment_scores(
-    comments: DataFrame, dictionary: SideTable, keep: Sequence[str] = (), full_rules: bool = False
-) -> DataFrame:
-    """One row per ``comment_seq`` with the ``sentiment_score`` of its ``comment``.
+    def _or_idiom(self, value: Column, at: Column) -> Column:
+        """An idiom counts once, at its first word and with its own valence, not as its words."""
 
-    ``keep`` names small columns to carry along, which saves joining them back. ``full_rules`` adds
-    idioms and the phrases ``never so``, ``least`` and ``kind of``.
-    """
-    keys = ["comment_seq", *keep]
-    tokens = _explode_tokens(comments, keys).withColumn("word", F.lower("token"))
-    entry, at, but_at = F.col("entry"), F.col("at"), F.col("but_at")
-    valence = F.when(entry["boost"].isNull(), entry["valence"])
-    # A comment's first row always stays, so that comments without sentiment are scored too.
-    needed = valence.isNotNull() | (F.coalesce(at, F.lit(0)) == 0)
-    words = (
-        dictionary.join(tokens, "word", "left", "entry")
-        .where(needed | entry["in_idiom"] if full_rules else needed)
-        .withColumn("value", _strengthen(valence, _shout_gain(F.col("token"))))
-    )
-    words = _apply_modifiers(words, dictionary, full_rules)
-    if full_rules:
-        words = words.withColumns({"ahead_1": _word(1), "ahead_2": _word(2)})
-        words = _apply_idioms(_apply_hedges(words), dictionary)
-
-    contrast = F.when((but_at < 0) | (at == but_at), 1.0).when(at < but_at, BEFORE_BUT)
-    sums = words.groupBy(*keys).agg(
-        F.sum(F.col("value") * contrast.otherwise(AFTER_BUT)).alias("sum"),
-        F.max("gain").alias("gain"),
+        def idiom(length: int, back: int) -> Column:
+            entry = F.get(self.entries, (length - 1) * F.size(self.tokens) + at - back)
+            return F.when(at >= back, entry["idiom_valence"])
+
+        inside = F.coalesce(idiom(3, 1), idiom(3, 2), idiom(2, 1)).isNotNull()
+        return F.when(inside, 0.0).otherwise(F.coalesce(idiom(3, 0), idiom(2, 0), value))
+
+
+def _normalised(total: Column) -> Column:
+    score = bind(
+        _strengthen(total, _punctuation_gain("comment")), lambda s: s / F.sqrt(s * s + NORMALIZER)
     )
-    total = _strengthen(F.col("sum"), F.col("gain"))
-    score = total / F.sqrt(total * total + NORMALIZER)
-    units = F.when(F.abs("sum") > _ZERO_SUM, score_units(score)).otherwise(0)
-    return sums.select(*keys, (units / UNITS_PER_POINT).alias("sentiment_score"))
+    return F.when(F.abs(total) > _ZERO_SUM, score_units(score)).otherwise(0) / UNITS_PER_POINT
+
+
+def _score_tokens(tokens: Column, phrases: Column, entries: Column, full_rules: bool) -> Column:
+    def add_up(facts: Column) -> Column:
+        comment = _Comment(tokens, phrases, facts["entries"], facts["mixed_case"], full_rules)
+
+        def contrasted(_: Column, at: Column) -> Column:
+            but_at = facts["but_at"]
+            contrast = F.when((but_at < 0) | (at == but_at), 1.0).when(at < but_at, BEFORE_BUT)
+            return F.coalesce(comment.value(at) * contrast.otherwise(AFTER_BUT), F.lit(0.0))
+
+        values = F.transform(tokens, contrasted)
+        return F.aggregate(values, F.lit(0.0), lambda total, value: total + value, _normalised)
+
+    mixed_case = (~F.forall(tokens, is_capitals)).alias("mixed_case")
+    but_at = (F.array_position(phrases, "but") - 1).alias("but_at")
+    return bind(F.struct(entries.alias("entries"), mixed_case, but_at), add_up)
 
 
-def with_scores(comments: DataFrame, dictionary: SideTable, full_rules: bool = False) -> DataFrame:
-    """The comment table with ``sentiment_score`` updated by ``comment_seq``, and nothing else."""
-    scores = comment_scores(comments, dictionary, full_rules=full_rules)
-    return update_by_key(comments, scores, "comment_seq")
+def _score(entries_of: Callable[[Column], Column], full_rules: bool) -> Column:
+    def of_tokens(tokens: Column) -> Column:
+        return bind(
+            _phrases(tokens, full_rules),
+            lambda phrases: _score_tokens(tokens, phrases, entries_of(phrases), full_rules),
+        )
+
+    return F.coalesce(bind(comment_tokens("comment"), of_tokens), F.lit(0.0))
+
+
+def with_scores(comments: DataFrame, dictionary: WordTable, full_rules: bool = False) -> DataFrame:
+    """Set each row's ``sentiment_score`` from its ``comment``, and change nothing else.
+
+    ``full_rules`` adds idioms and the phrases ``never so``, ``least`` and ``kind of``. An oversized
+    dictionary is joined by ``comment_seq``, which must be unique.
+    """
+    if dictionary.fits_in_plan:
+        return comments.withColumn("sentiment_score", _score(dictionary.entries_of, full_rules))
+    phrases = _phrases(comment_tokens("comment"), full_rules)
+    found = dictionary.join_entries(comments, "comment_seq", phrases, "_entries")
+    score = _score(lambda _: F.col("_entries"), full_rules)
+    return found.withColumn("sentiment_score", score).drop("_entries")
+
+
+def comment_scores(
+    comments: DataFrame, dictionary: WordTable, keep: Sequence[str] = (), full_rules: bool = False
+) -> DataFrame:
+    """Each ``comment_seq``, the columns ``keep`` and the ``sentiment_score``, without the text."""
+    scored = with_scores(comments, dictionary, full_rules)
+    return scored.select("comment_seq", *keep, "sentiment_score")

@@ -3,9 +3,10 @@
 import math
 
 from reelscope.cli import main
-from reelscope.operators import skew
+from reelscope.operators import skew, words
 from reelscope.operators.small import small_frame
 from reelscope.sentiment.lexicon import read_dictionary
+from reelscope.sentiment.queries import score_comments_full_rules
 from reelscope.sentiment.scoring import comment_scores
 from reelscope.sources.tables import read_table
 from tests.compare import rows
@@ -81,6 +82,8 @@ def test_full_rules_change_only_comments_with_their_phrases(spark, sample_dir):
     phrases += [["never"], ["least"], ["kind", "of"]]
     changed = [after for before, after in zip(basic, full, strict=True) if before != after]
     assert changed
+    by_query = rows(score_comments_full_rules(spark, sample_dir), "comment_seq", "sentiment_score")
+    assert by_query == [(number, score) for number, _, score in full]
     for _, comment, score in changed:
         assert -1 <= score <= 1
         assert any(all(word in comment.lower() for word in phrase) for phrase in phrases)
@@ -96,7 +99,9 @@ def test_a_long_comment_is_scored_to_its_end(spark, awkward_dir):
 def test_a_dictionary_too_large_to_broadcast_gives_the_same_scores(spark, awkward_dir, monkeypatch):
     monkeypatch.setattr(skew, "BROADCAST_BYTES", 0)
     monkeypatch.setattr(skew, "MIN_PIECE_ROWS", 2)
+    monkeypatch.setattr(words, "CONSTANT_BYTES", 0)
     assert scores(spark, awkward_dir, BASIC_SUMS) == normalised(BASIC_SUMS)
+    assert scores(spark, awkward_dir, FULL_SUMS, full_rules=True) == normalised(FULL_SUMS)
 
 
 def test_word_tables_from_a_lexicon_file(spark, tmp_path):
