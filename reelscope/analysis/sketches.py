@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelscope.functions.text import terms
+from reelscope.functions.text import keyword_terms
 from reelscope.functions.times import utc_date
 from reelscope.operators.lineage import materialize
 from reelscope.operators.skew import SideTable
@@ -52,7 +52,7 @@ def frequent_terms(comments: DataFrame, stop_words: SideTable, one_in: int = 100
     three quarters of it therefore misses no term, and reports none with less than half.
     """
     counters = 20 * one_in
-    words = comments.select(F.explode(terms("comment")).alias("term"))
+    words = comments.select(F.explode(keyword_terms("comment")).alias("term"))
     groups = materialize(
         stop_words.join(words, "term", "left_anti")
         .groupBy(F.pmod(F.spark_partition_id(), F.lit(MERGE_GROUPS)).alias("group"))

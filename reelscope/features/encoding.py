@@ -15,10 +15,19 @@ from reelscope.operators.skew import lookup_join
 Range = tuple[float | None, float | None]
 
 
+def fit_labels_and_ranges(
+    frame: DataFrame, labelled: Sequence[str], numeric: Sequence[str]
+) -> tuple[dict[str, list[str]], dict[str, Range]]:
+    """``fit_labels`` and ``fit_ranges`` in one pass."""
+    observed = [F.sort_array(F.collect_set(name)) for name in labelled]
+    extremes = [F.array(F.min(name), F.max(name)).cast("array<double>") for name in numeric]
+    found = frame.agg(*observed, *extremes).first()
+    return dict(zip(labelled, found)), dict(zip(numeric, map(tuple, found[len(labelled) :])))
+
+
 def fit_labels(frame: DataFrame, columns: Sequence[str]) -> dict[str, list[str]]:
     """The labels that occur in columns with a fixed few, in code-point order."""
-    observed = [F.sort_array(F.collect_set(name)).alias(name) for name in columns]
-    return frame.agg(*observed).first().asDict()
+    return fit_labels_and_ranges(frame, columns, [])[0]
 
 
 def encode_labels(frame: DataFrame, labels: Mapping[str, Sequence[str]]) -> DataFrame:
@@ -50,8 +59,7 @@ def dictionary_encode(frame: DataFrame, column: str, row_id: str) -> DataFrame:
 
 def fit_ranges(frame: DataFrame, columns: Sequence[str]) -> dict[str, Range]:
     """Each column's minimum and maximum; both are none without rows."""
-    extremes = [F.array(F.min(name), F.max(name)).cast("array<double>") for name in columns]
-    return dict(zip(columns, map(tuple, frame.agg(*extremes).first())))
+    return fit_labels_and_ranges(frame, [], columns)[1]
 
 
 def scale(frame: DataFrame, ranges: Mapping[str, Range]) -> DataFrame:

@@ -64,18 +64,15 @@ class FittedFeatures:
         tag_limit: int = vocabulary.TOP_TAGS,
         keyword_limit: int = vocabulary.TOP_TERMS,
     ) -> FittedFeatures:
-        """Fit on clean videos. They are read four times, so pass a scan or a materialized frame."""
-        derived = with_derived(videos)
+        """Fit on clean videos. They are read thrice, so pass a scan or a materialized frame."""
         terms = vocabulary.term_counts(videos, stop_words)
-        return cls(
-            *run_together(
-                videos.sparkSession,
-                lambda: encoding.fit_labels(derived, ENCODED),
-                lambda: encoding.fit_ranges(derived, SCALED),
-                lambda: vocabulary.top_tags(videos, tag_limit),
-                lambda: vocabulary.top_terms(terms, keyword_limit),
-            )
+        (labels, ranges), tags, keywords = run_together(
+            videos.sparkSession,
+            lambda: encoding.fit_labels_and_ranges(with_derived(videos), ENCODED, SCALED),
+            lambda: vocabulary.top_tags(videos, tag_limit),
+            lambda: vocabulary.top_terms(terms, keyword_limit),
         )
+        return cls(labels, ranges, tags, keywords)
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the state as a table of one row."""

@@ -9,6 +9,7 @@ from reelscope.cleaning.videos import read_clean_videos, valid_videos
 from reelscope.features import derived, encoding, vocabulary
 from reelscope.features.derived import RATES, SCALED, read_derived_videos, read_stop_words
 from reelscope.features.drift import drift
+from reelscope.functions.text import terms
 from reelscope.operators.lineage import materialize
 from reelscope.operators.ordered import number_rows
 from reelscope.operators.small import small_frame
@@ -45,8 +46,8 @@ def tag_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def term_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every term of the clean titles with its use; the 15 keywords have a ``keyword_no``."""
-    videos = read_clean_videos(spark, data_dir)
-    counts = materialize(vocabulary.term_counts(videos, read_stop_words(spark, data_dir)))
+    videos, stop_words = read_clean_videos(spark, data_dir), read_stop_words(spark, data_dir)
+    counts = materialize(vocabulary.term_counts(videos, stop_words, split=terms))
     coded = encoding.encode_labels(counts, {"term": vocabulary.top_terms(counts)})
     return coded.select(*counts.columns, (F.col("term_enc") + 1).alias("keyword_no"))
 

@@ -1,4 +1,3 @@
 SELECT video_id, term, keyword_no, 'keyword_' || term AS column_name, count(*)::INT AS occurrences
-FROM ${term_uses} JOIN ${term_frequencies} USING (term)
-WHERE keyword_no IS NOT NULL
+FROM ${piece_uses} JOIN ${title_keywords} USING (term)
 GROUP BY ALL

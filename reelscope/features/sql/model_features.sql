@@ -6,8 +6,8 @@ WITH fitted AS (
            list_sort(list(DISTINCT duration_segment)) AS segments,
            (SELECT coalesce(list(tag ORDER BY tag_rank), []) FROM ${tag_frequencies}
             WHERE selected) AS top_tags,
-           (SELECT coalesce(list(term ORDER BY keyword_no), []) FROM ${term_frequencies}
-            WHERE keyword_no > 0) AS keywords
+           (SELECT coalesce(list(term ORDER BY keyword_no), [])
+            FROM ${title_keywords}) AS keywords
     FROM ${clean_features}
 ), videos AS (SELECT * FROM target)
 SELECT video_id, title, channel,
@@ -19,7 +19,7 @@ SELECT video_id, title, channel,
        list_position(periods, time_period) - 1 AS time_period_enc,
        (tag_num - lo_tag_num) / coalesce(nullif(hi_tag_num - lo_tag_num, 0), 1) AS tag_num,
        list_transform(top_tags, lambda tag: list_contains(tags, tag)::INT) AS tag_flags,
-       list_transform(keywords, lambda k: len(list_filter(words, lambda w: w = k))::INT)
+       list_transform(keywords, lambda k: len(list_filter(pieces, lambda w: w = k))::INT)
            AS term_counts,
        (like_rate - lo_like_rate)
            / coalesce(nullif(hi_like_rate - lo_like_rate, 0), 1) AS like_rate,

@@ -3,11 +3,13 @@ SELECT *,
        regexp_extract_all(title, '#([\p{L}\p{N}_]+)', 1) AS hashtags,
        if(hashtags = [], ['no_tag'], hashtags) AS tags,
        len(tags)::INT AS tag_num,
-       lower(regexp_replace(regexp_replace(regexp_replace(title,
+       lower(replace(regexp_replace(regexp_replace(regexp_replace(title,
            '#[\p{L}\p{N}_]+', '', 'g'),
            '[^\p{L}\p{N}_\p{Z}\t-\r\x{85}]', '', 'g'),
-           '^[\p{Z}\t-\r\x{85}]+|[\p{Z}\t-\r\x{85}]+$', '', 'g')) AS clean_title,
+           '^[\p{Z}\t-\r\x{85}]+|[\p{Z}\t-\r\x{85}]+$', '', 'g'),
+           'İ', 'i' || chr(775))) AS clean_title,
        regexp_extract_all(clean_title, '[\p{L}\p{N}_]{2,}') AS words,
+       regexp_extract_all(clean_title, '[^\p{Z}\t-\r\x{85}]{2,}') AS pieces,
        if(regexp_full_match(publish_time,
               '\d{4}-\d\d-\d\dT([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d+)?(Z|[+-]\d\d:\d\d)'),
           try_cast(publish_time AS TIMESTAMPTZ), NULL) AS published_at,

@@ -7,7 +7,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelscope.functions.text import terms, text_array, title_tags
+from reelscope.functions.binding import bind
+from reelscope.functions.text import keyword_terms, text_array, title_tags
 from reelscope.operators.skew import SideTable
 from reelscope.operators.words import count_words
 
@@ -30,9 +31,11 @@ def tag_counts(videos: DataFrame) -> DataFrame:
     return count_words(videos, title_tags("title"), "tag").withColumnRenamed("rows", "video_count")
 
 
-def term_counts(videos: DataFrame, stop_words: SideTable) -> DataFrame:
+def term_counts(
+    videos: DataFrame, stop_words: SideTable, split: Callable[[str], Column] = keyword_terms
+) -> DataFrame:
     """Each title term's ``occurrences`` and ``video_count``, without stop words."""
-    counts = count_words(videos, terms("title"), "term").withColumnRenamed("rows", "video_count")
+    counts = count_words(videos, split("title"), "term").withColumnRenamed("rows", "video_count")
     return stop_words.join(counts, "term", "left_anti")
 
 
@@ -73,13 +76,11 @@ def _per_word(
     """``measure(words, entry)`` for each entry of a vocabulary, as an array of integers.
 
     A loop keeps the generated code small enough to be compiled, which an expression per entry
-    does not. The outer one-element loop makes sure that ``words`` is computed only once.
+    does not.
     """
     entries = text_array(vocabulary)
-    measured = F.transform(
-        F.array(words), lambda found: F.transform(entries, lambda entry: measure(found, entry))
-    )
-    return measured[0].cast("array<int>")
+    measured = bind(words, lambda found: F.transform(entries, lambda entry: measure(found, entry)))
+    return measured.cast("array<int>")
 
 
 def with_tag_flags(videos: DataFrame, tags: Sequence[str]) -> DataFrame:
@@ -93,7 +94,8 @@ def with_term_counts(videos: DataFrame, keywords: Sequence[str]) -> DataFrame:
     def occurrences(words: Column, keyword: Column) -> Column:
         return F.array_size(words) - F.array_size(F.array_remove(words, keyword))
 
-    return videos.withColumn("term_counts", _per_word(terms("title"), keywords, occurrences))
+    counts = _per_word(keyword_terms("title"), keywords, occurrences)
+    return videos.withColumn("term_counts", counts)
 
 
 def widen(frame: DataFrame, **blocks: Sequence[str]) -> DataFrame:

@@ -60,6 +60,14 @@ def terms(text: Column | str) -> Column:
     return F.regexp_extract_all(_bare_text(text), F.lit(rf"[{_WORD}]{{2,}}"), 0)
 
 
+def keyword_terms(text: Column | str) -> Column:
+    """The cleaned text's pieces between white space that have two or more characters.
+
+    These are the ``terms``, except that a mark made by lower-casing, as for ``İ``, cuts no word.
+    """
+    return F.regexp_extract_all(_bare_text(text), F.lit(rf"[^{_SPACE}]{{2,}}"), 0)
+
+
 def comment_tokens(comment: Column | str) -> Column:
     """The pieces of a comment between white space that have two or more characters.
 

@@ -8,7 +8,7 @@ listed(column_name, place, feature_group, source_word) AS (
            ('comment_rate', 302, 'scaled', NULL), ('duration_segment_enc', 303, 'encoded', NULL)
     UNION ALL SELECT column_name, 100 + tag_rank, 'tag', tag FROM ${tag_columns}
     UNION ALL SELECT 'keyword_' || term, 200 + keyword_no, 'keyword', term
-    FROM ${term_frequencies} WHERE keyword_no IS NOT NULL
+    FROM ${title_keywords}
 )
 SELECT column_name, row_number() OVER (ORDER BY place)::INT AS column_no,
        feature_group, source_word,
