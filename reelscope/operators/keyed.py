@@ -8,28 +8,57 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelscope.operators.ordered import Order, number_within
+from reelscope.operators.skew import HotKeys
 
+# The tasks' first rows of a key meet in at most this many groups before they meet in one.
+MAX_RELAYS = 1024
 
-def first_rows(
+
+def _limited(
     frame: DataFrame, keys: Sequence[str], order: Order, limit: int, name: str
+) -> DataFrame:
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return frame.withColumn(name, place).where(F.col(name) <= limit)
+
+
+def finalists(frame: DataFrame, keys: Sequence[str], order: Order, limit: int) -> DataFrame:
+    """A superset of each group's first rows, whose size does not grow with the number of tasks."""
+    relays = min(MAX_RELAYS, int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    relayed = frame.withColumn("_relay", F.spark_partition_id() % relays)
+    return _limited(relayed, [*keys, "_relay"], order, limit, "_place").drop("_relay", "_place")
+
+
+def first_rows(
+    frame: DataFrame,
+    keys: Sequence[str],
+    order: Order,
+    limit: int,
+    name: str,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Keep each group's first ``limit`` rows in ``order``, numbered from 1 in the column ``name``.
 
-    Spark applies a small limit in every task before the shuffle, so a hot key sends on only
-    ``limit`` rows per task. A limit too large for that is applied to rows numbered in slices.
+    Spark applies a small limit in every task before the shuffle. A hot key would still send that
+    many rows from every task to one, so they are cut down to ``finalists`` on the way. Given the
+    ``hot`` keys, all others skip that step and are shuffled once. A limit too large for this is
+    applied to rows numbered in slices.
     """
     if limit < 1:
         raise ValueError(f"the limit must be at least 1, not {limit}")
-    if limit <= int(frame.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-        return frame.withColumn(name, place).where(F.col(name) <= limit)
-    numbered = number_within(frame, keys, order, name)
-    return numbered.where(F.col(name) <= limit).withColumn(name, F.col(name).cast("int"))
+    if limit > int(frame.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        numbered = number_within(frame, keys, order, name)
+        return numbered.where(F.col(name) <= limit).withColumn(name, F.col(name).cast("int"))
+    if hot is None:
+        return _limited(finalists(frame, keys, order, limit), keys, order, limit, name)
+    rows, busy = hot.split(frame, keys)
+    if busy is not None:
+        rows = rows.union(finalists(busy, keys, order, limit))
+    return _limited(rows, keys, order, limit, name)
 
 
 def first_per_key(frame: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
     """Keep each group's first row. Copies are dropped before the shuffle, unused columns too."""
-    return first_rows(frame, keys, order, 1, "_place").drop("_place")
+    return _limited(frame, keys, order, 1, "_place").drop("_place")
 
 
 def update_by_key(target: DataFrame, updates: DataFrame, key: str) -> DataFrame:
