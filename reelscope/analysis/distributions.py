@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from reelscope.functions.aggregates import wide_integer
 from reelscope.operators import histogram
-from reelscope.operators.histogram import long_form, quantile
+from reelscope.operators.histogram import column_quantiles, long_form, quantile
 from reelscope.operators.lineage import materialize
 from reelscope.operators.ordered import number_rows
+from reelscope.operators.small import small_frame
+from reelscope.session import run_together
 
 FENCE_WIDTHS = 3
 ALL = "all"
@@ -20,27 +22,16 @@ ALL = "all"
 def describe(frame: DataFrame, variables: Sequence[str]) -> DataFrame:
     """Per variable: count, mean, sample deviation, extremes and exact quartiles."""
     rows = materialize(frame.select(*variables))
-    plain = [
-        F.struct(
-            F.lit(name).alias("variable"),
-            F.count(name).alias("n"),
-            F.avg(name).alias("mean"),
-            F.stddev_samp(name).alias("stddev"),
-        )
-        for name in variables
-    ]
-    points = {"q1": 0.25, "median": 0.5, "q3": 0.75}
-    ordered = (
-        histogram.histogram(long_form(rows, variables), ["variable"], "value")
-        .groupBy("variable")
-        .agg(
-            F.min("value").alias("min_value"),
-            *[quantile("value", fraction).alias(name) for name, fraction in points.items()],
-            F.max("value").alias("max_value"),
-        )
+    plain = [F.struct(F.count(name), F.avg(name), F.stddev_samp(name)) for name in variables]
+    points = {"min_value": 0, "q1": 0.25, "median": 0.5, "q3": 0.75, "max_value": 1}
+    moments, quantiles = run_together(
+        frame.sparkSession,
+        rows.agg(*plain).first,
+        lambda: column_quantiles(rows, variables, list(points.values())),
     )
-    summary = rows.agg(F.array(*plain).alias("variables")).select(F.inline("variables"))
-    return summary.join(ordered, "variable", "left")
+    described = [(name, *found, *quantiles[name]) for name, found in zip(variables, moments)]
+    doubles = ", ".join(f"{name} double" for name in ("mean", "stddev", *points))
+    return small_frame(frame.sparkSession, described, f"variable string, n bigint, {doubles}")
 
 
 def approximate_quantiles(
@@ -66,14 +57,10 @@ def approximate_quantiles(
 
 def upper_outliers(frame: DataFrame, row_id: str, variables: Sequence[str]) -> DataFrame:
     """The values more than three interquartile ranges above their variable's third quartile."""
-    values = long_form(materialize(frame.select(row_id, *variables)), variables, keep=[row_id])
-    q1, q3 = quantile("value", 0.25), quantile("value", 0.75)
-    fences = dict(
-        histogram.histogram(values, ["variable"], "value")
-        .groupBy("variable")
-        .agg(q3 + (q3 - q1) * FENCE_WIDTHS)
-        .collect()
-    )
+    rows = materialize(frame.select(row_id, *variables))
+    values = long_form(rows, variables, keep=[row_id])
+    quartiles = column_quantiles(rows, variables, [0.25, 0.75]).items()
+    fences = {name: q3 + (q3 - q1) * FENCE_WIDTHS for name, (q1, q3) in quartiles if q3 is not None}
     fence = F.create_map(*[F.lit(item) for pair in fences.items() for item in pair])
     return values.select(
         row_id,

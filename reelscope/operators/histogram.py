@@ -7,12 +7,13 @@ value lands in one place.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelscope.operators.ordered import running_totals
+from reelscope.operators.ordered import running_totals, values_at_ranks
 
 
 def histogram(frame: DataFrame, keys: Sequence[str], value: str, *extras: Column) -> DataFrame:
@@ -51,3 +52,23 @@ def long_form(frame: DataFrame, variables: Sequence[str], keep: Sequence[str] =
     """Unpivot numeric columns to ``variable`` and ``value``, so one pass handles them all."""
     numbers = frame.select(*keep, *[F.col(name).cast("double") for name in variables])
     return numbers.unpivot(list(keep), list(variables), "variable", "value")
+
+
+def column_quantiles(
+    frame: DataFrame, variables: Sequence[str], fractions: Sequence[float]
+) -> dict[str, list[float | None]]:
+    """The exact, interpolated quantiles of a few columns; none for a column without values."""
+
+    def neighbours(n: int) -> list[int]:
+        return [side((n - 1) * at) for at in fractions for side in (math.floor, math.ceil)]
+
+    def interpolated(values: dict[int, float], position: float) -> float:
+        below, above = values[math.floor(position)], values[math.ceil(position)]
+        return below + (above - below) * (position % 1)
+
+    counted = long_form(frame, variables).dropna().groupBy("variable", "value").count()
+    found = values_at_ranks(counted, "variable", "value", "count", neighbours)
+    return {name: [None] * len(fractions) for name in variables} | {
+        name: [interpolated(values, (n - 1) * at) for at in fractions]
+        for name, (n, values) in found.items()
+    }

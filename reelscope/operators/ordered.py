@@ -9,7 +9,8 @@ one group, so the corrections number at most two per slice and can be broadcast.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Hashable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -52,13 +53,48 @@ def _with_carry(
         )
         .where(F.col("_slices") > 1)
     )
-    if sliced.rdd.getNumPartitions() == 1:
+    slices = max(sliced.rdd.getNumPartitions(), 1)
+    if slices == 1:
         # A single slice has no boundary, which spares small inputs the pass for the summaries.
         carries = carries.limit(0)
-    joined = sliced.join(F.broadcast(carries), part == F.col("_part"), "left")
+    # A window cannot tell that a slice is in one task already. Hashing would pile slices up.
+    one_per_task = sliced.repartitionById(slices, _SLICE)
+    joined = one_per_task.join(F.broadcast(carries), part == F.col("_part"), "left")
     return joined.drop("_part", "_slices")
 
 
+def values_at_ranks(
+    counted: DataFrame, key: str, value: str, count: str, ranks: Callable[[int], Iterable[int]]
+) -> dict[Hashable, tuple[int, dict[int, float]]]:
+    """For each of a few groups of a histogram: its size ``n``, and its values at ``ranks(n)``.
+
+    Ranks count from 0. The slices' totals tell which of them hold a wanted rank, and only those
+    are shuffled and summed row by row.
+    """
+    sliced = _slice(counted, [key, value])
+    parts = defaultdict(list)
+    for number, group, size in sorted(sliced.groupBy(_SLICE, key).agg(F.sum(count)).collect()):
+        parts[group].append((number, size))
+    found, wanted = {}, []
+    for group, sizes in parts.items():
+        total, before = sum(size for _, size in sizes), 0
+        found[group] = total, {}
+        for number, size in sizes:
+            if inside := [rank for rank in ranks(total) if before <= rank < before + size]:
+                wanted.append((number, group, before, inside))
+            before += size
+    key_type = counted.schema[key].dataType.simpleString()
+    schema = f"{_SLICE} int, {key} {key_type}, _before long, _ranks array<long>"
+    chosen = F.broadcast(small_frame(counted.sparkSession, wanted, schema))
+    so_far = F.sum(count).over(Window.partitionBy(_SLICE, key).orderBy(_POSITION))
+    rows = sliced.join(chosen, [_SLICE, key]).withColumn("_so_far", so_far)
+    end = F.col("_before") + F.col("_so_far")
+    own = F.explode(F.filter("_ranks", lambda rank: (rank < end) & (rank >= end - F.col(count))))
+    for group, at_rank, rank in rows.select(key, value, own).collect():
+        found[group][1][rank] = at_rank
+    return found
+
+
 def number_rows(frame: DataFrame, order: Order, name: str, start: int = 1) -> DataFrame:
     """Number all rows consecutively in ``order``, which must have no ties."""
     sliced = _slice(frame, order)

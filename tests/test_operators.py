@@ -159,3 +159,29 @@ def test_remove_words_with_short_and_long_lists(spark, monkeypatch, inline_bytes
     unwanted = skew.SideTable(small_frame(spark, [("the",)], "word string"), "word")
     kept = words.remove_words(frame, "id", "words", unwanted)
     assert rows(kept) == [(0, ["b", "a", "b"]), (1, ["a"]), (2, []), (3, None)]
+
+
+def test_a_hot_keys_finalists_do_not_grow_with_the_number_of_tasks(spark):
+    def finalists(tasks):
+        one_key = spark.range(4000, numPartitions=tasks).withColumn("key", F.col("id") * 0)
+        return rows(keyed.finalists(one_key, ["key"], ["id"], 10), "id")
+
+    few, many = finalists(8), finalists(80)
+    assert len(few) == len(many) == 40
+    assert few[:10] == many[:10] == list(zip(range(10)))
+
+
+def test_first_rows_are_the_same_when_only_hot_keys_are_relayed(frame):
+    hot = skew.HotKeys(frame, ["key"])
+    relayed = keyed.first_rows(frame, ["key"], ["id"], 7, "place", hot)
+    assert rows(relayed) == rows(keyed.first_rows(frame, ["key"], ["id"], 7, "place"))
+
+
+def test_column_quantiles_across_slices(frame, data):
+    fractions = [0, 0.1, 0.5, 0.999, 1]
+    columns = frame.withColumn("absent", F.lit(None).cast("int"))
+    found = histogram.column_quantiles(columns, ["id", "value", "absent"], fractions)
+    values = [value for *_, value in data if value is not None]
+    assert found["id"] == pytest.approx(np.quantile(range(3000), fractions))
+    assert found["value"] == pytest.approx(np.quantile(values, fractions))
+    assert found["absent"] == [None] * 5
