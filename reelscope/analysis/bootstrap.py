@@ -1,8 +1,8 @@
 """Percentile bootstrap intervals for correlations.
 
-The rows are hashed into blocks of a few thousand and each block is resampled by itself, which for
-random blocks of that size is as good as drawing from the whole table. A block returns only the
-sums that a correlation needs, so no resample is ever materialized.
+Every resample draws ``n`` rows from the whole table, whatever its size. The rows are cut into
+blocks, a seeded multinomial says how many of the draws fall into each, and a block makes its own
+draws. It returns only the sums that a correlation needs, so no resample is ever materialized.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from reelscope.analysis.correlation import correlate
 from reelscope.functions.aggregates import clip
+from reelscope.operators.ordered import number_rows
 
 BLOCK_ROWS = 4096
 
@@ -25,17 +26,31 @@ _SUMS = ("x", "y", "xx", "yy", "xy")
 _NOISE = 1e-13
 
 
-def _resampler(features: Sequence[str], target: str, resamples: int, seed: int) -> Callable:
+def _resampler(
+    features: Sequence[str], target: str, n: int, resamples: int, seed: int
+) -> Callable:
     """The work on one block. It is a closure, so executors need not have this package."""
 
+    def draws_in(block: int) -> np.ndarray:
+        """Halve the blocks down to this one. All tasks split a range by the same binomial."""
+        low, high, draws = 0, math.ceil(n / BLOCK_ROWS), np.full(resamples, n)
+        while high - low > 1:
+            middle = (low + high) // 2
+            share = (middle - low) * BLOCK_ROWS / (min(high * BLOCK_ROWS, n) - low * BLOCK_ROWS)
+            lower = np.random.default_rng([seed, low, high]).binomial(draws, share)
+            low, high, draws = (
+                (low, middle, lower) if block < middle else (middle, high, draws - lower)
+            )
+        return draws
+
     def resample(key: tuple[pa.Scalar, ...], block: pa.Table) -> pa.Table:
-        block = block.sort_by("_lot")
+        block, number = block.sort_by("_row"), key[0].as_py()
         size = len(block)
         x = np.stack([block[name].to_numpy() for name in features])
         y = np.broadcast_to(block[target].to_numpy(), x.shape)
         terms = np.stack([x, y, x * x, y * y, x * y])
-        random = np.random.default_rng([seed, key[0].as_py()])
-        drawn = (random.integers(size, size=size) for _ in range(resamples))
+        random = np.random.default_rng([seed, number, number + 1])
+        drawn = (random.integers(size, size=count) for count in draws_in(number))
         sums = np.hstack([terms @ np.bincount(rows, minlength=size) for rows in drawn])
         labels = {
             "resample": np.repeat(np.arange(resamples), len(features)),
@@ -57,21 +72,20 @@ def correlation_intervals(
 ) -> DataFrame:
     """Each feature's correlation with the target, with a ``lower_bound`` and an ``upper_bound``.
 
-    ``rows`` must have no nulls. It is read three times, so pass a materialized frame.
+    ``rows`` must have no nulls. It is read several times, so pass a materialized frame.
     """
     columns = [*features, target]
     rough_medians = [F.percentile_approx(name, 0.5, 100) for name in columns]
     n, *medians = rows.agg(F.count("*"), *rough_medians).first()
     # Centred on medians, the sums stay accurate in resamples that miss the few viral videos.
-    centred = rows.select(
-        F.xxhash64(row_id).alias("_lot"),
+    centred = number_rows(rows, [row_id], "_row", start=0).select(
+        "_row",
         *[(F.col(name) - float(median or 0)).alias(name) for name, median in zip(columns, medians)],
     )
-    blocks = max(1, math.ceil(n / BLOCK_ROWS))
     schema = "resample long, feature string, " + ", ".join(f"{name} double" for name in _SUMS)
     means = (
-        centred.groupBy(F.pmod("_lot", F.lit(blocks)).alias("_block"))
-        .applyInArrow(_resampler(features, target, resamples, seed), schema)
+        centred.groupBy(F.floor(F.col("_row") / BLOCK_ROWS).alias("_block"))
+        .applyInArrow(_resampler(features, target, n, resamples, seed), schema)
         .groupBy("feature", "resample")
         .agg(*[(F.sum(name) / max(n, 1)).alias(name) for name in _SUMS])
     )

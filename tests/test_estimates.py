@@ -108,3 +108,13 @@ def test_bootstrap_of_four_rows_leaves_out_constant_resamples(spark):
     assert tuple(flat) == ("flat", 4, None, None, None)
     every_draw = np.array(list(product(range(4), repeat=4)))
     assert_interval(varying, resampled_correlations(x, y, every_draw))
+
+
+def test_bootstrap_draws_across_blocks(spark, monkeypatch):
+    """With a row per block, resampling each block by itself would leave nothing to chance."""
+    monkeypatch.setattr(bootstrap, "BLOCK_ROWS", 1)
+    x, y = np.array([1.0, 4, 2, 5, 9]), np.array([3.0, 1, 2, 8, 6])
+    frame = small_frame(spark, zip(range(5), x.tolist(), y.tolist()), "id int, x double, y double")
+    found = bootstrap.correlation_intervals(frame, "id", ["x"], "y").first()
+    every_draw = np.array(list(product(range(5), repeat=5)))
+    assert_interval(found, resampled_correlations(x, y, every_draw))
