@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
@@ -67,6 +67,10 @@ class StoredTable(Table):
         """Whether the table holds the rows of an append with this label."""
         return self.versions.holds(self._change_kind, label)
 
+    def labels(self, prefix: str) -> list[str]:
+        """The labels with this prefix that the table ``has``."""
+        return self.versions.labels(self._change_kind, prefix)
+
     def replace(self, frame: DataFrame) -> None:
         """Start over with ``frame`` as the whole content."""
         self._write(frame, FULL)
@@ -95,6 +99,9 @@ class KeyedTable(StoredTable):
     After every ``compact_after`` upserts the table is rewritten with one row per key, provided
     that the changes have grown to a fair share of it. So a large table is rewritten rarely, and
     the cost stays in proportion to the changes.
+
+    ``sorted_by`` names a key column that the files are ordered by, so that a filter on it skips
+    most of them.
     """
 
     _change_kind = PATCH
@@ -107,21 +114,26 @@ class KeyedTable(StoredTable):
         key: Sequence[str],
         merge: Callable[[DataFrame], DataFrame] | None = None,
         compact_after: int = 32,
+        sorted_by: str | None = None,
     ):
         super().__init__(spark, path, schema)
         self.key = list(key)
         self._merge = merge
         self._compact_after = compact_after
+        self._sorted_by = sorted_by
 
-    def read(self, among: SideTable | None = None) -> DataFrame:
+    def read(self, among: SideTable | None = None, where: Column | None = None) -> DataFrame:
         """All rows, or only those whose value in one of the key columns is ``among`` some.
 
-        Before the first write the table is empty.
+        The filter ``where`` reaches the scan, ahead of settling. Once it holds for a key's row, it
+        must hold for that row's later states too. Before the first write the table is empty.
         """
         folders = self._live_folders()
         if not folders:
             return small_frame(self.spark, [], self.schema)
         rows = self._scan(folders, StructType([*self.schema, StructField(_DELETED, BooleanType())]))
+        if where is not None:
+            rows = rows.where(where)
         if among is not None:
             rows = among.join(rows, among.key, "left_semi")
         if len(folders) > 1 and self._merge:
@@ -144,13 +156,18 @@ class KeyedTable(StoredTable):
         after = new.select(*self.key, F.struct(*values).alias("_new"))
         changed = before.join(after, self.key, "full").where(~F.equal_null("_old", "_new"))
         gone = F.when(F.col("_new").isNull(), True).alias(_DELETED)
-        self._change(changed.select(*self.key, "_new.*", gone), label)
+        # A removed row keeps its last values, so a filter that finds the row finds its removal.
+        last = changed.select(*self.key, F.coalesce("_new", "_old").alias("_last"), gone)
+        self._change(last.select(*self.key, "_last.*", _DELETED), label)
 
     def compact(self) -> None:
         """Rewrite the files with one row per key, after which any Parquet reader can use them."""
-        self.rewrite(self.read())
+        if len(self._live_folders()) > 1:
+            rows = self.read()
+            self.rewrite(rows.orderBy(self._sorted_by) if self._sorted_by else rows)
 
     def _change(self, rows: DataFrame, label: str) -> None:
+        rows = rows.sortWithinPartitions(self._sorted_by) if self._sorted_by else rows
         self.append(rows, label)
         base, *changes = self._live_folders()
         if changes and len(changes) % self._compact_after == 0:
@@ -194,6 +211,7 @@ class VideoStore:
 
     def __init__(self, spark: SparkSession, store_dir: str):
         self.spark = spark
+        self.folder = store_dir
         self.videos = StoredTable(spark, f"{store_dir}/videos", schemas.ENRICHED_VIDEO)
         self.comments = StoredTable(spark, f"{store_dir}/comments", schemas.COMMENT)
 

@@ -4,14 +4,18 @@ Every write goes to a new ``table_version=...`` subfolder and counts only once a
 the same name exists in ``_commits``. So readers never see half-written output, a table can be
 rebuilt from itself, and no stored file is ever moved or deleted, which suits object stores. A
 folder has one writer at a time.
+
+A plain reader takes the versions for partitions, which is right as long as all of them count.
+Before that ends, a note is added in a folder that conflicts with theirs, so such a read fails
+instead of returning old and new rows together.
 """
 
 from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Iterator, Sequence
+from contextlib import closing, contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -25,6 +29,9 @@ REWRITE = "rewrite"
 APPEND = "append"
 PATCH = "patch"
 
+_GUARD = "has_superseded_rows=see_README/README.txt"
+_GUARD_TEXT = b"Do not read this table's whole folder. Run: python -m reelscope folders --help\n"
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -69,6 +76,11 @@ class Version(NamedTuple):
     number: int
     kind: str
     folder: str
+    label: str
+
+
+class SupersededRows(ValueError):
+    """A table's files hold old states of some rows, which only its own job can tell apart."""
 
 
 class VersionedFolder:
@@ -98,9 +110,11 @@ class VersionedFolder:
 
     def holds(self, kind: str, label: str) -> bool:
         """Whether the table holds the change with this label, even if it was rewritten since."""
-        change = next(self._newest_first(f"????????-{kind}-????????-{_checked(label)}"), None)
-        fresh_start = next(self._newest_first(f"????????-{FULL}-*"), None)
-        return change is not None and (fresh_start is None or fresh_start < change)
+        return bool(self._held(kind, _checked(label)))
+
+    def labels(self, kind: str, prefix: str) -> list[str]:
+        """The labels with this prefix of all changes that the table holds."""
+        return [version.label for version in self._held(kind, f"{_checked(prefix)}*")]
 
     def obsolete_folders(self) -> list[str]:
         """Superseded and abandoned writes, which a retention policy may remove."""
@@ -120,6 +134,8 @@ class VersionedFolder:
         number = before.number + 1 if before else 1
         attempt = uuid.uuid4().hex[:8]
         name = "-".join(filter(None, [f"{number:08d}", kind, attempt, _checked(label)]))
+        if (before and kind != APPEND) or self._matching(self._folder(f"{number:08d}-*")):
+            self._stop_plain_readers()
         yield self._folder(name)
         if self.newest() != before:
             raise RuntimeError(f"{self.path} was changed by another writer; nothing was committed")
@@ -128,11 +144,25 @@ class VersionedFolder:
 
     def _newest_first(self, pattern: str = "*") -> Iterator[Version]:
         """Markers come sorted and are read lazily, so a long history costs little."""
-        files, markers = _locate(self.spark, f"{self._commits}/{pattern}")
-        for marker in reversed(files.globStatus(markers) or []):
+        for marker in reversed(self._matching(f"{self._commits}/{pattern}")):
             name = marker.getPath().getName()
-            number, kind, *_ = name.split("-")
-            yield Version(int(number), kind, self._folder(name))
+            number, kind, _attempt, *label = name.split("-")
+            yield Version(int(number), kind, self._folder(name), "-".join(label))
+
+    def _held(self, kind: str, label_pattern: str) -> list[Version]:
+        changes = list(self._newest_first(f"????????-{kind}-????????-{label_pattern}"))
+        fresh_start = changes and next(self._newest_first(f"????????-{FULL}-*"), None)
+        return [change for change in changes if not fresh_start or fresh_start < change]
+
+    def _matching(self, pattern: str) -> Sequence:
+        files, location = _locate(self.spark, pattern)
+        return files.globStatus(location) or []
+
+    def _stop_plain_readers(self) -> None:
+        files, note = _locate(self.spark, f"{self.path}/{_GUARD}")
+        if not files.exists(note):
+            with closing(files.create(note)) as stream:
+                stream.write(_GUARD_TEXT)
 
     def _folder(self, name: str) -> str:
         return f"{self.path}/{VERSION_COLUMN}={name}"
@@ -147,5 +177,5 @@ def current_folders(spark: SparkSession, path: str) -> list[str]:
     if not live:
         raise FileNotFoundError(f"{path} has no finished write")
     if any(version.kind == PATCH for version in live[1:]):
-        raise ValueError(f"{path} holds superseded rows; read it through the job that maintains it")
+        raise SupersededRows(f"{path} holds superseded rows; settle it, or read it through its job")
     return [version.folder for version in live]

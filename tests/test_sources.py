@@ -157,3 +157,28 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_a_plain_read_of_a_table_folder_is_right_or_fails(spark, tmp_path):
+    table = StoredTable(spark, f"{tmp_path}/table", "id bigint")
+    table.replace(spark.range(1))
+    table.append(spark.range(1, 2), "more")
+    assert rows(spark.read.parquet(table.path), "id") == [(0,), (1,)]
+    table.replace(spark.range(1))
+    with pytest.raises(Exception, match="has_superseded_rows"):
+        spark.read.parquet(table.path)
+
+    for _ in range(2):
+        formats.write_csv(spark.range(1), f"{tmp_path}/csv")
+    with pytest.raises(Exception, match="has_superseded_rows"):
+        spark.read.schema("id bigint").csv(f"{tmp_path}/csv")
+
+
+def test_an_abandoned_write_also_stops_plain_readers(spark, tmp_path):
+    versions = VersionedFolder(spark, str(tmp_path))
+    with pytest.raises(KeyboardInterrupt), versions.new_version() as folder:
+        spark.range(1).write.parquet(folder)
+        raise KeyboardInterrupt
+    assert rows(formats.publish(spark.range(1), str(tmp_path))) == [(0,)]
+    with pytest.raises(Exception, match="has_superseded_rows"):
+        spark.read.parquet(str(tmp_path))
