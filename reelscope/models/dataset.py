@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -19,6 +20,7 @@ PREDICTORS = ("likes", "comments_count", "avg_sentiment", "time_period_enc", "ta
 
 BUCKETS = 100
 TEST_BUCKETS = 20
+_ROWS_FOR_ONE_PARTITION = 200
 
 
 def bucket() -> Column:
@@ -26,6 +28,16 @@ def bucket() -> Column:
     return F.conv(F.substring(F.md5("video_id"), 1, 8), 16, 10).cast("bigint") % BUCKETS
 
 
+def fixed_layout(rows: DataFrame, count: int, partitions: int | None = None) -> DataFrame:
+    """Lay ``count`` rows out by their ids alone, because MLlib samples by partition and position.
+
+    The default number of partitions grows with the square root of the rows: 8 for ten thousand,
+    and some 7,000 for ten billion. It never depends on the cluster.
+    """
+    partitions = partitions or math.isqrt(count // _ROWS_FOR_ONE_PARTITION) + 1
+    return rows.repartition(partitions, "video_id").sortWithinPartitions("video_id")
+
+
 @dataclass(frozen=True)
 class Dataset:
     """Rows of ``video_id``, ``split``, label and predictors, and the period labels by code."""

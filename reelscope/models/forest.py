@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -14,15 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelscope.functions.aggregates import clip
-from reelscope.models.dataset import LABEL, PREDICTORS, Dataset, bucket
+from reelscope.models.dataset import LABEL, PREDICTORS, Dataset, bucket, fixed_layout
 from reelscope.operators.small import small_frame
 from reelscope.sources.versions import VersionedFolder, current_folders
 
 TREES = 20
 DEPTH = 8
 
-# The least and the most training rows that are worth a task.
-_ROWS_PER_TASK = (2_500, 2_000_000)
 _FACTS_SCHEMA = "train_rows bigint, low double, high double, periods array<string>"
 
 
@@ -30,16 +27,8 @@ def _vectors(rows: DataFrame) -> DataFrame:
     return VectorAssembler(inputCols=list(PREDICTORS), outputCol="features").transform(rows)
 
 
-def _training_vectors(train: DataFrame, count: int) -> DataFrame:
-    """Lay the rows out by their ids alone.
-
-    MLlib draws each tree's sample by partition and position. With a fixed layout the same training
-    rows give the same forest, however they were stored and whatever was stored beside them.
-    """
-    cores = train.sparkSession.sparkContext.defaultParallelism
-    most, fewest = (math.ceil(count / rows) for rows in _ROWS_PER_TASK)
-    tasks = max(fewest, min(cores, most))
-    return _vectors(train.repartition(tasks, "video_id").sortWithinPartitions("video_id"))
+def _training_vectors(train: DataFrame, count: int, partitions: int | None = None) -> DataFrame:
+    return _vectors(fixed_layout(train, count, partitions))
 
 
 def _estimator(trees: int, depth: int, seed: int) -> RandomForestRegressor:
@@ -89,12 +78,22 @@ def _label_facts(train: DataFrame) -> tuple[int, float, float]:
     return train.agg(F.count("*"), F.min(label), F.max(label)).first()
 
 
-def fit(dataset: Dataset, trees: int = TREES, depth: int = DEPTH, seed: int = 42) -> Forest | None:
-    """The forest of the training rows; none if there are none."""
+def fit(
+    dataset: Dataset,
+    trees: int = TREES,
+    depth: int = DEPTH,
+    seed: int = 42,
+    partitions: int | None = None,
+) -> Forest | None:
+    """The forest of the training rows; none if there are none.
+
+    The same rows, ``seed`` and ``partitions`` (see ``fixed_layout``) give the same forest on any
+    number of cores.
+    """
     count, low, high = _label_facts(dataset.train)
     if count == 0:
         return None
-    model = _estimator(trees, depth, seed).fit(_training_vectors(dataset.train, count))
+    model = _estimator(trees, depth, seed).fit(_training_vectors(dataset.train, count, partitions))
     return Forest(model, count, low, high, dataset.periods)
 
 

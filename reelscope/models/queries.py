@@ -13,9 +13,11 @@ from reelscope.features.model_table import read_model_table
 from reelscope.models import forest, linear, selection
 from reelscope.models.clusters import engagement_segments
 from reelscope.models.dataset import LABEL, PREDICTORS, TEST_BUCKETS, bucket, read_dataset
+from reelscope.models.diagnostics import diagnose
 from reelscope.models.metrics import regression_metrics
 from reelscope.models.robust import least_absolute_error
 from reelscope.models.title_model import fit_title_weights
+from reelscope.models.topics import compare_topics, learn_topics
 from reelscope.operators.small import small_frame
 from reelscope.session import run_folder, run_together
 from reelscope.sources.formats import publish, report
@@ -54,6 +56,23 @@ def linear_regression_metrics(
     return report(metrics, f"{run_folder(spark, output_dir)}/linear_metrics")
 
 
+def regression_diagnostics(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Which terms of the linear model are significant, and how much the predictors overlap.
+
+    Writes this table to ``term_diagnostics``, and each training video's ``influence``.
+    """
+    output_dir = run_folder(spark, output_dir)
+    found = diagnose(read_dataset(spark, data_dir).train)
+    terms, _ = run_together(
+        spark,
+        lambda: report(found.terms, f"{output_dir}/term_diagnostics"),
+        lambda: publish(found.influence, f"{output_dir}/influence"),
+    )
+    return terms
+
+
 def cross_validate_linear(spark: SparkSession, data_dir: str) -> DataFrame:
     """How stable the linear model's hold-out score is over five folds."""
     return selection.cross_validate(read_dataset(spark, data_dir).rows)
@@ -88,6 +107,16 @@ def full_vocabulary_title_model(spark: SparkSession, data_dir: str) -> DataFrame
     return fit_title_weights(train, read_stop_words(spark, data_dir))
 
 
+def title_topics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The topics of the clean titles, with each one's words, views and sentiment.
+
+    Writes ``video_topics``, with each video's main topic.
+    """
+    topics = learn_topics(read_clean_videos(spark, data_dir), read_stop_words(spark, data_dir))
+    written = publish(topics.videos, f"{run_folder(spark, output_dir)}/video_topics")
+    return compare_topics(topics._replace(videos=written))
+
+
 def engagement_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three engagement segments learned from the videos' like and comment rates."""
     return engagement_segments(read_clean_videos(spark, data_dir))

@@ -7,6 +7,7 @@ import os
 import pytest
 
 from reelscope.session import build_session
+from reelscope.sources.versions import current_folders
 from tests.awkward import awkward_tables, write_folder
 
 
@@ -42,14 +43,26 @@ def configure(spark):
         spark.conf.set(name, value)
 
 
+@pytest.fixture
+def written(spark, tmp_path):
+    """Read an output that a job wrote under the test's folder."""
+    return lambda name: spark.read.parquet(*current_folders(spark, f"{tmp_path}/{name}"))
+
+
+def data_folder(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def tiny_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return data_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def sample_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return data_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -8,12 +8,15 @@ import pytest
 from pyspark.ml.evaluation import RegressionEvaluator
 
 from reelscope import plain_sql
+from reelscope.features.derived import read_stop_words
 from reelscope.features.model_table import read_model_table
 from reelscope.models import forest, linear, queries
 from reelscope.models.clusters import engagement_segments
 from reelscope.models.dataset import PREDICTORS, Dataset, read_dataset
+from reelscope.models.diagnostics import diagnose
 from reelscope.models.robust import least_absolute_error
 from reelscope.models.selection import FEATURE_SETS
+from reelscope.models.topics import compare_topics, learn_topics
 from reelscope.operators.small import small_frame
 from reelscope.plans.queries import predict_new_videos
 from tests.compare import rows, run_sql
@@ -61,7 +64,7 @@ def dataset(spark, y, x):
     return Dataset(small_frame(spark, table, schema).repartition(3), [])
 
 
-def test_least_squares_and_its_outputs(spark, data_dir, table, tmp_path):
+def test_least_squares_and_its_outputs(spark, data_dir, table, tmp_path, written):
     train = table[table.split == "train"]
     weights = solve(train)
     found = queries.linear_regression_fit(spark, data_dir, str(tmp_path)).toPandas()
@@ -71,6 +74,9 @@ def test_least_squares_and_its_outputs(spark, data_dir, table, tmp_path):
     assert found.standardized[1:].to_numpy() == pytest.approx(standardized.to_numpy(), rel=1e-7)
     assert set(found.train_rows) == {len(train)}
     assert linear.load(spark, f"{tmp_path}/linear_model").intercept == found.coefficient.iloc[0]
+    held_out = table[table.split == "test"]
+    predictions = dict(rows(written("test_predictions"), "video_id", "prediction"))
+    assert predictions == pytest.approx(dict(zip(held_out.video_id, design(held_out) @ weights)))
 
     metrics = rows(queries.linear_regression_metrics(spark, data_dir))
     for (split, part), row in zip(table.groupby("split"), metrics, strict=True):
@@ -288,3 +294,94 @@ def test_tuning_saves_the_candidate_with_the_least_error(spark, sample_dir, tmp_
     assert (saved.trees.getMaxDepth(), saved.trees.getNumTrees) == (best.max_depth, best.num_trees)
     test = forest.predict(saved, read_dataset(spark, sample_dir).test)
     assert best.test_rmse == pytest.approx(RegressionEvaluator(labelCol="views").evaluate(test))
+
+
+def test_the_forest_is_the_same_at_any_parallelism(spark, sample_dir, monkeypatch):
+    stored = read_dataset(spark, sample_dir)
+
+    def importances(cores):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        fitted = forest.fit(Dataset(stored.rows.repartition(cores), []), trees=3, depth=4)
+        return rows(forest.importances(spark, fitted))
+
+    assert importances(1) == importances(5)
+
+
+def test_importances_are_ranked_shares_that_include_the_best_predictor(spark, sample_dir):
+    table = run_sql(sample_dir, plain_sql.statement("train_test_split")).to_pandas()
+    train = table[table.split == "train"]
+    found = queries.forest_feature_importance(spark, sample_dir).toPandas().set_index("feature")
+    assert found.importance.min() >= 0 and found.importance.sum() == pytest.approx(1)
+    assert list(found.sort_values("importance").importance_rank) == [5, 4, 3, 2, 1]
+    assert set(found.train_rows) == {len(train)}
+    assert found.importance[train[PREDICTORS].rank().corrwith(train.views.rank()).idxmax()] >= 0.15
+
+
+def test_forest_reports_describe_its_predictions(spark, tiny_dir, tmp_path, written):
+    found = queries.forest_predict_views(spark, tiny_dir, str(tmp_path)).toPandas()
+    mean_errors = (found.views - found.prediction).abs().groupby(found.split).mean()
+    assert dict(rows(written("forest_metrics"), "split", "mae")) == pytest.approx(dict(mean_errors))
+    curves = queries.forest_partial_dependence(spark, tiny_dir).toPandas()
+    assert set(curves.feature) == set(PREDICTORS) and set(curves.video_count) == {len(found)}
+    by_likes = curves[curves.feature == "likes"].mean_prediction
+    assert by_likes.iloc[-1] > by_likes.iloc[0]
+
+
+def student_tails(t_value, degrees):
+    """Integrate the density numerically, after substituting t = sqrt(degrees) * tan(angle)."""
+
+    def area(start):
+        angles = np.linspace(start, np.pi / 2, 200_001)
+        return np.trapezoid(np.cos(angles) ** (degrees - 1), angles)
+
+    return area(np.arctan(abs(t_value) / degrees**0.5)) / area(0)
+
+
+def test_diagnostics_equal_the_matrix_formulas(spark, data_dir, table, tmp_path, written):
+    train = table[table.split == "train"].sort_values("video_id")
+    x, weights = design(train), solve(train)
+    scale, degrees = np.abs(x).max(axis=0), len(train) - 6
+    shares, residuals = np.linalg.pinv(x / scale) / scale[:, None], train.views.values - x @ weights
+    variance = residuals @ residuals / degrees
+    classical = np.sqrt(variance * (shares**2).sum(axis=1))
+    expected = {
+        "std_error": classical,
+        "robust_std_error": np.sqrt(shares**2 @ residuals**2 * len(train) / degrees),
+        "t_value": weights / classical,
+        "p_value": [max(student_tails(t, degrees), 1e-12) for t in weights / classical],
+        "vif": [np.nan, *np.diag(np.linalg.inv(train[PREDICTORS].corr()))],
+    }
+    found = queries.regression_diagnostics(spark, data_dir, str(tmp_path)).toPandas()
+    found = found.set_index("term").loc[["intercept", *PREDICTORS]]
+    for name, values in expected.items():
+        np.testing.assert_allclose(found[name], values, rtol=1e-5, err_msg=name)
+
+    influence = written("influence").toPandas().sort_values("video_id")
+    leverage = (x * shares.T).sum(axis=1)
+    distances = residuals**2 * leverage / (6 * variance * (1 - leverage) ** 2)
+    np.testing.assert_allclose(influence.leverage, leverage, rtol=1e-6)
+    np.testing.assert_allclose(influence.cooks_distance, distances, rtol=1e-5)
+
+
+def test_diagnostics_of_a_perfect_fit_with_a_redundant_predictor(spark):
+    x = np.random.default_rng(3).normal(size=(30, 5))
+    x[:, 1] = 2 * x[:, 0]
+    found = diagnose(dataset(spark, x[:, 0] + 4, x).train)
+    terms = {row.term: row for row in found.terms.collect()}
+    assert terms["comments_count"][1:] == (0.0, None, None, None, None, None)
+    assert terms["likes"].std_error is None and terms["likes"].vif >= 1
+
+
+def test_topics_separate_titles_with_different_words(spark, awkward_dir):
+    draw = np.random.default_rng(5)
+    themes = ["#Food pasta sauce oven basil".split(), "#gym squat bench legs rep".split()]
+    titles = [" the ".join(draw.choice(themes[at % 2], 4, replace=False)) for at in range(200)]
+    table = [(f"{at:03}", title, 10 + at % 2, 0.0) for at, title in enumerate([*titles, "rare"])]
+    schema = "video_id string, title string, views long, avg_sentiment double"
+    videos = small_frame(spark, table, schema)
+    topics = learn_topics(videos, read_stop_words(spark, awkward_dir), count=2)
+    assigned = [topic for _, topic in rows(topics.videos, "video_id", "topic")]
+    assert assigned == [assigned[0], 1 - assigned[0]] * 100 + [None]
+    food = compare_topics(topics).where(f"topic = {assigned[0]}").first()
+    assert set(food.top_words[:5]) == {word.lower() for word in themes[0]}
+    assert (food.video_count, food.median_views) == (100, 10)
