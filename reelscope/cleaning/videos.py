@@ -22,6 +22,7 @@ RULES = {
     "bad_sentiment": "avg_sentiment BETWEEN -1 AND 1",
 }
 _ROLLUP_RULES = ("no_comments", "no_sentiment", "bad_sentiment")
+_VIDEO_RULES = {name: rule for name, rule in RULES.items() if name not in _ROLLUP_RULES}
 
 
 def _broken_rule(rules: dict[str, str]) -> Column:
@@ -47,7 +48,12 @@ def clean(videos: DataFrame) -> DataFrame:
 
 def valid_videos(videos: DataFrame) -> DataFrame:
     """As ``clean`` for videos whose comments are not rolled up yet, without the rules on those."""
-    return _passing(videos, {name: RULES[name] for name in RULES if name not in _ROLLUP_RULES})
+    return _passing(videos, _VIDEO_RULES)
+
+
+def is_valid() -> Column:
+    """Whether a row meets the rules of ``valid_videos``."""
+    return _broken_rule(_VIDEO_RULES).isNull()
 
 
 def rejected_rows(videos: DataFrame) -> DataFrame:

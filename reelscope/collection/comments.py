@@ -5,13 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelscope.collection.pages import PLACE
+from reelscope.collection.pages import PLACE, distinct_pages
 from reelscope.operators.keyed import first_rows
-from reelscope.operators.skew import lookup_join
+from reelscope.operators.lineage import materialize
+from reelscope.operators.skew import HotKeys, SideTable, lookup_join
 
 COMMENTS_PER_VIDEO = 100
 
 _TEXTS = "items.snippet.topLevelComment.snippet.textDisplay"
+_FAILURE_COLUMNS = ("video_id", "fetch_no", "fetched_at", "error")
 
 
 def page_failed() -> Column:
@@ -21,7 +23,7 @@ def page_failed() -> Column:
 
 def failed_pages(pages: DataFrame) -> DataFrame:
     """The requests that failed, with their error text."""
-    return pages.where(page_failed()).select("video_id", "fetch_no", "fetched_at", "error")
+    return pages.where(page_failed()).select(*_FAILURE_COLUMNS)
 
 
 def comment_entries(pages: DataFrame) -> DataFrame:
@@ -44,26 +46,90 @@ def until_first_failure(entries: DataFrame, limit: int = COMMENTS_PER_VIDEO) ->
     return counted.where(F.col("_texts") == F.col("comment_no")).drop("_texts")
 
 
-def of_videos(capped_comments: DataFrame, videos: DataFrame) -> DataFrame:
-    """The comments whose video occurs in ``videos``.
+def of_videos(capped: DataFrame, videos: DataFrame) -> DataFrame:
+    """The comments or pages whose video occurs in ``videos``.
 
     This is an inner join with distinct ids because Spark may move a semi-join ahead of the
     per-video limit, where a busy video would skew it.
     """
-    return capped_comments.join(videos.select("video_id").distinct(), "video_id")
+    return capped.join(videos.select("video_id").distinct(), "video_id")
+
+
+def page_facts(pages: DataFrame) -> DataFrame:
+    """Each distinct page without its texts: whether it ``failed``, and how much it holds."""
+    facts = pages.select(
+        *_FAILURE_COLUMNS,
+        page_failed().alias("failed"),
+        F.array_size(_TEXTS).alias("item_count"),
+        F.array_size(F.array_compact(_TEXTS)).alias("text_count"),
+    )
+    return distinct_pages(facts)
+
+
+def needed_pages(facts: DataFrame, limit: int = COMMENTS_PER_VIDEO) -> DataFrame:
+    """The pages that hold a video's first comments, and how many ``earlier`` pages held.
+
+    Each page that counts has a text or ends its video's comments, so the first ``limit`` suffice.
+    """
+    counting = facts.where(F.col("failed") | (F.col("text_count") > 0))
+    first = first_rows(counting, ["video_id"], ["fetch_no"], limit, "_page_no")
+    so_far = Window.partitionBy("video_id").orderBy("fetch_no")
+    earlier = (F.sum("text_count").over(so_far) - F.col("text_count")).alias("earlier")
+    cut = F.max("failed").over(so_far).alias("cut")
+    placed = first.select("video_id", "fetch_no", earlier, cut)
+    return placed.where(~F.col("cut") & (F.col("earlier") < limit)).drop("cut")
 
 
 def collected_comments(
-    pages: DataFrame, videos: DataFrame, limit: int = COMMENTS_PER_VIDEO
+    pages: DataFrame, needed: SideTable, limit: int = COMMENTS_PER_VIDEO
 ) -> DataFrame:
-    """The comment table of a crawl from its distinct pages, with a placeholder score of 0."""
-    comments = of_videos(until_first_failure(comment_entries(pages), limit), videos)
-    return comments.withColumn("sentiment_score", F.lit(0.0))
+    """The comments on the ``needed_pages``, with a placeholder score of 0.
+
+    The other pages are dropped before their texts are shuffled, unless the list is too large to
+    broadcast.
+    """
+    texts = pages.select("fetch_no", "fetched_at", F.col(_TEXTS).alias("texts"))
+    chosen = distinct_pages(needed.join(texts, "fetch_no", "inner", "page"))
+    items = F.transform("texts", lambda text, at: F.struct(at.alias("at"), text.alias("text")))
+    written = F.posexplode(F.filter(items, lambda item: item["text"].isNotNull()))
+    comments = chosen.select("*", written.alias("before", "item")).select(
+        "page.video_id",
+        "fetch_no",
+        F.col("item.at").alias("item_pos"),
+        "fetched_at",
+        F.col("item.text").alias("comment"),
+        (F.col("page.earlier") + F.col("before") + 1).cast("int").alias("comment_no"),
+        F.lit(0.0).alias("sentiment_score"),
+    )
+    return comments.where(F.col("comment_no") <= limit)
+
+
+class CommentPages:
+    """A crawl's comment pages, and which of them are needed, as told by their narrow columns."""
+
+    def __init__(self, pages: DataFrame, limit: int = COMMENTS_PER_VIDEO):
+        self._pages, self._limit = pages, limit
+        self._facts = materialize(page_facts(pages))
+        self._needed = SideTable(materialize(needed_pages(self._facts, limit)), "fetch_no")
+
+    def failures(self) -> DataFrame:
+        """The distinct ``failed_pages``."""
+        return self._facts.where("failed").select(*_FAILURE_COLUMNS)
+
+    def places(self) -> DataFrame:
+        """Places that span those of all comments."""
+        return self._facts.select("fetch_no", F.col("item_count").alias("item_pos"))
+
+    def comments_of(self, videos: DataFrame) -> DataFrame:
+        """The ``collected_comments`` of these videos."""
+        needed = self._needed.subset(of_videos(self._needed.entries, videos))
+        return collected_comments(self._pages, needed, self._limit)
 
 
 def first_comments(comments: DataFrame, limit: int = COMMENTS_PER_VIDEO) -> DataFrame:
-    """Each video's first stored comments, numbered as ``comment_no``."""
-    return first_rows(comments, ["video_id"], ["comment_seq"], limit, "comment_no")
+    """Each video's first stored comments, numbered as ``comment_no``. Pass a scan."""
+    busy = HotKeys(comments, ["video_id"])
+    return first_rows(comments, ["video_id"], ["comment_seq"], limit, "comment_no", busy)
 
 
 def with_outcome(pages: DataFrame) -> DataFrame:

@@ -47,6 +47,14 @@ def counters_per_video(responses: DataFrame, latest: bool = False) -> DataFrame:
     return chosen.select("video_id", *COUNTERS)
 
 
+def removed_videos(responses: DataFrame) -> DataFrame:
+    """The videos whose last answered lookup found nothing, with that ``removed_fetch_no``."""
+    empty = F.when(F.array_size("items") == 0, F.col("fetch_no"))
+    answered = responses.where(F.col("items").isNotNull()).groupBy("video_id")
+    last = answered.agg(F.max("fetch_no").alias("last"), F.max(empty).alias("removed_fetch_no"))
+    return last.where(F.col("last") == F.col("removed_fetch_no")).drop("last")
+
+
 def attach_counters(hits: DataFrame, responses: DataFrame) -> DataFrame:
     """Give each hit its video's first counters; ``looked_up`` is false if there are none."""
     counters = counters_per_video(responses).withColumn("looked_up", F.lit(True))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import copy
 import math
 from collections.abc import Sequence
 
@@ -118,6 +119,12 @@ class SideTable:
         """The distinct values of a column."""
         return cls(materialize(rows.select(column).distinct()), column)
 
+    def subset(self, entries: DataFrame) -> SideTable:
+        """The table cut down to some of its entries, which need no measuring again."""
+        smaller = copy.copy(self)
+        smaller.entries = entries
+        return smaller
+
     def join(self, rows: DataFrame, on: str, how: str, entry: str | None = None) -> DataFrame:
         """Look up the column ``on`` of ``rows``; ``entry`` names a struct of what is found."""
         fields = self.entries.drop(self.key).columns if entry else []

@@ -9,13 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelscope.cleaning.audit import table_sizes
-from reelscope.collection.comments import COMMENTS_PER_VIDEO, collected_comments, failed_pages
+from reelscope.collection.comments import COMMENTS_PER_VIDEO, CommentPages
 from reelscope.collection.counters import attach_counters
 from reelscope.collection.hits import DEFAULT_SEARCH_TERM, first_hits, video_hits
 from reelscope.collection.lines import LOADABLE, classify_lines, typed_pages
-from reelscope.collection.pages import PLACE, distinct_pages, with_arrival_number
-from reelscope.operators.lineage import materialize
-from reelscope.sentiment.rollup import attach_rollup, comment_rollup
+from reelscope.collection.pages import PLACE, with_arrival_number
+from reelscope.operators.lineage import write_step
+from reelscope.sentiment.rollup import attach_rollup, capped_rollup
 from reelscope.session import run_together
 from reelscope.sources import schemas
 from reelscope.sources.formats import publish, read_documents, report, write_csv
@@ -49,29 +49,29 @@ class Crawl:
     snapshot: DataFrame
 
 
-def looked_up_hits(pages: DataFrame, responses: DataFrame, settings: CrawlSettings) -> DataFrame:
-    """The crawl's hits with their counters. Those not ``looked_up`` do not become videos."""
+def crawl_hits(pages: DataFrame, settings: CrawlSettings) -> DataFrame:
+    """The hits that make up the crawl, with their place and their texts."""
     hits = video_hits(pages, settings.search_term)
     if settings.video_limit is not None:
         hits = first_hits(hits, settings.video_limit)
-    hits = materialize(hits.select(*PLACE, "video_id", *schemas.VIDEO_TEXTS))
-    return attach_counters(hits, responses)
+    return hits.select(*PLACE, "video_id", *schemas.VIDEO_TEXTS)
 
 
 def store_comments(
-    pages: DataFrame, videos: DataFrame, store: VideoStore, output_dir: str, limit: int
+    pages: CommentPages, videos: DataFrame, store: VideoStore, output_dir: str
 ) -> DataFrame:
     """Replace the stored comments by those of ``videos``, and report the ``failed_pages``.
 
-    ``pages`` must be distinct and materialized. Returns the stored comments with the place on
-    its page that each came from.
+    Returns the stored comments with the place on its page that each came from.
     """
-    places = pages.select("fetch_no", F.array_size("items").alias("item_pos"))
-    comments = with_arrival_number(collected_comments(pages, videos, limit), "comment_seq", places)
+
+    def numbered() -> DataFrame:
+        return with_arrival_number(pages.comments_of(videos), "comment_seq", pages.places())
+
     stored, _ = run_together(
-        pages.sparkSession,
-        lambda: publish(comments, store.comments.path),
-        lambda: publish(failed_pages(pages), f"{output_dir}/failed_pages"),
+        store.spark,
+        lambda: publish(numbered(), store.comments.path),
+        lambda: publish(pages.failures(), f"{output_dir}/failed_pages"),
     )
     return stored
 
@@ -94,24 +94,27 @@ def collect(
     store = VideoStore(spark, store_dir)
     hits, comment_pages = run_together(
         spark,
-        lambda: materialize(looked_up_hits(pages, responses, settings)),
-        lambda: materialize(distinct_pages(landed_comments)),
+        lambda: write_step(attach_counters(crawl_hits(pages, settings), responses)),
+        lambda: CommentPages(landed_comments, settings.comment_limit),
     )
     found = hits.where("looked_up").drop("looked_up")
     videos = with_arrival_number(found, "video_seq", hits)
     run_together(
         spark,
-        lambda: store_comments(comment_pages, found, store, output_dir, settings.comment_limit),
+        lambda: store_comments(comment_pages, found, store, output_dir),
         lambda: store.videos.replace(videos.select(*schemas.VIDEO.names)),
         lambda: publish(hits.where(~F.col("looked_up")), f"{output_dir}/dropped_hits"),
     )
     stored = {"videos": store.videos.read(), "comments": store.comments.read()}
-    rollup = comment_rollup(stored["comments"], settings.comment_limit)
-    snapshot = materialize(attach_rollup(videos, rollup).select(*PLACE, *SNAPSHOT_COLUMNS))
-    run_together(
-        spark,
-        lambda: write_csv(snapshot, f"{output_dir}/raw_csv"),
-        lambda: report(table_sizes(stored), f"{output_dir}/collect_counts"),
+
+    def write_snapshot() -> DataFrame:
+        rollup = capped_rollup(stored["comments"])
+        snapshot = attach_rollup(videos, rollup).select(*PLACE, *SNAPSHOT_COLUMNS)
+        write_csv(snapshot, f"{output_dir}/raw_csv")
+        return snapshot
+
+    snapshot, _ = run_together(
+        spark, write_snapshot, lambda: report(table_sizes(stored), f"{output_dir}/collect_counts")
     )
     return Crawl(hits=hits, snapshot=snapshot, **stored)
 

@@ -27,7 +27,7 @@ def run_everything(
     """
     store_dir = f"{output_dir}/store"
     crawl = collect(spark, landing_dir, store_dir, output_dir, settings)
-    enriched = enrich(spark, store_dir, words_dir, output_dir, full_rules)
+    enriched = enrich(spark, store_dir, words_dir, output_dir, full_rules, settings.comment_limit)
     cleaned = clean_table(spark, VideoStore(spark, store_dir).videos.path, output_dir)
     model, _ = run_together(
         spark,

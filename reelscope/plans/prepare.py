@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelscope.cleaning.audit import profile_columns, table_sizes
 from reelscope.cleaning.videos import clean, valid_videos
+from reelscope.collection.comments import COMMENTS_PER_VIDEO
 from reelscope.features.derived import read_stop_words, with_derived
 from reelscope.features.model_table import FittedFeatures, fit_transform
 from reelscope.operators.keyed import update_first_match
 from reelscope.operators.lineage import materialize
 from reelscope.operators.skew import SideTable, spread
+from reelscope.operators.words import WordTable
 from reelscope.sentiment.lexicon import read_dictionary
 from reelscope.sentiment.rollup import attach_rollup, comment_rollup
 from reelscope.sentiment.scoring import with_scores
@@ -34,7 +36,7 @@ class ModelTable:
     catalog: DataFrame
 
 
-def score(comments: StoredTable, dictionary: SideTable, full_rules: bool = False) -> DataFrame:
+def score(comments: StoredTable, dictionary: WordTable, full_rules: bool = False) -> DataFrame:
     """Write every stored comment's score back by ``comment_seq``; return the updated table."""
     comments.rewrite(with_scores(spread(comments.read(), "comment_seq"), dictionary, full_rules))
     return comments.read()
@@ -50,22 +52,28 @@ def write_rollup(videos: StoredTable, rollup: DataFrame) -> None:
 
 
 def enrich(
-    spark: SparkSession, store_dir: str, words_dir: str, output_dir: str, full_rules: bool = False
+    spark: SparkSession,
+    store_dir: str,
+    words_dir: str,
+    output_dir: str,
+    full_rules: bool = False,
+    comment_limit: int = COMMENTS_PER_VIDEO,
 ) -> DataFrame:
     """Score the store's comments and write their roll-up into its video table.
 
+    A video's mean covers all its comments, and its first ``comment_limit`` texts are joined.
     Returns the videos with the roll-up on every copy, and writes them to ``scored_csv``.
     """
     store = VideoStore(spark, store_dir)
     scored = score(store.comments, read_dictionary(spark, words_dir), full_rules)
-    rollup = materialize(comment_rollup(scored))
-    enriched = attach_rollup(store.videos.read(), rollup)
-    run_together(
-        spark,
-        lambda: write_rollup(store.videos, rollup),
-        lambda: write_csv(enriched, f"{output_dir}/scored_csv"),
-    )
-    return enriched
+    rollup, videos = materialize(comment_rollup(scored, comment_limit)), store.videos.read()
+
+    def hand_off() -> DataFrame:
+        enriched = attach_rollup(videos, rollup)
+        write_csv(enriched, f"{output_dir}/scored_csv")
+        return enriched
+
+    return run_together(spark, hand_off, lambda: write_rollup(store.videos, rollup))[0]
 
 
 def clean_table(spark: SparkSession, videos_path: str, output_dir: str) -> DataFrame:

@@ -12,24 +12,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelscope.cleaning.videos import read_clean_videos
-from reelscope.collection.comments import COMMENTS_PER_VIDEO
+from reelscope.collection.comments import CommentPages
 from reelscope.collection.counters import usable_counters
 from reelscope.collection.hits import DEFAULT_SEARCH_TERM, video_hits
-from reelscope.collection.pages import PLACE, distinct_pages
+from reelscope.collection.pages import PLACE
 from reelscope.features.derived import read_stop_words
 from reelscope.features.model_table import read_model_table
 from reelscope.models import linear
 from reelscope.models.dataset import read_dataset
-from reelscope.operators.lineage import materialize
 from reelscope.operators.skew import spread
-from reelscope.plans import collect, prepare, refresh
+from reelscope.plans import collect, prepare, refresh, upkeep
 from reelscope.plans.analyse import predict_views
 from reelscope.plans.full_run import run_everything
 from reelscope.plans.resumable import RunStopped, score_and_clean
 from reelscope.sentiment.lexicon import read_dictionary
 from reelscope.sentiment.reports import commented_videos
 from reelscope.sentiment.rollup import joined_comments, mean_sentiment
-from reelscope.sentiment.scoring import comment_scores
+from reelscope.sentiment.scoring import comment_scores, with_scores
 from reelscope.session import run_folder, run_together
 from reelscope.sources import schemas
 from reelscope.sources.formats import read_csv, write_csv
@@ -62,8 +61,7 @@ def collect_comments(
     hit = video_hits(search, DEFAULT_SEARCH_TERM, deduplicate=False).select("video_id").distinct()
     videos = hit.join(usable_counters(responses).select("video_id").distinct(), "video_id")
     store = VideoStore(spark, f"{output_dir}/store")
-    pages = materialize(distinct_pages(pages))
-    comments = collect.store_comments(pages, videos, store, output_dir, COMMENTS_PER_VIDEO)
+    comments = collect.store_comments(CommentPages(pages), videos, store, output_dir)
     return comments.select(*PLACE, "video_id", "comment_no", "comment", "sentiment_score")
 
 
@@ -140,6 +138,32 @@ def upsert_crawl_into_store(
     return videos.read()
 
 
+def refresh_store_with_crawl(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """The clean videos after a scored store has taken in a new crawl's videos and comments."""
+    output_dir = run_folder(spark, output_dir)
+    store = VideoStore(spark, f"{output_dir}/store")
+    dictionary, _ = run_together(
+        spark,
+        lambda: read_dictionary(spark, data_dir),
+        lambda: store.videos.replace(read_table(spark, data_dir, "videos_raw")),
+    )
+    comments = spread(read_table(spark, data_dir, "comments_raw"), "comment_seq")
+    store.comments.replace(with_scores(comments, dictionary))
+    crawl = tuple(read_table(spark, data_dir, name) for name in schemas.PAGE_TABLES)
+    return upkeep.refresh_store(store, crawl, dictionary, output_dir)
+
+
+def purge_removed_videos(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Each stored video's deleted and kept rows after those the platform removed are purged."""
+    store = VideoStore(spark, f"{run_folder(spark, output_dir)}/store")
+    store.load(data_dir)
+    return upkeep.purge_removed(store, read_table(spark, data_dir, "stats_responses"))
+
+
 def csv_hand_off(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The video archive as the next stage reads it from the CSV files in ``videos_csv``."""
     path = f"{run_folder(spark, output_dir)}/videos_csv"

@@ -2,22 +2,27 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelscope.cleaning.videos import first_copies
-from reelscope.collection.counters import counters_per_video
+from reelscope.collection.counters import attach_counters, counters_per_video
 from reelscope.collection.hits import video_hits
 from reelscope.collection.pages import PLACE
 from reelscope.functions.times import utc_date
 from reelscope.operators.keyed import first_per_key, update_by_key
 from reelscope.operators.ordered import number_rows
-from reelscope.operators.skew import SideTable, spread
-from reelscope.plans.collect import CrawlSettings, looked_up_hits
+from reelscope.operators.skew import spread
+from reelscope.operators.words import WordTable
+from reelscope.plans.collect import CrawlSettings, crawl_hits
 from reelscope.sentiment.scoring import with_scores
 from reelscope.sources import schemas
 from reelscope.sources.formats import report
-from reelscope.sources.store import PartitionedTable, StoredTable
+from reelscope.sources.store import PartitionedTable, StoredTable, VideoStore
+
+_ALL_HITS = 2**63 - 1
 
 
 def _crawl_label(pages: DataFrame, search_term: str) -> str:
@@ -35,14 +40,21 @@ def append_crawl(
 ) -> int:
     """Append a crawl's videos, known or not, numbered on from the stored ones.
 
-    Returns the highest ``video_seq`` stored before. A crawl that was appended already is skipped.
+    Returns the highest ``video_seq`` stored before. Hits that an earlier append of the same crawl
+    covered are skipped, so a retry adds nothing and a higher limit adds just the rest.
     """
     highest = (videos.read().agg(F.max("video_seq")).first()[0] if videos.exists() else 0) or 0
-    label = _crawl_label(pages, settings.search_term)
-    if not videos.has(label):
-        found = looked_up_hits(pages, responses, settings).where("looked_up")
+    prefix = f"{_crawl_label(pages, settings.search_term)}.first-"
+    covered = max((int(label.removeprefix(prefix)) for label in videos.labels(prefix)), default=0)
+    wanted = settings.video_limit or _ALL_HITS
+    if covered < wanted:
+        hits = crawl_hits(pages, settings)
+        if covered:
+            earlier = crawl_hits(pages, replace(settings, video_limit=covered))
+            hits = hits.join(earlier.select(*PLACE), list(PLACE), "left_anti")
+        found = attach_counters(hits, responses).where("looked_up")
         numbered = number_rows(found, PLACE, "video_seq", start=highest + 1)
-        videos.append(numbered.select(*schemas.VIDEO.names), label)
+        videos.append(numbered.select(*schemas.VIDEO.names), f"{prefix}{wanted}")
     return highest
 
 
@@ -71,6 +83,14 @@ class CurrentVideos(StoredTable):
         report(self.read().groupBy("action").count(), f"{output_dir}/merge_counts")
 
 
+def current_videos(store: VideoStore) -> CurrentVideos:
+    """The store's table of one row per video, which starts from its collected videos."""
+    current = CurrentVideos(store.spark, f"{store.folder}/current_videos")
+    if not current.exists():
+        current.load(store.videos.read())
+    return current
+
+
 class DailyComments(PartitionedTable):
     """The comment table in one partition per UTC ``fetch_day``."""
 
@@ -81,7 +101,24 @@ class DailyComments(PartitionedTable):
         """Store whole days of comments, in place of what those days held."""
         self.replace_partitions(comments.withColumn("fetch_day", utc_date("fetched_at")))
 
-    def score_newest_day(self, dictionary: SideTable, full_rules: bool = False) -> None:
+    def catch_up(self, comments: DataFrame) -> None:
+        """Add the comments that are not stored yet. Days without any keep their files.
+
+        Such days are recognised by a checksum of their ``comment_seq``, so no text of theirs is
+        read. Stored comments keep their scores.
+        """
+        if not self.exists():
+            self.load(comments)
+            return
+        checksum = F.bit_xor(F.xxhash64("comment_seq"))
+        tables = [comments.withColumn("fetch_day", utc_date("fetched_at")), self.read()]
+        given, known = (set(table.groupBy("fetch_day").agg(checksum).collect()) for table in tables)
+        if days := [day for day, _ in given - known]:
+            given, known = (table.where(F.col("fetch_day").isin(days)) for table in tables)
+            new = given.join(known, ["fetch_day", "comment_seq"], "left_anti")
+            self.replace_partitions(known.unionByName(new))
+
+    def score_newest_day(self, dictionary: WordTable, full_rules: bool = False) -> None:
         """Score the newest day's comments. No file of another day is read or written."""
         if days := self.partitions():
             newest = spread(self.read_partition(max(days)), "comment_seq")

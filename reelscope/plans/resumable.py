@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from reelscope.cleaning.videos import clean
+from reelscope.collection.comments import COMMENTS_PER_VIDEO
 from reelscope.operators.skew import spread
 from reelscope.operators.small import small_frame
 from reelscope.sentiment.lexicon import read_dictionary
@@ -52,20 +53,26 @@ class StagedRun:
 
 
 def score_and_clean(
-    spark: SparkSession, data_dir: str, run_dir: str, stop_in: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    run_dir: str,
+    full_rules: bool = False,
+    comment_limit: int = COMMENTS_PER_VIDEO,
+    stop_in: str | None = None,
 ) -> DataFrame:
     """Run or resume the stages ``scored``, ``enriched`` and ``cleaned``; return the last.
 
-    The run folder stands for one state of the inputs: take a new one when they change.
+    The run folder stands for one state of the inputs and settings: take a new one if they change.
     """
     run = StagedRun(spark, run_dir, stop_in)
 
     def score() -> DataFrame:
         comments = spread(read_table(spark, data_dir, "comments_raw"), "comment_seq")
-        return with_scores(comments, read_dictionary(spark, data_dir))
+        return with_scores(comments, read_dictionary(spark, data_dir), full_rules)
 
     def enrich() -> DataFrame:
-        return attach_rollup(read_table(spark, data_dir, "videos_raw"), comment_rollup(scored))
+        rollup = comment_rollup(scored, comment_limit)
+        return attach_rollup(read_table(spark, data_dir, "videos_raw"), rollup)
 
     scored = run.stage("scored", schemas.COMMENT, score)
     enriched = run.stage("enriched", schemas.ENRICHED_VIDEO, enrich)

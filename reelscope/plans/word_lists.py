@@ -1,4 +1,4 @@
-"""Setting up the three word tables for English from a sentiment lexicon file."""
+"""Setting up the three word tables from a sentiment lexicon file and a stop-word file."""
 
 from __future__ import annotations
 
@@ -11,6 +11,7 @@ from reelscope.sentiment.scoring import BOOST
 from reelscope.sources.formats import publish
 from reelscope.sources.schemas import TABLES
 from reelscope.sources.tables import table_path
+from reelscope.sources.versions import exists
 
 # The English words that strengthen, weaken and negate a sentiment word in the published scoring
 # method, and its idioms with their valences. Forms with "n't" negate by rule.
@@ -41,23 +42,40 @@ IDIOMS = {
 }
 
 
-def read_lexicon_file(spark: SparkSession, path: str) -> DataFrame:
-    """Read lines that start with a token, a tab and a valence. A token's last line counts."""
+def _token_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Each line's ``token``, which is its text before any tab without edge spaces, if not empty."""
     fields = F.split("value", "\t")
-    entries = (
-        spark.read.text(path)
-        .where(F.trim("value") != "")
-        .select(
-            fields[0].alias("token"),
-            fields[1].cast("double").alias("valence"),
-            F.monotonically_increasing_id().alias("line"),
-        )
+    place = ["_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id()]
+    lines = spark.read.text(path).select(
+        F.trim(fields[0]).alias("token"),
+        F.get(fields, 1).alias("rest"),
+        F.struct(*place).alias("line"),
     )
-    return entries.groupBy("token").agg(F.max_by("valence", "line").alias("valence"))
+    return lines.where(F.col("token") != "")
+
+
+def read_lexicon_file(spark: SparkSession, path: str) -> DataFrame:
+    """Read lines that start with a token, a tab and a valence. A token's last line counts."""
+    valence = F.max_by(F.coalesce("rest", F.lit("missing")).cast("double"), "line")
+    return _token_lines(spark, path).groupBy("token").agg(valence.alias("valence"))
 
 
-def load_word_lists(spark: SparkSession, lexicon_path: str, words_dir: str) -> None:
-    """Write the file's lexicon, the English modifiers and Spark's English stop words."""
+def read_stop_word_file(spark: SparkSession, path: str) -> DataFrame:
+    """Read one word per line. Nothing counts as a quote, a comment or a missing value."""
+    return _token_lines(spark, path).select(F.col("token").alias("word")).distinct()
+
+
+def load_word_lists(
+    spark: SparkSession, lexicon_path: str, words_dir: str, stop_words_path: str | None = None
+) -> None:
+    """Replace the folder's lexicon, and its stop words if a file is given, by the files' entries.
+
+    Lists that the folder still lacks are set up for English: the modifiers above, and Spark's stop
+    words.
+    """
+    publish(read_lexicon_file(spark, lexicon_path), table_path(words_dir, "sentiment_lexicon"))
+    if stop_words_path:
+        publish(read_stop_word_file(spark, stop_words_path), table_path(words_dir, "stop_words"))
     modifiers = [
         *[(word, "booster", BOOST) for word in INTENSIFIERS],
         *[(word, "booster", -BOOST) for word in DAMPENERS],
@@ -65,6 +83,6 @@ def load_word_lists(spark: SparkSession, lexicon_path: str, words_dir: str) -> N
         *[(phrase, "idiom", valence) for phrase, valence in IDIOMS.items()],
     ]
     stop_words = zip(sorted(set(StopWordsRemover.loadDefaultStopWords("english"))))
-    publish(read_lexicon_file(spark, lexicon_path), table_path(words_dir, "sentiment_lexicon"))
     for name, rows in {"sentiment_modifiers": modifiers, "stop_words": stop_words}.items():
-        publish(small_frame(spark, rows, TABLES[name]), table_path(words_dir, name))
+        if not exists(spark, table_path(words_dir, name)):
+            publish(small_frame(spark, rows, TABLES[name]), table_path(words_dir, name))

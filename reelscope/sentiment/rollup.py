@@ -19,14 +19,17 @@ def _joined_texts() -> Column:
     return F.array_join(texts["comment"], SEPARATOR)
 
 
+def _mean() -> Column:
+    return mean_score(F.sum(score_units()), F.count("*")).alias("avg_sentiment")
+
+
 def _texts(comments: DataFrame) -> DataFrame:
     return comments.where(F.col("comment").isNotNull()).select("video_id", "comment_seq", "comment")
 
 
 def mean_sentiment(comments: DataFrame) -> DataFrame:
     """Each video's ``avg_sentiment`` over all its scored comments; neutral ones count."""
-    mean = mean_score(F.sum(score_units()), F.count("*"))
-    return comments.groupBy("video_id").agg(mean.alias("avg_sentiment"))
+    return comments.groupBy("video_id").agg(_mean())
 
 
 def joined_comments(comments: DataFrame, limit: int = COMMENTS_PER_VIDEO) -> DataFrame:
@@ -40,6 +43,11 @@ def comment_rollup(comments: DataFrame, limit: int = COMMENTS_PER_VIDEO) -> Data
     return mean_sentiment(comments).join(joined_comments(comments, limit), "video_id", "left")
 
 
+def capped_rollup(comments: DataFrame) -> DataFrame:
+    """``comment_rollup`` in one aggregate, for non-null texts that are limited per video."""
+    return comments.groupBy("video_id").agg(_mean(), _joined_texts().alias("comments"))
+
+
 def attach_rollup(videos: DataFrame, rollup: DataFrame) -> DataFrame:
     """Give every copy of a video its roll-up, in place of any it had; null without comments."""
     bare = videos.drop("comments", "avg_sentiment")

@@ -3,12 +3,15 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from reelscope.catalog import all_queries
 from reelscope.cleaning.videos import read_clean_videos
+from reelscope.collection.comments import CommentPages
 from reelscope.collection.hits import video_hits
+from reelscope.operators.ordered import running_totals
 from reelscope.sentiment.lexicon import read_dictionary
-from reelscope.sentiment.scoring import comment_scores
+from reelscope.sentiment.scoring import with_scores
 from reelscope.sources.tables import read_table
 
 
@@ -23,6 +26,20 @@ def plan(capsys, configure):
     return explain
 
 
+@pytest.fixture
+def steps(spark, monkeypatch):
+    """The frames that get checkpointed, whose plans the final one no longer shows."""
+    frames, frame_type = [], type(spark.range(0))
+    checkpoint = frame_type.checkpoint
+
+    def recorded(frame):
+        frames.append(frame)
+        return checkpoint(frame)
+
+    monkeypatch.setattr(frame_type, "checkpoint", recorded)
+    return frames
+
+
 def nodes(plan, name):
     return re.findall(rf"^\(\d+\) {name}\b.*?\n\n", plan, re.MULTILINE | re.DOTALL)
 
@@ -34,14 +51,28 @@ def test_cleaning_drops_copies_and_unused_texts_before_its_only_shuffle(spark, s
     assert "Partial" in nodes(text, "WindowGroupLimit")[0]
 
 
-def test_scoring_tokenises_once_and_shuffles_no_text(spark, sample_dir, plan):
+@pytest.mark.parametrize("full_rules", [False, True])
+def test_scoring_scans_and_tokenises_once_and_shuffles_nothing(spark, sample_dir, plan, full_rules):
     comments = read_table(spark, sample_dir, "comments_raw")
-    text = plan(comment_scores(comments, read_dictionary(spark, sample_dir)))
-    (exchange,) = nodes(text, "Exchange")
-    assert "comment#" not in exchange and "token" not in exchange
+    text = plan(with_scores(comments, read_dictionary(spark, sample_dir), full_rules))
+    assert len(nodes(text, "Scan")) == 1 and not nodes(text, r"\w*Exchange")
     assert text.count("regexp_extract_all(") == 1
 
 
+def test_collection_drops_unneeded_pages_before_it_shuffles_a_text(spark, sample_dir, plan, steps):
+    pages = CommentPages(read_table(spark, sample_dir, "comment_pages"))
+    assert not any("items#" in node for step in steps for node in nodes(plan(step), "Exchange"))
+    text = plan(pages.comments_of(read_table(spark, sample_dir, "videos_raw")))
+    (exchange,) = [node for node in nodes(text, "Exchange") if "hashpartitioning(fetch_no" in node]
+    assert text.index(nodes(text, "BroadcastHashJoin")[-1]) < text.index(exchange)
+
+
+def test_sliced_windows_keep_each_slice_in_a_task_of_its_own(spark, plan):
+    totals = running_totals(spark.range(1000), [], ["id"], ["id"])
+    assert totals.select(F.spark_partition_id()).distinct().count() == 4
+    assert len([node for node in nodes(plan(totals), "Exchange") if "_position#" in node]) == 1
+
+
 def test_the_search_term_and_the_fields_used_reach_the_scan(spark, sample_dir, plan):
     hits = video_hits(read_table(spark, sample_dir, "search_pages"), "shorts")
     (scan,) = nodes(plan(hits.select("video_id")), "Scan")
@@ -67,6 +98,6 @@ def test_comments_are_limited_before_any_shuffle(spark, sample_dir, plan):
         "views_against_channel_history",
     ],
 )
-def test_no_single_task_no_cross_join_and_no_python(spark, tiny_dir, plan, name):
-    text = plan(all_queries()[name](spark, tiny_dir))
+def test_no_single_task_no_cross_join_and_no_python(spark, tiny_dir, plan, steps, name):
+    text = "".join(map(plan, [all_queries()[name](spark, tiny_dir), *steps]))
     assert not re.search("SinglePartition|CartesianProduct|NestedLoopJoin|EvalPython", text)
