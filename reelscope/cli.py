@@ -10,7 +10,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import SparkSession
 
 from reelscope.catalog import all_queries
-from reelscope.plans import analyse, collect, prepare, refresh
+from reelscope.plans import analyse, collect, prepare, refresh, upkeep
 from reelscope.plans.full_run import run_everything
 from reelscope.plans.resumable import score_and_clean
 from reelscope.plans.word_lists import load_word_lists
@@ -21,8 +21,9 @@ from reelscope.sources.formats import publish, read_csv, read_parquet
 from reelscope.sources.landing import land_tables, read_landed
 from reelscope.sources.store import VideoStore
 from reelscope.sources.tables import read_table
-from reelscope.sources.versions import VersionedFolder, current_folders
+from reelscope.sources.versions import SupersededRows, VersionedFolder, current_folders
 from reelscope.streaming import comments, crawl, sentiment
+from reelscope.streaming.job import StreamJob
 
 Arguments = argparse.Namespace
 
@@ -74,8 +75,8 @@ def _load(spark: SparkSession, args: Arguments) -> None:
 
 
 def _load_words(spark: SparkSession, args: Arguments) -> None:
-    """Set up the word tables for English from a tab-separated sentiment lexicon."""
-    load_word_lists(spark, args.input, args.words)
+    """Set up the word tables from a tab-separated sentiment lexicon and your stop words."""
+    load_word_lists(spark, args.input, args.words, args.stop_words)
 
 
 def _load_lines(spark: SparkSession, args: Arguments) -> None:
@@ -103,29 +104,40 @@ def _append(spark: SparkSession, args: Arguments) -> None:
 
 def _merge(spark: SparkSession, args: Arguments) -> None:
     """Merge a landed crawl into the store's table of one row per video."""
-    current = refresh.CurrentVideos(spark, f"{args.store}/current_videos")
-    if not current.exists():
-        current.load(VideoStore(spark, args.store).videos.read())
+    current = refresh.current_videos(VideoStore(spark, args.store))
     pages = read_landed(spark, args.landing, "search_pages")
     current.merge_crawl(pages, read_landed(spark, args.landing, "stats_responses"), args.output)
 
 
+def _refresh(spark: SparkSession, args: Arguments) -> None:
+    """Merge a landed crawl into a scored store, score its new comments, and clean again."""
+    store, dictionary = VideoStore(spark, args.store), read_dictionary(spark, args.words)
+    landed = tuple(read_landed(spark, args.landing, name) for name in schemas.PAGE_TABLES)
+    options = args.output, args.full_rules, args.comment_limit
+    upkeep.refresh_store(store, landed, dictionary, *options)
+
+
+def _purge(spark: SparkSession, args: Arguments) -> None:
+    """Drop the videos that the platform no longer serves, with their comments, from the store."""
+    responses = read_landed(spark, args.landing, "stats_responses")
+    upkeep.purge_removed(VideoStore(spark, args.store), responses)
+
+
 def _enrich(spark: SparkSession, args: Arguments) -> None:
     """Score the stored comments and roll them up into the stored videos."""
-    prepare.enrich(spark, args.store, args.words, args.output, args.full_rules)
+    prepare.enrich(spark, args.store, args.words, args.output, args.full_rules, args.comment_limit)
 
 
 def _score_day(spark: SparkSession, args: Arguments) -> None:
-    """Score only the newest day of the store's day-partitioned comments."""
+    """File the store's new comments by day, and score only the newest day."""
     daily = refresh.DailyComments(spark, f"{args.store}/daily_comments")
-    if not daily.exists():
-        daily.load(VideoStore(spark, args.store).comments.read())
+    daily.catch_up(VideoStore(spark, args.store).comments.read())
     daily.score_newest_day(read_dictionary(spark, args.words), args.full_rules)
 
 
 def _resume(spark: SparkSession, args: Arguments) -> None:
     """Score, enrich and clean, reusing the stages that the output folder already holds."""
-    score_and_clean(spark, args.data, args.output)
+    score_and_clean(spark, args.data, args.output, args.full_rules, args.comment_limit)
 
 
 def _check(spark: SparkSession, args: Arguments) -> None:
@@ -158,24 +170,37 @@ def _predict(spark: SparkSession, args: Arguments) -> None:
     analyse.predict_views(read_csv(spark, args.input, schemas.CLEAN_VIDEO), args.model, args.output)
 
 
-def _stream(spark: SparkSession, args: Arguments) -> None:
-    """Keep a streaming job's tables current, once or continually."""
+def _stream_job(spark: SparkSession, args: Arguments) -> StreamJob:
     if args.job in _PAGE_STREAMS:
-        job = _PAGE_STREAMS[args.job](spark, args.store)
-    elif args.data is None:
+        return _PAGE_STREAMS[args.job](spark, args.store)
+    if args.data is None:
         raise SystemExit(f"{args.job} needs --data for its word lists")
-    elif args.job == "video-sentiment":
-        job = sentiment.VideoSentiment(spark, args.store, read_dictionary(spark, args.data))
-    else:
-        videos = read_table(spark, args.data, "videos_raw")
-        dictionary = read_dictionary(spark, args.data)
-        job = sentiment.HourlySentiment(spark, args.store, dictionary, videos)
+    dictionary = read_dictionary(spark, args.data)
+    if args.job == "video-sentiment":
+        return sentiment.VideoSentiment(spark, args.store, dictionary, args.full_rules)
+    videos = read_table(spark, args.data, "videos_raw")
+    return sentiment.HourlySentiment(spark, args.store, dictionary, videos, args.full_rules)
+
+
+def _stream(spark: SparkSession, args: Arguments) -> None:
+    """Keep a streaming job's tables current, once or continually."""
+    job = _stream_job(spark, args)
     if args.every:
         job.start(args.landing, processingTime=args.every).awaitTermination()
     else:
         job.catch_up(args.landing)
 
 
+def _settle(spark: SparkSession, args: Arguments) -> None:
+    """Rewrite a stopped streaming job's tables with one row per key, for any reader."""
+    _stream_job(spark, args).settle()
+
+
+def _export(spark: SparkSession, args: Arguments) -> None:
+    """Write a streaming job's current result as plain Parquet to a new folder."""
+    _stream_job(spark, args).result().write.parquet(args.output)
+
+
 def _query(spark: SparkSession, args: Arguments) -> None:
     """Run a ready-made query on a data folder, and show or store its result."""
     query = all_queries()[args.name]
@@ -217,29 +242,37 @@ def build_parser() -> argparse.ArgumentParser:
     for added in (everything, collecting, appending):
         added.add_argument("--search-term", default=defaults.search_term)
         added.add_argument("--video-limit", type=_limit, help="keep only the first hits")
-    for added in (everything, collecting):
+    rolling_up = [
+        everything,
+        command(_enrich, "store", "words", "output"),
+        command(_refresh, "landing", "store", "words", "output"),
+        command(_resume, "data", "output"),
+    ]
+    for added in (collecting, *rolling_up):
         added.add_argument("--comment-limit", type=_limit, default=defaults.comment_limit)
-    scoring = [command(_enrich, "store", "words", "output"), command(_score_day, "store", "words")]
-    for added in (everything, *scoring):
+    stream = command(_stream, "landing", "store")
+    stream.add_argument("--every", help="keep running, with a batch as often as '1 minute'")
+    streaming = [stream, command(_settle, "store"), command(_export, "store", "output")]
+    for added in streaming:
+        added.add_argument("job", choices=[*_PAGE_STREAMS, *_SCORING_STREAMS])
+        added.add_argument("--data", help="data folder with the word lists and videos_raw")
+    for added in (*rolling_up, command(_score_day, "store", "words"), stream):
         added.add_argument("--full-rules", action="store_true", help="also score idioms and hedges")
+    parser.set_defaults(full_rules=False)
     command(_load, "data", "store")
-    command(_load_words, "input", "words")
+    loading = command(_load_words, "input", "words")
+    loading.add_argument("--stop-words", help="file with one stop word per line")
     command(_load_lines, "data", "output")
     command(_land, "data", "landing")
     command(_load_export, "input", "output")
     command(_merge, "landing", "store", "output")
-    command(_resume, "data", "output")
+    command(_purge, "landing", "store")
     command(_check, "input", "output")
     command(_clean, "input", "output")
     command(_features, "input", "words", "output")
     command(_apply_features, "input", "model", "output")
     command(_analyse, "input", "output")
     command(_predict, "input", "model", "output")
-
-    stream = command(_stream, "landing", "store")
-    stream.add_argument("job", choices=[*_PAGE_STREAMS, *_SCORING_STREAMS])
-    stream.add_argument("--data", help="data folder with the word lists and videos_raw")
-    stream.add_argument("--every", help="keep running, with a batch as often as '1 minute'")
     query = command(_query, "data")
     query.add_argument("name", choices=all_queries(), metavar="name", help="one of: %(choices)s")
     query.add_argument("--output", help="folder for the result and whatever else it writes")
@@ -254,5 +287,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("reelscope").setLevel(logging.INFO)
     try:
         args.run(SparkSession.getActiveSession() or build_session(), args)
-    except (FileNotFoundError, schemas.SchemaMismatch) as problem:
+    except (FileNotFoundError, schemas.SchemaMismatch, SupersededRows) as problem:
         raise SystemExit(f"reelscope: {problem}") from problem

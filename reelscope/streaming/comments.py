@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from functools import reduce
+from itertools import pairwise
+from operator import or_
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelscope.collection.comments import (
@@ -20,12 +24,29 @@ from reelscope.session import run_together
 from reelscope.sources.store import KeyedTable
 from reelscope.streaming.job import SeenPages, StreamJob
 
+VIDEO_BUCKETS = 1 << 16
+MAX_RANGES = 32
+
+
+def _with_bucket(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("bucket", F.pmod(F.xxhash64("video_id"), F.lit(VIDEO_BUCKETS)))
+
+
+def in_buckets_of(videos: DataFrame) -> Column:
+    """A filter that keeps at least these videos' buckets, as a few ranges that a scan can use."""
+    buckets = sorted(bucket for (bucket,) in _with_bucket(videos)[["bucket"]].distinct().collect())
+    widest = sorted(range(1, len(buckets)), key=lambda at: buckets[at - 1] - buckets[at])
+    cuts = sorted({0, *widest[: MAX_RANGES - 1], len(buckets)})
+    ranges = (F.col("bucket").between(buckets[a], buckets[b - 1]) for a, b in pairwise(cuts))
+    return reduce(or_, ranges, F.lit(False))
+
 
 class CollectComments(StreamJob):
     """Each video's first comments. A late page can push some out, and a late failure void them.
 
     Comments beyond the limit or after a failure can never come back. So the stored comments, the
-    failed pages and the new batch are all it takes to work out a video's comments again.
+    failed pages and the new batch are all it takes to work out a video's comments again. Both
+    tables are ordered by a hash ``bucket`` of the video, and a batch reads only those it touches.
     """
 
     inputs = ("comment_pages",)
@@ -33,38 +54,35 @@ class CollectComments(StreamJob):
     def __init__(self, spark: SparkSession, store_dir: str, limit: int = COMMENTS_PER_VIDEO):
         super().__init__(spark, store_dir)
         self._limit = limit
-        self.comments = KeyedTable(
-            spark,
-            f"{store_dir}/comments",
-            "video_id string, comment_no int, fetch_no bigint, item_pos int, comment string",
-            ["video_id", "comment_no"],
-        )
-        self.failures = KeyedTable(
-            spark,
-            f"{store_dir}/failed_pages",
-            "video_id string, fetch_no bigint, fetched_at timestamp, error string",
-            ["video_id", "fetch_no"],
-        )
+        comment = "comment_no int, fetch_no bigint, item_pos int, comment string"
+        failure = "fetch_no bigint, fetched_at timestamp, error string"
+        self.comments = self._table("comments", "comment_no", comment)
+        self.failures = self._table("failed_pages", "fetch_no", failure)
+
+    def _table(self, name: str, number: str, columns: str) -> KeyedTable:
+        schema, key = f"bucket bigint, video_id string, {columns}", ["bucket", "video_id", number]
+        return KeyedTable(self.spark, f"{self.store_dir}/{name}", schema, key, sorted_by="bucket")
 
     def absorb(self, batch: DataFrame, label: str) -> None:
         pages = materialize(batch)
         videos = SideTable.of_values(pages, "video_id")
+        touched = in_buckets_of(videos.entries)
         stored, _ = run_together(
             self.spark,
-            lambda: materialize(self.comments.read(among=videos)),
-            lambda: self.failures.upsert(failed_pages(pages).distinct(), label),
+            lambda: materialize(self.comments.read(videos, touched)),
+            lambda: self.failures.upsert(_with_bucket(failed_pages(pages).distinct()), label),
         )
         entries = (
             comment_entries(pages)
             .unionByName(stored, allowMissingColumns=True)
-            .unionByName(self.failures.read(among=videos), allowMissingColumns=True)
+            .unionByName(self.failures.read(videos, touched), allowMissingColumns=True)
             .select("video_id", *PLACE, "comment")
             .distinct()
         )
-        self.comments.swap(stored, until_first_failure(entries, self._limit), label)
+        self.comments.swap(stored, _with_bucket(until_first_failure(entries, self._limit)), label)
 
     def result(self) -> DataFrame:
-        return self.comments.read()
+        return self.comments.read().drop("bucket")
 
 
 class FetchSessions(StreamJob):
@@ -72,7 +90,8 @@ class FetchSessions(StreamJob):
 
     Pages are first summed per cell of one gap's length, whose pages all share a session. So the
     window that joins cells and stored sessions has at most two rows per video and gap of elapsed
-    time, however many pages a video has.
+    time, however many pages a video has. A session is stored with its first and last cell, so a
+    batch reads only the files around its own span of time.
     """
 
     inputs = ("comment_pages",)
@@ -84,9 +103,11 @@ class FetchSessions(StreamJob):
         self._gap = gap
         schema = (
             "video_id string, first_at timestamp, last_at timestamp, "
-            "page_count bigint, failed_pages bigint, thread_count bigint"
+            "page_count bigint, failed_pages bigint, thread_count bigint, "
+            "first_cell bigint, last_cell bigint"
         )
-        self.sessions = KeyedTable(spark, f"{store_dir}/sessions", schema, ["video_id", "first_at"])
+        path, key = f"{store_dir}/sessions", ["video_id", "first_at", "first_cell"]
+        self.sessions = KeyedTable(spark, path, schema, key, sorted_by="first_cell")
         self._seen = SeenPages(spark, store_dir)
 
     def prepare(self, pages: DataFrame) -> DataFrame:
@@ -102,14 +123,26 @@ class FetchSessions(StreamJob):
 
     def absorb(self, batch: DataFrame, label: str) -> None:
         with self._seen.unseen(batch, label) as pages:
-            cells = self._combine(pages.withColumn("part", period_number("first_at", self._gap)))
-            stored = materialize(self.sessions.read(among=SideTable.of_values(pages, "video_id")))
-            self.sessions.swap(stored, self._join_close(cells.unionByName(stored)), label)
+            pages = pages.withColumn("part", period_number("first_at", self._gap))
+            stored = materialize(self.sessions_near(pages))
+            joined = self._join_close(self._combine(pages).unionByName(stored))
+            self.sessions.swap(stored, joined, label)
+
+    def sessions_near(self, pages: DataFrame) -> DataFrame:
+        """The stored sessions that pages of these videos, in these cells ``part``, could extend."""
+        videos, (first, last) = run_together(
+            self.spark,
+            lambda: SideTable.of_values(pages, "video_id"),
+            pages.agg(F.min("part") - 1, F.max("part") + 1).first,
+        )
+        near = (F.col("last_cell") >= F.lit(first)) & (F.col("first_cell") <= F.lit(last))
+        return self.sessions.read(videos, near)
 
     def _combine(self, spans: DataFrame) -> DataFrame:
         ends = [F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at")]
         counts = [F.sum(name).alias(name) for name in self._COUNTS]
-        return spans.groupBy("video_id", "part").agg(*ends, *counts).drop("part")
+        cells = {f"{end}_cell": period_number(f"{end}_at", self._gap) for end in ("first", "last")}
+        return spans.groupBy("video_id", "part").agg(*ends, *counts).drop("part").withColumns(cells)
 
     def _join_close(self, spans: DataFrame) -> DataFrame:
         in_time = Window.partitionBy("video_id").orderBy("first_at", "last_at")
@@ -119,4 +152,4 @@ class FetchSessions(StreamJob):
         return self._combine(marked.withColumn("part", F.count_if("paused").over(in_time)))
 
     def result(self) -> DataFrame:
-        return self.sessions.read()
+        return self.sessions.read().drop("first_cell", "last_cell")

@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from reelscope.collection.pages import distinct_pages
 from reelscope.operators.lineage import materialize
+from reelscope.session import run_together
 from reelscope.sources.landing import land, stream_landed
 from reelscope.sources.store import KeyedTable
 from reelscope.sources.tables import read_table
@@ -64,12 +65,18 @@ class StreamJob(ABC):
         """Absorb whatever has landed since the last start, then stop."""
         self.start(landing_dir, batch_files, availableNow=True).awaitTermination()
 
+    def settle(self) -> None:
+        """Rewrite the job's public tables with one row per key. The job must not be running."""
+        public = [table for name, table in vars(self).items() if not name.startswith("_")]
+        run_together(self.spark, *[t.compact for t in public if isinstance(t, KeyedTable)])
+
 
 class SeenPages:
     """The request numbers absorbed so far, for jobs whose counts a second copy would double."""
 
     def __init__(self, spark: SparkSession, store_dir: str):
-        self._numbers = KeyedTable(spark, f"{store_dir}/seen_pages", "fetch_no long", ["fetch_no"])
+        path = f"{store_dir}/seen_pages"
+        self._numbers = KeyedTable(spark, path, "fetch_no long", ["fetch_no"], sorted_by="fetch_no")
 
     @contextmanager
     def unseen(self, batch: DataFrame, label: str) -> Iterator[DataFrame]:
@@ -88,7 +95,8 @@ def replay(job: StreamJob, data_dir: str, deliveries: int = 3) -> DataFrame:
     """Fill a new job's tables from the archived tables of a data folder; return its result.
 
     The rows reach the job's ``landing`` folder in a few deliveries that ignore their order, and
-    the job stops after each, so the result has been through late data and restarts.
+    the job stops after each, so the result has been through late data and restarts. The tables
+    end up settled.
     """
     landing_dir = f"{job.store_dir}/landing"
     for delivery in range(deliveries):
@@ -97,4 +105,5 @@ def replay(job: StreamJob, data_dir: str, deliveries: int = 3) -> DataFrame:
             due = F.pmod(F.xxhash64(table.columns[0]), F.lit(deliveries)) == delivery
             land(table.where(due), landing_dir, name)
         job.catch_up(landing_dir)
+    job.settle()
     return job.result()

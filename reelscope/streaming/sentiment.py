@@ -6,6 +6,8 @@ so no old comment is read again and the result does not depend on the batching.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,8 @@ from reelscope.cleaning.videos import first_copies
 from reelscope.functions.times import utc_hour_start
 from reelscope.operators.lineage import materialize
 from reelscope.operators.skew import SideTable, spread
-from reelscope.sentiment.scoring import comment_scores, mean_score, score_units, with_scores
+from reelscope.operators.words import WordTable
+from reelscope.sentiment.scoring import mean_score, score_units, with_scores
 from reelscope.session import run_together
 from reelscope.sources import schemas
 from reelscope.sources.store import KeyedTable, StoredTable
@@ -30,9 +33,11 @@ class VideoSentiment(StreamJob):
 
     inputs = ("comments_raw",)
 
-    def __init__(self, spark: SparkSession, store_dir: str, dictionary: SideTable):
+    def __init__(
+        self, spark: SparkSession, store_dir: str, dictionary: WordTable, full_rules: bool = False
+    ):
         super().__init__(spark, store_dir)
-        self._dictionary = dictionary
+        self._score = partial(with_scores, dictionary=dictionary, full_rules=full_rules)
         self.comments = StoredTable(spark, f"{store_dir}/comments", schemas.COMMENT)
         self.totals = KeyedTable(
             spark,
@@ -51,7 +56,7 @@ class VideoSentiment(StreamJob):
         )
 
     def absorb(self, batch: DataFrame, label: str) -> None:
-        scored = materialize(with_scores(spread(batch, "comment_seq"), self._dictionary))
+        scored = materialize(self._score(spread(batch, "comment_seq")))
         increments = scored.select(
             "video_id",
             F.lit(1).alias("comment_count"),
@@ -80,10 +85,15 @@ class HourlySentiment(StreamJob):
     _SUMS = ("comment_count", "negative_count", "score_units")
 
     def __init__(
-        self, spark: SparkSession, store_dir: str, dictionary: SideTable, videos: DataFrame
+        self,
+        spark: SparkSession,
+        store_dir: str,
+        dictionary: WordTable,
+        videos: DataFrame,
+        full_rules: bool = False,
     ):
         super().__init__(spark, store_dir)
-        self._dictionary = dictionary
+        self._score = partial(with_scores, dictionary=dictionary, full_rules=full_rules)
         self._channels = materialize(first_copies(videos).select("video_id", "channel"))
         schema = (
             "hour_start timestamp, channel string, "
@@ -95,8 +105,7 @@ class HourlySentiment(StreamJob):
         return rows.groupBy(*self._KEY).agg(*[F.sum(name).alias(name) for name in self._SUMS])
 
     def absorb(self, batch: DataFrame, label: str) -> None:
-        comments = spread(batch, "comment_seq")
-        scored = comment_scores(comments, self._dictionary, ["video_id", "fetched_at"])
+        scored = self._score(spread(batch, "comment_seq"))
         hour = utc_hour_start("fetched_at").alias("hour_start")
         # Summed before the join, the busiest video has only one row per hour to look up.
         sums = scored.groupBy("video_id", hour).agg(

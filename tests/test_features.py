@@ -1,10 +1,15 @@
-"""Fitted features on new videos, and the names of the vocabulary columns."""
+"""Fitted features, vocabularies and codes, on made-up videos with hand-written answers."""
 
+from reelscope.analysis.queries import approx_frequent_comment_terms
+from reelscope.cli import main
+from reelscope.features import queries
 from reelscope.features.derived import read_stop_words
 from reelscope.features.model_table import FittedFeatures
 from reelscope.features.vocabulary import tag_column_names
 from reelscope.operators.small import small_frame
 from reelscope.sources.schemas import CLEAN_VIDEO
+from tests.awkward import START, write_folder
+from tests.compare import rows
 
 
 def videos(spark, *described):
@@ -32,3 +37,38 @@ def test_saved_features_apply_to_unseen_values(spark, awkward_dir, tmp_path):
     assert (row.views, row.likes, row.tag_num) == (2.0, 0.0, 2.0)
     assert (row.tag_flags, row.term_counts) == ([0, 1], [0, 2])
     assert (row.time_period_enc, row.duration_segment_enc) == (None, None)
+
+
+def stored_video(number, title="a title", channel="a channel"):
+    return number, f"v{number}", title, channel, None, 9, 1, 1
+
+
+def test_channels_are_coded_exactly_as_written(spark, tmp_path):
+    names = ["b", None, "", "B", "b ", "b", "é"]
+    archive = [(*stored_video(at, channel=name), 0.0, "") for at, name in enumerate(names)]
+    found = queries.encode_channels(spark, write_folder(tmp_path, {"video_archive": archive}))
+    expected = [(2, 2), (None, None), (0, 1), (1, 1), (3, 1), (2, 2), (4, 1)]
+    assert [row[2:] for row in rows(found)] == expected
+
+
+def test_a_mark_made_by_lower_casing_cuts_terms_but_not_keywords(spark, tmp_path):
+    video = stored_video(1, "İstanbul İyi")
+    tables = {"videos_raw": [video], "video_archive": [(*video, 0.0, "")]}
+    folder = write_folder(tmp_path, tables | {"comments_raw": [(1, "v", video[2], 0.0, START)]})
+    whole = [("i\u0307stanbul",), ("i\u0307yi",)]
+    assert rows(queries.keyword_counts(spark, folder), "term") == whole
+    assert rows(approx_frequent_comment_terms(spark, folder), "term") == whole
+    assert rows(queries.term_frequencies(spark, folder), "term") == [("stanbul",), ("yi",)]
+    assert queries.title_text_features(spark, folder).first().terms == ["stanbul", "yi"]
+
+
+def test_a_stop_word_file_decides_the_keywords(spark, tmp_path):
+    def keywords(option=""):
+        main(f"load-words --input {tmp_path}/lexicon.txt --words {tmp_path} {option}".split())
+        titles = videos(spark, ("the null cat", 7, 10))
+        return FittedFeatures.fit(titles, read_stop_words(spark, str(tmp_path))).keywords
+
+    (tmp_path / "lexicon.txt").write_text("fine\t1\n")
+    (tmp_path / "stop.txt").write_text(" cat \n\nnull\tnot a missing value\ncat\n")
+    assert keywords() == ["cat", "null"]
+    assert keywords(f"--stop-words {tmp_path}/stop.txt") == ["the"]

@@ -1,5 +1,6 @@
 """What the jobs write, and that running them again does no harm."""
 
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
@@ -9,7 +10,7 @@ from reelscope.cli import main
 from reelscope.collection.pages import with_arrival_number
 from reelscope.collection.queries import failed_comment_pages
 from reelscope.operators.small import small_frame
-from reelscope.plans import collect, prepare, refresh
+from reelscope.plans import collect, prepare, refresh, upkeep
 from reelscope.plans.resumable import RunStopped, score_and_clean
 from reelscope.sentiment.lexicon import read_dictionary
 from reelscope.sources import schemas
@@ -17,7 +18,7 @@ from reelscope.sources.formats import read_csv
 from reelscope.sources.landing import land_tables
 from reelscope.sources.store import VideoStore
 from reelscope.sources.tables import read_table
-from reelscope.sources.versions import current_folders
+from tests.awkward import START, WORD_LISTS, hit, statistics, thread, write_folder
 from tests.compare import rows
 
 
@@ -26,11 +27,6 @@ def landing_dir(spark, tiny_dir):
     return land_tables(spark, tiny_dir, schemas.PAGE_TABLES)
 
 
-@pytest.fixture
-def written(spark, tmp_path):
-    return lambda name: spark.read.parquet(*current_folders(spark, f"{tmp_path}/{name}"))
-
-
 @pytest.fixture
 def store(spark, tiny_dir, tmp_path):
     store = VideoStore(spark, f"{tmp_path}/store")
@@ -171,6 +167,9 @@ def test_the_commands_one_by_one_equal_the_single_command(landing_dir, tiny_dir,
     assert {name: written(f"all/{name}").count() for name in sizes} == sizes
     for name in ("raw_csv", "scored_csv", "cleaned_csv", "model_csv"):
         assert list(Path(tmp_path, "all", name).rglob("*.csv"))
+    kept = {"loaded": written("steps/store/videos"), "cleaned": written("steps/model_table")}
+    counts = dict(rows(written("steps/clean_counts"), "stage", "row_count"))
+    assert counts == {stage: table.count() for stage, table in kept.items()}
     assert written("steps/preview").count() == prepare.PREVIEW_ROWS
     assert written("steps/predictions").count() == written("steps/model_table").count()
     assert set(written("steps/new_features").columns) < set(written("steps/model_table").columns)
@@ -206,3 +205,82 @@ def test_the_commands_that_load_and_refresh(spark, tiny_dir, tmp_path, written):
     assert daily.read().where("sentiment_score <> 0").count() > 0
     for name in ("live/videos", "exported_videos", "result", "ranges"):
         assert written(name).count() > 0
+
+
+def test_the_comment_limit_reaches_every_hand_off(spark, tmp_path, written):
+    texts = [f"made-up text {number}" for number in range(300)]
+    tables = WORD_LISTS | {
+        "search_pages": [(1, START, "shorts", [hit("v")])],
+        "stats_responses": [(2, START, "v", [statistics("9")])],
+        "comment_pages": [(3, START, "v", None, list(map(thread, texts)))],
+        "videos_raw": [(1, "v", "a title", None, None, 9, 1, 1)],
+        "comments_raw": [(at, "v", text, 0.0, START) for at, text in enumerate(texts)],
+    }
+    data = write_folder(tmp_path / "data", tables)
+    options = f"--output {tmp_path} --comment-limit 250"
+    landing = land_tables(spark, data, schemas.PAGE_TABLES)
+    main(f"run --landing {landing} --words {data} {options}".split())
+    main(f"resume --data {data} {options}".split())
+    for name in ("raw_csv", "scored_csv", "cleaned_csv"):
+        (row,) = spark.read.csv(f"{tmp_path}/{name}", header=True).collect()
+        assert row.comments == " | ".join(texts[:250])
+    assert written("cleaned").first().comments == " | ".join(texts[:250])
+
+
+def test_an_append_after_a_limited_one_adds_the_rest(spark, tiny_dir, tmp_path):
+    crawl = [read_table(spark, tiny_dir, name) for name in ("search_pages", "stats_responses")]
+
+    def appended(*limits):
+        videos = VideoStore(spark, f"{tmp_path}/{len(limits)}").videos
+        for limit in limits:
+            refresh.append_crawl(videos, *crawl, collect.CrawlSettings(video_limit=limit))
+        return rows(videos.read())
+
+    assert appended(5, 3, 20, None, 20) == appended(None)
+
+
+def test_scoring_by_day_takes_in_new_days_and_late_comments(spark, awkward_dir, tmp_path):
+    store = VideoStore(spark, str(tmp_path))
+    daily = refresh.DailyComments(spark, f"{tmp_path}/daily_comments")
+
+    def score_after(number, day):
+        comment = (number, "v", "good", 0.0, START + timedelta(days=day))
+        store.comments.append(small_frame(spark, [comment], schemas.COMMENT), str(number))
+        main(f"score-day --store {tmp_path} --words {awkward_dir}".split())
+        return [score for _, score in rows(daily.read(), "comment_seq", "sentiment_score")]
+
+    assert score_after(1, day=0) == [0.4588]
+    first_day = daily.partitions()
+    assert score_after(2, day=1) == [0.4588, 0.4588]
+    assert first_day.items() < daily.partitions().items()
+    assert score_after(3, day=0) == [0.4588, 0.4588, 0.0]
+
+
+def test_refreshing_again_adds_nothing(tiny_dir, landing_dir, tmp_path, store, written):
+    def take_in():
+        folders = f"--landing {landing_dir} --store {store.folder} --output {tmp_path}"
+        main(f"refresh {folders} --words {tiny_dir}".split())
+        cleaned = rows(written("store/cleaned_videos").drop("added_comments"))
+        return rows(store.comments.read()), cleaned, written("refresh_counts").first()
+
+    before = rows(store.comments.read())
+    (comments, cleaned, counts), again = take_in(), take_in()
+    assert comments[: len(before)] == before
+    assert len(comments) - len(before) == counts.added > 0
+    assert again == (comments, cleaned, (0, counts.added + counts.skipped))
+
+
+def test_a_purge_that_is_cut_short_is_finished_and_logged_once(spark, tmp_path, monkeypatch):
+    store = VideoStore(spark, str(tmp_path))
+    store.videos.replace(small_frame(spark, zip(["gone", "gone", "back"]), "video_id string"))
+    store.comments.replace(small_frame(spark, zip(["gone", "stray", "back"]), "video_id string"))
+    answers = [("gone", []), ("gone", None), ("stray", []), ("back", []), ("back", [None])]
+    lookups = [(number, START, *answer) for number, answer in enumerate(answers)]
+    responses = small_frame(spark, lookups, schemas.STATS_RESPONSE)
+    with monkeypatch.context() as patched, pytest.raises(ZeroDivisionError):
+        patched.setattr(store.videos, "rewrite", lambda _: 1 / 0)
+        upkeep.purge_removed(store, responses)
+    upkeep.purge_removed(store, responses)
+    assert rows(upkeep.purge_removed(store, responses)) == [("back", None, 0, 0, 1, 1)]
+    log = upkeep.purge_log(spark, store.folder).read()
+    assert rows(log) == [("gone", 0, 2, 1), ("stray", 2, 0, 1)]

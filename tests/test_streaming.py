@@ -4,14 +4,18 @@ from datetime import timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
+from reelscope.cli import main
 from reelscope.operators import skew
 from reelscope.operators.small import small_frame
 from reelscope.sentiment.lexicon import read_dictionary
+from reelscope.sentiment.queries import score_comments_full_rules
 from reelscope.sources import schemas
-from reelscope.sources.landing import land
+from reelscope.sources.landing import land, land_tables
 from reelscope.sources.store import StoredTable
 from reelscope.streaming import comments, crawl, sentiment
+from reelscope.streaming.job import replay
 from tests.awkward import START, hit, statistics, thread
 from tests.compare import rows
 
@@ -144,3 +148,62 @@ def test_a_running_job_follows_files_batch_by_batch(spark, tmp_path):
             assert rows(job.result(), "hit_count") == [(number,)]
     finally:
         running.stop()
+
+
+@pytest.mark.parametrize(
+    ("job", "table"), [(crawl.FirstSeenVideos, "videos"), (crawl.LatestCounters, "counters")]
+)
+def test_a_replay_leaves_one_stored_row_per_video(spark, tiny_dir, tmp_path, written, job, table):
+    result = replay(job(spark, str(tmp_path)), tiny_dir, deliveries=2)
+    assert rows(written(table)) == rows(result)
+
+
+def test_commands_export_and_settle_a_streams_table(spark, tmp_path, deliver, written):
+    job = crawl.LatestCounters(spark, str(tmp_path))
+    for number in (1, 2):
+        deliver(job, stats_responses=[(number, at(0), "v", [statistics("1")])])
+    with pytest.raises(SystemExit, match="settle"):
+        main(f"folders --input {tmp_path}/counters".split())
+    main(f"export latest-counters --store {tmp_path} --output {tmp_path}/plain".split())
+    main(f"settle latest-counters --store {tmp_path}".split())
+    assert rows(written("plain"), "fetch_no") == rows(written("counters"), "fetch_no") == [(2,)]
+
+
+def test_streams_and_resumed_runs_can_use_the_full_rules(spark, tiny_dir, tmp_path, written):
+    options = f"--data {tiny_dir} --full-rules"
+    landing = land_tables(spark, tiny_dir, ["comments_raw"])
+    for job in ("video-sentiment", "hourly-sentiment"):
+        main(f"stream {job} --landing {landing} --store {tmp_path}/{job} {options}".split())
+    main(f"resume --output {tmp_path} {options}".split())
+    expected = rows(score_comments_full_rules(spark, tiny_dir), "comment_seq", "sentiment_score")
+    for name in ("video-sentiment/comments", "scored"):
+        assert rows(written(name), "comment_seq", "sentiment_score") == expected
+    (units,) = written("hourly-sentiment/hours").agg(F.sum("score_units")).first()
+    assert units == round(10_000 * sum(score for _, score in expected))
+
+
+def scanned_rows(frame):
+    """How many rows the frame's Parquet scan has to read. Adaptive execution must be off."""
+    frame.collect()
+    scan = frame._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply("numOutputRows").value()
+
+
+def test_a_small_batch_reads_a_small_part_of_a_large_store(spark, tmp_path, deliver, configure):
+    configure("spark.sql.shuffle.partitions", "16")
+    pages = [(n, at(10 * n), f"v{n}", None, [thread("a")]) for n in range(800)]
+    collecting = comments.CollectComments(spark, f"{tmp_path}/comments")
+    grouping = comments.FetchSessions(spark, f"{tmp_path}/sessions")
+    for half in (pages[::2], pages[1::2]):
+        deliver(collecting, comment_pages=half)
+        deliver(grouping)
+    collecting.settle()
+    grouping.settle()
+
+    configure("spark.sql.adaptive.enabled", "false")
+    cell = int(at(70).timestamp()) // 300
+    batch = small_frame(spark, [("v7", cell)], "video_id string, part long")
+    stored = collecting.comments.read(where=comments.in_buckets_of(batch))
+    for found in (stored, grouping.sessions_near(batch)):
+        assert ("v7",) in rows(found, "video_id")
+        assert scanned_rows(found) < len(pages) / 8
