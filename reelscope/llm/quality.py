@@ -1,164 +1,151 @@
 """A quality classifier that needs no examples of bad text.
 
-It learns from trusted positives and unlabelled documents by minimising the non-negative unbiased
+It learns from trusted positives and the unlabelled corpus by minimising the non-negative unbiased
 risk of Kiryo et al. (NeurIPS 2017). The share of good documents that this risk needs is estimated
-from the same two samples, by the best-bin method of Garg et al. (NeurIPS 2021). The features
-describe a text's form, such as its characters, word lengths and repetition, and not its topic.
+by the best-bin method of Garg et al. (NeurIPS 2021).
+
+Both the prior and the risk are taken over all documents. A sample of them only proposes the steps
+between passes, as in variance-reduced gradient descent, so a few passes are enough.
 """
 
 from __future__ import annotations
 
-import string
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from reelscope.llm.arrays import (
-    GOLDEN,
-    binary_rows,
-    code_point_table,
-    code_points,
-    distinct_in_rows,
-    flat_bytes,
-    ranges,
-    rows_of,
-    runs,
-    sigmoid,
-    span_hashes,
-)
-from reelscope.llm.frames import text_of, with_computed
-from reelscope.llm.training import sample_texts
+from reelscope.llm.arrays import binary_rows, flat_bytes, sigmoid
+from reelscope.llm.frames import map_partitions, text_of, with_computed
+from reelscope.llm.text_form import N_FEATURES, character_classes, form_features
+from reelscope.llm.training import sample_values
+from reelscope.operators.lineage import write_step
 from reelscope.session import run_together
 
 THRESHOLD = 0.5
 MAX_EXAMPLES = 10_000
-FIT_STEPS = 150
+PASSES, STEPS_PER_PASS = 2, 150
 PENALTY = 0.03
+PRIOR_CUTS = 50
 # Added to each feature's deviation, so that standardising does not blow up a rare one.
 MIN_SCALE = 0.02
-# Shares are taken of this many more characters or words, so a very short text is not extreme.
-EXTRA_CHARACTERS, EXTRA_WORDS = 40, 8
-LONGEST_WORD = 16
-# Repeats are counted within stretches of so many words, as any long text repeats itself overall.
-STRETCH_WORDS = 256
-
-_BLANK, _NEWLINE, _LOWER, _UPPER, _DIGIT, _OTHER = range(6)
-_CLASSES = _OTHER + 1 + len(string.punctuation)
-N_FEATURES = _CLASSES + LONGEST_WORD + 3
-
-
-def _character_classes() -> np.ndarray:
-    """Each ASCII mark is a class of its own."""
-    classes = np.where(code_point_table(pc.utf8_is_alpha), _LOWER, _OTHER).astype(np.uint8)
-    classes[code_point_table(pc.utf8_is_upper)] = _UPPER
-    classes[code_point_table(pc.utf8_is_numeric)] = _DIGIT
-    classes[code_point_table(pc.utf8_is_space)] = _BLANK
-    classes[ord("\n")] = _NEWLINE
-    classes[list(string.punctuation.encode())] = np.arange(_OTHER + 1, _CLASSES)
-    return classes
-
-
-def _features(classes: np.ndarray, texts: pa.Array) -> np.ndarray:
-    """Square roots of the shares of each character class, word length and kind of repetition."""
-    points, offsets = code_points(texts)
-    kinds = classes.take(points)
-    starts, ends = runs(kinds > _NEWLINE, offsets)
-    words, firsts = span_hashes(points, starts, ends), np.searchsorted(starts, offsets)
-
-    def histogram(values: np.ndarray, bounds: np.ndarray, bins: int) -> np.ndarray:
-        cells = rows_of(bounds) * bins + values
-        return np.bincount(cells, minlength=len(texts) * bins).reshape(-1, bins)
-
-    def previous(values: np.ndarray) -> np.ndarray:
-        shifted = np.roll(values, 1)
-        shifted[firsts[firsts < len(values)]] = 0
-        return shifted
-
-    def repeats(grams: np.ndarray) -> np.ndarray:
-        distinct = distinct_in_rows(grams + stretch.view(np.uint64), firsts)[1]
-        return n_words - np.diff(distinct)
-
-    n_words, pairs = np.diff(firsts), previous(words) * GOLDEN + words
-    stretch = ranges(np.zeros_like(n_words), n_words) // STRETCH_WORDS
-    by_word = [
-        histogram(np.minimum(ends - starts, LONGEST_WORD) - 1, firsts, LONGEST_WORD),
-        histogram(words == previous(words), firsts, 2)[:, 1],
-        repeats(pairs),
-        repeats(previous(pairs) * GOLDEN + words),
-    ]
-    shares = [
-        histogram(kinds, offsets, _CLASSES) / (np.diff(offsets) + EXTRA_CHARACTERS)[:, None],
-        np.column_stack(by_word) / (n_words + EXTRA_WORDS)[:, None],
-    ]
-    return np.sqrt(np.hstack(shares))
+
+# Sums over the corpus count whole multiples of this, so they do not depend on their order.
+_UNIT = 2.0**-18
+
+# A statistic maps rows of features to rows of values; an average gives their mean over the corpus.
+Statistic = Callable[[np.ndarray], np.ndarray]
+Average = Callable[[Statistic], np.ndarray]
+
+
+def _margins(rows: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Unlike a matrix product, this gives a row the same bits in any batch."""
+    return (rows * weights).sum(axis=1)
+
+
+def _loss_as_negative(weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Per row, the sigmoid loss if it is a negative, followed by the gradient of that loss."""
+    loss = sigmoid(_margins(rows, weights))[:, None]
+    return np.hstack([loss, loss * (1 - loss) * rows])
+
+
+def _mean_loss(weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    loss = sigmoid(rows @ weights)
+    return np.append(loss.sum(), loss * (1 - loss) @ rows) / len(rows)
 
 
 def _minimise(gradient: Callable[[np.ndarray], np.ndarray], weights: np.ndarray) -> np.ndarray:
     """Adam with a falling step and a ridge penalty on all weights but the last, the intercept."""
     momentum, spread = np.zeros((2, len(weights)))
     ridge = np.append(np.full(len(weights) - 1, PENALTY), 0)
-    for step in range(1, FIT_STEPS + 1):
+    for step in range(1, STEPS_PER_PASS + 1):
         slope = gradient(weights) + ridge * weights
         momentum, spread = 0.9 * momentum + 0.1 * slope, 0.99 * spread + 0.01 * slope**2
         direction = momentum / (1 - 0.9**step) / (np.sqrt(spread / (1 - 0.99**step)) + 1e-8)
-        weights = weights - 0.05 * (1 - step / FIT_STEPS) * direction
+        weights = weights - 0.05 * (1 - step / STEPS_PER_PASS) * direction
     return weights
 
 
-def _separate(positive: np.ndarray, unlabelled: np.ndarray) -> np.ndarray:
+def _separate(positive: np.ndarray, sample: np.ndarray) -> np.ndarray:
     """A balanced logistic regression of positive against unlabelled rows."""
 
     def gradient(weights: np.ndarray) -> np.ndarray:
-        p, u = sigmoid(-(positive @ weights)), sigmoid(unlabelled @ weights)
-        return u @ unlabelled / len(u) - p @ positive / len(p)
+        p, u = sigmoid(-(positive @ weights)), sigmoid(sample @ weights)
+        return u @ sample / len(u) - p @ positive / len(p)
 
     return _minimise(gradient, np.zeros(positive.shape[1]))
 
 
-def estimate_prior(positive: np.ndarray, unlabelled: np.ndarray) -> float:
-    """The share of positives among the unlabelled rows.
+def estimate_prior(positive: np.ndarray, sample: np.ndarray, average: Average) -> float:
+    """The share of positives in the corpus.
 
-    A classifier of positive against unlabelled ranks the other half of both samples. Above a cut
-    that no negative reaches, the ratio of their shares is the prior; the cut with the lowest upper
+    Each half of the positives gives a ranking for the other half and the corpus. Above a cut that
+    no negative reaches, the ratio of their shares is the prior; the cut with the lowest upper
     confidence bound on that ratio is taken.
     """
-    estimates = []
-    for fitted, ranked in ((0, 1), (1, 0)):
-        weights = _separate(positive[fitted::2], unlabelled[fitted::2])
-        cuts, others = (np.sort(rows[ranked::2] @ weights) for rows in (positive, unlabelled))
-        own, other = (1 - np.searchsorted(found, cuts) / len(found) for found in (cuts, others))
-        slack = np.sqrt(2 / len(cuts)) + np.sqrt(2 / len(others))
-        best = np.argmin((other + slack) / own)
-        estimates.append(other[best] / own[best])
-    return float(np.clip(np.mean(estimates), 0.01, 0.99))
-
-
-def minimise_risk(positive: np.ndarray, unlabelled: np.ndarray, prior: float) -> np.ndarray:
+    rankings = [_separate(positive[half::2], sample[half::2]) for half in (0, 1)]
+    unseen = [_margins(positive[1 - half :: 2], rankings[half]) for half in (0, 1)]
+    cuts = [np.quantile(margins, np.arange(PRIOR_CUTS) / PRIOR_CUTS) for margins in unseen]
+
+    def above_cuts(rows: np.ndarray) -> np.ndarray:
+        return np.hstack([_margins(rows, w)[:, None] >= at for w, at in zip(rankings, cuts)])
+
+    of_corpus = average(above_cuts).reshape(2, PRIOR_CUTS)
+    of_positives = np.array([(m[:, None] >= at).mean(axis=0) for m, at in zip(unseen, cuts)])
+    best = ((of_corpus + 4 / np.sqrt(len(positive))) / of_positives).argmin(axis=1)
+    return float(np.clip((of_corpus / of_positives)[[0, 1], best].mean(), 0.01, 0.99))
+
+
+def minimise_risk(
+    positive: np.ndarray, sample: np.ndarray, average: Average, prior: float
+) -> np.ndarray:
     """Linear weights under the sigmoid loss and the non-negative positive-unlabelled risk.
 
-    The risk on negatives is that on the unlabelled rows less the positives' part of it. Once this
-    estimate falls below zero the model is overfitting, and the step climbs back instead. The loss
-    is bounded, so a prior that is slightly off does not push good texts over the boundary; it is
-    not convex, so the search starts from the direction that separates the two samples.
+    The risk on negatives is that on the corpus less the positives' part of it. Once this estimate
+    falls below zero the model is overfitting, and the step climbs back instead. Each pass measures
+    by how much the corpus's loss and gradient differ from the sample's, and corrects for that.
     """
 
-    def gradient(weights: np.ndarray) -> np.ndarray:
-        p, u = sigmoid(positive @ weights), sigmoid(unlabelled @ weights)
-        on_positives = -prior * (p * (1 - p)) @ positive / len(p)
-        on_negatives = (u * (1 - u)) @ unlabelled / len(u) + on_positives
-        return -on_negatives if u.mean() < prior * p.mean() else on_positives + on_negatives
+    def gradient(correction: np.ndarray | float, weights: np.ndarray) -> np.ndarray:
+        of_positives = prior * _mean_loss(weights, positive)
+        risk, *slope = _mean_loss(weights, sample) + correction - of_positives
+        return np.negative(slope) if risk < 0 else slope - of_positives[1:]
+
+    weights = _minimise(partial(gradient, 0.0), _separate(positive, sample))
+    for _ in range(PASSES):
+        correction = average(partial(_loss_as_negative, weights)) - _mean_loss(weights, sample)
+        weights = _minimise(partial(gradient, correction), weights)
+    return weights
+
+
+def _packed_features(classes: np.ndarray, texts: pa.Array) -> list[pa.Array]:
+    features = form_features(classes, texts).astype(np.float32)
+    return [binary_rows(features.ravel(), np.arange(len(texts) + 1) * N_FEATURES)]
+
+
+def _unpacked(features: pa.Array) -> np.ndarray:
+    return flat_bytes(features)[0].view(np.float32).reshape(-1, N_FEATURES).astype(np.float64)
 
-    return _minimise(gradient, _separate(positive, unlabelled))
+
+def _corpus_average(table: DataFrame, statistic: Statistic) -> np.ndarray:
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
+        for batch in batches:
+            units = np.rint(statistic(_unpacked(batch["features"])) / _UNIT).astype(np.int64)
+            yield [np.arange(units.shape[1] + 1), np.append(units.sum(axis=0), len(units))]
+
+    parts = map_partitions(table.select("features"), add_up, "at long, total long")
+    totals = parts.groupBy("at").agg(F.sum("total").alias("total")).toArrow().sort_by("at")
+    *sums, count = totals["total"].to_pylist()
+    return np.array(sums) * _UNIT / count
 
 
 @dataclass(frozen=True, eq=False)
 class QualityModel:
-    """A linear model over the features, and the estimated share of good documents."""
+    """A linear model over the features of a text's form, and the estimated share of good texts."""
 
     weights: np.ndarray
     intercept: float
@@ -170,39 +157,43 @@ class QualityModel:
     ) -> QualityModel:
         """Fit on ``docs`` (``doc_id``, ``text``), of which the ``doc_id`` in ``trusted`` are good.
 
-        At most ``max_examples`` trusted and as many unlabelled documents are drawn, and only their
-        features are collected. With fewer than four of either, every score is 0.5.
+        The features of at most ``max_examples`` trusted documents are collected, and as many for
+        the sample. With fewer than four trusted ones, every score is 0.5.
         """
-        classes = _character_classes()
-
-        def packed(texts: pa.Array) -> list[pa.Array]:
-            rows = np.arange(len(texts) + 1) * N_FEATURES
-            return [binary_rows(_features(classes, texts).ravel(), rows)]
+        kernel, texts = partial(_packed_features, character_classes()), docs[["doc_id", "text"]]
+        described = with_computed(texts, kernel, [text_of("text")], "features binary")
+        table = write_step(described.drop("text"))
 
         def draw(ids: DataFrame) -> np.ndarray:
-            sample = sample_texts(docs, ids.select("doc_id"), max_examples)
-            found = with_computed(sample, packed, ["text"], "features binary").drop("text")
-            features = found.toArrow().sort_by("doc_id")["features"].combine_chunks()
-            return flat_bytes(features)[0].view(np.float64).reshape(-1, N_FEATURES)
+            drawn = sample_values(table, "features", ids.select("doc_id"), max_examples).toArrow()
+            return _unpacked(drawn.sort_by("doc_id")["features"].combine_chunks())
 
-        samples = run_together(docs.sparkSession, partial(draw, trusted), partial(draw, docs))
-        if min(map(len, samples)) < 4:
+        drawn = run_together(docs.sparkSession, partial(draw, trusted), partial(draw, table))
+        if len(drawn[0]) < 4:
             return cls(np.zeros(N_FEATURES), 0.0, 0.5)
-        centre, scale = samples[1].mean(axis=0), samples[1].std(axis=0) + MIN_SCALE
-        standard = [np.column_stack([(x - centre) / scale, np.ones(len(x))]) for x in samples]
-        prior = estimate_prior(*standard)
-        *weights, intercept = minimise_risk(*standard, prior)
+        centre, squares = np.split(_corpus_average(table, lambda x: np.hstack([x, x * x])), 2)
+        scale = np.sqrt(np.maximum(squares - centre**2, 0)) + MIN_SCALE
+
+        def standardised(rows: np.ndarray) -> np.ndarray:
+            return np.column_stack([(rows - centre) / scale, np.ones(len(rows))])
+
+        def average(statistic: Statistic) -> np.ndarray:
+            return _corpus_average(table, lambda rows: statistic(standardised(rows)))
+
+        positive, sample = map(standardised, drawn)
+        prior = estimate_prior(positive, sample, average)
+        *weights, intercept = minimise_risk(positive, sample, average, prior)
         return cls(weights / scale, intercept - centre @ (weights / scale), prior)
 
     def score(self, frame: DataFrame, text: str = "text", name: str = "score") -> DataFrame:
-        """Add or replace the column ``name``: the chance, from 0 to 1, that the text is good.
+        """Add or replace the column ``name``: from 0 to 1, and higher for a better text.
 
         Whole texts are read. A null text scores as an empty one, whose features are all 0, and
         equal texts score alike. Every row stays, and nothing is shuffled.
         """
-        classes, weights, intercept = _character_classes(), self.weights, self.intercept
+        classes, weights, intercept = character_classes(), self.weights, self.intercept
 
         def scores(texts: pa.Array) -> list[np.ndarray]:
-            return [sigmoid((_features(classes, texts) * weights).sum(axis=1) + intercept)]
+            return [sigmoid(_margins(form_features(classes, texts), weights) + intercept)]
 
         return with_computed(frame, scores, [text_of(text)], f"`{name}` double")

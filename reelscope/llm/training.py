@@ -20,12 +20,17 @@ def training_labels(labels: DataFrame, column: str) -> DataFrame:
     return votes.where(F.col("label") == F.col("top")).select("doc_id", "label")
 
 
-def sample_texts(docs: DataFrame, ids: DataFrame, limit: int) -> DataFrame:
-    """Up to ``limit`` distinct rows of ``ids``, drawn by a hash of ``doc_id``, with their ``text``.
+def sample_values(docs: DataFrame, column: str, ids: DataFrame, limit: int) -> DataFrame:
+    """Up to ``limit`` distinct rows of ``ids``, drawn by a hash of ``doc_id``, with ``column``.
 
-    Only the drawn rows are broadcast, and only their texts are shuffled. An id that several
-    documents share gets the smallest of their texts; a null id gets no row.
+    Only the drawn rows are broadcast, and only their values are shuffled. An id that several
+    documents share gets the smallest of their values; a null id gets no row.
     """
     drawn = ids.distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)
-    found = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
-    return found.groupBy(*ids.columns).agg(F.min(text_of("text")).alias("text"))
+    found = docs.select("doc_id", column).join(F.broadcast(drawn), "doc_id")
+    return found.groupBy(*ids.columns).agg(F.min(column).alias(column))
+
+
+def sample_texts(docs: DataFrame, ids: DataFrame, limit: int) -> DataFrame:
+    """``sample_values`` of ``text``, where a null text is empty."""
+    return sample_values(docs, "text", ids, limit).withColumn("text", text_of("text"))

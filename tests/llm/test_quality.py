@@ -15,20 +15,30 @@ def mixture(seed, size, prior):
     return np.column_stack([points, np.ones(size)]), positive
 
 
+def over(corpus):
+    return lambda statistic: statistic(corpus).mean(axis=0)
+
+
 @pytest.mark.parametrize("prior", [0.3, 0.85])
 def test_the_prior_and_the_boundary_are_found_without_negatives(prior):
     (positive, _), (unlabelled, _) = mixture(0, 3000, 1), mixture(1, 3000, prior)
-    estimate = estimate_prior(positive, unlabelled)
+    estimate = estimate_prior(positive, unlabelled[:500], over(unlabelled))
     assert estimate == pytest.approx(prior, abs=0.05)
     unseen, truth = mixture(2, 3000, prior)
-    chances = sigmoid(unseen @ minimise_risk(positive, unlabelled, estimate))
-    assert ((chances >= 0.5) == truth).mean() > 0.96
+    weights = minimise_risk(positive, unlabelled[:500], over(unlabelled), estimate)
+    assert ((unseen @ weights >= 0) == truth).mean() > 0.96
+
+
+def test_the_prior_is_that_of_the_corpus_and_not_of_the_sample():
+    (positive, _), (sample, _) = mixture(0, 3000, 1), mixture(1, 500, 0.3)
+    corpus, _ = mixture(2, 20_000, 0.7)
+    assert estimate_prior(positive, sample, over(corpus)) == pytest.approx(0.7, abs=0.03)
 
 
 def test_the_risk_of_negatives_is_not_driven_below_zero():
     """With more features than rows, the unbiased estimate alone would fall to minus the prior."""
     positive, unlabelled = np.random.default_rng(3).normal(size=(2, 20, 60))
-    weights = minimise_risk(positive, unlabelled, 0.5)
+    weights = minimise_risk(positive, unlabelled, over(unlabelled), 0.5)
     on_unlabelled, on_positive = (sigmoid(x @ weights).mean() for x in (unlabelled, positive))
     assert on_unlabelled - 0.5 * on_positive > -0.05
 
@@ -40,7 +50,7 @@ def junk(seed):
 
 def test_junk_is_rejected_though_none_was_labelled(spark):
     docs = documents(spark, (junk(n) if n % 5 == 0 else prose(n, 10 + n % 200) for n in range(600)))
-    model = QualityModel.fit(docs, docs.where("doc_id % 5 IN (1, 2)"))
+    model = QualityModel.fit(docs, docs.where("doc_id % 5 IN (1, 2)"), max_examples=300)
     assert model.prior == pytest.approx(0.8, abs=0.08)
 
     good = [prose(n, 50) for n in range(1000, 1030)] + [prose(7, 150_000)]
