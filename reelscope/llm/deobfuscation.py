@@ -16,7 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from reelscope.llm.arrays import code_point_table, code_points, runs
+from reelscope.llm.arrays import code_point_table, code_points, offsets_of, runs
 from reelscope.llm.frames import text_of, with_computed
 from reelscope.llm.markov import count_cells, gram_cells, smoothed
 
@@ -38,15 +38,16 @@ LEET = {
     "|": "il",
     "+": "t",
 }
-SEPARATORS = " .-_*"
+# What may be put between letters: some marks, the soft hyphen and the characters of zero width.
+SEPARATORS = " .-_*\u00ad\u200b\u200c\u200d\u2060"
+LONGEST_GAP = 3
 
 # Channel costs, as negative natural logarithms of probabilities.
-SUBSTITUTED = 1.5
-LITERAL_INSIDE, LITERAL_FIRST, LITERAL_LAST = 7.0, 5.0, 2.0
-SPACED_OUT = 0.5
-SPLIT_WORD = 5.0
-STRETCHED = 1.0
-DOUBLED = 4.0
+SUBSTITUTED, LITERAL, LITERAL_SUFFIX = 1.5, 9.0, 2.0
+SPACED_OUT, BREAK_AMONG_SPACED, SPLIT_WORD = 0.0, 2.5, 5.0
+STRETCHED, DOUBLED = 1.0, 6.0
+# A double letter that costs the language model more than this is suspicious.
+ODD_DOUBLE = 9.0
 
 ORDER = 3
 # Symbol 0 is anything but a letter, 1 to 26 are a to z, and other letters share the rest.
@@ -66,21 +67,41 @@ def _symbol_table() -> np.ndarray:
 
 
 def _arcs(stretch: str) -> Iterator[list[tuple[str, float]]]:
-    """For each run of one character, the texts that it may stand for and their channel costs."""
+    """For each gap and each run of one character: what it may stand for, at what channel cost."""
+    found = list(re.finditer(rf"[{re.escape(SEPARATORS)}]+|(.)\1*", stretch))
+    characters = [run[0][0] for run in found]
+    # A disguise that a stretch uses again and again is no accident.
+    doubled = STRETCHED if sum(len(run[0]) > 1 for run in found) > 2 else DOUBLED
+    literal = LITERAL if LEET.keys() & characters[:-1] else LITERAL_SUFFIX
     padded = f"  {stretch}  "
-    for run in re.finditer(r"(.)\1*", stretch, re.DOTALL):
-        character, count = run[1], len(run[0])
+    for run, character in zip(found, characters):
         if character in SEPARATORS:
-            between_singles = all(padded[at] in SEPARATORS for at in (run.start(), run.end() + 3))
-            yield [(run[0], 0.0), ("", SPACED_OUT if between_singles else SPLIT_WORD)]
+            if all(padded[at] in SEPARATORS for at in (run.start(), run.end() + 3)):
+                yield [(run[0], BREAK_AMONG_SPACED), ("", SPACED_OUT)]
+            else:
+                yield [(run[0], 0.0), ("", SPLIT_WORD)]
             continue
-        repeats = {1: STRETCHED if count > 2 else DOUBLED, min(count, 2): STRETCHED, count: 0.0}
+        count = len(run[0])
+        repeats = {1: STRETCHED if count > 2 else doubled, min(count, 2): STRETCHED, count: 0.0}
         letters, swap = (LEET[character], SUBSTITUTED) if character in LEET else (character, 0.0)
         readings = [(letter * n, swap + cost) for letter in letters for n, cost in repeats.items()]
-        if character in LEET:
-            literal = LITERAL_INSIDE if run.start() else LITERAL_FIRST
-            readings.append((run[0], literal if run.end() < len(stretch) else LITERAL_LAST))
-        yield readings
+        yield [*readings, (run[0], literal)] if character in LEET else readings
+
+
+def _ties(
+    points: np.ndarray, kinds: np.ndarray, starts: np.ndarray, ends: np.ndarray, firsts: np.ndarray
+) -> np.ndarray:
+    """Whether each word belongs to one stretch with the word before. ``firsts`` start a text."""
+    left, right, single = ends[:-1], starts[1:] - 1, ends - starts == 1
+    close = np.zeros(len(starts) + 1, bool)
+    close[1:-1] = right - left < LONGEST_GAP
+    for step in range(LONGEST_GAP):
+        close[1:-1] &= kinds[np.minimum(left + step, right)] == _SEPARATOR
+    close[firsts] = False
+    spaced, marked = close.copy(), close
+    spaced[1:-1] &= single[1:] & single[:-1]
+    marked[1:-1] &= (left == right) & (points[left] != ord(" "))
+    return marked | (spaced & (np.roll(spaced, 1) | np.roll(spaced, -1)))
 
 
 class Deobfuscator:
@@ -135,36 +156,37 @@ class Deobfuscator:
     def _suspicious(self, points: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The starts and ends of the stretches whose lattice has more than one path.
 
-        Such a stretch is a word that mixes letters with leetspeak or has one thrice in a row,
-        word parts tied by a separator other than a space, or three or more spaced-out characters.
+        Such a stretch has a letter, and is a word with leetspeak or an odd repeat, word parts tied
+        by a separator other than a space, or three or more spaced-out characters.
         """
         kinds = self._kinds.take(points, mode="clip")
         shouts = runs(points == ord("!"), offsets)
-        closing = (kinds.take(shouts[1], mode="clip") != _LETTER) | np.isin(shouts[1], offsets)
-        kinds[points == ord("!")] *= np.repeat(~closing, shouts[1] - shouts[0])
+        in_word = np.isin(kinds.take(shouts[1], mode="clip"), (_LETTER, _LEET))
+        in_word &= ~np.isin(shouts[1], offsets)
+        kinds[points == ord("!")] *= np.repeat(in_word, shouts[1] - shouts[0])
         starts, ends = runs((kinds == _LETTER) | (kinds == _LEET), offsets)
-        lengths = ends - starts
-
-        def count_in_words(positions: np.ndarray, reach: int = 0) -> np.ndarray:
-            words = np.searchsorted(ends, positions, "right")
-            return np.bincount(words[positions + reach < ends[words]], minlength=len(ends))
-
-        same = points[1:] == points[:-1]
-        triples = count_in_words(np.flatnonzero(same[1:] & same[:-1] & (kinds[2:] == _LETTER)), 2)
-        leet = count_in_words(np.flatnonzero(kinds == _LEET))
-        flagged = (triples > 0) | ((leet > 0) & (leet < lengths))
-
-        # tied[w] says that words w - 1 and w belong to one stretch.
-        tied = np.zeros(len(starts) + 1, bool)
-        tied[1:-1] = (starts[1:] - ends[:-1] == 1) & (kinds[ends[:-1]] == _SEPARATOR)
-        tied[np.searchsorted(starts, offsets)] = False
-        singles = tied.copy()
-        singles[1:-1] &= (lengths[1:] == 1) & (lengths[:-1] == 1)
-        lettered = leet < lengths
-        tied[1:-1] &= (points[ends[:-1]] != ord(" ")) & (lettered[1:] | lettered[:-1])
-        tied |= singles & (np.roll(singles, 1) | np.roll(singles, -1))
-        flagged |= tied[1:] | tied[:-1]
-        return starts[flagged & ~tied[:-1]], ends[flagged & ~tied[1:]]
+
+        def per_word(positions: np.ndarray) -> np.ndarray:
+            return np.bincount(np.searchsorted(ends, positions, "right"), minlength=len(ends))
+
+        leet = per_word(np.flatnonzero(kinds == _LEET))
+        tied = _ties(points, kinds, starts, ends, np.searchsorted(starts, offsets))
+        flagged = (leet + per_word(self._odd_repeats(points, offsets)) > 0) | tied[1:] | tied[:-1]
+        first, last = np.flatnonzero(flagged & ~tied[:-1]), np.flatnonzero(flagged & ~tied[1:])
+        letters = offsets_of(ends - starts - leet)
+        lettered = letters[last + 1] > letters[first]
+        return starts[first[lettered]], ends[last[lettered]]
+
+    def _odd_repeats(self, points: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Where a letter comes a third time in a row, or a second time against the odds."""
+        at = np.flatnonzero(points[1:] == points[:-1]) + 1
+        in_text = at - offsets[np.searchsorted(offsets, at, "right") - 1]
+        cells = np.zeros(len(at), np.int64)
+        for back in range(ORDER, -1, -1):
+            symbols = self._symbols.take(points.take(at - back, mode="clip"), mode="clip")
+            cells = cells * ALPHABET + symbols * (back <= in_text)
+        third = (in_text > 1) & (points[at - 2] == points[at])
+        return at[(in_text > 0) & (symbols > 0) & (third | (self._costs[cells] > ODD_DOUBLE))]
 
     def _cached_decode(self, stretch: str) -> str:
         if stretch not in self._decoded:

@@ -18,6 +18,11 @@ DISGUISES = {
     "stuuuuupiiiid": "stupid",
     "l-0-5-3-r": "loser",
     "id_iot": "idiot",
+    "!d!0t": "idiot",
+    "mmoorroonn": "moron",
+    "stuupid": "stupid",
+    "f - o - o - l": "fool",
+    "lo\u200bser": "loser",
 }
 
 
