@@ -1,9 +1,8 @@
 """Near-duplicate documents: SuperMinHash banding, exact verification and union-find.
 
 Candidate pairs are never listed. Documents with equal sets are linked by a digest and take no
-further part. Each band's bucket is named after its smallest id, its pivot, and all buckets of one
-pivot form a neighbourhood, so a text travels once per neighbourhood instead of once per band. A
-task then confirms links on the full sets, and skips pairs that it has already united.
+further part. The others meet in neighbourhoods of shared bands, where a task confirms links on the
+full sets and skips pairs that it has already united.
 
 A large neighbourhood is cut into blocks, whose own links unite most of it. What remains outside its
 largest component is then compared with every block, so no candidate link is lost.
@@ -18,11 +17,12 @@ from functools import partial
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelscope.llm.arrays import binary_rows, list_rows, mix, offsets_of, ranges
 from reelscope.llm.frames import map_groups, slices, text_of, with_computed
+from reelscope.llm.neighbourhoods import block_of, every_block, neighbourhoods, pivots, with_entry
 from reelscope.llm.superminhash import band_keys, shingle_sets, signatures
 from reelscope.llm.union_find import smallest_linked, with_components
 from reelscope.operators.keyed import first_per_key
@@ -31,6 +31,9 @@ from reelscope.operators.skew import SideTable
 
 # One document in this many also visits a second block, which ties the blocks together.
 _VISITOR_ONE_IN = 8
+# A seat puts a document in a tile, and says whether it is compared with the others there.
+_TILE = ("pivot", "stray_block", "block")
+_SEAT = (*_TILE, "doc_id", "component", "probes")
 
 
 def _sketch(words: int, bands: int, rows: int, texts: pa.Array) -> list:
@@ -69,16 +72,30 @@ def _verify(words: int, threshold: Fraction, tile: pa.Table) -> tuple[np.ndarray
     return before[before != after], after[before != after]
 
 
-def _lookup(rows: DataFrame, table: SideTable, how: str) -> DataFrame:
-    return table.join(rows, table.key, how, "entry").select(*rows.columns, "entry.*")
-
-
-def _block(count: str, seed: int = 0) -> Column:
-    return F.pmod(F.xxhash64(F.lit(seed), "pivot", "doc_id"), F.col(count))
-
-
-def _every(count: str) -> Column:
-    return F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
+def _within_blocks(members: DataFrame) -> DataFrame:
+    """The seats of tiles that compare each block with itself."""
+    visits = F.pmod(F.xxhash64("doc_id"), F.lit(_VISITOR_ONE_IN)) == 0
+    blocks = F.array(block_of("doc_id"), F.when(visits, block_of("doc_id", seed=1)))
+    block = F.explode(F.array_distinct(F.array_compact(blocks)))
+    return members.select("pivot", F.lit(0), block, "doc_id", "doc_id", F.lit(True)).toDF(*_SEAT)
+
+
+def _across_blocks(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """The seats of tiles that compare the strays outside a main component with every block."""
+    members = write_step(with_components(members, "doc_id", roots))
+    sizes = members.groupBy("pivot", "component_id").count()
+    main = sizes.groupBy("pivot").agg(F.max(F.struct("count", "component_id")).alias("main"))
+    strays = with_entry(members, SideTable(write_step(main), "pivot"), "inner")
+    strays = strays.where(F.col("component_id") != F.col("main.component_id"))
+    counts = strays.groupBy("pivot").agg(F.ceil(F.sum("load")).alias("stray_blocks"))
+    counts, who = SideTable(write_step(counts), "pivot"), ["doc_id", "component_id"]
+    guests = with_entry(strays, counts, "inner").select(
+        "pivot", block_of("doc_id", "stray_blocks"), every_block(), *who, F.lit(True)
+    )
+    hosts = with_entry(members, counts, "inner").select(
+        "pivot", every_block("stray_blocks"), block_of("doc_id"), *who, F.lit(False)
+    )
+    return guests.union(hosts).toDF(*_SEAT)
 
 
 @dataclass(frozen=True)
@@ -120,17 +137,19 @@ class NearDuplicates:
         schema = "n_shingles long, digest binary, buckets array<long>"
         sketches = write_step(with_computed(texts, sketch, ["text"], schema).drop("text"))
         linkable = sketches.where((F.col("n_shingles") > 0) & F.isnotnull("doc_id"))
-        marked = _lookup(linkable, self._pivots(linkable, "digest"), "left")
+        marked = with_entry(linkable, pivots(linkable, "digest", "doc_id"), "left")
         is_copy = F.coalesce(F.col("pivot") < F.col("doc_id"), F.lit(False))
         copies = marked.where(is_copy).select("doc_id", "pivot")
 
-        members = self._neighbourhoods(marked.where(~is_copy))
+        least_load = F.lit(1 / self.block_documents)
+        load = F.greatest(F.col("n_shingles") / self.block_shingles, least_load)
+        members = neighbourhoods(marked.where(~is_copy).withColumn("load", load), "doc_id")
         needed = SideTable.of_values(members, "doc_id").join(texts, "doc_id", "left_semi")
         needed = write_step(needed.distinct())
-        roots = smallest_linked(self._links(self._blocks(members), needed).union(copies))
+        roots = smallest_linked(self._links(_within_blocks(members), needed).union(copies))
         large = members.where(F.col("blocks") > 1)
         if not large.isEmpty():
-            roots = smallest_linked(self._links(self._strays(large, roots), needed).union(roots))
+            roots = smallest_linked(self._links(_across_blocks(large, roots), needed).union(roots))
         return with_components(sketches.select("doc_id", "n_shingles"), "doc_id", roots)
 
     def drop_from(self, docs: DataFrame) -> DataFrame:
@@ -140,64 +159,16 @@ class NearDuplicates:
         """
         by_id = self.components(docs).where(F.isnotnull("doc_id")).groupBy("doc_id", "kept").count()
         affected = write_step(by_id.where(~F.col("kept") | (F.col("count") > 1)))
-        untouched = SideTable(affected.select("doc_id"), "doc_id").join(
-            wrapped := docs.select("doc_id", F.struct("*").alias("row")), "doc_id", "left_anti"
-        )
+        wrapped = docs.select("doc_id", F.struct("*").alias("row"))
+        kept = SideTable(affected.select("doc_id"), "doc_id").join(wrapped, "doc_id", "left_anti")
         repeated = affected.where("kept").select("doc_id")
         if not repeated.isEmpty():
             rows = SideTable(repeated, "doc_id").join(wrapped, "doc_id", "left_semi")
             rows = rows.withColumn("digest", F.sha2("row.text", 256))
             once = first_per_key(rows, ["doc_id", "digest"], [F.col("row").cast("string")])
-            untouched = untouched.union(once.drop("digest"))
-        return untouched.select("row.*")
-
-    @staticmethod
-    def _pivots(rows: DataFrame, key: str) -> SideTable:
-        """The smallest id of each key that several documents share."""
-        ids = rows.groupBy(key).agg(F.min("doc_id").alias("pivot"), F.max("doc_id").alias("last"))
-        return SideTable(write_step(ids.where("pivot < last").drop("last")), key)
-
-    def _blocks_needed(self) -> Column:
-        load = F.greatest(F.col("n_shingles") * self.block_documents, F.lit(self.block_shingles))
-        return F.ceil(F.sum(load) / (self.block_documents * self.block_shingles))
-
-    def _neighbourhoods(self, sketches: DataFrame) -> DataFrame:
-        """A row per ``pivot`` and member, with the number of ``blocks`` of that neighbourhood."""
-        entries = sketches.select("doc_id", "n_shingles", F.explode("buckets").alias("bucket"))
-        shared = _lookup(entries, self._pivots(entries, "bucket"), "inner")
-        members = write_step(shared.select("pivot", "doc_id", "n_shingles").distinct())
-        sizes = members.groupBy("pivot").agg(self._blocks_needed().alias("blocks"))
-        large = SideTable(write_step(sizes.where("blocks > 1")), "pivot")
-        return _lookup(members, large, "left").fillna({"blocks": 1})
-
-    @staticmethod
-    def _blocks(members: DataFrame) -> DataFrame:
-        """Tiles that compare each block with itself."""
-        visits = F.pmod(F.xxhash64("doc_id"), F.lit(_VISITOR_ONE_IN)) == 0
-        second = F.when(visits, _block("blocks", seed=1)).otherwise(_block("blocks"))
-        block = F.explode(F.array_distinct(F.array(_block("blocks"), second)))
-        return members.select("pivot", F.lit(0), block, "doc_id", "doc_id", F.lit(True))
-
-    def _strays(self, members: DataFrame, roots: DataFrame) -> DataFrame:
-        """Tiles that compare the members outside a neighbourhood's main component with all."""
-        members = write_step(with_components(members, "doc_id", roots))
-        sizes = members.groupBy("pivot", "component_id").count()
-        main = sizes.groupBy("pivot").agg(F.max(F.struct("count", "component_id")).alias("main"))
-        strays = _lookup(members, SideTable(write_step(main), "pivot"), "inner")
-        strays = strays.where(F.col("component_id") != F.col("main.component_id"))
-        counts = strays.groupBy("pivot").agg(self._blocks_needed().alias("stray_blocks"))
-        counts = SideTable(write_step(counts), "pivot")
-        who = ["doc_id", "component_id"]
-        guests = _lookup(strays, counts, "inner").select(
-            "pivot", _block("stray_blocks"), _every("blocks"), *who, F.lit(True)
-        )
-        hosts = _lookup(members, counts, "inner").select(
-            "pivot", _every("stray_blocks"), _block("blocks"), *who, F.lit(False)
-        )
-        return guests.union(hosts)
-
-    def _links(self, tiles: DataFrame, texts: DataFrame) -> DataFrame:
-        tile = ["pivot", "stray_block", "block"]
-        seats = tiles.toDF(*tile, "doc_id", "component", "probes").join(texts, "doc_id")
+            kept = kept.union(once.drop("digest"))
+        return kept.select("row.*")
+
+    def _links(self, seats: DataFrame, texts: DataFrame) -> DataFrame:
         verify = partial(_verify, self.words, Fraction(self.threshold).limit_denominator(10**6))
-        return map_groups(seats, tile, verify, "node long, root long")
+        return map_groups(seats.join(texts, "doc_id"), _TILE, verify, "node long, root long")
