@@ -4,6 +4,7 @@ import inspect
 import zlib
 from concurrent.futures import ThreadPoolExecutor
 
+import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow.parquet as pq
@@ -11,8 +12,10 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from reelscope import plain_sql
 from reelscope.llm import queries, stages
 from reelscope.llm.tables import tokenizer_path
+from tests.compare import assert_same_table
 from tests.llm.corpus import ODD_TEXTS
 
 REPORTS = [
@@ -31,6 +34,22 @@ def test_empty_tables_give_empty_results(spark, tiny_dir, tmp_path):
         assert not any(pool.map(lambda job: job(spark, str(tmp_path)).collect(), jobs))
 
 
+@pytest.mark.parametrize("report", [queries.duplicate_groups, queries.embedding_duplicates])
+def test_duplicate_reports_equal_their_statements(spark, sample_dir, tmp_path, report):
+    """The sample's vectors are all far apart, so made-up noisy copies are added to them."""
+    vectors = pd.concat([pd.read_parquet(f"{sample_dir}/embeddings.parquet")] * 3)
+    noise = np.random.default_rng(0).normal(scale=0.034, size=(len(vectors), 64))
+    vectors["embedding"] = list(np.float32(np.stack(vectors.embedding) + noise))
+    vectors.assign(vec_id=range(len(vectors))).to_parquet(tmp_path / "embeddings.parquet")
+    pq.write_table(pq.read_table(f"{sample_dir}/documents.parquet"), tmp_path / "documents.parquet")
+    with duckdb.connect() as connection:
+        for table in tmp_path.glob("*.parquet"):
+            connection.read_parquet(str(table)).create_view(table.stem)
+        expected = connection.sql(plain_sql.statement(report.__name__)).to_arrow_table()
+    assert not all(expected["kept"].to_pylist())
+    assert_same_table(report(spark, str(tmp_path)).toArrow(), expected)
+
+
 @pytest.mark.parametrize(
     ("report", "label"), [(queries.quality_scores, "quality"), (queries.toxicity_scores, "toxic")]
 )
