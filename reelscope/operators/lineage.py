@@ -16,7 +16,7 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def write_step(frame: DataFrame) -> DataFrame:
+def write_step(frame: DataFrame, compression: str | None = None) -> DataFrame:
     """As ``materialize``, for the state of a loop of joins, through a table in the shared folder.
 
     A checkpoint inherits its plan's estimated size, and a join multiplies such estimates. In a
@@ -24,7 +24,7 @@ def write_step(frame: DataFrame) -> DataFrame:
     """
     spark = frame.sparkSession
     folder = run_folder(spark)
-    frame.write.parquet(folder)
+    frame.write.parquet(folder, compression=compression)
     return spark.read.schema(frame.schema).parquet(folder)
 
 
