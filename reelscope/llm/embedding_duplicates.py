@@ -1,9 +1,9 @@
 """Near-duplicate embeddings: cross-polytope buckets, exact cosines and union-find.
 
-Equal vectors are merged into one weighted point first. Only points that share a bucket have their
-vectors shuffled. A bucket is verified by one matrix product, and a large one in tiles of two
-blocks. Pairs are never listed: a tile returns link counts and a spanning forest, and it counts a
-pair only in the first of the buckets that the two have in common.
+Equal vectors are merged into one weighted point first. Points meet in neighbourhoods of shared
+buckets, each verified by one matrix product, or if it is large in tiles of two blocks. Pairs are
+never listed: a tile returns link counts and a spanning forest, and it counts a pair only in the
+first of the neighbourhoods that the two have in common.
 """
 
 from __future__ import annotations
@@ -18,13 +18,17 @@ from pyspark.sql import functions as F
 from reelscope.llm.arrays import list_rows
 from reelscope.llm.cross_polytope import CrossPolytope
 from reelscope.llm.frames import map_groups, with_computed
+from reelscope.llm.neighbourhoods import block_of, every_block, neighbourhoods
 from reelscope.llm.union_find import smallest_linked, unite, with_components
 from reelscope.operators.lineage import write_step
-from reelscope.operators.skew import SideTable, lookup_join
+from reelscope.operators.skew import lookup_join
 
 BLOCK_POINTS = 256
 HASHING = CrossPolytope()
 
+# About a thousand vectors at a time, whose rotations stay in the processor's cache.
+_SLICE_BYTES = 1 << 16
+
 
 def _matrix(lists: pa.Array) -> np.ndarray:
     return lists.flatten().to_numpy().reshape(len(lists), -1)
@@ -37,23 +41,23 @@ def _directions(vectors: pa.Array) -> np.ndarray:
     return rows / np.sqrt(np.square(rows).sum(axis=1, keepdims=True))
 
 
-def _codes(hashing: CrossPolytope, vectors: pa.Array) -> list[pa.Array]:
+def _buckets(hashing: CrossPolytope, vectors: pa.Array, spaces: pa.Array) -> list[pa.Array]:
     dimensions = vectors.value_lengths().to_numpy()
     codes = np.empty((len(vectors), hashing.tables * hashing.probes), np.int64)
     for dimension in np.unique(dimensions):
         rows = np.flatnonzero(dimensions == dimension)
         codes[rows] = hashing.buckets(_directions(vectors.take(rows)))
+    codes ^= spaces.to_numpy()[:, None]
     return [list_rows(codes.ravel(), np.arange(len(codes) + 1) * codes.shape[1])]
 
 
-def _met_earlier(codes: np.ndarray, code: int) -> np.ndarray:
-    """Which pairs of rows share a bucket with a smaller code."""
-    rows, slots = np.nonzero(codes < code)
-    _, bucket, sizes = np.unique(codes[rows, slots], return_inverse=True, return_counts=True)
-    inside = np.zeros((len(codes), len(sizes)), bool)
-    inside[rows, bucket] = True
-    shared = inside[:, sizes > 1].astype(np.float32)
-    return shared @ shared.T > 0
+def _met_earlier(pivots: pa.Array, pivot: int) -> np.ndarray:
+    """Which pairs of rows share a neighbourhood with a smaller pivot."""
+    rows, joined = pivots.value_parent_indices().to_numpy(), pivots.flatten().to_numpy()
+    earlier, columns = np.unique(joined[joined < pivot], return_inverse=True)
+    inside = np.zeros((len(pivots), len(earlier)), np.float32)
+    inside[rows[joined < pivot], columns] = 1
+    return inside @ inside.T > 0
 
 
 def _verify(threshold: float, tile: pa.Table) -> list[np.ndarray]:
@@ -65,7 +69,7 @@ def _verify(threshold: float, tile: pa.Table) -> list[np.ndarray]:
     if tile["low"][0] != tile["high"][0]:
         block = tile["block"].to_numpy()
         linked &= block[:, None] != block
-    linked &= ~_met_earlier(_matrix(tile["codes"].combine_chunks()), tile["code"][0].as_py())
+    linked &= ~_met_earlier(tile["pivots"].combine_chunks(), tile["pivot"][0].as_py())
     n_links = (linked | linked.T) @ tile["copies"].to_numpy()
     partner = np.arange(len(tile))
     rows, roots = unite(*np.nonzero(linked))
@@ -74,22 +78,18 @@ def _verify(threshold: float, tile: pa.Table) -> list[np.ndarray]:
     return [tile["point"].to_numpy()[found], n_links[found], ids[found], ids[partner[found]]]
 
 
-def _tiles(points: DataFrame, block_points: int) -> DataFrame:
-    """A row per shared ``bucket``, pair of its blocks (``low``, ``high``) and point of either."""
-    entries = points.select("point", "space", F.explode("codes").alias("code"))
-    entries = entries.select("point", F.struct("space", "code").alias("bucket"))
-    sizes = entries.groupBy("bucket").count().where("count > 1")
-    blocks = sizes.select("bucket", F.ceil(F.col("count") / block_points).alias("blocks"))
-    shared = SideTable(write_step(blocks), "bucket").join(entries, "bucket", "inner", "size")
-    count = F.col("size.blocks")
-    pairs = shared.select(
-        "point",
-        "bucket.code",
-        F.pmod(F.xxhash64("point"), count).alias("block"),
-        F.explode(F.sequence(F.lit(0), count - 1)).alias("other"),
+def _seats(points: DataFrame, block_points: int) -> DataFrame:
+    """A row per ``pivot``, pair of its blocks (``low``, ``high``) and point in either block."""
+    members = neighbourhoods(points.withColumn("load", F.lit(1 / block_points)), "point")
+    joined = members.groupBy("point").agg(F.collect_list(F.struct("pivot", "blocks")).alias("all"))
+    seats = (
+        points.select("point", "space", "vector", "first_id", "copies")
+        .join(joined, "point")
+        .select("*", F.col("all.pivot").alias("pivots"), F.inline("all"))
+        .select("*", block_of("point").alias("block"), every_block().alias("other"))
     )
     ends = {"low": F.least("block", "other"), "high": F.greatest("block", "other")}
-    return pairs.withColumns(ends).drop("other")
+    return seats.withColumns(ends).drop("all", "blocks", "other")
 
 
 def embedding_components(
@@ -98,7 +98,7 @@ def embedding_components(
     hashing: CrossPolytope = HASHING,
     block_points: int = BLOCK_POINTS,
 ) -> DataFrame:
-    """Link rows (``vec_id``, ``embedding``, ``label``) of one label whose cosine reaches a threshold.
+    """Link rows (``vec_id``, ``embedding``, ``label``) of one label by a cosine ``threshold``.
 
     Returns per row ``vec_id``, ``n_links`` (other rows linked directly), ``component_id`` (the
     smallest id reachable) and ``kept`` (whether that is its own). No link is below the threshold,
@@ -120,12 +120,12 @@ def embedding_components(
     )
     merged = rows.dropna(subset="digest").groupBy("digest", "space", "vector")
     points = merged.agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
-    points = with_computed(points, partial(_codes, hashing), ["vector"], "codes array<long>", 1 << 16)
+    kernel = partial(_buckets, hashing)
+    points = with_computed(points, kernel, ["vector", "space"], "buckets array<long>", _SLICE_BYTES)
     points = write_step(points.withColumn("point", F.monotonically_increasing_id()))
 
-    seats = _tiles(points, block_points).join(points.drop("digest"), "point")
+    seats, tile = _seats(points, block_points), ["space", "pivot", "low", "high"]
     schema = "point long, n_links long, first_id long, partner_id long"
-    tile = ["space", "code", "low", "high"]
     found = write_step(map_groups(seats, tile, partial(_verify, threshold), schema))
     counts = found.groupBy("point").agg(F.sum("n_links").alias("n_links"))
     totals = points.join(counts, "point", "left").select(
