@@ -8,8 +8,10 @@ where ``1d10t`` does not. Elsewhere the lattice has a single path, and the text
 
 from __future__ import annotations
 
+import io
 import re
 from collections.abc import Iterator
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -52,8 +54,9 @@ ODD_DOUBLE = 9.0
 ORDER = 3
 # Symbol 0 is anything but a letter, 1 to 26 are a to z, and other letters share the rest.
 ALPHABET = 32
-CACHED_STRETCHES = 100_000
+CACHED_STRETCHES, CACHED_LENGTH = 100_000, 64
 
+_GAP_OR_RUN = re.compile(rf"[{re.escape(SEPARATORS)}]+|(.)\1*")
 _CONTEXTS = ALPHABET**ORDER
 _LETTER, _LEET, _SEPARATOR = 1, 2, 3
 
@@ -68,13 +71,12 @@ def _symbol_table() -> np.ndarray:
 
 def _arcs(stretch: str) -> Iterator[list[tuple[str, float]]]:
     """For each gap and each run of one character: what it may stand for, at what channel cost."""
-    found = list(re.finditer(rf"[{re.escape(SEPARATORS)}]+|(.)\1*", stretch))
-    characters = [run[0][0] for run in found]
     # A disguise that a stretch uses again and again is no accident.
-    doubled = STRETCHED if sum(len(run[0]) > 1 for run in found) > 2 else DOUBLED
-    literal = LITERAL if LEET.keys() & characters[:-1] else LITERAL_SUFFIX
+    doubled = STRETCHED if sum(a == b for a, b in pairwise(stretch)) > 2 else DOUBLED
+    literal = LITERAL_SUFFIX if LEET.keys().isdisjoint(stretch.rstrip(stretch[-1])) else LITERAL
     padded = f"  {stretch}  "
-    for run, character in zip(found, characters):
+    for run in _GAP_OR_RUN.finditer(stretch):
+        character = run[0][0]
         if character in SEPARATORS:
             if all(padded[at] in SEPARATORS for at in (run.start(), run.end() + 3)):
                 yield [(run[0], BREAK_AMONG_SPACED), ("", SPACED_OUT)]
@@ -88,6 +90,14 @@ def _arcs(stretch: str) -> Iterator[list[tuple[str, float]]]:
         yield [*readings, (run[0], literal)] if character in LEET else readings
 
 
+def _spelled(path: tuple | None) -> str:
+    readings = []
+    while path:
+        reading, path = path
+        readings.append(reading)
+    return "".join(reversed(readings))
+
+
 def _ties(
     points: np.ndarray, kinds: np.ndarray, starts: np.ndarray, ends: np.ndarray, firsts: np.ndarray
 ) -> np.ndarray:
@@ -189,17 +199,17 @@ class Deobfuscator:
         return at[(in_text > 0) & (symbols > 0) & (third | (self._costs[cells] > ODD_DOUBLE))]
 
     def _cached_decode(self, stretch: str) -> str:
-        if stretch not in self._decoded:
-            if len(self._decoded) == CACHED_STRETCHES:
-                self._decoded.clear()
-            self._decoded[stretch] = self._decode(stretch)
-        return self._decoded[stretch]
+        decoded = self._decoded.get(stretch) or self._decode(stretch)
+        if len(stretch) <= CACHED_LENGTH and len(self._decoded) < CACHED_STRETCHES:
+            self._decoded[stretch] = decoded
+        return decoded
 
     def _decode(self, stretch: str) -> str:
         """Viterbi over the lattice. A state is the model's context, a path a linked list."""
         symbol_of, cost_of, last = self._symbols.data, self._costs.data, len(self._symbols) - 1
         best: dict[int, tuple[float, tuple | None]] = {0: (0.0, None)}
-        for readings in (*_arcs(stretch), [(" ", 0.0)]):
+        settled, word_end = io.StringIO(), [(" ", 0.0)]
+        for readings in chain(_arcs(stretch), [word_end]):
             reached: dict[int, tuple[float, tuple]] = {}
             for reading, channel_cost in readings:
                 symbols = [symbol_of[min(ord(character), last)] for character in reading]
@@ -211,8 +221,10 @@ class Deobfuscator:
                     if context not in reached or cost < reached[context][0]:
                         reached[context] = cost, (reading, path)
             best = reached
+            if len(best) == 1:
+                # All paths have met, so what lies behind is settled and need not be kept.
+                ((context, (_, path)),) = best.items()
+                settled.write(_spelled(path))
+                best = {context: (0.0, None)}
         _, path = min(best.values(), key=lambda ending: ending[0])
-        parts = []
-        while path := path[1]:
-            parts.append(path[0])
-        return "".join(reversed(parts))
+        return (settled.getvalue() + _spelled(path))[:-1]
