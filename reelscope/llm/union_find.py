@@ -43,13 +43,14 @@ def _forest(links: DataFrame) -> DataFrame:
 def smallest_linked(links: DataFrame, task_links: int = TASK_LINKS) -> DataFrame:
     """For links of two ids, each ``node`` that reaches a smaller id, and the smallest as ``root``.
 
-    Each task first reduces its links to a forest. If at most ``task_links`` remain, one more task
-    finishes. Otherwise nodes repeatedly jump to their root's root, with popular roots salted, and
-    meet their other roots in a task, where a node has at most one from each earlier task.
+    Up to ``task_links`` links are united by one task. More are first reduced to a forest per task.
+    Nodes then repeatedly jump to their root's root, with popular roots salted, and meet their other
+    roots in a task, where a node has at most one from each earlier task.
     """
-    forest = _forest(links.toDF("node", "root"))
-    if forest.count() <= task_links:
-        return _forest(forest.coalesce(1))
+    links = write_step(links.toDF("node", "root").where("node != root"))
+    if links.count() <= task_links:
+        return _forest(links.coalesce(1))
+    forest = _forest(links)
     while True:
         parents = write_step(
             forest.groupBy("node").agg(F.min("root").alias("above"), F.count("*").alias("roots"))
