@@ -24,7 +24,7 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus_table(spark, data_dir, "documents")
 
 
-def _verdicts(scored: DataFrame, threshold: float) -> DataFrame:
+def _predictions(scored: DataFrame, threshold: float) -> DataFrame:
     predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
     return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted)
 
@@ -63,9 +63,9 @@ def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: its quality score and verdict, and whether its label was held out."""
+    """Per document: its quality score and prediction, and whether its label was held out."""
     docs = _documents(spark, data_dir)
-    return _verdicts(stages.fit_quality(spark, docs, data_dir).score(docs), quality.THRESHOLD)
+    return _predictions(stages.fit_quality(spark, docs, data_dir).score(docs), quality.THRESHOLD)
 
 
 def token_round_trip(
@@ -78,9 +78,9 @@ def token_round_trip(
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: its toxicity score and verdict, and whether its label was held out."""
+    """Per document: its toxicity score and prediction, and whether its label was held out."""
     docs = _documents(spark, data_dir)
-    return _verdicts(stages.fit_toxicity(spark, docs, data_dir).score(docs), toxicity.THRESHOLD)
+    return _predictions(stages.fit_toxicity(spark, docs, data_dir).score(docs), toxicity.THRESHOLD)
 
 
 def packed_pieces(

@@ -36,7 +36,7 @@ SPANS_TYPE = "array<struct<kind: string, start: int, end: int>>"
 
 TOKEN_CHARACTERS = string.ascii_letters + string.digits + "+/_-"
 ORDER = 2
-# Each model is blended with this share of the other, so no single character settles a verdict.
+# Each model is blended with this share of the other, so no single character decides alone.
 BLEND = 0.002
 # This share of the identifier model knows only case, digits and joints, not the corpus's spelling.
 SHAPE_SHARE = 0.3
