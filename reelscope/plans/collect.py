@@ -15,6 +15,7 @@ from reelscope.collection.hits import DEFAULT_SEARCH_TERM, first_hits, video_hit
 from reelscope.collection.lines import LOADABLE, classify_lines, typed_pages
 from reelscope.collection.pages import PLACE, with_arrival_number
 from reelscope.operators.lineage import write_step
+from reelscope.operators.skew import HotKeys
 from reelscope.sentiment.rollup import attach_rollup, capped_rollup
 from reelscope.session import run_together
 from reelscope.sources import schemas
@@ -98,23 +99,26 @@ def collect(
         lambda: CommentPages(landed_comments, settings.comment_limit),
     )
     found = hits.where("looked_up").drop("looked_up")
-    videos = with_arrival_number(found, "video_seq", hits)
-    run_together(
+
+    def store_videos() -> DataFrame:
+        numbered = with_arrival_number(found, "video_seq", hits)
+        store.videos.replace(numbered.select(*schemas.VIDEO.names))
+        return numbered
+
+    comments, videos, repeated, _ = run_together(
         spark,
         lambda: store_comments(comment_pages, found, store, output_dir),
-        lambda: store.videos.replace(videos.select(*schemas.VIDEO.names)),
+        store_videos,
+        lambda: HotKeys(found, ["video_id"]),
         lambda: publish(hits.where(~F.col("looked_up")), f"{output_dir}/dropped_hits"),
     )
+    rolled_up = attach_rollup(videos, capped_rollup(comments), repeated)
+    snapshot = rolled_up.select(*PLACE, *SNAPSHOT_COLUMNS)
     stored = {"videos": store.videos.read(), "comments": store.comments.read()}
-
-    def write_snapshot() -> DataFrame:
-        rollup = capped_rollup(stored["comments"])
-        snapshot = attach_rollup(videos, rollup).select(*PLACE, *SNAPSHOT_COLUMNS)
-        write_csv(snapshot, f"{output_dir}/raw_csv")
-        return snapshot
-
-    snapshot, _ = run_together(
-        spark, write_snapshot, lambda: report(table_sizes(stored), f"{output_dir}/collect_counts")
+    run_together(
+        spark,
+        lambda: write_csv(snapshot, f"{output_dir}/raw_csv"),
+        lambda: report(table_sizes(stored), f"{output_dir}/collect_counts"),
     )
     return Crawl(hits=hits, snapshot=snapshot, **stored)
 

@@ -13,10 +13,10 @@ from reelscope.features.derived import read_stop_words, with_derived
 from reelscope.features.model_table import FittedFeatures, fit_transform
 from reelscope.operators.keyed import update_first_match
 from reelscope.operators.lineage import materialize
-from reelscope.operators.skew import SideTable, spread
+from reelscope.operators.skew import HotKeys, SideTable, spread
 from reelscope.operators.words import WordTable
 from reelscope.sentiment.lexicon import read_dictionary
-from reelscope.sentiment.rollup import attach_rollup, comment_rollup
+from reelscope.sentiment.rollup import attach_rollup, joined_comments, mean_sentiment
 from reelscope.sentiment.scoring import with_scores
 from reelscope.session import run_together
 from reelscope.sources import schemas
@@ -65,15 +65,21 @@ def enrich(
     Returns the videos with the roll-up on every copy, and writes them to ``scored_csv``.
     """
     store = VideoStore(spark, store_dir)
-    scored = score(store.comments, read_dictionary(spark, words_dir), full_rules)
-    rollup, videos = materialize(comment_rollup(scored, comment_limit)), store.videos.read()
-
-    def hand_off() -> DataFrame:
-        enriched = attach_rollup(videos, rollup)
-        write_csv(enriched, f"{output_dir}/scored_csv")
-        return enriched
-
-    return run_together(spark, hand_off, lambda: write_rollup(store.videos, rollup))[0]
+    videos, comments = store.videos.read(), store.comments.read()
+    scored, texts, repeated = run_together(
+        spark,
+        lambda: score(store.comments, read_dictionary(spark, words_dir), full_rules),
+        lambda: materialize(joined_comments(comments, comment_limit)),
+        lambda: HotKeys(videos, ["video_id"]),
+    )
+    rollup = mean_sentiment(scored).join(texts, "video_id", "left")
+    enriched = attach_rollup(videos, rollup, repeated)
+    run_together(
+        spark,
+        lambda: write_rollup(store.videos, rollup),
+        lambda: write_csv(enriched, f"{output_dir}/scored_csv"),
+    )
+    return enriched
 
 
 def clean_table(spark: SparkSession, videos_path: str, output_dir: str) -> DataFrame:

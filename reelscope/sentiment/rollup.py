@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reelscope.collection.comments import COMMENTS_PER_VIDEO, first_comments
 from reelscope.operators.ordered import number_within
-from reelscope.operators.skew import HotKeys, lookup_join
+from reelscope.operators.skew import HotKeys
 from reelscope.sentiment.scoring import mean_score, score_units
 
 SEPARATOR = " | "
@@ -48,10 +48,16 @@ def capped_rollup(comments: DataFrame) -> DataFrame:
     return comments.groupBy("video_id").agg(_mean(), _joined_texts().alias("comments"))
 
 
-def attach_rollup(videos: DataFrame, rollup: DataFrame) -> DataFrame:
-    """Give every copy of a video its roll-up, in place of any it had; null without comments."""
+def attach_rollup(
+    videos: DataFrame, rollup: DataFrame, repeated: HotKeys | None = None
+) -> DataFrame:
+    """Give every copy of a video its roll-up, in place of any it had; null without comments.
+
+    ``repeated`` are the videos' hot keys, if they were found already.
+    """
     bare = videos.drop("comments", "avg_sentiment")
-    joined = lookup_join(bare, rollup, ["video_id"], ["video_seq"])
+    repeated = repeated or HotKeys(videos, ["video_id"])
+    joined = repeated.join(bare, rollup, ["video_id"], ["video_seq"])
     return joined.select(*bare.columns, "comments", "avg_sentiment")
 
 
