@@ -72,19 +72,23 @@ class Syncmers:
         schema = "anchors array<struct<position: int, hash: long>>"
         return with_computed(frame, locate, [text_of(text)], schema)
 
-    def with_fingerprints(self, frame: DataFrame, **texts: str) -> DataFrame:
-        """Add a fingerprint per keyword, as in ``with_fingerprints(docs, fingerprint="text")``.
+    def with_fingerprints(self, frame: DataFrame, text: str = "text", *others: str) -> DataFrame:
+        """Add the ``fingerprint`` of ``text``, and compare it with the row's ``others``.
 
-        A fingerprint packs the text's distinct anchor hashes in ascending order, eight bytes each.
-        That of a null or empty text is empty. All rows stay; columns of these names are replaced.
+        A fingerprint packs a text's distinct anchor hashes in ascending order, eight bytes each.
+        That of a null or empty text is empty. Each other column adds ``<column>_fingerprint`` and
+        ``near_<column>``, as by ``with_likeness``. All rows stay, repeated or not; columns with the
+        name of a result are replaced.
         """
 
-        def fingerprints(*columns: pa.Array) -> list[pa.Array]:
+        def compare(*columns: pa.Array) -> list:
             sets = (distinct_in_rows(*self._anchors(column)[1:]) for column in columns)
-            return [binary_rows(hashes.astype(_HASH_TYPE), offsets) for hashes, offsets in sets]
+            own, *rest = (binary_rows(hashes.astype(_HASH_TYPE), cuts) for hashes, cuts in sets)
+            return [own, *(found for other in rest for found in (other, _likeness(own, other)))]
 
-        schema = ", ".join(f"`{name}` binary" for name in texts)
-        return with_computed(frame, fingerprints, list(map(text_of, texts.values())), schema)
+        compared = (f"`{name}_fingerprint` binary, `near_{name}` double" for name in others)
+        schema = ", ".join(["fingerprint binary", *compared])
+        return with_computed(frame, compare, list(map(text_of, (text, *others))), schema)
 
     def with_shared_passages(self, pairs: DataFrame, text: str, other_text: str) -> DataFrame:
         """Add or replace ``passages``: the ``start``, ``other_start`` and ``length`` of each.
@@ -163,15 +167,14 @@ def _jaccard(left: np.ndarray, right: np.ndarray) -> float:
     return shared / (len(merged) - shared) if len(merged) else 1.0
 
 
-def with_likeness(frame: DataFrame, fingerprint: str, **others: str) -> DataFrame:
-    """Add, per keyword, the Jaccard similarity of ``fingerprint`` and that fingerprint column.
+def _likeness(left: pa.Array, right: pa.Array) -> list[float]:
+    return list(map(_jaccard, _hash_sets(left), _hash_sets(right)))
 
-    A null fingerprint counts as empty, and two empty ones have likeness 1.
-    """
 
-    def compare(own: pa.Array, *rest: pa.Array) -> list[list[float]]:
-        sets = _hash_sets(own)
-        return [list(map(_jaccard, sets, _hash_sets(column))) for column in rest]
+def with_likeness(frame: DataFrame, left: str, right: str) -> DataFrame:
+    """Add or replace ``likeness``, the Jaccard similarity of two stored fingerprints.
 
-    inputs = [F.coalesce(name, F.lit(b"")) for name in (fingerprint, *others.values())]
-    return with_computed(frame, compare, inputs, ", ".join(f"`{name}` double" for name in others))
+    A null fingerprint counts as empty, and two empty ones have likeness 1.
+    """
+    inputs = [F.coalesce(name, F.lit(b"")) for name in (left, right)]
+    return with_computed(frame, lambda *both: [_likeness(*both)], inputs, "likeness double")

@@ -50,20 +50,21 @@ def test_anchors_ignore_context_and_leave_no_long_gap(spark):
 def test_fingerprints_are_the_anchor_sets(spark):
     texts = [*ODD_TEXTS, "a" * 99, noise(3, 300) * 2]
     docs = with_clashing(documents(spark, texts), "fingerprint", "_result")
-    prints = Syncmers().with_fingerprints(docs, fingerprint="text")
+    prints = Syncmers().with_fingerprints(docs)
     found = [np.frombuffer(packed, "<i8").tolist() for packed in column(prints, "fingerprint")]
     assert list(map(sorted, found)) == [sorted(set(row.values())) for row in anchors(spark, texts)]
     assert [len(hashes) for hashes in found[:5]] == [0, 0, 1, 1, 1] and found[4] == found[5]
     assert prints.columns == docs.columns
-    assert Syncmers().with_fingerprints(docs.limit(0), fingerprint="text").collect() == []
+    assert Syncmers().with_fingerprints(docs.limit(0)).collect() == []
 
 
 def test_likeness_and_shared_passages(spark):
     a, b, c = (noise(seed, 2000) for seed in range(3))
     table = [(0, a + b, c + c[:500] + a), (1, a, a), (2, a, b), (3, None, ""), (4, "x", None)]
     pairs = small_frame(spark, table, "doc_id long, text string, other string")
-    prints = Syncmers().with_fingerprints(pairs, left="text", right="other")
-    likeness = column(with_likeness(prints, "left", likeness="right"), "likeness")
+    prints = Syncmers().with_fingerprints(pairs, "text", "other")
+    likeness = column(with_likeness(prints, "fingerprint", "other_fingerprint"), "likeness")
+    assert likeness == column(prints, "near_other")
     assert likeness == [pytest.approx(1 / 3, abs=0.04), 1, 0, 1, 0]
 
     (moved,), (whole,), *rest = column(
