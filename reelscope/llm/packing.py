@@ -198,15 +198,14 @@ def pack_mixture(
     if weights and not all(0 <= weight < math.inf for weight in weights.values()):
         raise ValueError("weights must be finite and not negative")
     ids = F.concat(F.coalesce("ids", F.lit(b"")), F.lit(np.array(end_id, ID_TYPE).tobytes()))
-    tokens = write_step(
-        docs.select(
-            F.monotonically_increasing_id().alias("row"),
-            F.col("doc_id").cast("long"),
-            F.col("source").cast("string"),
-            (F.octet_length(ids) / ID_TYPE.itemsize).cast("long").alias("size"),
-            ids.alias("ids"),
-        )
+    sized = docs.select(
+        F.monotonically_increasing_id().alias("row"),
+        F.col("doc_id").cast("long"),
+        F.col("source").cast("string"),
+        (F.octet_length(ids) / ID_TYPE.itemsize).cast("long").alias("size"),
+        ids.alias("ids"),
     )
+    tokens = write_step(sized, compression="zstd")
     queue, sizes, shares = _queues(tokens, weights, max_queues)
     lengths = tokens.select("row", "doc_id", "size", queue.alias("queue"))
     places = running_totals(lengths, ["queue"], ["doc_id", "size", "row"], ["size"])
