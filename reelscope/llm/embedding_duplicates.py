@@ -102,7 +102,8 @@ def embedding_components(
 
     Returns per row ``vec_id``, ``n_links`` (other rows linked directly), ``component_id`` (the
     smallest id reachable) and ``kept`` (whether that is its own). No link is below the threshold,
-    and no bucket is capped. The default hashing suits thresholds of 0.9 and above.
+    and no bucket is capped. The default hashing suits thresholds of 0.9 and above and a few million
+    vectors per label; give it more ``hashes`` and ``tables`` for more.
 
     A row links with nothing if its id or label is null, or if its vector is null, empty, zero or
     has a null or non-finite component. Vectors of different lengths do not link. Repeated rows

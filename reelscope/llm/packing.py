@@ -27,7 +27,7 @@ from reelscope.llm.pair_merging import ID_TYPE
 from reelscope.operators.lineage import write_step
 from reelscope.operators.ordered import running_totals
 
-MAX_QUEUES = 256
+MAX_QUEUES = 64
 # Quanta are whole multiples of one part in this many, which keeps deficits exact in 64 bits.
 QUANTUM_PARTS = 1 << 30
 
@@ -152,6 +152,10 @@ def _pieces(schedule: Schedule, batches: Iterator[pa.RecordBatch]) -> Iterator[l
             yield [*owners, start, length, window, offset, piece_ids]
 
 
+def _packed(token_id: int) -> Column:
+    return F.lit(np.array(token_id, ID_TYPE).tobytes())
+
+
 def _queues(
     tokens: DataFrame, weights: Mapping[str | None, float] | None, max_queues: int
 ) -> tuple[Column, list[int], list[float]]:
@@ -197,11 +201,11 @@ def pack_mixture(
         raise ValueError(f"the window must hold 1 to {QUANTUM_PARTS} tokens, not {window}")
     if weights and not all(0 <= weight < math.inf for weight in weights.values()):
         raise ValueError("weights must be finite and not negative")
-    ids = F.concat(F.coalesce("ids", F.lit(b"")), F.lit(np.array(end_id, ID_TYPE).tobytes()))
+    ids = F.concat(F.coalesce("ids", F.lit(b"")), _packed(end_id))
     sized = docs.select(
         F.monotonically_increasing_id().alias("row"),
         F.col("doc_id").cast("long"),
-        F.col("source").cast("string"),
+        F.make_valid_utf8(F.col("source").cast("string")).alias("source"),
         (F.octet_length(ids) / ID_TYPE.itemsize).cast("long").alias("size"),
         ids.alias("ids"),
     )
@@ -225,7 +229,5 @@ def assemble_sequences(pieces: DataFrame, window: int, pad_id: int) -> DataFrame
     return pieces.groupBy("sequence_id").agg(
         F.sum("length").alias("n_tokens"),
         parts["offset"].alias("offsets"),
-        F.rpad(joined, window * ID_TYPE.itemsize, F.lit(np.array(pad_id, ID_TYPE).tobytes())).alias(
-            "ids"
-        ),
+        F.rpad(joined, window * ID_TYPE.itemsize, _packed(pad_id)).alias("ids"),
     )
