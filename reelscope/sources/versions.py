@@ -38,6 +38,12 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified_uri(spark: SparkSession, path: str) -> str:
+    """The full, percent-encoded URI of the place that Spark means by ``path``."""
+    files, location = _locate(spark, path)
+    return files.makeQualified(location).toUri().toASCIIString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``, on any file system Spark can reach."""
     files, location = _locate(spark, path)

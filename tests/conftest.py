@@ -13,10 +13,13 @@ from tests.awkward import awkward_tables, write_folder
 
 @pytest.fixture(scope="session")
 def spark():
-    """A session in an odd time zone, whose shuffles keep several partitions even for few rows."""
+    """A session in an odd time zone, whose shuffles keep several partitions even for few rows.
+
+    As on a cluster, a task that fails is tried again.
+    """
     session = build_session(
         {
-            "spark.master": "local[*]",
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
             "spark.ui.showConsoleProgress": "false",
