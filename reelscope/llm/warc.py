@@ -5,7 +5,7 @@ and chunk number, each with the digest of the payload so far, so a record may be
 task's memory or Spark's limit on a row.
 
 Tasks open the archives through ``pyarrow.fs``, so a folder may be a shared mount or a URI of HDFS,
-S3, GCS or Azure.
+S3, GCS or Azure. A folder without a scheme lies on Spark's default file system.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ import base64
 import hashlib
 import io
 import itertools
+import re
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -30,6 +31,7 @@ from pyspark.sql import functions as F
 from reelscope.llm.frames import map_partitions
 from reelscope.operators.lineage import write_step
 from reelscope.operators.skew import SideTable, lookup_join
+from reelscope.sources.versions import qualified_uri
 
 CHUNK_BYTES = 1 << 16
 SEGMENT_BYTES = 1 << 25
@@ -58,6 +60,11 @@ class Chunk(NamedTuple):
     headers: dict[str, str] | None
 
 
+def arrow_uri(uri: str) -> str:
+    """A Hadoop URI as Arrow spells it. The two differ in their schemes for S3."""
+    return re.sub(r"^s3[an]://", "s3://", uri)
+
+
 def _base32(digest: bytes) -> str:
     return base64.b32encode(digest).decode()
 
@@ -94,7 +101,7 @@ def _write_archive(
     """Write a partition as one archive of a gzip member per record, and yield its segments."""
     if (first := next(batches, None)) is None:
         return
-    system, directory = FileSystem.from_uri(folder)
+    system, directory = FileSystem.from_uri(arrow_uri(folder))
     system.create_dir(directory)
     name, cuts = f"{uuid.uuid4().hex}.warc.gz", [0]
     with system.open_output_stream(f"{directory}/{name}", None, 1 << 20) as archive:
@@ -148,7 +155,8 @@ def write_warc(
         F.when(revisit, F.lit(b"")).otherwise(F.col("payload")).alias("payload"),
     )
     date = f"{(captured_at or datetime.now()).astimezone(timezone.utc):%Y-%m-%dT%H:%M:%SZ}"
-    write = partial(_write_archive, f"{folder}/archives", date, segment_bytes)
+    archives = qualified_uri(pages.sparkSession, f"{folder}/archives")
+    write = partial(_write_archive, archives, date, segment_bytes)
     map_partitions(records, write, SEGMENTS).write.parquet(f"{folder}/segments")
     return pages.sparkSession.read.schema(SEGMENTS).parquet(f"{folder}/segments")
 
@@ -209,7 +217,7 @@ def _read_segments(
 ) -> Iterator[list]:
     rows, held = [], 0
     for segment in (row for batch in batches for row in batch.to_pylist()):
-        system, path = FileSystem.from_uri(segment["path"])
+        system, path = FileSystem.from_uri(arrow_uri(segment["path"]))
         with system.open_input_file(path) as file:
             raw = file.get_stream(segment["start"], segment["length"])
             plain = pa.CompressedInputStream(raw, "gzip") if path.endswith(".gz") else raw

@@ -4,6 +4,7 @@ import base64
 import gzip
 import hashlib
 import io
+import os
 import tracemalloc
 from collections import defaultdict
 
@@ -63,6 +64,19 @@ def test_chunks_rebuild_the_payloads_and_carry_running_digests(spark, tmp_path):
     assert gzip.decompress(archive.read_bytes()).count(b"WARC/1.1\r\nWARC-Type: response\r\n") == 4
 
 
+@pytest.mark.parametrize("spelled", [os.path.relpath, "file:{}".format], ids=["relative", "file"])
+def test_archives_lie_where_spark_puts_their_segments(spark, tmp_path, spelled):
+    folder = tmp_path / "caf\u00e9 100%20"
+    segments = warc.write_warc(small_frame(spark, [(1, "a", "body")], PAGES), spelled(folder))
+    assert rows(warc.read_chunks(segments), "data") == [(b"body",)]
+    assert sorted(path.name for path in folder.iterdir()) == ["archives", "segments"]
+
+
+def test_hadoop_schemes_for_s3_are_translated():
+    assert warc.arrow_uri("s3a://bucket/s3n://key") == "s3://bucket/s3n://key"
+    assert warc.arrow_uri("hdfs://host/folder") == "hdfs://host/folder"
+
+
 def test_archives_of_other_tools_are_read_and_damage_is_reported(spark, tmp_path):
     (tmp_path / "a b.warc").write_bytes(record("a", b"\r\n\x00") + record("b", b""))
     (tmp_path / "c.warc.gz").write_bytes(gzip.compress(record("c", b"HTTP/1.1\r\n\r\nbody")))
