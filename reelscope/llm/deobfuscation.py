@@ -3,22 +3,25 @@
 A suspicious stretch of text becomes a lattice whose arcs are the ways its characters may have come
 about, each at a cost. Viterbi decoding finds the path that is cheapest together with a character
 language model of the corpus. Reading everything literally is one of the paths, so ``mp3`` survives
-where ``1d10t`` does not. Elsewhere the lattice has a single path, and the text is only lower-cased.
+where ``1d10t`` does not. Disguises may be combined, as in ``l 0 0 o s e r``. Elsewhere the lattice
+has a single path, and the text is only put into plain lower-case letters.
 """
 
 from __future__ import annotations
 
 import io
 import re
+import unicodedata
 from collections.abc import Iterator
-from itertools import chain, pairwise
+from itertools import chain, pairwise, product
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from reelscope.llm.arrays import code_point_table, code_points, offsets_of, runs
+from reelscope.llm.arrays import code_point_table, code_points, offsets_of, ranges, runs
 from reelscope.llm.frames import text_of, with_computed
 from reelscope.llm.markov import count_cells, gram_cells, smoothed
 
@@ -40,6 +43,25 @@ LEET = {
     "|": "il",
     "+": "t",
 }
+# Cyrillic and Greek letters, by their Unicode names, and the Latin letter that each looks like.
+LOOK_ALIKES = {
+    "\N{CYRILLIC SMALL LETTER A}": "a",
+    "\N{CYRILLIC SMALL LETTER ES}": "c",
+    "\N{CYRILLIC SMALL LETTER IE}": "e",
+    "\N{CYRILLIC SMALL LETTER BYELORUSSIAN-UKRAINIAN I}": "i",
+    "\N{CYRILLIC SMALL LETTER O}": "o",
+    "\N{CYRILLIC SMALL LETTER ER}": "p",
+    "\N{CYRILLIC SMALL LETTER DZE}": "s",
+    "\N{CYRILLIC SMALL LETTER HA}": "x",
+    "\N{CYRILLIC SMALL LETTER U}": "y",
+    "\N{GREEK SMALL LETTER ALPHA}": "a",
+    "\N{GREEK SMALL LETTER IOTA}": "i",
+    "\N{GREEK SMALL LETTER OMICRON}": "o",
+}
+# The first and last of the circled, full-width and mathematical forms of letters.
+STYLED_RANGES = ((0x24B6, 0x24E9), (0xFF21, 0xFF3A), (0xFF41, 0xFF5A), (0x1D400, 0x1D6A3))
+# A star inside a word may hide one of these.
+VOWELS = "aeiou"
 # What may be put between letters: some marks, the soft hyphen and the characters of zero width.
 SEPARATORS = " .-_*\u00ad\u200b\u200c\u200d\u2060"
 LONGEST_GAP = 3
@@ -56,11 +78,35 @@ ORDER = 3
 ALPHABET = 32
 CACHED_STRETCHES, CACHED_LENGTH = 100_000, 64
 
-_GAP_OR_RUN = re.compile(rf"[{re.escape(SEPARATORS)}]+|(.)\1*")
+_GAP = re.compile(f"[{re.escape(SEPARATORS)}]+")
+_GAP_OR_RUN = re.compile(rf"{_GAP.pattern}|(.)\1*")
+_STANDS_FOR = LEET | LOOK_ALIKES
+_STYLED = "|".join(f"[{chr(first)}-{chr(last)}]" for first, last in STYLED_RANGES)
+_UNSTYLED = {
+    point: unicodedata.normalize("NFKC", chr(point))
+    for first, last in STYLED_RANGES
+    for point in range(first, last + 1)
+}
 _CONTEXTS = ALPHABET**ORDER
 _LETTER, _LEET, _SEPARATOR = 1, 2, 3
 
 
+class _Arc(NamedTuple):
+    """One reading of some characters. With ``after``, it can only follow that letter."""
+
+    reading: str
+    cost: float
+    after: str = ""
+
+
+def _plain_lower(texts: pa.Array) -> pa.Array:
+    styled = pc.match_substring_regex(texts, _STYLED)
+    if styled.true_count:
+        plain = [text.translate(_UNSTYLED) for text in texts.filter(styled).to_pylist()]
+        texts = pc.replace_with_mask(texts, styled, pa.array(plain, texts.type))
+    return pc.utf8_lower(texts)
+
+
 def _symbol_table() -> np.ndarray:
     letters = np.flatnonzero(code_point_table(pc.utf8_is_alpha))
     symbols = np.zeros(letters[-1] + 2, np.uint8)
@@ -69,25 +115,51 @@ def _symbol_table() -> np.ndarray:
     return symbols
 
 
-def _arcs(stretch: str) -> Iterator[list[tuple[str, float]]]:
-    """For each gap and each run of one character: what it may stand for, at what channel cost."""
+def _gap_arcs(gap: str, among_spaced: bool) -> list[_Arc]:
+    """A gap parts two words, was put into one, or hides a vowel."""
+    if among_spaced:
+        return [_Arc(gap, BREAK_AMONG_SPACED), _Arc("", SPACED_OUT)]
+    hidden = [_Arc(vowel, SUBSTITUTED) for vowel in VOWELS if gap == "*"]
+    return [_Arc(gap, 0.0), _Arc("", SPLIT_WORD), *hidden]
+
+
+def _run_arcs(run: str, around: str, doubled: float, literal: float) -> list[_Arc]:
+    """A run of one character is itself, some letters, or an echo of the letter before it.
+
+    ``around`` holds the two characters before the run and the one after it, gaps aside.
+    """
+    count, substitutes = len(run), _STANDS_FOR.get(run[0])
+    letters, swap = (substitutes, SUBSTITUTED) if substitutes else (run[0], 0.0)
+    repeats = {1: STRETCHED if count > 2 else doubled, min(count, 2): STRETCHED, count: 0.0}
+    costs = {letter * n: swap + cost for letter in letters for n, cost in repeats.items()}
+    if count <= ORDER:
+        costs |= {"".join(spelling): swap for spelling in product(letters, repeat=count)}
+    if substitutes:
+        costs[run] = literal if run[0] in LEET else 0.0
+    arcs = [_Arc(reading, cost) for reading, cost in costs.items()]
+    earlier, previous, following = (_STANDS_FOR.get(other, other) for other in around)
+    for letter in letters:
+        if letter in previous:
+            stretched = count > 1 or letter in earlier + following
+            arcs.append(_Arc("", swap + (STRETCHED if stretched else doubled), letter))
+    return arcs
+
+
+def _arcs(stretch: str) -> Iterator[list[_Arc]]:
+    """The arcs of each gap and each run of one character, in order."""
     # A disguise that a stretch uses again and again is no accident.
     doubled = STRETCHED if sum(a == b for a, b in pairwise(stretch)) > 2 else DOUBLED
     literal = LITERAL_SUFFIX if LEET.keys().isdisjoint(stretch.rstrip(stretch[-1])) else LITERAL
-    padded = f"  {stretch}  "
-    for run in _GAP_OR_RUN.finditer(stretch):
-        character = run[0][0]
-        if character in SEPARATORS:
-            if all(padded[at] in SEPARATORS for at in (run.start(), run.end() + 3)):
-                yield [(run[0], BREAK_AMONG_SPACED), ("", SPACED_OUT)]
-            else:
-                yield [(run[0], 0.0), ("", SPLIT_WORD)]
-            continue
-        count = len(run[0])
-        repeats = {1: STRETCHED if count > 2 else doubled, min(count, 2): STRETCHED, count: 0.0}
-        letters, swap = (LEET[character], SUBSTITUTED) if character in LEET else (character, 0.0)
-        readings = [(letter * n, swap + cost) for letter in letters for n, cost in repeats.items()]
-        yield [*readings, (run[0], literal)] if character in LEET else readings
+    padded, bare, done = f"  {stretch}  ", f"  {_GAP.sub('', stretch)} ", 0
+    for found in _GAP_OR_RUN.finditer(stretch):
+        run = found[0]
+        if run[0] in SEPARATORS:
+            beyond = padded[found.start()], padded[found.end() + 3]
+            yield _gap_arcs(run, all(character in SEPARATORS for character in beyond))
+        else:
+            around = bare[done : done + 2] + bare[done + 2 + len(run)]
+            yield _run_arcs(run, around, doubled, literal)
+            done += len(run)
 
 
 def _spelled(path: tuple | None) -> str:
@@ -98,6 +170,30 @@ def _spelled(path: tuple | None) -> str:
     return "".join(reversed(readings))
 
 
+def _exclamations(points: np.ndarray, kinds: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Where ``!`` is only punctuation: no word follows it, directly or as if spaced out."""
+    starts, ends = runs(points == ord("!"), offsets)
+    rows = np.searchsorted(offsets, starts, "right")
+
+    def has_kind(at: np.ndarray, *wanted: int) -> np.ndarray:
+        inside = (offsets[rows - 1] <= at) & (at < offsets[rows])
+        return inside & np.isin(kinds.take(at, mode="clip"), wanted)
+
+    alone = (ends - starts == 1) & ~has_kind(starts - 1, _LETTER, _LEET)
+    spaced = alone & has_kind(ends, _SEPARATOR) & has_kind(ends + 1, _LETTER, _LEET)
+    plain = ~(spaced | has_kind(ends, _LETTER, _LEET))
+    return ranges(starts[plain], (ends - starts)[plain])
+
+
+def _mixed_scripts(points: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Where a look-alike touches a Latin letter of the same text."""
+    at = np.flatnonzero(points >= ord(min(LOOK_ALIKES)))
+    at = at[np.isin(points[at], list(map(ord, LOOK_ALIKES)))]
+    beside = points.take([at - 1, at + 1], mode="clip")
+    latin = (beside >= ord("a")) & (beside <= ord("z")) & ~np.isin([at, at + 1], offsets)
+    return at[latin.any(axis=0)]
+
+
 def _ties(
     points: np.ndarray, kinds: np.ndarray, starts: np.ndarray, ends: np.ndarray, firsts: np.ndarray
 ) -> np.ndarray:
@@ -151,7 +247,7 @@ class Deobfuscator:
 
     def restore(self, texts: pa.Array) -> pa.Array:
         """Decode a column of texts without nulls."""
-        lowered = pc.utf8_lower(texts)
+        lowered = _plain_lower(texts)
         points, offsets = code_points(lowered)
         starts, ends = self._suspicious(points, offsets)
         restored, firsts = lowered.to_pylist(), np.searchsorted(starts, offsets)
@@ -166,14 +262,11 @@ class Deobfuscator:
     def _suspicious(self, points: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The starts and ends of the stretches whose lattice has more than one path.
 
-        Such a stretch has a letter, and is a word with leetspeak or an odd repeat, word parts tied
-        by a separator other than a space, or three or more spaced-out characters.
+        Such a stretch has a letter, and is a word with leetspeak, mixed scripts or an odd repeat,
+        word parts tied by a separator other than a space, or three or more spaced-out characters.
         """
         kinds = self._kinds.take(points, mode="clip")
-        shouts = runs(points == ord("!"), offsets)
-        in_word = np.isin(kinds.take(shouts[1], mode="clip"), (_LETTER, _LEET))
-        in_word &= ~np.isin(shouts[1], offsets)
-        kinds[points == ord("!")] *= np.repeat(in_word, shouts[1] - shouts[0])
+        kinds[_exclamations(points, kinds, offsets)] = 0
         starts, ends = runs((kinds == _LETTER) | (kinds == _LEET), offsets)
 
         def per_word(positions: np.ndarray) -> np.ndarray:
@@ -181,7 +274,8 @@ class Deobfuscator:
 
         leet = per_word(np.flatnonzero(kinds == _LEET))
         tied = _ties(points, kinds, starts, ends, np.searchsorted(starts, offsets))
-        flagged = (leet + per_word(self._odd_repeats(points, offsets)) > 0) | tied[1:] | tied[:-1]
+        odd = np.concatenate([self._odd_repeats(points, offsets), _mixed_scripts(points, offsets)])
+        flagged = (leet + per_word(odd) > 0) | tied[1:] | tied[:-1]
         first, last = np.flatnonzero(flagged & ~tied[:-1]), np.flatnonzero(flagged & ~tied[1:])
         letters = offsets_of(ends - starts - leet)
         lettered = letters[last + 1] > letters[first]
@@ -208,12 +302,14 @@ class Deobfuscator:
         """Viterbi over the lattice. A state is the model's context, a path a linked list."""
         symbol_of, cost_of, last = self._symbols.data, self._costs.data, len(self._symbols) - 1
         best: dict[int, tuple[float, tuple | None]] = {0: (0.0, None)}
-        settled, word_end = io.StringIO(), [(" ", 0.0)]
-        for readings in chain(_arcs(stretch), [word_end]):
+        settled, word_end = io.StringIO(), [_Arc(" ", 0.0)]
+        for arcs in chain(_arcs(stretch), [word_end]):
             reached: dict[int, tuple[float, tuple]] = {}
-            for reading, channel_cost in readings:
+            for reading, channel_cost, after in arcs:
                 symbols = [symbol_of[min(ord(character), last)] for character in reading]
                 for context, (cost, path) in best.items():
+                    if after and context % ALPHABET != symbol_of[ord(after)]:
+                        continue
                     cost += channel_cost
                     for symbol in symbols:
                         cell = context * ALPHABET + symbol

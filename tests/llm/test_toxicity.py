@@ -23,6 +23,14 @@ DISGUISES = {
     "stuupid": "stupid",
     "f - o - o - l": "fool",
     "lo\u200bser": "loser",
+    "l o o o s e r": "loser",
+    "m0o0ron": "moron",
+    "s t u p ! d": "stupid",
+    "l 0 0 o s 3 r": "loser",
+    "bu11ds": "builds",
+    "st*pid": "stupid",
+    "m\u043er\u03bfn": "moron",
+    "\uff26\uff4f\u24de\U0001d425": "fool",
 }
 
 
@@ -44,6 +52,7 @@ def model(spark):
 
 def test_disguises_are_undone_and_ordinary_text_is_left(spark, model):
     plain = ["the mp3 of 1984, at 5 o'clock!", "a quiet-morning walk... 1 2 3", "wow!! 中文 ok", ""]
+    plain += ["хорошо ! the value*number", "a ! river"]
     texts = [f"The {disguise}, river!" for disguise in DISGUISES] + plain + [None]
     expected = [f"the {word}, river!" for word in DISGUISES.values()] + plain + [""]
     restored = model.markers.decoder.with_restored(documents(spark, texts))
