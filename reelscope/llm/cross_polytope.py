@@ -8,7 +8,8 @@ narrowly, which is where its neighbours most likely went.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import math
+from dataclasses import dataclass, replace
 
 import numpy as np
 
@@ -17,6 +18,15 @@ from reelscope.llm.arrays import GOLDEN, mix
 ROTATION_ROUNDS = 3
 # Shorter vectors are padded, since few Hadamard rotations exist in few dimensions.
 MIN_WIDTH = 16
+MISS_CHANCE = 5e-5
+# How many unrelated vectors a vector may expect to meet in one table.
+CHANCE_MEETINGS = 0.25
+# Recall is measured on so many random pairs, or on fewer if they exceed so many components.
+TRIAL_PAIRS, TRIAL_COMPONENTS = 4000, 1 << 22
+
+
+def _width(dimensions: int) -> int:
+    return max(MIN_WIDTH, 1 << (dimensions - 1).bit_length())
 
 
 def hadamard(columns: np.ndarray) -> np.ndarray:
@@ -48,10 +58,26 @@ class CrossPolytope:
         if min(self.tables, self.hashes, self.probes) < 1 or self.probes > MIN_WIDTH:
             raise ValueError(f"counts must be positive, and probes at most {MIN_WIDTH}")
 
+    @classmethod
+    def sized_for(
+        cls, threshold: float, dimensions: int, count: int, miss_chance: float = MISS_CHANCE
+    ) -> CrossPolytope:
+        """The hashing for ``count`` vectors that misses a pair at ``threshold`` about so rarely.
+
+        Hashes are added until chance meetings are few, which keeps the work per vector nearly level
+        as a collection grows. Tables are then added until they make up for the recall this costs.
+        """
+        if not 0 < threshold <= 1 or not 0 < miss_chance < 1:
+            raise ValueError("the threshold must lie in (0, 1] and the miss chance in (0, 1)")
+        codes = max(count, 1) * cls.probes**2 / CHANCE_MEETINGS
+        one_table = cls(tables=1, hashes=math.ceil(math.log(codes, 2 * _width(dimensions))))
+        missed = one_table._miss_rate(threshold, max(dimensions, 2))
+        return replace(one_table, tables=math.ceil(math.log(miss_chance, missed)))
+
     def buckets(self, vectors: np.ndarray) -> np.ndarray:
         """The ``tables * probes`` distinct bucket codes of each row."""
         count, dimensions = vectors.shape
-        width = max(MIN_WIDTH, 1 << (dimensions - 1).bit_length())
+        width = _width(dimensions)
         padded = np.zeros((width, count), np.float32)
         padded[:dimensions] = vectors.T
         shape = (self.tables, self.hashes, ROTATION_ROUNDS, width, 1)
@@ -59,6 +85,17 @@ class CrossPolytope:
         tables = [self._probe(padded, table, rotations) for table, rotations in enumerate(signs)]
         return np.hstack(tables).view(np.int64)
 
+    def _miss_rate(self, cosine: float, dimensions: int) -> float:
+        """The share of random pairs at this cosine that have no bucket in common; never 0 or 1."""
+        pairs = int(np.clip(TRIAL_COMPONENTS // _width(dimensions), 32, TRIAL_PAIRS))
+        first, aside = np.random.default_rng(self.seed).normal(size=(2, pairs, dimensions))
+        first /= np.linalg.norm(first, axis=1, keepdims=True)
+        aside -= (aside * first).sum(axis=1, keepdims=True) * first
+        aside *= math.sqrt(1 - cosine**2) / np.linalg.norm(aside, axis=1, keepdims=True)
+        own, other = self.buckets(first), self.buckets(cosine * first + aside)
+        met = np.count_nonzero((own[:, :, None] == other[:, None]).any(axis=(1, 2)))
+        return 1 - np.clip(met, 1, pairs - 1) / pairs
+
     def _probe(self, columns: np.ndarray, table: int, rotations: np.ndarray) -> np.ndarray:
         """The best codes of one table. Taking a lesser axis costs the square of its shortfall."""
         count = columns.shape[1]

@@ -24,7 +24,6 @@ from reelscope.operators.lineage import write_step
 from reelscope.operators.skew import lookup_join
 
 BLOCK_POINTS = 256
-HASHING = CrossPolytope()
 
 # About a thousand vectors at a time, whose rotations stay in the processor's cache.
 _SLICE_BYTES = 1 << 16
@@ -92,18 +91,25 @@ def _seats(points: DataFrame, block_points: int) -> DataFrame:
     return seats.withColumns(ends).drop("all", "blocks", "other")
 
 
+def _sized_hashing(embeddings: DataFrame, threshold: float) -> CrossPolytope:
+    length = F.array_size("embedding").alias("length")
+    spaces = embeddings.groupBy("label", length).count().dropna().where("count > 1")
+    dimensions, count = spaces.agg(F.max("length"), F.max("count")).first()
+    return CrossPolytope.sized_for(threshold, dimensions or 1, count or 1)
+
+
 def embedding_components(
     embeddings: DataFrame,
     threshold: float,
-    hashing: CrossPolytope = HASHING,
+    hashing: CrossPolytope | None = None,
     block_points: int = BLOCK_POINTS,
 ) -> DataFrame:
     """Link rows (``vec_id``, ``embedding``, ``label``) of one label by a cosine ``threshold``.
 
     Returns per row ``vec_id``, ``n_links`` (other rows linked directly), ``component_id`` (the
     smallest id reachable) and ``kept`` (whether that is its own). No link is below the threshold,
-    and no bucket is capped. The default hashing suits thresholds of 0.9 and above and a few million
-    vectors per label; give it more ``hashes`` and ``tables`` for more.
+    and no bucket is capped. By default the hashing is sized for the threshold, the longest vectors
+    and the largest label, so that a link is equally unlikely to be missed in any collection.
 
     A row links with nothing if its id or label is null, or if its vector is null, empty, zero or
     has a null or non-finite component. Vectors of different lengths do not link. Repeated rows
@@ -121,7 +127,7 @@ def embedding_components(
     )
     merged = rows.dropna(subset="digest").groupBy("digest", "space", "vector")
     points = merged.agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
-    kernel = partial(_buckets, hashing)
+    kernel = partial(_buckets, hashing or _sized_hashing(embeddings, threshold))
     points = with_computed(points, kernel, ["vector", "space"], "buckets array<long>", _SLICE_BYTES)
     points = write_step(points.withColumn("point", F.monotonically_increasing_id()))
 

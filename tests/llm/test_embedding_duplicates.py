@@ -36,6 +36,27 @@ def test_pairs_at_the_threshold_share_a_bucket(dimensions):
     assert met(aside, CrossPolytope()) < 0.02
 
 
+@pytest.mark.parametrize(
+    ("cosine", "dimensions", "count"),
+    [(0.7, 64, 1000), (0.85, 300, 1000), (0.93, 64, 10**9), (0.93, 2, 1000), (1.0, 8, 0)],
+)
+def test_sized_hashing_keeps_its_recall(cosine, dimensions, count):
+    first, other = np.random.default_rng(7).normal(size=(2, 300, dimensions))
+    first = unit(first)
+    aside = unit(other - (other * first).sum(axis=1, keepdims=True) * first)
+    hashing = CrossPolytope.sized_for(cosine, dimensions, count)
+    own, near = map(hashing.buckets, (first, cosine * first + np.sqrt(1 - cosine**2) * aside))
+    assert all(set(a) & set(b) for a, b in zip(own, near))
+
+
+@pytest.mark.parametrize("count", [200, 20_000])
+def test_sized_hashing_keeps_unrelated_vectors_apart(count):
+    hashing = CrossPolytope.sized_for(0.93, 32, count)
+    codes = hashing.buckets(unit(np.random.default_rng(3).normal(size=(count, 32))))
+    sizes = np.unique(codes, return_counts=True)[1]
+    assert (sizes * (sizes - 1)).sum() / (count * hashing.tables) < 2
+
+
 def test_links_and_components_equal_brute_force(spark):
     """A third of the vectors form one cloud around the threshold, which takes several tiles."""
     draw = np.random.default_rng(1)
