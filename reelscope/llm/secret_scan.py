@@ -69,7 +69,10 @@ def labelled_samples(docs: DataFrame, documents: int = SAMPLE_DOCUMENTS) -> Data
     base64 = F.base64(F.unhex(digest))
     base36 = F.concat(*(F.conv(F.substring(digest, at, 15), 16, 36) for at in (1, 16, 31)))
     url_safe = F.translate(base64, "+/", "-_")
-    key = _one_of(seed, digest, F.upper(digest), base64, url_safe, base36, F.lower(base36))
+    letters = F.regexp_replace(base64, "[^A-Za-z]", "")
+    uuid = F.regexp_replace(digest, "^(.{8})(.{4})(.{4})(.{4})", "$1-$2-$3-$4-")
+    encodings = [digest, F.upper(digest), uuid, base64, url_safe, letters, base36, F.lower(base36)]
+    key = _one_of(seed, *encodings)
     generated = docs.sparkSession.range(GENERATED_SAMPLES)
     keys = generated.select(F.substring(key, 1, 32).alias("sample"), F.lit(True).alias("is_random"))
     digits = F.xxhash64(seed).cast("string")
@@ -109,7 +112,7 @@ class SecretScanner:
     """The rules and the fitted log-likelihood ratios.
 
     The models report a run of at least ``min_length`` token characters if they favour a random
-    string by ``min_bits`` per character.
+    string by ``min_bits`` per character. A key of small letters alone passes for a foreign word.
     """
 
     ratios: np.ndarray

@@ -4,6 +4,7 @@ import hashlib
 import random
 import re
 import string
+import uuid
 
 import pytest
 
@@ -69,6 +70,14 @@ def test_the_models_tell_unseen_keys_from_unseen_identifiers(spark, scanner):
     assert found.count([{"kind": "random", "start": 2, "end": 34}]) >= 0.97 * len(keys)
 
 
+def test_the_models_find_keys_without_digits_and_in_groups(spark, scanner):
+    draw = random.Random(2)
+    keys = ["".join(draw.choices(string.ascii_letters, k=24)) for _ in range(200)]
+    keys += [str(uuid.UUID(int=draw.getrandbits(128))) for _ in range(200)]
+    found = list(map(bool, column(scanner.scan(documents(spark, keys)), "secrets")))
+    assert min(sum(found[:200]), sum(found[200:])) >= 0.88 * 200
+
+
 def test_redaction_merges_overlaps_and_changes_nothing_else(spark, scanner):
     texts = [*ODD_TEXTS, f"é token='{'ab12' * 8}.x' and AKIA{'Q7' * 8}!"]
     docs = with_clashing(documents(spark, texts), "_masked", "_result", "secrets")
