@@ -26,7 +26,8 @@ from reelscope.llm.arrays import (
 
 # A slot's value has the rank in its top bits and a random fraction below.
 RANK_SHIFT = 48
-EMPTY = np.iinfo(np.uint64).max
+# As a Python integer this would fill arrays of a type that ``np.minimum.at`` casts value by value.
+EMPTY = np.uint64(np.iinfo(np.uint64).max)
 
 
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
