@@ -97,13 +97,21 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 
 def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each non-empty span, which depends on its values and their order."""
-    lengths = ends - starts
-    offsets = offsets_of(lengths)
-    places = np.arange(offsets[-1]) - np.repeat(offsets[:-1], lengths)
-    terms = values[places + np.repeat(starts, lengths)].astype(np.uint64)
+    """A 64-bit hash of each non-empty span, which depends on its values and their order.
+
+    Spans are read eight bytes at a time, so a short word costs one step rather than one per value.
+    """
+    data = np.concatenate([np.ascontiguousarray(values).view(np.uint8), np.zeros(8, np.uint8)])
+    from_each_byte = np.ndarray(len(data) - 7, "<u8", data, strides=1)
+    sizes = (ends - starts) * values.itemsize
+    counts = (sizes + 7) >> 3
+    offsets = offsets_of(counts)
+    places = np.arange(0, 8 * offsets[-1], 8) - np.repeat(8 * offsets[:-1], counts)
+    terms = from_each_byte[places + np.repeat(starts * values.itemsize, counts)]
+    # The last read of a span takes in bytes beyond its end, which this shifts out again.
+    terms[offsets[1:] - 1] <<= (8 * (-sizes & 7)).view(np.uint64)
     terms += (places + 1).view(np.uint64) * GOLDEN
-    return mix(np.add.reduceat(mix(terms), offsets[:-1]))
+    return mix(np.add.reduceat(mix(terms), offsets[:-1]) + sizes.view(np.uint64))
 
 
 def distinct_in_rows(values: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
