@@ -30,7 +30,10 @@ def _predictions(scored: DataFrame, threshold: float) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: how many secrets each rule finds, a digest of those, and all spans."""
+    """Per document: how many secrets each rule finds, a digest of those, and all spans.
+
+    A rule's span is its whole match, so an assignment starts at its name.
+    """
 
     def of_kind(*kinds: str) -> Column:
         return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
@@ -40,7 +43,7 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.array_join(parts, ",")
 
     docs = _documents(spark, data_dir)
-    scanned = SecretScanner.fit(labelled_samples(docs)).scan(docs)
+    scanned = SecretScanner.fit(labelled_samples(docs)).scan(docs, with_names=True)
     return scanned.select(
         "doc_id",
         *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in RULES),

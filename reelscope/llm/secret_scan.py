@@ -131,15 +131,17 @@ class SecretScanner:
         bits = np.log2((random + shift) / (ordinary - shift))
         return cls(np.rint(bits * _PER_BIT).astype(np.int16).ravel(), **limits)
 
-    def scan(self, frame: DataFrame, text: str = "text") -> DataFrame:
+    def scan(self, frame: DataFrame, text: str = "text", with_names: bool = False) -> DataFrame:
         """Add or replace ``secrets``: each one's ``kind``, ``start`` and exclusive ``end``.
 
         Positions count code points. Secrets are ordered by start, then by kind as in ``RULES``,
         with the models' kind last; the models do not repeat a span that a rule found. A null or
         empty text has none. Every row stays, repeated or not, and nothing is shuffled.
+
+        An assignment's span is its value, or ``with_names`` the whole match from its name on.
         """
-        schema = f"secrets {SPANS_TYPE}"
-        return with_computed(frame, lambda texts: [self._spans(texts)], [text_of(text)], schema)
+        inputs, schema = [text_of(text)], f"secrets {SPANS_TYPE}"
+        return with_computed(frame, lambda texts: [self._spans(texts, with_names)], inputs, schema)
 
     def redact(self, frame: DataFrame, text: str = "text", mask: str = "[SECRET]") -> DataFrame:
         """Replace each secret by ``mask``, overlapping ones by one. Null texts stay null."""
@@ -152,14 +154,16 @@ class SecretScanner:
         changed = with_computed(frame, masked, [text_of(text)], f"{result} string")
         return changed.withColumn(text, F.coalesce(result, text)).drop(result)
 
-    def _spans(self, texts: pa.Array) -> list[list[tuple[str, int, int]]]:
+    def _spans(self, texts: pa.Array, with_names: bool = False) -> list[list[tuple[str, int, int]]]:
         found: list[list[tuple[str, int, int]]] = [[] for _ in range(len(texts))]
+        by_rules = set()
         for kind, (pattern, least) in RULES.items():
             # Arrow's automaton rules out most texts far faster than a backtracking search.
             for row in pc.indices_nonzero(pc.match_substring_regex(texts, pattern)).to_pylist():
-                matches = re.finditer(pattern, texts[row].as_py(), re.ASCII)
-                found[row] += [(kind, *m.span(1)) for m in matches if len(m[1]) >= least]
-        by_rules = {(row, *span[1:]) for row, spans in enumerate(found) for span in spans}
+                for match in re.finditer(pattern, texts[row].as_py(), re.ASCII):
+                    if len(match[1]) >= least:
+                        found[row].append((kind, *match.span(0 if with_names else 1)))
+                        by_rules.add((row, *match.span(1)))
         for row, start, end in zip(*self._random_runs(texts)):
             if (row, start, end) not in by_rules:
                 found[row].append((MODEL_KIND, start, end))

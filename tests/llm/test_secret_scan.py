@@ -23,7 +23,7 @@ PLAIN_RULES = [
 
 def plain_spans(text):
     found = [
-        (*match.span(group), kind)
+        (*match.span(), kind)
         for kind, pattern, group, least in PLAIN_RULES
         for match in pattern.finditer(text or "")
         if len(match[group]) >= least
@@ -52,6 +52,23 @@ def test_the_report_has_every_span_of_the_rules(spark, tmp_path):
         assert [s for s in spans.split(",") if s and not s.startswith("random")] == expected
 
 
+def test_the_report_places_an_assignment_at_its_name(spark, tmp_path):
+    texts = [f'😂 token = "{"ab12" * 6}"', "my_PassWd:hunter2 secret=short"]
+    documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    expected = [b"assign:2:35,hex:11:35", b"assign:3:17"]
+    digests = column(secret_findings(spark, str(tmp_path)), "base_sha256")
+    assert digests == [hashlib.sha256(spans).hexdigest() for spans in expected]
+
+
+def test_names_widen_an_assignment_and_add_no_span(spark, scanner):
+    key = "q7Zp2XvK9mWt4RbY8nLc3JdH"
+    docs = documents(spark, [key, f"api_key={key}"])
+    alone = [{"kind": "random", "start": 0, "end": 24}]
+    for scanned, start in (scanner.scan(docs), 8), (scanner.scan(docs, with_names=True), 0):
+        assigned = [{"kind": "assign", "start": start, "end": 32}]
+        assert column(scanned, "secrets") == [alone, assigned]
+
+
 def test_the_models_tell_unseen_keys_from_unseen_identifiers(spark, scanner):
     draw = random.Random(9)
     alphabets = [string.ascii_letters + string.digits, "0123456789ABCDEF", string.printable[:36]]
